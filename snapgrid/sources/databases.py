@@ -1,0 +1,120 @@
+"""Reading a period of a snapshot table straight from the collector's database.
+
+Both readers have the database apply the date range and split the read over many tasks.
+"""
+
+from __future__ import annotations
+
+import sqlite3
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
+from itertools import pairwise
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from snapgrid.functions.dates import day_key
+from snapgrid.functions.names import quoted
+from snapgrid.operators.calendar import snapshot_dates
+from snapgrid.operators.columns import MissingColumnsError
+from snapgrid.operators.periods import DATE, Period, in_period
+from snapgrid.sources.tables import Table
+
+_ARROW_TYPES = {"string": pa.string(), "double": pa.float64(), "bigint": pa.int64()}
+_ROWS_PER_FETCH = 10_000
+
+
+def read_sqlite(
+    spark: SparkSession,
+    table: Table,
+    files: Sequence[str],
+    period: Period,
+    name: str | None = None,
+    rows_per_task: int = 1_000_000,
+) -> DataFrame:
+    """Read ``table`` from one or more SQLite files, where it may have another ``name``.
+
+    Each task opens a file read-only and fetches one range of row ids. The files must be mounted
+    at the same path on all executors and must not change during the job. A numeric column that
+    holds text fails the read.
+    """
+    source = quoted(name or table.name)
+    pieces = [
+        piece for file in files for piece in _row_id_ranges(file, table, source, rows_per_task)
+    ]
+    layout = pa.schema([(f.name, _ARROW_TYPES[f.dataType.simpleString()]) for f in table.fields])
+    values = [f"CAST({f.name} AS TEXT)" if f.type == pa.string() else f.name for f in layout]
+    query = (
+        f"SELECT {', '.join(values)} FROM {source} "
+        f"WHERE rowid BETWEEN ? AND ? AND CAST({DATE} AS TEXT) BETWEEN ? AND ?"
+    )
+    bounds = [day_key(day) for day in period]
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for index in (index for batch in batches for index in batch["id"].to_pylist()):
+            uri, first, last = pieces[index]
+            with closing(sqlite3.connect(uri, uri=True)) as database:
+                cursor = database.execute(query, (first, last, *bounds))
+                while records := cursor.fetchmany(_ROWS_PER_FETCH):
+                    yield pa.record_batch([list(c) for c in zip(*records)], schema=layout)
+
+    tasks = spark.range(len(pieces), numPartitions=max(len(pieces), 1))
+    return in_period(tasks.mapInArrow(fetch, table.schema()), period)
+
+
+def read_jdbc(
+    spark: SparkSession,
+    table: Table,
+    url: str,
+    period: Period,
+    name: str | None = None,
+    code_splits: Sequence[str] = (),
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Read ``table``, whose dates are ``yyyyMMdd`` text, over JDBC.
+
+    There is one task per date, or one per date and range of codes if ``code_splits`` names the
+    codes at which to cut, in the database's order. The database's JDBC library must be on
+    Spark's class path.
+    """
+    source = name or table.name
+    connection = {"fetchsize": str(_ROWS_PER_FETCH), **(properties or {})}
+
+    def read(relation: str, predicates: list[str] | None = None) -> DataFrame:
+        rows = spark.read.jdbc(url, relation, predicates=predicates, properties=connection)
+        return rows.toDF(*map(str.lower, rows.columns))
+
+    in_range = f"{DATE} BETWEEN '{day_key(period.start)}' AND '{day_key(period.end)}'"
+    dates = snapshot_dates(read(f"(SELECT DISTINCT {DATE} FROM {source} WHERE {in_range}) days"))
+    predicates = [
+        f"{DATE} = '{day_key(day)}' AND ({codes})"
+        for day in dates
+        for codes in _code_ranges(code_splits)
+    ]
+    return in_period(table.conform(read(source, predicates or ["1 = 0"])), period)
+
+
+def _row_id_ranges(
+    file: str, table: Table, source: str, rows_per_task: int
+) -> Iterator[tuple[str, int, int]]:
+    """Cut a table into ranges with one index probe each, skipping over unused row ids."""
+    uri = f"{Path(file).resolve().as_uri()}?mode=ro"
+    with closing(sqlite3.connect(uri, uri=True)) as database:
+        present = {column[1].lower() for column in database.execute(f"PRAGMA table_info({source})")}
+        if missing := set(table.schema().names) - present:
+            raise MissingColumnsError(f"{source} of {file}", missing)
+        (first,) = database.execute(f"SELECT min(rowid) FROM {source}").fetchone()
+        while first is not None:
+            last = min(first + rows_per_task, 2**63) - 1
+            yield uri, first, last
+            following = f"SELECT min(rowid) FROM {source} WHERE rowid > {last}"
+            (first,) = database.execute(following).fetchone()
+
+
+def _code_ranges(splits: Sequence[str]) -> list[str]:
+    cuts = ["'" + code.replace("'", "''") + "'" for code in splits]
+    if not cuts:
+        return ["1 = 1"]
+    inner = [f"code >= {low} AND code < {high}" for low, high in pairwise(cuts)]
+    return [f"code IS NULL OR code < {cuts[0]}", *inner, f"code >= {cuts[-1]}"]
