@@ -1,21 +1,36 @@
 """DuckDB statements that recompute a job's result independently of Spark.
 
-Each lies in the ``sql`` folder of the job's package and reads the input tables as views under
-their own names. ``{{name}}`` stands for the shared table expressions in ``sql/name.sql`` here.
+Each lies in the ``sql`` folder of the job's package, under the job's name, and reads the input
+tables as views under their own names. ``{{name}}`` stands for the table expressions that several
+statements share, in ``snapgrid/sql/name.sql``.
 """
 
 from __future__ import annotations
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
+PACKAGES = (
+    "snapgrid.reports",
+    "snapgrid.store",
+    "snapgrid.quality",
+    "snapgrid.market",
+    "snapgrid.streaming",
+)
 
-def statement(package: str, name: str) -> str:
-    """Return the complete statement for a job, such as ``statement("market", "top_movers")``."""
-    root = files(__package__)
 
+def statements(*packages: str) -> dict[str, str]:
+    """Return the complete statements of the given packages, by job name."""
+    return {
+        file.name.removesuffix(".sql"): _expanded(file)
+        for package in packages
+        for file in sorted(files(package).joinpath("sql").iterdir(), key=str)
+    }
+
+
+def _expanded(file: Traversable) -> str:
     def shared(placeholder: re.Match[str]) -> str:
-        return root.joinpath("sql", f"{placeholder[1]}.sql").read_text("utf-8").rstrip()
+        return _expanded(files(__package__).joinpath("sql", f"{placeholder[1]}.sql"))
 
-    text = root.joinpath(package, "sql", f"{name}.sql").read_text("utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", shared, text)
+    return re.sub(r"\{\{(\w+)\}\}", shared, file.read_text("utf-8").rstrip())

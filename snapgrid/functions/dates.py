@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +32,12 @@ def period_text(dates: Iterable[date]) -> str:
     return ",".join(day_key(day) for day in sorted(set(dates), reverse=True))
 
 
+def date_array(dates: Iterable[date]) -> Column:
+    """Return a constant array of dates, in the given order."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
+    return F.expr(f"CAST(array({listed}) AS array<date>)")
+
+
 def date_key(day: Column | str) -> Column:
     """Return a date column as ``yyyyMMdd`` text."""
     return F.date_format(day, "yyyyMMdd")
@@ -79,3 +85,9 @@ def utc_interval(moment: Column | str, length: timedelta) -> Column:
 def utc_day(moment: Column | str) -> Column:
     """Return a timestamp's UTC date, in any session time zone."""
     return F.date_from_unix_date(utc_interval(moment, timedelta(days=1)).cast("int"))
+
+
+def is_on_utc_day(moment: Column, day: date) -> Column:
+    """Tell whether a timestamp falls on a UTC date, as a range that reaches the scan."""
+    midnight = datetime.combine(day, time(), UTC)
+    return (moment >= midnight) & (moment < midnight + timedelta(days=1))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,9 @@ def quoted(name: str) -> str:
 def named(name: str) -> Column:
     """Return the top-level column called exactly ``name``."""
     return F.col(quoted(name))
+
+
+def row_hash(names: Sequence[str], seed: int = 0) -> Column:
+    """Hash the named columns to 64 bits; unlike in Spark's hashes, it matters which are null."""
+    columns = [named(name) for name in names]
+    return F.xxhash64(F.lit(seed), *columns, *[column.isNull() for column in columns])

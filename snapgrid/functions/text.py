@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import string
+from collections.abc import Collection
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
@@ -33,14 +37,32 @@ def strip(text: Column) -> Column:
     return F.regexp_replace(text, rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
 
 
-def as_text(rows: DataFrame) -> DataFrame:
-    """Turn every value into text, keeping missing values (null and NaN) as null.
+def normal_code(code: Column) -> Column:
+    """Return a code's NFKC form, stripped and with its ASCII letters in upper case."""
+
+    @F.pandas_udf("string")
+    def compatibility_form(text: pd.Series) -> pd.Series:
+        return text.str.normalize("NFKC")
+
+    # Spark has no Unicode normalization. ASCII is its own form, so only other codes go to Python.
+    beyond_ascii = F.when(F.octet_length(code) > F.length(code), code)
+    plain = strip(F.coalesce(compatibility_form(beyond_ascii), code))
+    return F.translate(plain, string.ascii_lowercase, string.ascii_uppercase)
+
+
+def as_text(rows: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+    """Turn all columns, or ``only`` some, into text, with missing values (null and NaN) as null.
 
     Integers have no decimals. Doubles take the fewest digits that identify them: in plain
     notation for zero and magnitudes from 0.0001 to below 1e16, otherwise like ``5e-05``,
     ``2.5e+16`` and ``inf``. A cell's text never depends on other rows.
     """
-    return rows.selectExpr(*[f"{_text(field)} AS {quoted(field.name)}" for field in rows.schema])
+
+    def column(field: StructField) -> str:
+        name = quoted(field.name)
+        return f"{_text(field)} AS {name}" if only is None or field.name in only else name
+
+    return rows.selectExpr(*map(column, rows.schema))
 
 
 def render_text(rows: DataFrame) -> DataFrame:

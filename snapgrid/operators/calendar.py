@@ -1,7 +1,7 @@
 """The calendar of snapshot dates.
 
 A table has at most one distinct date per day of its history, however many rows it holds. That
-bound is what allows these operators to collect the dates or to number them in a single window.
+bound is what allows these operators to collect the dates, list them in a row or broadcast them.
 """
 
 from __future__ import annotations
@@ -44,17 +44,20 @@ def period_label(rows: DataFrame, column: str = DATE) -> DataFrame:
 
 def describe_dates(rows: DataFrame, column: str = DATE) -> DataFrame:
     """List each valid date with its key, both positions, ``row_count`` and the period label."""
-    day = named(column)
-    newest_first = Window.orderBy(day.desc())
-    every_date = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = with_valid_dates(rows, column).groupBy(day).agg(F.count("*").alias("row_count"))
-    return counted.select(
-        day,
-        date_key(day).alias("date_key"),
-        F.row_number().over(Window.orderBy(day)).cast("long").alias("oldest_first"),
-        F.row_number().over(newest_first).cast("long").alias("newest_first"),
-        "row_count",
-        F.array_join(F.collect_list(date_key(day)).over(every_date), ",").alias("period"),
+    counted = with_valid_dates(rows, column).groupBy(named(column).alias("day")).count()
+    newest_first = F.sort_array(F.collect_list(F.struct("day", "count")), asc=False)
+    numbered = counted.agg(newest_first.alias("days")).select(
+        F.posexplode("days").alias("newer", "entry"),
+        F.size("days").alias("date_count"),
+        F.array_join(F.transform("days.day", date_key), ",").alias("period"),
+    )
+    return numbered.select(
+        F.col("entry.day").alias(column),
+        date_key("entry.day").alias("date_key"),
+        F.expr("bigint(date_count - newer) AS oldest_first"),
+        F.expr("bigint(newer + 1) AS newest_first"),
+        F.col("entry.count").alias("row_count"),
+        "period",
     )
 
 

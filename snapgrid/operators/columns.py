@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from snapgrid.functions.names import quoted
 
@@ -33,6 +33,17 @@ def select_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.selectExpr(*[quoted(name) for name in names if name in present])
 
 
+def with_schema(rows: DataFrame, schema: StructType | str) -> DataFrame:
+    """Select exactly the columns of ``schema``, with its types; absent ones are null."""
+    present = set(rows.columns)
+
+    def column(field: StructField) -> str:
+        value = quoted(field.name) if field.name in present else "NULL"
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+
+    return rows.selectExpr(*map(column, _parsed(schema)))
+
+
 def rename_columns(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
     """Rename columns all at once, so that a new name may be another column's old one."""
     return rows.toDF(*[new_names.get(name, name) for name in rows.columns])
@@ -57,6 +68,10 @@ def local_table(
     spark: SparkSession, records: Sequence[Sequence[object]], schema: StructType | str
 ) -> DataFrame:
     """Turn a few records into a table whose size the optimizer knows, with no Python worker."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = _parsed(schema)
     columns = {name: [record[i] for record in records] for i, name in enumerate(fields.names)}
     return spark.createDataFrame(pa.table(columns), fields)
+
+
+def _parsed(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapgrid.functions.names import quoted
@@ -23,8 +23,8 @@ def enrich(spine: DataFrame, facts: Sequence[DataFrame], keys: Sequence[str]) ->
     """Left-join each fact table to ``spine`` on the spine's ``keys``.
 
     Null keys never match and repeats multiply. Where a column name occurs twice, the earlier
-    table keeps it. Each table is shuffled at most once, since all joins share their keys, and
-    keys that are hot in any of the tables are split over several tasks.
+    table keeps it. Each table is shuffled at most once, since all joins share their keys.
+    Adaptive execution cannot split such a chain of joins, so hot keys are salted here.
     """
     tables = [spine, *(fact.dropna(subset=list(map(quoted, keys))) for fact in facts)]
     key_rows = union_all(
@@ -37,7 +37,7 @@ def enrich(spine: DataFrame, facts: Sequence[DataFrame], keys: Sequence[str]) ->
 
     marks = [f"_has_{part}" for part in range(len(tables))]
     in_lanes = [
-        hot.spread(table, F.lit(part)).withColumn(marks[part], F.lit(True))
+        hot.spread(table, F.lit(part), _salt(table)).withColumn(marks[part], F.lit(True))
         for part, table in enumerate(tables)
     ]
     return (
@@ -59,6 +59,11 @@ def align_snapshots(slices: Sequence[DataFrame], keys: Sequence[str]) -> DataFra
     )
 
 
+def _salt(rows: DataFrame) -> Column:
+    """Hash a row with its partition number, which separates copies and is stable on a retry."""
+    return F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
+
+
 def _left_joins(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return reduce(
         lambda left, right: left.join(drop_collisions(right, left, keys), list(keys), "left"),

@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 from snapgrid.functions.names import named, quoted
 from snapgrid.operators.columns import rename_columns
 
+_MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
+    """Mark a table of known length for broadcast if it is short; a long one is shuffled."""
+    return F.broadcast(table) if row_count <= _MAX_BROADCAST_ROWS else table
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows`` on ``keys``; ``how`` is left, inner, semi or anti."""

@@ -8,11 +8,13 @@ the earlier slices of the group hold, which is one summary row per slice.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapgrid.functions.names import named
+from snapgrid.operators.columns import local_table
 from snapgrid.operators.lookups import lookup
 from snapgrid.storage import materialize
 
@@ -38,34 +40,38 @@ def running_totals(
 ) -> DataFrame:
     """Add ``{weight}_below``, its sum over the group's lower values, and ``{weight}_total``.
 
-    Within a group, ``SLICE`` must rise with ``value``.
+    A group has one row per value, none of them null, and ``SLICE`` rises with the value.
     """
     whole_group = Window.partitionBy(*group)
     per_slice = sliced.groupBy(*group, SLICE).agg(*[F.sum(w).alias(w) for w in weights])
-    offsets = per_slice.select(
+    # Each slice gets an opening row that has no value, so it sorts first and starts the sums.
+    openings = per_slice.select(
         *group,
         SLICE,
-        *[
-            (F.sum(w).over(whole_group.orderBy(SLICE)) - F.col(w)).alias(f"{w}_below")
-            for w in weights
-        ],
+        *[(F.sum(w).over(whole_group.orderBy(SLICE)) - F.col(w)).alias(w) for w in weights],
         *[F.sum(w).over(whole_group).alias(f"{w}_total") for w in weights],
     )
-    up_to_value = Window.partitionBy(*group, SLICE).orderBy(value)
-    ties = up_to_value.rangeBetween(Window.currentRow, Window.currentRow)
-    below = {
-        f"{w}_below": F.col(f"{w}_below") + F.sum(w).over(up_to_value) - F.sum(w).over(ties)
-        for w in weights
-    }
-    return lookup(sliced, offsets, [*group, SLICE]).withColumns(below)
+    in_slice = Window.partitionBy(*group, SLICE).orderBy(value)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    below = {f"{w}_below": F.sum(w).over(so_far) - F.col(w) for w in weights}
+    totals = {f"{w}_total": F.max(f"{w}_total").over(so_far) for w in weights}
+    opened = sliced.unionByName(openings, allowMissingColumns=True)
+    return opened.withColumns(below | totals).where(F.col(value).isNotNull()).drop(SLICE)
+
+
+def value_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """For each non-null value of a group, count its rows: ``n``, ``n_below`` and ``n_total``."""
+    present = rows.where(F.col(value).isNotNull())
+    counted = present.groupBy(*group, value).agg(F.count("*").alias("n"))
+    return running_totals(cut_into_slices(counted, [*group, value]), group, value, ["n"])
 
 
 def medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Return ``value_count`` and the exact ``median`` of each group that has non-null values."""
-    counted = rows.dropna(subset=[value]).groupBy(*group, value).agg(F.count("*").alias("n"))
-    placed = running_totals(cut_into_slices(counted, [*group, value]), group, value, ["n"])
     # One value touches the middle of the group, or two where it falls exactly between them.
-    middle = placed.where("2 * n_below <= n_total AND 2 * (n_below + n) >= n_total")
+    middle = value_counts(rows, group, value).where(
+        "2 * n_below <= n_total AND 2 * (n_below + n) >= n_total"
+    )
     low, high = F.min(value), F.max(value)
     return middle.groupBy(*group).agg(
         F.max("n_total").alias("value_count"),
@@ -82,11 +88,38 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "position"
         .sortWithinPartitions(*order)
         .withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
-    per_slice = sliced.groupBy(SLICE).agg(F.count("*").alias("n"), F.max(name).alias("last"))
-    shift = F.sum("n").over(Window.orderBy(SLICE)) - F.col("last")
-    shifts = F.broadcast(per_slice.select(SLICE, shift.alias("_shift")))
-    numbered = sliced.join(shifts, SLICE).withColumn(name, F.col(name) + F.col("_shift"))
-    return numbered.drop(SLICE, "_shift")
+    slices = sorted(sliced.groupBy(SLICE).agg(F.count("*"), F.max(name)).collect())
+    ends = accumulate(size for _, size, _ in slices)
+    shifts = [(index, end - last_id) for (index, _, last_id), end in zip(slices, ends)]
+    one_per_slice = local_table(rows.sparkSession, shifts, f"{SLICE} int, _shift long")
+    shifted = sliced.join(F.broadcast(one_per_slice), SLICE)
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(SLICE, "_shift")
+
+
+def link_successors(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` in its group, and the next row's ``order`` as ``successor``.
+
+    This is ``row_number`` and ``lead`` for groups of any size. Rows of a group must not tie.
+    """
+    sliced = cut_into_slices(rows, [*group, *order])
+    across_slices = Window.partitionBy(*group).orderBy(SLICE)
+    per_slice = sliced.groupBy(*group, SLICE).agg(
+        F.count("*").alias("n"), F.min(F.struct(*order)).alias("first")
+    )
+    # Only the first and the last group of a slice can cross its edges, which bounds this table.
+    crossings = per_slice.select(
+        *group,
+        SLICE,
+        (F.sum("n").over(across_slices) - F.col("n")).alias("_earlier"),
+        F.lead("first").over(across_slices).alias("_next"),
+    ).where("_earlier > 0 OR _next IS NOT NULL")
+    in_slice = Window.partitionBy(*group, SLICE).orderBy(*order)
+    links = {
+        "position": F.row_number().over(in_slice) + F.coalesce("_earlier", F.lit(0)),
+        "successor": F.coalesce(F.lead(F.struct(*order)).over(in_slice), "_next"),
+    }
+    joined = lookup(sliced, F.broadcast(crossings), [*group, SLICE])
+    return joined.withColumns(links).drop(SLICE, "_earlier", "_next")
 
 
 def top_per_group(

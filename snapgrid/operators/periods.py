@@ -7,7 +7,7 @@ filter compares the stored value, so that it reaches the scan, and returns the c
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,8 +27,12 @@ class Period(NamedTuple):
     start: date
     end: date
 
+    def days(self) -> list[date]:
+        """List every calendar day of the range."""
+        return [self.start + timedelta(days=n) for n in range((self.end - self.start).days + 1)]
 
-def parse_date_ranges(rows: DataFrame, column: str) -> DataFrame:
+
+def with_date_ranges(rows: DataFrame, column: str) -> DataFrame:
     """Add ``start_date``, ``end_date`` and ``day_count`` for a column of range specs.
 
     Bounds are never swapped: a reversed range has 0 days. A malformed spec gives three nulls.
@@ -48,7 +52,7 @@ def resolve_period(spark: SparkSession, period: Period | str) -> Period:
     """Turn a range spec such as ``20250801-0831`` into a period, or raise ``ValueError``."""
     if not isinstance(period, str):
         return Period(*period)
-    parsed = parse_date_ranges(local_table(spark, [(period,)], "spec string"), "spec").first()
+    parsed = with_date_ranges(local_table(spark, [(period,)], "spec string"), "spec").first()
     if parsed.start_date is None:
         raise ValueError(
             f"Invalid date range {period!r}: expected yyyyMMdd, yyyyMMdd-yyyyMMdd or yyyyMMdd-MMdd"
@@ -64,6 +68,12 @@ def has_valid_date(rows: DataFrame, column: str = DATE) -> Column:
     return stored.isNotNull() & is_date_key(stored.cast("string"))
 
 
+def valid_date(rows: DataFrame, column: str = DATE) -> Column:
+    """Return a row's stored date as a date, null unless it is a real day."""
+    stored = named(column)
+    return stored if _is_typed(rows, column) else try_key_to_date(stored.cast("string"))
+
+
 def with_valid_dates(rows: DataFrame, column: str = DATE) -> DataFrame:
     """Keep the rows whose stored date is a real day."""
     valid = rows.where(has_valid_date(rows, column))
@@ -72,12 +82,19 @@ def with_valid_dates(rows: DataFrame, column: str = DATE) -> DataFrame:
     return valid.withColumn(column, key_to_date(named(column)))
 
 
-def in_period(rows: DataFrame, period: Period, column: str = DATE) -> DataFrame:
-    """Keep the rows dated within ``period``."""
-    start, end = _stored_literals(rows, column, period)
+def in_period(rows: DataFrame, period: Period | str, column: str = DATE) -> DataFrame:
+    """Keep the rows dated within a period or range spec."""
+    start, end = _stored_literals(rows, column, resolve_period(rows.sparkSession, period))
     return with_valid_dates(rows.where(named(column).between(F.expr(start), F.expr(end))), column)
 
 
+def split_at(rows: DataFrame, day: date, column: str = DATE) -> tuple[DataFrame, DataFrame]:
+    """Return the rows dated before ``day``, and those dated on or after it."""
+    is_earlier = named(column) < F.expr(*_stored_literals(rows, column, [day]))
+    earlier, later = rows.where(is_earlier), rows.where(~is_earlier)
+    return with_valid_dates(earlier, column), with_valid_dates(later, column)
+
+
 def on_dates(rows: DataFrame, dates: Iterable[date], column: str = DATE) -> DataFrame:
     """Keep the rows dated on one of ``dates``."""
     listed = ", ".join(_stored_literals(rows, column, sorted(dates)))

@@ -8,21 +8,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapgrid.functions.dates import day_key
-from snapgrid.functions.names import quoted
+from snapgrid.functions.dates import date_array, day_key
+from snapgrid.functions.names import named, quoted
 from snapgrid.operators.periods import on_dates
-from snapgrid.operators.skew import LANE, PART, SHARDS, find_hot_keys, is_complete_lane
-
-# An entity has one output row per combination of its dates' rows. Combinations are numbered, and
-# a number's digits, one per date, say which of that date's rows to take. Numbers are generated
-# in runs, so that no array grows with the count of combinations.
-_RUN_LENGTH = 65_536
-_CHOICES = "transform(_blocks, block -> greatest(size(block), 1))"
-_PRODUCT = "aggregate({}, 1L, (total, n) -> total * n)"
-_CHOSEN_ROWS = f"""
-transform(_blocks, (block, i) -> get(block, if(
-    _number = 0, 0, int(_number DIV {_PRODUCT.format("slice(_choices, 1, i)")} % _choices[i])
-)))"""
+from snapgrid.operators.repeats import generate_rows
+from snapgrid.operators.skew import (
+    LANE,
+    PART,
+    SHARDS,
+    HotKeys,
+    find_hot_keys,
+    is_complete_lane,
+    product_of,
+)
 
 
 def dated_name(name: str, day: date) -> str:
@@ -36,6 +34,7 @@ def pivot_by_date(
     date_column: str,
     dates: Sequence[date],
     metrics: Sequence[str],
+    repeats: bool = True,
 ) -> DataFrame:
     """Return ``keys``, then a column ``{metric}_{yyyyMMdd}`` per date and metric, in given order.
 
@@ -43,25 +42,24 @@ def pivot_by_date(
     Null keys equal each other. An entity with several rows on a date gets every combination
     across its dates, so two rows on each of two dates make four.
 
-    The plan has one shuffle and one aggregate, whatever the number of dates and metrics.
+    The plan has one shuffle and one aggregate, whatever the number of dates and metrics. Entities
+    too large for one task are found first and split, unless ``repeats`` is false to promise that
+    each has at most one row per date.
     """
     key_names = [quoted(key) for key in keys]
     selected = on_dates(rows, dates, date_column)
     if not dates:
         return selected.select(*key_names)
 
-    days = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
-    observations = selected.selectExpr(
-        *key_names,
-        f"int(array_position(array({days}), {quoted(date_column)}) - 1) AS {PART}",
-        *map(quoted, metrics),
-    )
+    block = F.array_position(date_array(dates), named(date_column)).cast("int") - 1
+    observations = selected.select(*key_names, block.alias(PART), *map(quoted, metrics))
     cells = [
         f"_chosen[{i}].{quoted(metric)} AS {quoted(dated_name(metric, day))}"
         for i, day in enumerate(dates)
         for metric in metrics
     ]
-    blocks = _rows_per_date(observations, keys, metrics, len(dates))
+    hot = find_hot_keys(observations, keys, len(dates)) if repeats else None
+    blocks = _rows_per_date(observations, keys, metrics, len(dates), hot)
     return _combinations(blocks).selectExpr(*key_names, *cells)
 
 
@@ -82,33 +80,39 @@ def unpivot_by_date(
 
 
 def _rows_per_date(
-    observations: DataFrame, keys: Sequence[str], metrics: Sequence[str], date_count: int
+    observations: DataFrame,
+    keys: Sequence[str],
+    metrics: Sequence[str],
+    date_count: int,
+    hot: HotKeys | None,
 ) -> DataFrame:
-    """Gather each entity's rows into ``_blocks``, a list per date; a hot entity gets several."""
-    hot = find_hot_keys(observations, keys, date_count)
-    if hot is None:
-        groups = observations.groupBy(*map(quoted, keys))
-    else:
-        groups = hot.spread(observations, F.col(PART)).groupBy(*map(quoted, keys), LANE, SHARDS)
-    gathered = groups.agg(F.collect_list(F.struct(PART, *map(quoted, metrics))).alias("_rows"))
-    blocks = gathered.withColumn(
-        "_blocks",
-        F.expr(f"transform(sequence(0, {date_count - 1}), i -> filter(_rows, r -> r.{PART} = i))"),
-    )
+    """Gather each entity's rows into ``_blocks``, a list per date.
+
+    A hot entity is gathered in several lanes, so no list is much longer than a shard.
+    """
+
+    def gather(rows: DataFrame, *lane: str) -> DataFrame:
+        gathered = F.collect_list(F.struct(PART, *map(quoted, metrics))).alias("_rows")
+        blocks = f"transform(sequence(0, {date_count - 1}), i -> filter(_rows, r -> r.{PART} = i))"
+        entities = rows.groupBy(*map(quoted, keys), *lane).agg(gathered)
+        return entities.withColumn("_blocks", F.expr(blocks))
+
     if hot is None:
-        return blocks
-    has_rows = [F.expr(f"size(_blocks[{i}]) > 0") for i in range(date_count)]
-    return blocks.where(is_complete_lane(has_rows))
+        return gather(observations)
+    # Dealing rows out in turn separates even identical ones; the sort makes the turns repeatable.
+    in_order = observations.sortWithinPartitions(F.xxhash64("*"), *map(named, observations.columns))
+    in_lanes = hot.spread(in_order, F.col(PART), F.monotonically_increasing_id())
+    has_rows = [F.size(F.get("_blocks", i)) > 0 for i in range(date_count)]
+    return gather(in_lanes, LANE, SHARDS).where(is_complete_lane(has_rows))
 
 
 def _combinations(blocks: DataFrame) -> DataFrame:
-    """Generate every way to choose one row of each block, as the array ``_chosen``."""
-    return (
-        blocks.selectExpr("*", f"{_CHOICES} AS _choices")
-        .selectExpr("*", f"{_PRODUCT.format('_choices')} AS _count")
-        .selectExpr("*", f"explode(sequence(0, _count - 1, {_RUN_LENGTH})) AS _run")
-        .selectExpr(
-            "*", f"explode(sequence(_run, least(_run + {_RUN_LENGTH}, _count) - 1)) AS _number"
-        )
-        .selectExpr("*", f"{_CHOSEN_ROWS} AS _chosen")
-    )
+    """Generate every way to choose one row of each block, as the array ``_chosen``.
+
+    Combinations are numbered, and a number's digits, one per date, say which row to take.
+    """
+    choices = F.expr("transform(_blocks, block -> greatest(size(block), 1))")
+    digit = f"int(number DIV {product_of('slice(_choices, 1, i)')} % _choices[i])"
+    chosen = f"transform(_blocks, (block, i) -> get(block, if(size(block) < 2, 0, {digit})))"
+    with_choices = blocks.withColumn("_choices", choices)
+    return generate_rows(with_choices, product_of("_choices"), chosen, "_chosen")

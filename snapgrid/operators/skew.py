@@ -1,29 +1,26 @@
 """Splitting hot keys for operators that combine a key's rows from several parts.
 
 A join combines a key's rows from several tables, and a pivot combines them from several dates;
-here both are *parts*. Where one part of a key has too many rows for one task, they are dealt
+here both are *parts*. Where one part of a key has too many rows for one task, they are salted
 into shards. A *lane* is one choice of a shard for every part, and each row is sent to all lanes
 that chose its shard. Every combination of rows then meets in exactly one lane, so adding the
 lane to the shuffle key spreads the work without changing the result.
 
 Two session settings tune this. ``snapgrid.skew.rowsPerShard`` is the size to aim for, and inputs
-below ``snapgrid.skew.minInputBytes``, by default one scan task's share, are not searched.
+below ``snapgrid.skew.minInputBytes`` are too small to be worth searching.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
 
 from snapgrid.functions.names import quoted
-from snapgrid.operators.columns import local_table
-from snapgrid.operators.lookups import lookup
-from snapgrid.storage import input_bytes
+from snapgrid.operators.lookups import broadcast_if_small, lookup
+from snapgrid.storage import input_bytes, materialize_counted
 
 ROWS_PER_SHARD = "snapgrid.skew.rowsPerShard"
 MIN_INPUT_BYTES = "snapgrid.skew.minInputBytes"
@@ -34,38 +31,34 @@ SHARDS = "_shards"
 
 _SAMPLED_ROWS_PER_SHARD = 50
 
-# Bounds the broadcast. Any further key holds under 1/10,000 of the rows and is shuffled whole.
-_MAX_HOT_KEYS = 10_000
-
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys to split; ``table`` holds each with the shard counts of its parts."""
+    """The keys to split.
+
+    A lane's number has one digit per part. For each key, ``table`` holds the base of every digit
+    in ``SHARDS``, and their place values, followed by the number of lanes, in ``_places``.
+    """
 
     keys: Sequence[str]
     table: DataFrame
 
-    def spread(self, rows: DataFrame, part: Column) -> DataFrame:
-        """Copy each row to its lanes, adding ``LANE`` and ``SHARDS``. Other keys have one lane."""
-
-        def product(counts: Column) -> Column:
-            one = F.lit(1).cast("long")
-            return F.coalesce(F.aggregate(counts, one, lambda total, n: total * n), one)
+    def spread(self, rows: DataFrame, part: Column, salt: Column) -> DataFrame:
+        """Copy each row to its lanes, adding ``LANE`` and ``SHARDS``. Other keys have one lane.
 
+        ``salt`` picks the row's shard. It must come out the same when a lost task is run again.
+        """
         shards = F.coalesce(F.get(SHARDS, part), F.lit(1))
-        stride = product(F.slice(SHARDS, 1, part))
-        # The partition number separates identical rows and, unlike a random salt, is the same
-        # when a task is run again.
-        shard = F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns)), shards)
-        copies = F.sequence(F.lit(0), (product(F.col(SHARDS)) / shards).cast("long") - 1)
-        # A lane number has one digit per part. A copy's number supplies all digits but this one.
-        low_digits = F.col("_copy") % stride
-        lane = low_digits + shard * stride + (F.col("_copy") - low_digits) * shards
+        place = F.coalesce(F.get("_places", part), F.lit(1))
+        lanes = F.coalesce(F.element_at("_places", -1), F.lit(1))
+        # A copy's number supplies all digits of the lane but that of the row's own part.
+        lower_digits = F.col("_copy") % place
+        higher_digits = (F.col("_copy") - lower_digits) * shards
         return (
-            lookup(rows, F.broadcast(self.table), self.keys)
-            .withColumn("_copy", F.explode(copies))
-            .withColumn(LANE, lane)
-            .drop("_copy")
+            lookup(rows.withColumn("_salt", salt), self.table, self.keys)
+            .withColumn("_copy", F.explode(F.sequence(F.lit(0), (lanes / shards).cast("long") - 1)))
+            .withColumn(LANE, higher_digits + F.pmod("_salt", shards) * place + lower_digits)
+            .drop("_salt", "_copy", "_places")
         )
 
 
@@ -74,27 +67,26 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], part_count: int) -> HotK
 
     The estimate only decides where rows are processed, never which.
     """
-    spark = rows.sparkSession
-    if input_bytes(rows) < int(spark.conf.get(MIN_INPUT_BYTES, str(128 << 20))):
+    settings = rows.sparkSession.conf
+    if input_bytes(rows) < int(settings.get(MIN_INPUT_BYTES, str(16 << 20))):
         return None
-    rows_per_shard = int(spark.conf.get(ROWS_PER_SHARD, "250000"))
+    rows_per_shard = int(settings.get(ROWS_PER_SHARD, "100000"))
     fraction = min(1.0, _SAMPLED_ROWS_PER_SHARD / rows_per_shard)
-    hottest = (
-        rows.select(*map(quoted, keys), PART)
+    key_names = [quoted(key) for key in keys]
+    shards = f"transform(sequence(0, {part_count - 1}), i -> coalesce(_split[i], 1))"
+    places = f"transform(sequence(0, {part_count}), i -> {product_of(f'slice({SHARDS}, 1, i)')})"
+    table, key_count = materialize_counted(
+        rows.select(*key_names, PART)
         .sample(fraction, seed=0)
-        .groupBy(*map(quoted, keys), PART)
+        .groupBy(*key_names, PART)
         .agg(F.ceil(F.count("*") / (fraction * rows_per_shard)).alias(SHARDS))
         .where(F.col(SHARDS) > 1)
-        .groupBy(*map(quoted, keys))
-        .agg(F.collect_list(F.struct(PART, SHARDS)), F.max(SHARDS).alias("_most"))
-        .orderBy(F.desc("_most"))
-        .take(_MAX_HOT_KEYS)
+        .groupBy(*key_names)
+        .agg(F.map_from_entries(F.collect_list(F.struct(PART, SHARDS))).alias("_split"))
+        .selectExpr(*key_names, f"{shards} AS {SHARDS}")
+        .selectExpr("*", f"{places} AS _places")
     )
-    if not hottest:
-        return None
-    records = [(*key, _shard_counts(dict(split), part_count)) for *key, split, _ in hottest]
-    schema = StructType([rows.schema[key] for key in keys]).add(SHARDS, ArrayType(LongType()))
-    return HotKeys(keys, local_table(spark, records, schema))
+    return HotKeys(keys, broadcast_if_small(table, key_count)) if key_count else None
 
 
 def is_complete_lane(has_rows: Sequence[Column]) -> Column:
@@ -102,11 +94,11 @@ def is_complete_lane(has_rows: Sequence[Column]) -> Column:
 
     An empty shard does not mean that the key lacks that part, so its lanes must yield nothing.
     """
-    covered = F.zip_with(SHARDS, F.array(*has_rows), lambda shards, found: (shards == 1) | found)
-    return F.col(SHARDS).isNull() | ~F.array_contains(covered, False)
+    covered = [(F.get(SHARDS, part) == 1) | found for part, found in enumerate(has_rows)]
+    return F.col(SHARDS).isNull() | ~F.array_contains(F.array(*covered), False)
 
 
-def _shard_counts(split: dict[int, int], part_count: int) -> list[int]:
-    if math.prod(split.values()) >= 2**31:
-        raise ValueError("The repeated rows of one key have too many combinations to compute")
-    return [split.get(part, 1) for part in range(part_count)]
+def product_of(counts: str) -> str:
+    """Return SQL for the product of an array of counts, which fails rather than overflows."""
+    failure = "raise_error('The repeated rows of one key have too many combinations to compute')"
+    return f"aggregate({counts}, 1L, (total, n) -> coalesce(try_multiply(total, n), {failure}))"

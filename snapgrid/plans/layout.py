@@ -113,13 +113,20 @@ def metric_columns(report: DataFrame, spec: ReportSpec) -> list[MetricColumn]:
     ]
 
 
+def plain_headers(report: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Undo the labels: name the columns ``period``, as the keys, and ``{metric}_{yyyyMMdd}``."""
+    names = {cell.header: dated_name(cell.metric, cell.day) for cell in metric_columns(report, spec)}
+    names.update(zip(spec.key_headers, spec.entity_keys))
+    if spec.period_header:
+        names[spec.period_header] = "period"
+    return rename_columns(report, names)
+
+
 def unpivot_report(report: DataFrame, spec: ReportSpec) -> DataFrame:
     """Return a row per report row and date, under the long table's column names."""
     cells = metric_columns(report, spec)
-    plain_names = {cell.header: dated_name(cell.metric, cell.day) for cell in cells}
-    plain_names.update(zip(spec.key_headers, spec.entity_keys))
     dates = sorted({cell.day for cell in cells})
     metrics = list(dict.fromkeys(cell.metric for cell in cells))
-    rows = unpivot_by_date(rename_columns(report, plain_names), spec.date_column, dates, metrics)
+    rows = unpivot_by_date(plain_headers(report, spec), spec.date_column, dates, metrics)
     names = [spec.date_column, *spec.entity_keys, *metrics, *spec.latest_columns]
     return select_columns(rows, names)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from snapgrid.operators.columns import rename_columns, select_columns
@@ -40,6 +41,17 @@ def long_table(listings: DataFrame, *facts: DataFrame) -> DataFrame:
     return with_report_names(enrich(with_valid_dates(listings), dated_facts, KEY))
 
 
-def dated_entities(listings: DataFrame, valuations: DataFrame) -> DataFrame:
-    """Return the date, code, name and sector under which a report shows each listing."""
-    return long_table(listings.select(*KEY, "name"), valuations.select(*KEY, "sector"))
+def dated_entities(listings: DataFrame, valuations: DataFrame, *facts: DataFrame) -> DataFrame:
+    """Return a row per date and code, name and sector under which a report shows a listing.
+
+    Repeats are counted before the join instead of multiplying in it: ``listing_rows`` and
+    ``valuation_rows``, null without a valuation, say how many there were. Further ``facts`` must
+    have one row per date and code.
+    """
+    names = with_valid_dates(listings).groupBy(*KEY, "name")
+    sectors = with_valid_dates(valuations).groupBy(*KEY, "sector")
+    return enrich(
+        names.agg(F.count("*").alias("listing_rows")),
+        [sectors.agg(F.count("*").alias("valuation_rows")), *facts],
+        KEY,
+    )

@@ -19,7 +19,7 @@ class ReportSpec:
         latest_columns: Columns shown once at the end, from the newest selected row.
         latest_keys: The entity keys by which the newest row is found.
         date_column: The snapshot date.
-        period_header: Header of a first column that lists the dates, or ``None`` for no such column.
+        period_header: Header of a first column that lists the dates; ``None`` leaves it out.
     """
 
     entity_keys: Sequence[str]
@@ -51,6 +51,11 @@ class ReportSpec:
         """The headers that come before the date blocks."""
         return ([self.period_header] if self.period_header else []) + self.key_headers
 
+    @property
+    def fixed_width(self) -> int:
+        """The number of columns outside the date blocks."""
+        return len(self.leading_headers) + len(self.latest_columns)
+
     @property
     def required_columns(self) -> list[str]:
         """The columns that a long table must have; metrics are not among them."""

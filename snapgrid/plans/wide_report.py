@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapgrid.functions.names import quoted
+from snapgrid.functions.text import as_text
 from snapgrid.operators.calendar import snapshot_dates
 from snapgrid.operators.columns import require_columns
 from snapgrid.operators.lookups import attach_latest
@@ -25,6 +26,7 @@ def reshape(
     spec: ReportSpec = STOCK_REPORT,
     dates: Sequence[date] | None = None,
     latest_from: DataFrame | None = None,
+    repeats: bool = True,
 ) -> DataFrame:
     """Turn a long table into a typed wide report.
 
@@ -36,16 +38,21 @@ def reshape(
         dates: The dates that get a block; by default all dates of ``long``.
         latest_from: The rows that supply the latest-value columns; by default ``long``. Naming
             the table that they came from saves computing the joins behind ``long`` twice.
+        repeats: ``False`` promises one row per entity and date, and saves the search for hot ones.
 
     Raises:
         MissingColumnsError: The date, a key or a latest-value column is absent.
     """
-    require_columns(long, spec.required_columns, "the long table")
+    if latest_from is None:
+        latest_from = require_columns(long, spec.required_columns, "the long table")
+    else:
+        elsewhere = set(spec.latest_columns).intersection(latest_from.columns)
+        require_columns(long, set(spec.required_columns) - elsewhere, "the long table")
     dates = snapshot_dates(long, spec.date_column) if dates is None else sorted(set(dates))
     metrics = [metric for metric in spec.metrics if metric in long.columns]
-    wide = pivot_by_date(long, spec.entity_keys, spec.date_column, dates, metrics)
+    wide = pivot_by_date(long, spec.entity_keys, spec.date_column, dates, metrics, repeats)
     if spec.latest_columns:
-        history = on_dates(long if latest_from is None else latest_from, dates, spec.date_column)
+        history = on_dates(latest_from, dates, spec.date_column)
         wide = attach_latest(wide, history, spec.latest_keys, spec.date_column, spec.latest_columns)
     return lay_out(wide, spec, dates)
 
@@ -62,6 +69,17 @@ def build_report(
     return reshape(long, spec, dates, latest_from=with_report_names(sources.listings))
 
 
+def build_text_report(
+    sources: Snapshots, dates: Sequence[date], spec: ReportSpec = STOCK_REPORT
+) -> DataFrame:
+    """Like :func:`build_report`, with the metrics as spreadsheet text.
+
+    They are rendered before the pivot, where each is one column instead of one per date.
+    """
+    long = as_text(long_table(*sources.on(dates)), spec.metrics)
+    return reshape(long, spec, dates, latest_from=with_report_names(sources.listings))
+
+
 def repeated_entities(long: DataFrame, spec: ReportSpec = STOCK_REPORT) -> DataFrame:
     """Return the keys of the entities that have several rows on some date, even identical ones."""
     keys = [quoted(key) for key in spec.entity_keys]

@@ -1,0 +1,119 @@
+"""What the logged report requests did, worked out for the whole log at once."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from snapgrid.functions.dates import date_array, date_key
+from snapgrid.operators.calendar import calendar_table, snapshot_dates
+from snapgrid.operators.lookups import lookup
+from snapgrid.operators.periods import DATE, with_date_ranges
+from snapgrid.plans.daily import code_history, key_counts
+from snapgrid.plans.spec import STOCK_REPORT
+from snapgrid.sources.tables import Snapshots
+
+# Where a report goes when its request names no workbook or no sheet.
+DEFAULT_TARGET = {"workbook": "MarketData", "sheet_name": "StockData_統合"}
+
+
+def request_outcomes(requests: DataFrame, sources: Snapshots) -> DataFrame:
+    """Tell for each request whether it is invalid, empty or exported, and how much it selects.
+
+    The sources are summarised once per range of snapshot dates. Requests only look that summary
+    up, so their number does not multiply the work on the snapshots.
+    """
+    dates = snapshot_dates(sources.listings)
+    sized = lookup(_selections(requests, dates), _range_sizes(sources, dates), ["first", "last"])
+    date_count = F.col("date_count")
+    valid, selects = date_count.isNotNull(), date_count > 0
+    return sized.select(
+        "request_id",
+        F.when(selects, "exported").when(valid, "empty").otherwise("invalid").alias("status"),
+        "date_count",
+        F.when(selects, F.get(date_array(dates), F.col("last") - 1)).alias("newest_date"),
+        (STOCK_REPORT.fixed_width + len(STOCK_REPORT.metrics) * date_count).alias("column_count"),
+        *[F.when(valid, F.zeroifnull(size)).alias(size) for size in ("code_count", "long_rows")],
+    )
+
+
+def final_sheets(requests: DataFrame, listings: DataFrame) -> DataFrame:
+    """Replay the log to find the request whose report each sheet ends up holding.
+
+    Invalid and empty requests leave a sheet's content alone, so the last one that selected any
+    date wins.
+    """
+    dates = snapshot_dates(listings)
+    writes = F.col("date_count") > 0
+    written = F.when(writes, F.struct("requested_at", "request_id", "first", "date_count"))
+    sheets = (
+        _selections(requests.fillna(DEFAULT_TARGET), dates)
+        .groupBy(*DEFAULT_TARGET)
+        .agg(
+            F.count("*").alias("request_count"),
+            F.count_if(writes).alias("write_count"),
+            F.max(written).alias("held"),
+        )
+    )
+    held_dates = F.slice(date_array(dates), F.col("held.first"), F.col("held.date_count"))
+    period = F.array_join(F.transform(F.reverse(held_dates), date_key), ",")
+    return sheets.select("*", "held.request_id", period.alias("period")).drop("held")
+
+
+def _selections(requests: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Add the positions, from 1, of the ``first`` and ``last`` selected date, and their count."""
+    calendar = date_array(dates)
+    positions = {
+        "first": F.size(F.filter(calendar, lambda day: day < F.col("start_date"))) + 1,
+        "last": F.size(F.filter(calendar, lambda day: day <= F.col("end_date"))),
+    }
+    span = F.greatest(F.col("last") - F.col("first") + 1, F.lit(0)).cast("long")
+    return (
+        with_date_ranges(requests, "date_spec")
+        .withColumns(positions)
+        .withColumn("date_count", F.when(F.col("start_date").isNotNull(), span))
+    )
+
+
+def _range_sizes(sources: Snapshots, dates: Sequence[date]) -> DataFrame:
+    """Count the distinct codes and joined rows of every range of dates, ``first`` to ``last``.
+
+    A listing is its code's first in a range exactly if the code's previous listing lies before
+    the range. Counting those turns a distinct count per range into two running sums.
+    """
+    listed = key_counts(sources).where("listing_rows > 0")
+    matches = F.expr("if(code IS NULL, 1, greatest(valuation_rows, 1) * greatest(rating_rows, 1))")
+    steps = (
+        listed.join(calendar_table(sources.spark, dates), DATE)
+        .withColumn("previous", F.lag("position", default=0).over(code_history()))
+        .groupBy(F.col("position").alias("last"), "previous")
+        .agg(F.count("code").alias("codes"), F.sum(F.col("listing_rows") * matches).alias("rows"))
+    )
+    # Every date gets a step from position 0, so that its steps cover all possible range starts.
+    from_start = calendar_table(sources.spark, dates).selectExpr(
+        "position AS last", "0L AS previous", "0L AS codes", "0L AS rows"
+    )
+    on_date = Window.partitionBy("last")
+    by_previous = on_date.orderBy("previous")
+    added = (
+        steps.unionByName(from_start)
+        .select(
+            "last",
+            "previous",
+            F.coalesce(F.lead("previous").over(by_previous), "last").alias("until"),
+            F.sum("codes").over(by_previous).alias("codes"),
+            F.sum("rows").over(on_date).alias("rows"),
+        )
+        .where("previous < until")
+        .withColumn("first", F.expr("explode(sequence(previous + 1, until))"))
+    )
+    up_to_last = Window.partitionBy("first").orderBy("last")
+    return added.select(
+        "first",
+        "last",
+        F.sum("codes").over(up_to_last).alias("code_count"),
+        F.sum("rows").over(up_to_last).alias("long_rows"),
+    )

@@ -1,0 +1,2 @@
+WITH {{two_day_pivot}}
+SELECT code, name, sector, COLUMNS('_20250808$'), COLUMNS('_20250807$') FROM pivoted

@@ -1,0 +1,4 @@
+WITH {{two_day_pivot}}
+SELECT * RENAME (code AS "コード", name AS "企業名", sector AS "セクター")
+FROM pivoted
+ORDER BY code NULLS LAST, name NULLS LAST, sector NULLS LAST

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapgrid import storage
@@ -21,8 +20,8 @@ _PENDING = "pending"
 class PartitionedTable:
     """An ordinary partitioned Parquet folder with one writer at a time.
 
-    The first of ``partition_by`` is the unit of :meth:`merge`. It must be non-null and have a
-    bounded number of values, like a date or a hash bucket.
+    The first of ``partition_by`` is the unit of :meth:`read` and :meth:`merge`. It must be a
+    non-null date or a small integer such as a hash bucket, so that its values can be listed.
     """
 
     spark: SparkSession
@@ -30,11 +29,28 @@ class PartitionedTable:
     schema: StructType
     partition_by: Sequence[str] = (DATE,)
 
-    def read(self) -> DataFrame:
-        """Return the stored rows, none if nothing has been written."""
-        if not storage.exists(self.spark, self.path):
+    def partitions(self) -> list[str]:
+        """List the stored values of the first partition column as text, without reading rows."""
+        prefix = f"{self.partition_by[0]}="
+        names = storage.list_folder(self.spark, self.path)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def read(self, only: Iterable[object] | None = None) -> DataFrame:
+        """Return the stored rows, or those of some partitions without listing the others' files."""
+        wanted = None if only is None else set(map(str, only))
+        values = [value for value in self.partitions() if wanted is None or value in wanted]
+        if not values:
             return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        folders = "" if wanted is None else f"/{self.partition_by[0]}={{{','.join(values)}}}"
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(self.path + folders).select(*self.schema.names)
+
+    def create(self, rows: DataFrame) -> None:
+        """Give the table its starting rows, unless an earlier call has finished doing so."""
+        note = f"{self.path}/_created"
+        if not storage.exists(self.spark, note):
+            self.overwrite(rows)
+            storage.write_note(self.spark, note, "")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -43,7 +59,7 @@ class PartitionedTable:
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, leaving the files of all others alone.
 
-        Safe to repeat after a stop, provided that ``rows`` do not derive from this table.
+        Safe to repeat after a stop, provided that ``rows`` do not derive from those partitions.
         """
         self._finish_pending_merge()
         self._write(rows, "dynamic")
@@ -52,20 +68,19 @@ class PartitionedTable:
         """Replace the partitions that ``changes`` touch by ``apply`` of their stored rows.
 
         ``apply`` must be idempotent and must not empty a partition. Spark swaps partitions one
-        by one, so a stop could lose rows that exist nowhere else. The new rows therefore go to a
-        journal first, from which the next write completes an interrupted merge.
+        by one, so a stop could lose rows that exist nowhere else. The new rows are therefore
+        staged first, and the next write completes an interrupted merge from there.
         """
         self._finish_pending_merge()
-        partition = F.col(self.partition_by[0]).cast("string")
-        touched = [row[0] for row in changes.select(partition).distinct().collect()]
+        touched = {str(row[0]) for row in changes.select(self.partition_by[0]).distinct().collect()}
         if not touched:
             return
-        merged = apply(self.read().where(partition.isin(touched))).select(*self.schema.names)
-        if not storage.exists(self.spark, self.path):
+        merged = apply(self.read(touched)).select(*self.schema.names)
+        if touched.isdisjoint(self.partitions()):
             self._write(merged, "dynamic")
             return
-        merged.write.mode("overwrite").parquet(self._journal_rows)
-        storage.write_note(self.spark, self._journal_state, _PENDING)
+        merged.write.mode("overwrite").parquet(self._staged_rows)
+        storage.write_note(self.spark, self._staged_state, _PENDING)
         self._finish_pending_merge()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -75,20 +90,20 @@ class PartitionedTable:
         )
 
     @property
-    def _journal_rows(self) -> str:
-        return f"{self.path}/_journal/rows"
+    def _staged_rows(self) -> str:
+        return f"{self.path}/_staged/rows"
 
     @property
-    def _journal_state(self) -> str:
-        return f"{self.path}/_journal/state"
+    def _staged_state(self) -> str:
+        return f"{self.path}/_staged/state"
 
     def _finish_pending_merge(self) -> None:
-        if storage.read_note(self.spark, self._journal_state) == _PENDING:
-            self._write(self.spark.read.schema(self.schema).parquet(self._journal_rows), "dynamic")
-            storage.write_note(self.spark, self._journal_state, "applied")
+        if storage.read_note(self.spark, self._staged_state) == _PENDING:
+            self._write(self.spark.read.schema(self.schema).parquet(self._staged_rows), "dynamic")
+            storage.write_note(self.spark, self._staged_state, "applied")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
+        balanced = rows.select(*self.schema.names).hint("rebalance", self.partition_by[0])
         writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.partitionBy(*self.partition_by).parquet(self.path)

@@ -18,7 +18,7 @@ from snapgrid.functions.dates import day_key
 from snapgrid.functions.names import quoted
 from snapgrid.operators.calendar import snapshot_dates
 from snapgrid.operators.columns import MissingColumnsError
-from snapgrid.operators.periods import DATE, Period, in_period
+from snapgrid.operators.periods import DATE, Period, in_period, resolve_period
 from snapgrid.sources.tables import Table
 
 _ARROW_TYPES = {"string": pa.string(), "double": pa.float64(), "bigint": pa.int64()}
@@ -29,7 +29,7 @@ def read_sqlite(
     spark: SparkSession,
     table: Table,
     files: Sequence[str],
-    period: Period,
+    period: Period | str,
     name: str | None = None,
     rows_per_task: int = 1_000_000,
 ) -> DataFrame:
@@ -39,7 +39,7 @@ def read_sqlite(
     at the same path on all executors and must not change during the job. A numeric column that
     holds text fails the read.
     """
-    source = quoted(name or table.name)
+    source, period = quoted(name or table.name), resolve_period(spark, period)
     pieces = [
         piece for file in files for piece in _row_id_ranges(file, table, source, rows_per_task)
     ]
@@ -67,7 +67,7 @@ def read_jdbc(
     spark: SparkSession,
     table: Table,
     url: str,
-    period: Period,
+    period: Period | str,
     name: str | None = None,
     code_splits: Sequence[str] = (),
     properties: Mapping[str, str] | None = None,
@@ -78,7 +78,7 @@ def read_jdbc(
     codes at which to cut, in the database's order. The database's JDBC library must be on
     Spark's class path.
     """
-    source = name or table.name
+    source, period = name or table.name, resolve_period(spark, period)
     connection = {"fetchsize": str(_ROWS_PER_FETCH), **(properties or {})}
 
     def read(relation: str, predicates: list[str] | None = None) -> DataFrame:

@@ -33,6 +33,7 @@ from snapgrid.operators.periods import (
     has_valid_date,
     in_period,
     on_dates,
+    resolve_period,
     with_valid_dates,
 )
 
@@ -53,6 +54,9 @@ SCORES = (
     "forex",
     "technical",
 )
+# Scores run from 1 to 10.
+MIDDLE_SCORE = 5.5
+RATING_METRICS = (*FORECASTS, *SCORES)
 GRADES = ("A", "B", "C", "D", "E")
 
 
@@ -82,9 +86,13 @@ class Table:
         present = [field for field in self.fields if field.name in rows.columns]
         return rows.selectExpr(*map(_declared_value, present))
 
+    def location(self, data_dir: str) -> str:
+        """Return the table's path in a data folder."""
+        return f"{data_dir}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, data_dir: str, optional: Collection[str] = ()) -> DataFrame:
         """Read the table from a data folder, checked against its schema."""
-        return self.conform(spark.read.parquet(f"{data_dir}/{self.name}.parquet"), optional)
+        return self.conform(spark.read.parquet(self.location(data_dir)), optional)
 
 
 def _declared_value(field: StructField) -> str:
@@ -148,9 +156,10 @@ class Snapshots(NamedTuple):
         """The session that the tables belong to."""
         return self.listings.sparkSession
 
-    def within(self, period: Period) -> Snapshots:
-        """Narrow all three tables to a period."""
-        return Snapshots(*(in_period(table, period) for table in self))
+    def within(self, period: Period | str) -> Snapshots:
+        """Narrow all three tables to a period or range spec."""
+        bounds = resolve_period(self.spark, period)
+        return Snapshots(*(in_period(table, bounds) for table in self))
 
     def on(self, dates: Sequence[date]) -> Snapshots:
         """Narrow all three tables to a list of dates."""
@@ -168,6 +177,7 @@ def usable_rows(rows: DataFrame) -> DataFrame:
 
 
 def unusable_rows(rows: DataFrame) -> DataFrame:
-    """Return what :func:`usable_rows` leaves out, unchanged, with a ``reason``."""
+    """Return what :func:`usable_rows` leaves out, with its date as text and a ``reason``."""
     reason = F.when(~has_valid_date(rows), "bad_date").when(F.col("code").isNull(), "no_code")
-    return rows.withColumn("reason", reason).where("reason IS NOT NULL")
+    marked = rows.withColumns({"reason": reason, DATE: F.col(DATE).cast("string")})
+    return marked.where("reason IS NOT NULL")

@@ -1,0 +1,24 @@
+{{snapshots}},
+valued AS (
+    SELECT target_date, code, name, sector, price, per, yield_rate, pbr, roe AS roe_n, earning_yield
+    FROM dated_listings LEFT JOIN dated_valuations USING (target_date, code)
+    WHERE target_date BETWEEN '2025-08-07' AND '2025-08-08'
+),
+older AS (
+    SELECT code, name, sector, COLUMNS(* EXCLUDE (target_date, code, name, sector)) AS "\0_20250807"
+    FROM valued WHERE target_date = '2025-08-07'
+),
+newer AS (
+    SELECT code, name, sector, COLUMNS(* EXCLUDE (target_date, code, name, sector)) AS "\0_20250808"
+    FROM valued WHERE target_date = '2025-08-08'
+),
+with_older AS (
+    SELECT e.*, x.* EXCLUDE (code, name, sector)
+    FROM (SELECT DISTINCT code, name, sector FROM valued) e
+    LEFT JOIN older x ON {{same_entity}}
+),
+pivoted AS (
+    SELECT e.*, x.* EXCLUDE (code, name, sector)
+    FROM with_older e
+    LEFT JOIN newer x ON {{same_entity}}
+)

@@ -8,7 +8,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -40,6 +41,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, counting the rows that meet a SQL condition in the same pass."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count_if(F.expr(condition)).alias("rows")))
+    return stored, seen.get["rows"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions of one block; lost parts are recomputed."""
@@ -55,6 +63,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Return the sorted names of a folder's entries, none if it does not exist."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short bookkeeping file."""
     file_system, location = _locate(spark, path)
@@ -82,7 +98,7 @@ def input_bytes(rows: DataFrame) -> int:
 
     A source of unknown size counts as huge.
     """
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
