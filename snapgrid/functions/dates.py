@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from snapgrid.functions.text import WHITE_SPACE
 
 # A real Gregorian day of the years 1 to 9999 in eight ASCII digits. Matching this and doing
-# arithmetic is about four times as fast as a date formatter, and every input row pays for it.
+# arithmetic is about twice as fast as a date formatter, and every input row pays for it.
 _DAY_OF_ANY_YEAR = (
     "(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
 )
@@ -19,7 +19,7 @@ _LEAP_YEAR = "[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][
 _DATE_KEY = rf"\A(?!0000)(?:[0-9]{{4}}(?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})0229)\z"
 
 _PAD = f"{WHITE_SPACE}*+"
-_RANGE_SPEC = rf"\A{_PAD}([0-9]{{8}}){_PAD}(?:-{_PAD}([0-9]{{8}}|[0-9]{{4}}){_PAD})?\z"
+RANGE_SPEC = f"{_PAD}([0-9]{{8}}){_PAD}(?:-{_PAD}([0-9]{{8}}|[0-9]{{4}}){_PAD})?"
 
 
 def day_key(day: date) -> str:
@@ -67,8 +67,7 @@ def range_keys(spec: Column) -> tuple[Column, Column]:
     White space around each date is ignored. The end borrows the digits it lacks from the start,
     so a short end never rolls into the next year. Any other spec gives two empty keys.
     """
-    start = F.regexp_extract(spec, _RANGE_SPEC, 1)
-    end = F.regexp_extract(spec, _RANGE_SPEC, 2)
+    start, end = (F.regexp_extract(spec, rf"\A{RANGE_SPEC}\z", group) for group in (1, 2))
     return start, F.lpad(end, 8, start)
 
 

@@ -8,11 +8,12 @@ from collections.abc import Collection
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 from snapgrid.functions.names import quoted
 
-WHITE_SPACE = r"\p{IsWhite_Space}"
+# Unicode's white space, as a character class that Java and Python read alike.
+WHITE_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 # Spark's cast turns to exponents outside 1e-3 to 1e7, and on Java 17 prints surplus digits at
 # extreme magnitudes. Those rare values take their digits from the JSON library that Spark ships.
@@ -20,15 +21,16 @@ _DOUBLE_TEXT = """
 CASE
     WHEN {0} IS NULL OR isnan({0}) THEN NULL
     WHEN {0} = 0 OR abs({0}) >= 1e-3 AND abs({0}) < 1e7 THEN string({0})
+    WHEN abs({0}) < 1e15 AND {0} = rint({0}) THEN concat(bigint({0}), '.0')
     WHEN abs({0}) >= 1e-4 AND abs({0}) < 1e16
         THEN regexp_replace(string(CAST({0} AS DECIMAL(38, 20))), '(?<=[0-9])0++$', '')
     WHEN abs({0}) = double('inf') THEN if({0} > 0, 'inf', '-inf')
     WHEN double(format_string('%.0e', {0})) = {0} THEN format_string('%.0e', {0})
-    ELSE regexp_replace(
+    ELSE replace(regexp_replace(
         regexp_replace(
-            lower(java_method('com.fasterxml.jackson.core.io.NumberOutput', 'toString', {0}, true)),
-            'e(?!-)', 'e+'),
-        'e-(?=[0-9]$)', 'e-0')
+            java_method('com.fasterxml.jackson.core.io.NumberOutput', 'toString', {0}, true),
+            'E(?!-)', 'E+'),
+        'E-(?=[0-9]$)', 'E-0'), 'E', 'e')
 END"""
 
 
@@ -57,12 +59,12 @@ def as_text(rows: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     notation for zero and magnitudes from 0.0001 to below 1e16, otherwise like ``5e-05``,
     ``2.5e+16`` and ``inf``. A cell's text never depends on other rows.
     """
-
-    def column(field: StructField) -> str:
-        name = quoted(field.name)
-        return f"{_text(field)} AS {name}" if only is None or field.name in only else name
-
-    return rows.selectExpr(*map(column, rows.schema))
+    texts = {
+        field.name: F.expr(_text(field))
+        for field in rows.schema
+        if not isinstance(field.dataType, StringType) and (only is None or field.name in only)
+    }
+    return rows.withColumns(texts) if texts else rows
 
 
 def render_text(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ A date or a sector can hold a large share of all rows, so ranks and medians here
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapgrid.functions.numbers import finite
@@ -23,7 +23,7 @@ from snapgrid.storage import cached, materialize, materialize_counted
 
 
 def daily_summary(valuations: DataFrame) -> DataFrame:
-    """Return the code count, median ratios and mean yield per date, by sector and for the market."""
+    """Return each date's code count, median ratios and mean yield, by sector and overall."""
     ratios = {name: F.max(finite(name)) for name in ("per", "pbr", "yield_rate")}
     daily = materialize(per_day(valuations, sector=F.max("sector"), **ratios).drop("code"))
     no_sector = F.lit(None).cast("string").alias("sector")
@@ -43,7 +43,7 @@ def daily_summary(valuations: DataFrame) -> DataFrame:
 
 
 def valuation_ranks(valuations: DataFrame) -> DataFrame:
-    """Rank each date's codes by price/earnings in the market and their sector; ties share a rank."""
+    """Rank each date's codes by price/earnings, overall and by sector; ties share a rank."""
     daily = materialize(daily_pers(valuations))
     counted = daily.groupBy(DATE, "sector", "per").agg(F.count("*").alias("n"))
     # Slices that rise with the value across a date also do so within each of its sectors.
@@ -100,22 +100,13 @@ def clipped_pers(valuations: DataFrame, deviations: float = 3.0) -> DataFrame:
     if deviations < 1:
         raise ValueError("Less than one deviation could remove every value")
     group = [DATE, "sector"]
-    reach = deviations * F.stddev_samp("per")
-    statistics = [
-        F.count("*").alias("kept_count"),
-        F.coalesce(F.max("code_count"), F.count("*")).alias("code_count"),
-        F.avg("per").alias("mean_per"),
-        F.min("per").alias("min_per"),
-        F.max("per").alias("max_per"),
-        F.greatest(F.min("per"), F.nanvl(F.avg("per") - reach, F.lit(None))).alias("low"),
-        F.least(F.max("per"), F.avg("per") + reach).alias("high"),
-    ]
     has_outliers = "min_per < max_per AND (min_per < low OR max_per > high)"
     settled: list[DataFrame] = []
     with cached(daily_pers(valuations).drop("code")) as values:
         kept = values.withColumn("code_count", F.lit(None).cast("long"))
         while True:
-            groups, unsettled = materialize_counted(kept.groupBy(group).agg(*statistics), has_outliers)
+            described = kept.groupBy(*group).agg(*_kept_statistics(deviations))
+            groups, unsettled = materialize_counted(described, has_outliers)
             removals = F.lit(len(settled)).cast("long")
             settled.append(groups.where(f"NOT ({has_outliers})").withColumn("rounds", removals))
             if not unsettled:
@@ -123,12 +114,21 @@ def clipped_pers(valuations: DataFrame, deviations: float = 3.0) -> DataFrame:
             bounds = groups.where(has_outliers).select(*group, "code_count", "low", "high")
             bounded = lookup(values, broadcast_if_small(bounds, unsettled), group, "inner")
             kept = bounded.where("per BETWEEN low AND high")
-    return union_all(settled).selectExpr(
-        *group,
-        "kept_count",
-        "code_count - kept_count AS removed_count",
-        "rounds",
-        "mean_per",
-        "min_per",
-        "max_per",
+    removed = (F.col("code_count") - F.col("kept_count")).alias("removed_count")
+    return union_all(settled).select(
+        *group, "kept_count", removed, "rounds", "mean_per", "min_per", "max_per"
     )
+
+
+def _kept_statistics(deviations: float) -> list[Column]:
+    """Describe a group's kept values, and the part of their range that the next pass keeps."""
+    reach = deviations * F.stddev_samp("per")
+    return [
+        F.count("*").alias("kept_count"),
+        F.coalesce(F.max("code_count"), F.count("*")).alias("code_count"),
+        F.avg("per").alias("mean_per"),
+        F.min("per").alias("min_per"),
+        F.max("per").alias("max_per"),
+        F.greatest(F.min("per"), F.nanvl(F.avg("per") - reach, F.min("per"))).alias("low"),
+        F.least(F.max("per"), F.avg("per") + reach).alias("high"),
+    ]

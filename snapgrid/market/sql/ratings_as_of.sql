@@ -1,7 +1,8 @@
 WITH {{daily}},
 views AS (
     SELECT target_date AS rating_date, code, rating,
-        if(isnan(sales), NULL, sales) AS known_sales, if(isnan(profit), NULL, profit) AS known_profit
+        if(isnan(sales), NULL, sales) AS known_sales,
+        if(isnan(profit), NULL, profit) AS known_profit
     FROM usable_ratings
 )
 SELECT target_date, n.code, rating_date, target_date - rating_date AS age_days, rating,

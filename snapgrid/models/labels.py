@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapgrid.models.linear import classify
+from snapgrid.models.discriminant import Discriminant
 from snapgrid.operators.lookups import latest_per_key
-from snapgrid.operators.periods import DATE, split_at
+from snapgrid.operators.periods import DATE
 from snapgrid.plans.daily import best_grade, complete_scores
 from snapgrid.sources.tables import GRADES, KEY, SCORES, usable_rows
 from snapgrid.storage import materialize
@@ -20,13 +20,12 @@ def predict_ratings(ratings: DataFrame, since: date) -> DataFrame:
 
     With nothing to learn from, all grades are equally likely and the middle one is suggested.
     """
-    earlier, later = (complete_scores(rows, rating=best_grade()) for rows in split_at(ratings, since))
-    return classify(later, earlier, SCORES, "rating").select(
-        *KEY,
-        "rating",
-        F.coalesce("prediction", F.lit(GRADES[len(GRADES) // 2])).alias("predicted_rating"),
-        F.coalesce("confidence", F.lit(1 / len(GRADES))).alias("confidence"),
-    )
+    examples = materialize(complete_scores(ratings, rating=best_grade()))
+    earlier, later = examples.where(F.col(DATE) < since), examples.where(F.col(DATE) >= since)
+    if model := Discriminant.fit(earlier, SCORES, "rating"):
+        return model.calibrated(earlier, "rating").predict(later, "predicted_rating").drop(*SCORES)
+    guess = {"predicted_rating": GRADES[len(GRADES) // 2], "confidence": 1 / len(GRADES)}
+    return later.select(*KEY, "rating", *[F.lit(v).alias(name) for name, v in guess.items()])
 
 
 def impute_sectors(ratings: DataFrame, valuations: DataFrame) -> DataFrame:
@@ -47,5 +46,8 @@ def impute_sectors(ratings: DataFrame, valuations: DataFrame) -> DataFrame:
         .join(latest_per_key(in_a_sector, ["code"], [DATE, "sector"]), "code", "left")
         .withColumn("role", role)
     )
-    suggested = classify(examples, examples.where("role = 'train'"), SCORES, "sector")
-    return suggested.selectExpr("code", "role", "sector", "prediction AS predicted_sector")
+    if model := Discriminant.fit(examples.where("role = 'train'"), SCORES, "sector"):
+        suggested = model.predict(examples, "predicted_sector")
+    else:
+        suggested = examples.withColumn("predicted_sector", F.lit(None).cast("string"))
+    return suggested.select("code", "role", "sector", "predicted_sector")

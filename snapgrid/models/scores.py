@@ -78,14 +78,14 @@ def fill_missing(ratings: DataFrame, hidden: date | None = None) -> DataFrame:
     """
     is_hidden = F.col(DATE).eqNullSafe(F.lit(hidden))
     visible = {f"{score}_seen": F.when(~is_hidden, F.col(score).cast("double")) for score in SCORES}
-    panel = materialize(daily_scores(ratings)).withColumns(visible)
+    panel = daily_scores(ratings).withColumns(visible)
     evidence = {f"{s}_{name}": value for s in SCORES for name, value in _evidence(f"{s}_seen")}
     parts = ("seen", "nearby", "usual")
     per_score = {
         s: [F.col(s).alias("actual"), *[F.col(f"{s}_{part}").alias(part) for part in parts]]
         for s in SCORES
     }
-    cells = panel.withColumns(evidence).select(*KEY, stack("score", per_score))
+    cells = materialize(panel.withColumns(evidence)).select(*KEY, stack("score", per_score))
 
     models = ridge_per_group(cells, "score", ["nearby", "usual"], "seen", penalty=1.0)
     ranges = cells.groupBy("score").agg(

@@ -26,6 +26,13 @@ def nulls_last(names: Sequence[str]) -> list[Column]:
     return [named(name).asc_nulls_last() for name in names]
 
 
+def sort_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort like ``orderBy``, which however would send all rows that tie to a single task."""
+    # Ordering ties by the partition they came from lets them span several ranges.
+    marked = rows.withColumn("_source", F.spark_partition_id())
+    return marked.orderBy(*order, "_source").drop("_source")
+
+
 def cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``SLICE``, which rises with ``order`` and takes a task's worth of rows per value.
 
@@ -81,13 +88,8 @@ def medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number all rows from 1 in the given order; rows that tie take consecutive numbers."""
-    # Ordering ties by the partition they came from lets a hot value span several slices.
-    sliced = materialize(
-        rows.withColumn(SLICE, F.spark_partition_id())
-        .repartitionByRange(*order, SLICE)
-        .sortWithinPartitions(*order)
-        .withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
+    ids = {SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    sliced = materialize(sort_rows(rows, order).withColumns(ids))
     slices = sorted(sliced.groupBy(SLICE).agg(F.count("*"), F.max(name)).collect())
     ends = accumulate(size for _, size, _ in slices)
     shifts = [(index, end - last_id) for (index, _, last_id), end in zip(slices, ends)]

@@ -6,17 +6,25 @@ filter compares the stored value, so that it reaches the scan, and returns the c
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from contextlib import suppress
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
-from snapgrid.functions.dates import day_key, is_date_key, key_to_date, range_keys, try_key_to_date
+from snapgrid.functions.dates import (
+    RANGE_SPEC,
+    day_key,
+    is_date_key,
+    key_to_date,
+    range_keys,
+    try_key_to_date,
+)
 from snapgrid.functions.names import named, quoted
-from snapgrid.operators.columns import local_table
 
 DATE = "target_date"
 
@@ -27,6 +35,9 @@ class Period(NamedTuple):
     start: date
     end: date
 
+    def __str__(self) -> str:
+        return f"{day_key(self.start)}-{day_key(self.end)}"
+
     def days(self) -> list[date]:
         """List every calendar day of the range."""
         return [self.start + timedelta(days=n) for n in range((self.end - self.start).days + 1)]
@@ -48,16 +59,17 @@ def with_date_ranges(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn("_bounds", bounds).withColumns(parsed).drop("_bounds")
 
 
-def resolve_period(spark: SparkSession, period: Period | str) -> Period:
-    """Turn a range spec such as ``20250801-0831`` into a period, or raise ``ValueError``."""
+def resolve_period(period: Period | str) -> Period:
+    """Turn a job's argument such as ``20250801-0831`` into a period, or raise ``ValueError``."""
     if not isinstance(period, str):
         return Period(*period)
-    parsed = with_date_ranges(local_table(spark, [(period,)], "spec string"), "spec").first()
-    if parsed.start_date is None:
-        raise ValueError(
-            f"Invalid date range {period!r}: expected yyyyMMdd, yyyyMMdd-yyyyMMdd or yyyyMMdd-MMdd"
-        )
-    return Period(parsed.start_date, parsed.end_date)
+    if match := re.fullmatch(RANGE_SPEC, period):
+        start, end = match.groups(default="")
+        with suppress(ValueError):
+            return Period(*map(date.fromisoformat, [start, start[: 8 - len(end)] + end]))
+    raise ValueError(
+        f"Invalid date range {period!r}: expected yyyyMMdd, yyyyMMdd-yyyyMMdd or yyyyMMdd-MMdd"
+    )
 
 
 def has_valid_date(rows: DataFrame, column: str = DATE) -> Column:
@@ -84,7 +96,7 @@ def with_valid_dates(rows: DataFrame, column: str = DATE) -> DataFrame:
 
 def in_period(rows: DataFrame, period: Period | str, column: str = DATE) -> DataFrame:
     """Keep the rows dated within a period or range spec."""
-    start, end = _stored_literals(rows, column, resolve_period(rows.sparkSession, period))
+    start, end = _stored_literals(rows, column, resolve_period(period))
     return with_valid_dates(rows.where(named(column).between(F.expr(start), F.expr(end))), column)
 
 

@@ -100,7 +100,7 @@ def _rows_per_date(
     if hot is None:
         return gather(observations)
     # Dealing rows out in turn separates even identical ones; the sort makes the turns repeatable.
-    in_order = observations.sortWithinPartitions(F.xxhash64("*"), *map(named, observations.columns))
+    in_order = observations.sortWithinPartitions(*map(named, observations.columns))
     in_lanes = hot.spread(in_order, F.col(PART), F.monotonically_increasing_id())
     has_rows = [F.size(F.get("_blocks", i)) > 0 for i in range(date_count)]
     return gather(in_lanes, LANE, SHARDS).where(is_complete_lane(has_rows))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from snapgrid.functions.dates import date_key, period_text
 from snapgrid.operators.calendar import date_list
 from snapgrid.operators.columns import rename_columns, select_columns
-from snapgrid.operators.ordering import nulls_last, number_rows
+from snapgrid.operators.ordering import nulls_last, number_rows, sort_rows
 from snapgrid.operators.pivot import dated_name, unpivot_by_date
 from snapgrid.plans.spec import ReportSpec
 
@@ -63,7 +63,7 @@ def lay_out(wide: DataFrame, spec: ReportSpec, dates: Sequence[date]) -> DataFra
 
 def sort_report(report: DataFrame, spec: ReportSpec) -> DataFrame:
     """Order a report by its entity keys, by code point, with nulls last."""
-    return report.orderBy(*nulls_last(spec.key_headers))
+    return sort_rows(report, nulls_last(spec.key_headers))
 
 
 def paginate(report: DataFrame, spec: ReportSpec, rows_per_page: int) -> DataFrame:
@@ -115,7 +115,8 @@ def metric_columns(report: DataFrame, spec: ReportSpec) -> list[MetricColumn]:
 
 def plain_headers(report: DataFrame, spec: ReportSpec) -> DataFrame:
     """Undo the labels: name the columns ``period``, as the keys, and ``{metric}_{yyyyMMdd}``."""
-    names = {cell.header: dated_name(cell.metric, cell.day) for cell in metric_columns(report, spec)}
+    cells = metric_columns(report, spec)
+    names = {cell.header: dated_name(cell.metric, cell.day) for cell in cells}
     names.update(zip(spec.key_headers, spec.entity_keys))
     if spec.period_header:
         names[spec.period_header] = "period"

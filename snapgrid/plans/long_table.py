@@ -8,9 +8,10 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from snapgrid.operators.columns import rename_columns, select_columns
 from snapgrid.operators.joins import enrich
+from snapgrid.operators.lookups import lookup
 from snapgrid.operators.periods import DATE, with_valid_dates
 from snapgrid.plans.spec import ENTITY, REPORT_URLS, STOCK_REPORT
-from snapgrid.sources.tables import KEY, SNAPSHOT_TABLES, URLS
+from snapgrid.sources.tables import KEY, SNAPSHOT_TABLES, URLS, usable_rows
 
 # Source columns that reports show under another name.
 REPORT_NAMES = {"roe": "roe_n", **dict(zip(URLS, REPORT_URLS))}
@@ -41,17 +42,12 @@ def long_table(listings: DataFrame, *facts: DataFrame) -> DataFrame:
     return with_report_names(enrich(with_valid_dates(listings), dated_facts, KEY))
 
 
-def dated_entities(listings: DataFrame, valuations: DataFrame, *facts: DataFrame) -> DataFrame:
-    """Return a row per date and code, name and sector under which a report shows a listing.
+def dated_entities(listings: DataFrame, valuations: DataFrame) -> DataFrame:
+    """Return a row per date, code, name and sector under which a report shows a listing.
 
     Repeats are counted before the join instead of multiplying in it: ``listing_rows`` and
-    ``valuation_rows``, null without a valuation, say how many there were. Further ``facts`` must
-    have one row per date and code.
+    ``valuation_rows``, null without a valuation, say how many there were.
     """
-    names = with_valid_dates(listings).groupBy(*KEY, "name")
-    sectors = with_valid_dates(valuations).groupBy(*KEY, "sector")
-    return enrich(
-        names.agg(F.count("*").alias("listing_rows")),
-        [sectors.agg(F.count("*").alias("valuation_rows")), *facts],
-        KEY,
-    )
+    names = with_valid_dates(listings).groupBy(*KEY, "name").agg(F.count("*").alias("listing_rows"))
+    sectors = usable_rows(valuations).groupBy(*KEY, "sector")
+    return lookup(names, sectors.agg(F.count("*").alias("valuation_rows")), KEY)

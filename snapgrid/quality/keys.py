@@ -41,7 +41,8 @@ def report_fanout(sources: Snapshots) -> DataFrame:
     Only counts are multiplied, so none of those rows is built.
     """
     listings, valuations, ratings = sources
-    counted = dated_entities(listings, valuations, per_day(ratings, rating_rows=F.count("*")))
+    rated = per_day(ratings, rating_rows=F.count("*"))
+    counted = lookup(dated_entities(listings, valuations), rated, KEY)
     joined_rows = " * ".join(f"coalesce(double({name}), 1)" for name in ROW_COUNTS)
     product = F.product("repeats")
     return (

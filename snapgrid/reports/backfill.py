@@ -71,7 +71,8 @@ class WeeklyReports:
 
     def _join_once(self, sources: Snapshots) -> PartitionedTable:
         """Store the long table by week, so that the sources are not scanned once per report."""
-        long = as_text(long_table(*sources), self.spec.metrics).withColumn("week", week_start(DATE))
+        typed = long_table(storage.on_all_cores(sources.listings), *sources[1:])
+        long = as_text(typed, self.spec.metrics).withColumn("week", week_start(DATE))
         folder = storage.new_folder(self.spark, "weeks")
         joined = PartitionedTable(self.spark, folder, long.schema, ["week"])
         joined.overwrite(long)

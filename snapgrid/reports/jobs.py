@@ -69,7 +69,7 @@ def export_single_day(
         target = TextTable(table)
     else:
         target = TextTable(f"daily_report_{uuid.uuid4().hex}", new_folder(spark, "daily-report"))
-    period = resolve_period(spark, day)
+    period = resolve_period(day)
     export.export_report(read_snapshots(spark, data_dir), period, target)
     cells = [dated_name(metric, period.start) for metric in STOCK_REPORT.metrics]
     schema = ", ".join(f"{name} string" for name in ("period", *ENTITY, *cells, *REPORT_URLS))
@@ -84,13 +84,13 @@ def export_replace_previous(
 ) -> DataFrame:
     """Serve several export requests in turn against one sheet, and outline what it ends up with.
 
-    Each request that selects rows replaces the whole sheet. Empty and malformed ones leave it alone.
+    A request that selects rows replaces the whole sheet. Empty and malformed ones leave it alone.
     """
     sources = read_snapshots(spark, data_dir)
     sheet = CsvSheet(output or new_folder(spark, "report"))
     for spec in periods:
         try:
-            period = resolve_period(spark, spec)
+            period = resolve_period(spec)
         except ValueError as error:
             logger.warning("Request rejected: %s", error)
         else:
@@ -194,7 +194,7 @@ def roll_report_forward(
     Returns a row per stored row and date.
     """
     sources = read_snapshots(spark, data_dir)
-    days = resolve_period(spark, period).days()
+    days = resolve_period(period).days()
     report = RollingReport(spark, output or new_folder(spark, "rolling-report"), len(days))
     report.add(sources.on(days))
     report.advance(sources, date.fromisoformat(next_day), since=days[0] + timedelta(days=1))
@@ -239,7 +239,7 @@ def custom_metric_report(
         labels={"price": "share_price"},
         period_header="period",
     )
-    bounds = resolve_period(spark, period)
+    bounds = resolve_period(period)
     listings = in_period(LISTINGS.read(spark, data_dir), bounds)
     valuations = in_period(VALUATIONS.read(spark, data_dir, optional=VALUATION_METRICS), bounds)
     long, urls = long_table(listings, valuations), with_report_names(listings)
@@ -252,7 +252,7 @@ def event_snapshot_report(
 ) -> DataFrame:
     """Apply the dated report to user events: a row per user and a block of columns per day."""
     events, customers = EVENTS.read(spark, data_dir), CUSTOMER.read(spark, data_dir)
-    return variants.event_report(events, customers, resolve_period(spark, period))
+    return variants.event_report(events, customers, resolve_period(period))
 
 
 def report_header(spark: SparkSession, data_dir: str) -> DataFrame:

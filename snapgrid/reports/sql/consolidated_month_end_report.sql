@@ -8,7 +8,11 @@ selected AS (FROM usable_listings SEMI JOIN month_ends USING (target_date)),
 {{long}},
 {{long_text}},
 {{urls}},
-cells AS (SELECT target_date, code, max(COLUMNS(* EXCLUDE (target_date, code))) FROM known_long GROUP BY ALL),
+cells AS (
+    SELECT target_date, code, max(COLUMNS(* EXCLUDE (target_date, code)))
+    FROM known_long
+    GROUP BY ALL
+),
 securities AS (
     SELECT code,
         first(name ORDER BY target_date DESC) FILTER (name IS NOT NULL) AS name,

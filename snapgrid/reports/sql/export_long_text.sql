@@ -2,5 +2,6 @@ WITH {{snapshots}},
 selected AS (FROM dated_listings),
 {{long}},
 {{long_text}}
-SELECT strftime(target_date, '%Y%m%d') AS target_date, coalesce(COLUMNS(* EXCLUDE (target_date)), '')
+SELECT strftime(target_date, '%Y%m%d') AS target_date,
+    coalesce(COLUMNS(* EXCLUDE (target_date)), '')
 FROM long_text

@@ -11,6 +11,6 @@ sizes AS (
     GROUP BY ALL
 )
 SELECT request_id,
-    CASE WHEN NOT valid THEN 'invalid' WHEN date_count = 0 THEN 'empty' ELSE 'exported' END AS status,
+    if(valid, if(date_count = 0, 'empty', 'exported'), 'invalid') AS status,
     date_count, newest_date, 7 + 20 * date_count AS column_count, code_count, long_rows
 FROM request_ranges LEFT JOIN sizes USING (start_date, end_date)

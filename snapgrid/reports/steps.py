@@ -144,7 +144,7 @@ def align_snapshots(spark: SparkSession, data_dir: str, period: str = _TWO_DAYS)
         cell = F.col(metric).alias(pivot.dated_name(metric, day))
         return long_table(*sources.on([day])).select(*ENTITY, cell)
 
-    first, last = periods.resolve_period(spark, period)
+    first, last = periods.resolve_period(period)
     return joins.align_snapshots([block(first, "price"), block(last, "rating")], ENTITY)
 
 

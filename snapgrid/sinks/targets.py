@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from snapgrid import storage
 from snapgrid.functions.names import named
 from snapgrid.functions.text import as_text, render_text
-from snapgrid.operators.ordering import nulls_last
+from snapgrid.operators.ordering import nulls_last, sort_rows
 from snapgrid.sources.files import CSV_OPTIONS
 
 SHEET = "sheet"
@@ -74,7 +74,7 @@ class CsvSheet(_Folder):
         return spark.read.options(**_SHEET_OPTIONS, nullValue=uuid.uuid4().hex).csv(self.path)
 
     def _write(self, rows: DataFrame, order: Sequence[str], *folders: str) -> int:
-        ordered = rows.orderBy(*folders, *nulls_last(order)) if order else rows
+        ordered = sort_rows(rows, [*folders, *nulls_last(order)]) if order else rows
         return _overwrite(
             as_text(ordered),
             lambda writer: writer.partitionBy(*folders).options(**_SHEET_OPTIONS).csv(self.path),
@@ -122,5 +122,6 @@ class TextTable:
 def _overwrite(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
     """Write ``rows`` and count them in the same pass."""
     written = Observation()
-    save(rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite"))
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    save(counted.write.mode("overwrite").option("partitionOverwriteMode", "static"))
     return written.get["rows"]

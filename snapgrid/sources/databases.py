@@ -39,7 +39,7 @@ def read_sqlite(
     at the same path on all executors and must not change during the job. A numeric column that
     holds text fails the read.
     """
-    source, period = quoted(name or table.name), resolve_period(spark, period)
+    source, period = quoted(name or table.name), resolve_period(period)
     pieces = [
         piece for file in files for piece in _row_id_ranges(file, table, source, rows_per_task)
     ]
@@ -78,7 +78,7 @@ def read_jdbc(
     codes at which to cut, in the database's order. The database's JDBC library must be on
     Spark's class path.
     """
-    source, period = name or table.name, resolve_period(spark, period)
+    source, period = name or table.name, resolve_period(period)
     connection = {"fetchsize": str(_ROWS_PER_FETCH), **(properties or {})}
 
     def read(relation: str, predicates: list[str] | None = None) -> DataFrame:

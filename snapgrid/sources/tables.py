@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
-    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -33,9 +33,9 @@ from snapgrid.operators.periods import (
     has_valid_date,
     in_period,
     on_dates,
-    resolve_period,
     with_valid_dates,
 )
+from snapgrid.session import side_by_side
 
 KEY = [DATE, "code"]
 URLS = ("nikkeiurl", "quickurl", "sbiurl")
@@ -158,17 +158,21 @@ class Snapshots(NamedTuple):
 
     def within(self, period: Period | str) -> Snapshots:
         """Narrow all three tables to a period or range spec."""
-        bounds = resolve_period(self.spark, period)
-        return Snapshots(*(in_period(table, bounds) for table in self))
+        return Snapshots(*(in_period(table, period) for table in self))
 
     def on(self, dates: Sequence[date]) -> Snapshots:
         """Narrow all three tables to a list of dates."""
         return Snapshots(*(on_dates(table, dates) for table in self))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Read several tables from a data folder, listing and checking their files side by side."""
+    return side_by_side(spark, [partial(table.read, spark, data_dir) for table in tables])
+
+
 def read_snapshots(spark: SparkSession, data_dir: str) -> Snapshots:
     """Read listings, valuations and ratings from a data folder."""
-    return Snapshots(*(table.read(spark, data_dir) for table in SNAPSHOT_TABLES))
+    return Snapshots(*read_tables(spark, data_dir, *SNAPSHOT_TABLES))
 
 
 def usable_rows(rows: DataFrame) -> DataFrame:

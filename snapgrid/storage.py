@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Spark cuts no finer than this when it scans files, though far less can keep a core busy.
+_LEAST_BYTES_PER_SCAN = 4 << 20
+_LEAST_BYTES_PER_TASK = 256 << 10
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, named in ``spark.checkpoint.dir``.
@@ -102,6 +106,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread an input that is too small for its scan to occupy the cores, ahead of costly work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = input_bytes(rows)
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if size // _LEAST_BYTES_PER_SCAN + 1 < tasks else rows
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -73,7 +73,9 @@ class CorrectedValuations:
         return current.select(*KEY, *_VALUES, "update_id", "fetched_at")
 
 
-def refresh_long_table(long: PartitionedTable, sources: Snapshots, updates: DataFrame) -> list[date]:
+def refresh_long_table(
+    long: PartitionedTable, sources: Snapshots, updates: DataFrame
+) -> list[date]:
     """Rebuild those dates of a stored long table on which a listed key is corrected; return them.
 
     ``sources.valuations`` must reflect any earlier corrections, and may or may not reflect these.

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, StringType
 
 from snapgrid.operators.joins import union_all
 from snapgrid.operators.periods import with_valid_dates
@@ -59,7 +59,8 @@ class DeliveredTable:
     """A snapshot table kept by date, in which a delivery replaces every date that it covers."""
 
     def __init__(self, spark: SparkSession, path: str, table: Table) -> None:
-        self._table = PartitionedTable(spark, path, table.schema(DateType()).add("origin", "string"))
+        schema = table.schema(DateType()).add("origin", StringType())
+        self._table = PartitionedTable(spark, path, schema)
 
     def create(self, rows: DataFrame) -> None:
         """Start the table from the rows with a valid date, unless an earlier run has done so."""

@@ -37,8 +37,9 @@ class SnapshotStore:
         writes = []
         for table, source in zip(SNAPSHOT_TABLES, sources):
             rows = table.conform(source)
+            undated = rows.where(~has_valid_date(rows))
             writes.append(partial(self.table(table).overwrite, with_valid_dates(rows)))
-            writes.append(partial(self.quarantine(table).replace, rows.where(~has_valid_date(rows))))
+            writes.append(partial(self.quarantine(table).replace, undated))
         side_by_side(self.spark, writes)
 
     def inventory(self) -> DataFrame:

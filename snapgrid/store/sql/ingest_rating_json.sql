@@ -12,7 +12,8 @@ judged AS (
         CASE
             WHEN raw_line = '' THEN 'blank'
             WHEN json_type(j) IS DISTINCT FROM 'OBJECT' THEN 'bad_json'
-            WHEN (json_type(j, 'code') = 'VARCHAR' AND {{has_valid_date}}) IS NOT TRUE THEN 'bad_key'
+            WHEN (json_type(j, 'code') = 'VARCHAR' AND {{has_valid_date}}) IS NOT TRUE
+                THEN 'bad_key'
             WHEN json_type(j, 'rating') NOT IN ('NULL', 'VARCHAR')
                 OR json_type(j, 'sales') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
                 OR json_type(j, 'profit') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')

@@ -14,6 +14,7 @@ from snapgrid.plans.long_table import LONG_SCHEMA, long_table, with_report_names
 from snapgrid.plans.spec import REPORT_URLS
 from snapgrid.reports.readback import dated_rows
 from snapgrid.reports.rolling import RollingReport
+from snapgrid.session import settings
 from snapgrid.sinks.batches import BatchLog, BatchTable
 from snapgrid.sinks.partitioned import PartitionedTable
 from snapgrid.sources.tables import KEY, Snapshots
@@ -45,7 +46,10 @@ def wide_report(sources: Snapshots, folder: str, length: int = 2) -> StreamJob:
     def store(listings: DataFrame, batch: int) -> None:
         report.add(sources._replace(listings=listings), batch)
 
-    return StreamJob(sources.listings, folder, store, lambda: dated_rows(sources.spark, report.target))
+    def result() -> DataFrame:
+        return dated_rows(sources.spark, report.target)
+
+    return StreamJob(sources.listings, folder, store, result)
 
 
 def distinct_listings(listings: DataFrame, folder: str) -> StreamJob:
@@ -92,6 +96,9 @@ def snapshot_readiness(sources: Snapshots, folder: str) -> StreamJob:
 def _upsert(table: PartitionedTable, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
     def store(changed: DataFrame, _batch: int) -> None:
         # Every action on the batch would update the stream's state again.
-        table.upsert(materialize(changed), keys)
+        rows = materialize(changed)
+        # A stateful stream turns adaptive execution off, which the write needs to size its files.
+        with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            table.upsert(rows, keys)
 
     return store

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -21,9 +23,9 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
+def assert_matches_sql(actual: pa.Table, statement: str, data_dir: str | Path) -> None:
     """Check names, types and rows of a result against a DuckDB statement."""
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    expected = run_sql(statement, data_dir)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(_records(actual), _records(expected))
 
@@ -38,6 +40,19 @@ def assert_same_rows(
     assert len(left) == len(right)
 
 
+def data_files(folder: str | Path) -> dict[str, int]:
+    """Return the modification time of every data file below a folder, by relative path."""
+    files = Path(folder).rglob("part-*")
+    return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in files}
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """Return what ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(f.name, str(f.type).removeprefix("large_").split("[")[0]) for f in table.schema]
 
@@ -49,7 +64,8 @@ def _records(table: pa.Table) -> Iterable[tuple]:
 def _sorted(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = [(v is None, "" if v is None or isinstance(v, float) else str(v)) for v in row]
-        return exact, [(math.isnan(v), 0 if math.isnan(v) else v) for v in row if isinstance(v, float)]
+        doubles = [v for v in row if isinstance(v, float)]
+        return exact, [(math.isnan(v), 0 if math.isnan(v) else v) for v in doubles]
 
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=order)
 
