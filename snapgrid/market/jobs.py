@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapgrid.market import listings, prices, ratings, sectors
-from snapgrid.sources.tables import LISTINGS, RATINGS, VALUATIONS, read_snapshots
+from snapgrid.sources.tables import LISTINGS, RATINGS, VALUATIONS, read_snapshots, read_tables
 
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +45,12 @@ def period_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten best and worst price moves between each snapshot and the one before it."""
-    return prices.top_movers(LISTINGS.read(spark, data_dir), VALUATIONS.read(spark, data_dir))
+    return prices.top_movers(*read_tables(spark, data_dir, LISTINGS, VALUATIONS))
 
 
 def ratings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every listed security on every date the latest rating and forecasts known by then."""
-    return ratings.ratings_as_of(LISTINGS.read(spark, data_dir), RATINGS.read(spark, data_dir))
+    return ratings.ratings_as_of(*read_tables(spark, data_dir, LISTINGS, RATINGS))
 
 
 def latest_known_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +70,7 @@ def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per date how well each score ranks the securities' next price move."""
-    valuations = VALUATIONS.read(spark, data_dir)
-    return ratings.score_return_correlation(valuations, RATINGS.read(spark, data_dir))
+    return ratings.score_return_correlation(*read_tables(spark, data_dir, VALUATIONS, RATINGS))
 
 
 def sector_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,33 +60,26 @@ def ratings_as_of(listings: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def latest_known_metrics(sources: Snapshots) -> DataFrame:
     """Return each listed code's last finite value of every metric up to its newest listing."""
-    metrics = (*VALUATION_METRICS, *RATING_METRICS)
-    observed = union_all(
-        [
-            usable_rows(sources.listings).select(*KEY, F.col(DATE).alias("listed")),
-            usable_rows(sources.valuations).select(*KEY, *VALUATION_METRICS),
-            usable_rows(sources.ratings).select(*KEY, *RATING_METRICS),
+    listed = usable_rows(sources.listings).groupBy("code").agg(F.max(DATE).alias("last_listed"))
+
+    def latest(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
+        dated = {name: F.when(F.isnotnull(name), F.col(DATE)) for name in metrics}
+        newest = [
+            F.struct(F.max_by(name, day).alias("value"), F.max(day).alias("value_date")).alias(name)
+            for name, day in dated.items()
         ]
-    )
-    greatest = {name: F.max(finite(name)).cast("double") for name in metrics}
-    daily = per_day(observed, listed=F.max("listed"), **greatest)
-    dated = {name: F.when(F.isnotnull(name), F.col(DATE)) for name in metrics}
-    newest = (
-        daily.withColumn("last_listed", F.max("listed").over(Window.partitionBy("code")))
-        .where(F.col(DATE) <= F.col("last_listed"))
-        .groupBy("code", "last_listed")
-        .agg(
-            *[F.max_by(name, day).alias(name) for name, day in dated.items()],
-            *[F.max(day).alias(f"{name}_date") for name, day in dated.items()],
+        return (
+            per_day(rows, **{name: F.max(finite(name)).cast("double") for name in metrics})
+            .join(listed, "code")
+            .where(F.col(DATE) <= F.col("last_listed"))
+            .groupBy("code", "last_listed")
+            .agg(*newest)
+            .unpivot(["code", "last_listed"], list(metrics), "metric", "newest")
         )
-    )
-    cells = {m: [F.col(m).alias("value"), F.col(f"{m}_date").alias("value_date")] for m in metrics}
-    return (
-        newest.select("code", "last_listed", stack("metric", cells))
-        .where("value IS NOT NULL")
-        .withColumn("stale_days", F.datediff("last_listed", "value_date").cast("long"))
-        .drop("last_listed")
-    )
+
+    found = [latest(sources.valuations, VALUATION_METRICS), latest(sources.ratings, RATING_METRICS)]
+    stale_days = F.datediff("last_listed", "newest.value_date").cast("long").alias("stale_days")
+    return union_all(found).select("code", "metric", "newest.*", stale_days).dropna(subset="value")
 
 
 def rating_transitions(ratings: DataFrame) -> DataFrame:

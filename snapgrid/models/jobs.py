@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapgrid.models import labels, peers, prices, scores, sketches
 from snapgrid.sinks.targets import ParquetFolder
-from snapgrid.sources.tables import LISTINGS, RATINGS, VALUATIONS
+from snapgrid.sources.tables import LISTINGS, RATINGS, VALUATIONS, read_tables
 from snapgrid.storage import new_folder
 
 
 def approx_report_sizes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimate the size of weekly, monthly and full reports from stored per-date summaries."""
     summaries = ParquetFolder(output or new_folder(spark, "daily-sketches"))
-    listings, valuations = LISTINGS.read(spark, data_dir), VALUATIONS.read(spark, data_dir)
+    listings, valuations = read_tables(spark, data_dir, LISTINGS, VALUATIONS)
     summaries.replace(sketches.daily_sketches(listings, valuations))
     return sketches.period_sizes(summaries.read(spark))
 
@@ -37,7 +37,7 @@ def predict_rating(spark: SparkSession, data_dir: str, since: str = "20250901")
 
 def impute_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a sector for rated securities that lack one, learned from the others' scores."""
-    return labels.impute_sectors(RATINGS.read(spark, data_dir), VALUATIONS.read(spark, data_dir))
+    return labels.impute_sectors(*read_tables(spark, data_dir, RATINGS, VALUATIONS))
 
 
 def fill_missing_scores(spark: SparkSession, data_dir: str, hidden: str = "20250820") -> DataFrame:
@@ -57,15 +57,14 @@ def score_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fair_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which securities trade above or below the price/book of peers with equal scores."""
-    return prices.fair_values(VALUATIONS.read(spark, data_dir), RATINGS.read(spark, data_dir))
+    return prices.fair_values(*read_tables(spark, data_dir, VALUATIONS, RATINGS))
 
 
 def forecast_next_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each security's next five prices, with a band meant to hold nine in ten."""
-    return prices.forecast_prices(VALUATIONS.read(spark, data_dir), RATINGS.read(spark, data_dir))
+    return prices.forecast_prices(*read_tables(spark, data_dir, VALUATIONS, RATINGS))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the price forecasts on the last five snapshots, to tell how far to trust them."""
-    valuations = VALUATIONS.read(spark, data_dir)
-    return prices.backtest_forecasts(valuations, RATINGS.read(spark, data_dir))
+    return prices.backtest_forecasts(*read_tables(spark, data_dir, VALUATIONS, RATINGS))

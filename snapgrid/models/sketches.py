@@ -10,7 +10,7 @@ from snapgrid.functions.names import row_hash
 from snapgrid.functions.numbers import finite
 from snapgrid.operators.columns import stack
 from snapgrid.operators.periods import DATE, with_valid_dates
-from snapgrid.plans.long_table import dated_entities
+from snapgrid.plans.long_table import with_sectors
 from snapgrid.plans.spec import ENTITY
 from snapgrid.sources.tables import VALUATION_METRICS
 
@@ -26,7 +26,7 @@ def daily_sketches(listings: DataFrame, valuations: DataFrame) -> DataFrame:
     """Return a HyperLogLog sketch of each date's ``codes`` and one of its ``entities``."""
     code = F.when(F.isnotnull("code"), row_hash(["code"]))
     return (
-        dated_entities(listings, valuations)
+        with_sectors(listings, valuations)
         .groupBy(DATE)
         .agg(
             F.hll_sketch_agg(code, _SKETCH_BITS).alias("codes"),

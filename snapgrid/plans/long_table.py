@@ -42,12 +42,12 @@ def long_table(listings: DataFrame, *facts: DataFrame) -> DataFrame:
     return with_report_names(enrich(with_valid_dates(listings), dated_facts, KEY))
 
 
-def dated_entities(listings: DataFrame, valuations: DataFrame) -> DataFrame:
-    """Return a row per date, code, name and sector under which a report shows a listing.
+def with_sectors(listings: DataFrame, valuations: DataFrame) -> DataFrame:
+    """Give each validly dated listing every ``sector`` under which a report shows it.
 
-    Repeats are counted before the join instead of multiplying in it: ``listing_rows`` and
-    ``valuation_rows``, null without a valuation, say how many there were.
+    Repeated valuations are counted before the join instead of multiplying in it:
+    ``valuation_rows`` says how many had that sector, and is null without any.
     """
-    names = with_valid_dates(listings).groupBy(*KEY, "name").agg(F.count("*").alias("listing_rows"))
-    sectors = usable_rows(valuations).groupBy(*KEY, "sector")
-    return lookup(names, sectors.agg(F.count("*").alias("valuation_rows")), KEY)
+    count = F.count("*").alias("valuation_rows")
+    sectors = usable_rows(valuations).groupBy(*KEY, "sector").agg(count)
+    return lookup(with_valid_dates(listings), sectors, KEY)

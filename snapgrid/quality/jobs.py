@@ -14,6 +14,7 @@ from snapgrid.sources.tables import (
     VALUATION_UPDATES,
     VALUATIONS,
     read_snapshots,
+    read_tables,
 )
 
 
@@ -58,5 +59,5 @@ def price_spike_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corrected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, cell by cell, which published metrics the pending corrections would change."""
-    tables = (LISTINGS, VALUATIONS, VALUATION_UPDATES)
-    return values.corrected_cells(*(table.read(spark, data_dir) for table in tables))
+    tables = read_tables(spark, data_dir, LISTINGS, VALUATIONS, VALUATION_UPDATES)
+    return values.corrected_cells(*tables)

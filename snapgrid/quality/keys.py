@@ -10,9 +10,9 @@ from snapgrid.operators.calendar import distinct_dates
 from snapgrid.operators.columns import stack
 from snapgrid.operators.joins import union_all
 from snapgrid.operators.lookups import lookup
-from snapgrid.operators.periods import DATE
+from snapgrid.operators.periods import DATE, with_valid_dates
 from snapgrid.plans.daily import ROW_COUNTS, key_counts, per_day
-from snapgrid.plans.long_table import dated_entities
+from snapgrid.plans.long_table import with_sectors
 from snapgrid.plans.spec import ENTITY
 from snapgrid.sources.tables import KEY, SNAPSHOT_TABLES, Snapshots, usable_rows
 from snapgrid.storage import materialize
@@ -41,8 +41,9 @@ def report_fanout(sources: Snapshots) -> DataFrame:
     Only counts are multiplied, so none of those rows is built.
     """
     listings, valuations, ratings = sources
+    named = with_valid_dates(listings).groupBy(*KEY, "name").agg(F.count("*").alias("listing_rows"))
     rated = per_day(ratings, rating_rows=F.count("*"))
-    counted = lookup(dated_entities(listings, valuations), rated, KEY)
+    counted = lookup(with_sectors(named, valuations), rated, KEY)
     joined_rows = " * ".join(f"coalesce(double({name}), 1)" for name in ROW_COUNTS)
     product = F.product("repeats")
     return (
@@ -115,7 +116,7 @@ def split_entities(listings: DataFrame, valuations: DataFrame) -> DataFrame:
     """Explain why a code takes several report rows: names, sectors, or days without a sector."""
     is_valued, has_sector = F.isnotnull("valuation_rows"), F.isnotnull("sector")
     # Only the dates that lack a sector matter, so all others collapse before the distinct counts.
-    causes = dated_entities(usable_rows(listings), valuations).select(
+    causes = with_sectors(usable_rows(listings), valuations).select(
         *ENTITY,
         F.when(~is_valued, F.col(DATE)).alias("unvalued"),
         F.when(is_valued & ~has_sector, F.col(DATE)).alias("null_sector"),

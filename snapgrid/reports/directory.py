@@ -9,19 +9,20 @@ from snapgrid.functions.names import row_hash
 from snapgrid.operators.lookups import latest_per_key, lookup
 from snapgrid.operators.ordering import top_per_group
 from snapgrid.operators.periods import DATE, with_valid_dates
-from snapgrid.plans.long_table import dated_entities, with_report_names
+from snapgrid.plans.long_table import with_sectors, with_report_names
 from snapgrid.plans.spec import ENTITY, REPORT_URLS
 
 
 def distinct_entities(listings: DataFrame, valuations: DataFrame) -> DataFrame:
     """List every code, name and sector that a report can show, with the dates it appears on."""
+    # A set of dates is bounded by the calendar, and saves the extra shuffle of a distinct count.
     return (
-        dated_entities(listings, valuations)
+        with_sectors(listings, valuations)
         .groupBy(*ENTITY)
         .agg(
             F.min(DATE).alias("first_date"),
             F.max(DATE).alias("last_date"),
-            F.count("*").alias("date_count"),
+            F.size(F.collect_set(DATE)).cast("long").alias("date_count"),
         )
     )
 
@@ -40,7 +41,7 @@ def preview_sample(
     The entities with the lowest seeded hashes are drawn, so the sample depends on neither row
     order nor partitioning.
     """
-    entities = dated_entities(listings, valuations).select(*ENTITY).distinct()
+    entities = with_sectors(listings, valuations).select(*ENTITY).distinct()
     order = [row_hash(ENTITY, seed), "code", "name"]
     drawn = top_per_group(entities, ["sector"], order, per_sector, "draw")
     sizes = entities.groupBy("sector").agg(F.count("*").alias("entity_count"))

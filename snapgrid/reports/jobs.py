@@ -39,6 +39,7 @@ from snapgrid.sources.tables import (
     VALUATION_METRICS,
     VALUATIONS,
     read_snapshots,
+    read_tables,
     usable_rows,
 )
 from snapgrid.storage import new_folder
@@ -218,7 +219,7 @@ def consolidated_month_end_report(
 
 def price_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a row per security with a price column per snapshot date, and return its cells."""
-    listings, valuations = LISTINGS.read(spark, data_dir), VALUATIONS.read(spark, data_dir)
+    listings, valuations = read_tables(spark, data_dir, LISTINGS, VALUATIONS)
     target = ParquetFolder(output or new_folder(spark, "price-matrix"))
     target.replace(variants.price_matrix(listings, valuations))
     cells = unpivot_report(target.read(spark), variants.PRICE_MATRIX)
@@ -251,7 +252,7 @@ def event_snapshot_report(
     spark: SparkSession, data_dir: str, period: str = "20240101-0107"
 ) -> DataFrame:
     """Apply the dated report to user events: a row per user and a block of columns per day."""
-    events, customers = EVENTS.read(spark, data_dir), CUSTOMER.read(spark, data_dir)
+    events, customers = read_tables(spark, data_dir, EVENTS, CUSTOMER)
     return variants.event_report(events, customers, resolve_period(period))
 
 
@@ -298,7 +299,7 @@ def available_dates(
 
 def distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the directory of every code, name and sector that a report can show."""
-    listings, valuations = LISTINGS.read(spark, data_dir), VALUATIONS.read(spark, data_dir)
+    listings, valuations = read_tables(spark, data_dir, LISTINGS, VALUATIONS)
     return directory.distinct_entities(listings, valuations)
 
 

@@ -25,6 +25,7 @@ from snapgrid.sources.tables import (
     VALUATION_UPDATES,
     VALUATIONS,
     read_snapshots,
+    read_tables,
     unusable_rows,
 )
 from snapgrid.storage import new_folder
@@ -98,7 +99,7 @@ def valuations_as_known(
     spark: SparkSession, data_dir: str, moment: str = "2025-08-15T00:00:00Z"
 ) -> DataFrame:
     """Reproduce the valuations as they stood at a past moment, to explain an earlier report."""
-    valuations, updates = VALUATIONS.read(spark, data_dir), VALUATION_UPDATES.read(spark, data_dir)
+    valuations, updates = read_tables(spark, data_dir, VALUATIONS, VALUATION_UPDATES)
     return corrections.as_known_at(valuations, updates, datetime.fromisoformat(moment))
 
 

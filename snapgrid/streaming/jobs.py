@@ -16,6 +16,7 @@ from snapgrid.sources.tables import (
     VALUATION_UPDATES,
     VALUATIONS,
     Snapshots,
+    read_tables,
 )
 from snapgrid.storage import new_folder
 from snapgrid.streaming import corrections, listings
@@ -90,5 +91,5 @@ def stream_price_alerts(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def _arriving_listings(spark: SparkSession, data_dir: str) -> Snapshots:
-    valuations, ratings = VALUATIONS.read(spark, data_dir), RATINGS.read(spark, data_dir)
+    valuations, ratings = read_tables(spark, data_dir, VALUATIONS, RATINGS)
     return Snapshots(arrivals(spark, LISTINGS, data_dir), valuations, ratings)
