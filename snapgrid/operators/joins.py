@@ -37,7 +37,7 @@ def enrich(spine: DataFrame, facts: Sequence[DataFrame], keys: Sequence[str]) ->
 
     marks = [f"_has_{part}" for part in range(len(tables))]
     in_lanes = [
-        hot.spread(table, F.lit(part), _salt(table)).withColumn(marks[part], F.lit(True))
+        hot.spread(table, part, _salt(table, keys)).withColumn(marks[part], F.lit(True))
         for part, table in enumerate(tables)
     ]
     return (
@@ -59,9 +59,13 @@ def align_snapshots(slices: Sequence[DataFrame], keys: Sequence[str]) -> DataFra
     )
 
 
-def _salt(rows: DataFrame) -> Column:
-    """Hash a row with its partition number, which separates copies and is stable on a retry."""
-    return F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
+def _salt(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Hash the partition number, which separates even copies and is the same on a retry.
+
+    One further column evens out the shards. Hashing them all would keep any from being pruned.
+    """
+    others = [quoted(name) for name in rows.columns if name not in keys]
+    return F.xxhash64(F.spark_partition_id(), *others[:1])
 
 
 def _left_joins(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

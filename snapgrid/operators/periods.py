@@ -88,16 +88,14 @@ def valid_date(rows: DataFrame, column: str = DATE) -> Column:
 
 def with_valid_dates(rows: DataFrame, column: str = DATE) -> DataFrame:
     """Keep the rows whose stored date is a real day."""
-    valid = rows.where(has_valid_date(rows, column))
-    if _is_typed(rows, column):
-        return valid
-    return valid.withColumn(column, key_to_date(named(column)))
+    return _selected(rows, has_valid_date(rows, column), column)
 
 
 def in_period(rows: DataFrame, period: Period | str, column: str = DATE) -> DataFrame:
     """Keep the rows dated within a period or range spec."""
     start, end = _stored_literals(rows, column, resolve_period(period))
-    return with_valid_dates(rows.where(named(column).between(F.expr(start), F.expr(end))), column)
+    inside = named(column).between(F.expr(start), F.expr(end))
+    return _selected(rows, inside & has_valid_date(rows, column), column)
 
 
 def split_at(rows: DataFrame, day: date, column: str = DATE) -> tuple[DataFrame, DataFrame]:
@@ -111,7 +109,13 @@ def on_dates(rows: DataFrame, dates: Iterable[date], column: str = DATE) -> Data
     """Keep the rows dated on one of ``dates``."""
     listed = ", ".join(_stored_literals(rows, column, sorted(dates)))
     condition = f"{quoted(column)} IN ({listed})" if listed else "false"
-    return with_valid_dates(rows.where(condition), column)
+    return _selected(rows, condition, column)
+
+
+def _selected(rows: DataFrame, condition: Column | str, column: str) -> DataFrame:
+    """Keep the rows that meet a condition which only valid dates can meet, and type the date."""
+    kept = rows.where(condition)
+    return kept if _is_typed(rows, column) else kept.withColumn(column, key_to_date(named(column)))
 
 
 def _is_typed(rows: DataFrame, column: str) -> bool:

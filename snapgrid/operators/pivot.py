@@ -22,6 +22,9 @@ from snapgrid.operators.skew import (
     product_of,
 )
 
+# An entity's rows of a date are gathered in memory, so more than this many are split.
+_ROWS_PER_LIST = 2000
+
 
 def dated_name(name: str, day: date) -> str:
     """Return the name of the column that holds ``name`` on ``day``."""
@@ -46,6 +49,8 @@ def pivot_by_date(
     too large for one task are found first and split, unless ``repeats`` is false to promise that
     each has at most one row per date.
     """
+    if len(dates) > int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues")):
+        raise ValueError(f"{len(dates)} dates exceed spark.sql.pivotMaxValues; use a long layout")
     key_names = [quoted(key) for key in keys]
     selected = on_dates(rows, dates, date_column)
     if not dates:
@@ -58,7 +63,7 @@ def pivot_by_date(
         for i, day in enumerate(dates)
         for metric in metrics
     ]
-    hot = find_hot_keys(observations, keys, len(dates)) if repeats else None
+    hot = find_hot_keys(observations, keys, len(dates), _ROWS_PER_LIST) if repeats else None
     blocks = _rows_per_date(observations, keys, metrics, len(dates), hot)
     return _combinations(blocks).selectExpr(*key_names, *cells)
 
@@ -101,7 +106,7 @@ def _rows_per_date(
         return gather(observations)
     # Dealing rows out in turn separates even identical ones; the sort makes the turns repeatable.
     in_order = observations.sortWithinPartitions(*map(named, observations.columns))
-    in_lanes = hot.spread(in_order, F.col(PART), F.monotonically_increasing_id())
+    in_lanes = hot.spread(in_order, PART, F.monotonically_increasing_id())
     has_rows = [F.size(F.get("_blocks", i)) > 0 for i in range(date_count)]
     return gather(in_lanes, LANE, SHARDS).where(is_complete_lane(has_rows))
 

@@ -16,12 +16,14 @@ def generate_rows(rows: DataFrame, count: str, value: str, name: str) -> DataFra
     Both are SQL expressions. The count must be positive, and the value may refer to ``number``,
     which counts the repeats from 0. Repeats are made in runs, so no array grows with the count.
     """
-    numbers = f"sequence(_run, least(_run + {_RUN_LENGTH}, _count) - 1)"
+    # Generators over lambdas stay out of whole-stage code, which would buffer all their rows.
+    runs = f"transform(sequence(0, (_count - 1) DIV {_RUN_LENGTH}), run -> run * {_RUN_LENGTH})"
+    numbers = f"sequence(_first, least(_first + {_RUN_LENGTH}, _count) - 1)"
     return (
         rows.selectExpr("*", f"{count} AS _count")
-        .selectExpr("*", f"explode(sequence(0, _count - 1, {_RUN_LENGTH})) AS _run")
+        .selectExpr("*", f"explode({runs}) AS _first")
         .selectExpr("*", f"explode(transform({numbers}, number -> {value})) AS {quoted(name)}")
-        .drop("_count", "_run")
+        .drop("_count", "_first")
     )
 
 

@@ -12,6 +12,7 @@ below ``snapgrid.skew.minInputBytes`` are too small to be worth searching.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from snapgrid.functions.names import quoted
 from snapgrid.operators.lookups import broadcast_if_small, lookup
+from snapgrid.operators.repeats import generate_rows
 from snapgrid.storage import input_bytes, materialize_counted
 
 ROWS_PER_SHARD = "snapgrid.skew.rowsPerShard"
@@ -43,34 +45,33 @@ class HotKeys:
     keys: Sequence[str]
     table: DataFrame
 
-    def spread(self, rows: DataFrame, part: Column, salt: Column) -> DataFrame:
+    def spread(self, rows: DataFrame, part: int | str, salt: Column) -> DataFrame:
         """Copy each row to its lanes, adding ``LANE`` and ``SHARDS``. Other keys have one lane.
 
-        ``salt`` picks the row's shard. It must come out the same when a lost task is run again.
+        ``part`` is a number or the column that holds it. ``salt`` picks the row's shard, and must
+        come out the same when a lost task is run again.
         """
-        shards = F.coalesce(F.get(SHARDS, part), F.lit(1))
-        place = F.coalesce(F.get("_places", part), F.lit(1))
-        lanes = F.coalesce(F.element_at("_places", -1), F.lit(1))
+        shards, place = f"{SHARDS}[{part}]", f"_places[{part}]"
+        copies = f"coalesce(element_at(_places, -1) DIV {shards}, 1)"
         # A copy's number supplies all digits of the lane but that of the row's own part.
-        lower_digits = F.col("_copy") % place
-        higher_digits = (F.col("_copy") - lower_digits) * shards
-        return (
-            lookup(rows.withColumn("_salt", salt), self.table, self.keys)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(0), (lanes / shards).cast("long") - 1)))
-            .withColumn(LANE, higher_digits + F.pmod("_salt", shards) * place + lower_digits)
-            .drop("_salt", "_copy", "_places")
-        )
+        upper_digits = f"number DIV {place} * {shards} + pmod(_salt, {shards})"
+        lane = f"coalesce(({upper_digits}) * {place} + number % {place}, 0)"
+        marked = lookup(rows.withColumn("_salt", salt), self.table, self.keys)
+        return generate_rows(marked, copies, lane, LANE).drop("_salt", "_places")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], part_count: int) -> HotKeys | None:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], part_count: int, shard_limit: float = math.inf
+) -> HotKeys | None:
     """Estimate from a sample which keys need splitting; ``PART`` numbers the parts from 0.
 
-    The estimate only decides where rows are processed, never which.
+    The estimate only decides where rows are processed, never which. ``shard_limit`` is for
+    callers that need smaller shards than the session's setting allows.
     """
     settings = rows.sparkSession.conf
-    if input_bytes(rows) < int(settings.get(MIN_INPUT_BYTES, str(16 << 20))):
+    if input_bytes(rows) < int(settings.get(MIN_INPUT_BYTES, str(8 << 20))):
         return None
-    rows_per_shard = int(settings.get(ROWS_PER_SHARD, "100000"))
+    rows_per_shard = min(int(settings.get(ROWS_PER_SHARD, "100000")), shard_limit)
     fraction = min(1.0, _SAMPLED_ROWS_PER_SHARD / rows_per_shard)
     key_names = [quoted(key) for key in keys]
     shards = f"transform(sequence(0, {part_count - 1}), i -> coalesce(_split[i], 1))"

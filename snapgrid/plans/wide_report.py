@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from snapgrid.functions.names import quoted
 from snapgrid.functions.text import as_text
 from snapgrid.operators.calendar import snapshot_dates
-from snapgrid.operators.columns import require_columns
+from snapgrid.operators.columns import MissingColumnsError, require_columns
 from snapgrid.operators.lookups import attach_latest
 from snapgrid.operators.periods import on_dates
 from snapgrid.operators.pivot import pivot_by_date
 from snapgrid.plans.layout import lay_out
-from snapgrid.plans.long_table import long_table, with_report_names
+from snapgrid.plans.long_table import REPORT_NAMES, long_table, with_report_names
 from snapgrid.plans.spec import STOCK_REPORT, ReportSpec
-from snapgrid.sources.tables import Snapshots
+from snapgrid.sources.tables import KEY, Snapshots
 
 
 def reshape(
@@ -57,6 +57,16 @@ def reshape(
     return lay_out(wide, spec, dates)
 
 
+def check_sources(sources: Snapshots, spec: ReportSpec = STOCK_REPORT) -> None:
+    """Raise ``MissingColumnsError`` if a join key or a column that ``spec`` needs is absent."""
+    source_names = {shown: name for name, shown in REPORT_NAMES.items()}
+    present = {REPORT_NAMES.get(name, name) for rows in sources for name in rows.columns}
+    missing = {source_names.get(name, name) for name in set(spec.required_columns) - present}
+    missing.update(key for rows in sources for key in KEY if key not in rows.columns)
+    if missing:
+        raise MissingColumnsError("the sources", missing)
+
+
 def build_report(
     sources: Snapshots, dates: Sequence[date], spec: ReportSpec = STOCK_REPORT
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from snapgrid.operators.calendar import snapshot_dates
 from snapgrid.operators.periods import DATE
 from snapgrid.plans.long_table import long_table
 from snapgrid.plans.spec import STOCK_REPORT, ReportSpec
-from snapgrid.plans.wide_report import reshape
+from snapgrid.plans.wide_report import check_sources, reshape
 from snapgrid.session import side_by_side
 from snapgrid.sinks.partitioned import PartitionedTable
 from snapgrid.sinks.targets import CsvSheet
@@ -57,6 +57,7 @@ class WeeklyReports:
 
     def backfill(self, sources: Snapshots) -> dict[date, int]:
         """Export every unfinished week of ``sources``; return their row counts by Monday."""
+        check_sources(sources, self.spec)
         weeks = {m: list(days) for m, days in groupby(snapshot_dates(sources.listings), _monday)}
         pending = {
             monday: dates

@@ -1,7 +1,3 @@
-WITH {{snapshots}},
-selected AS (FROM dated_listings),
-{{long}}
-SELECT coalesce(e.code, x.code) AS code, coalesce(e.name, x.name) AS name,
-    coalesce(e.sector, x.sector) AS sector, e.price AS price_20250807, x.rating AS rating_20250808
-FROM (FROM long WHERE target_date = '2025-08-07') e
-FULL JOIN (FROM long WHERE target_date = '2025-08-08') x ON {{same_entity}}
+WITH {{entity_prices}}
+PIVOT entity_prices ON strftime(target_date, 'high_%Y%m') USING max(known_price)
+GROUP BY code, name, sector

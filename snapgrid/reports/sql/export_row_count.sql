@@ -1,6 +1,4 @@
 WITH {{snapshots}},
-selected AS (FROM dated_listings WHERE target_date BETWEEN '2025-08-04' AND '2025-08-08'),
-{{report}}
-SELECT period IS NOT NULL AS written, coalesce(period, '') AS period,
-    (SELECT coalesce(sum(row_count), 0)::BIGINT FROM entities) AS row_count
-FROM report_period
+selected AS (FROM dated_listings),
+{{long}}
+SELECT count(*) AS row_count FROM long

@@ -1,9 +1,3 @@
-WITH {{two_day_pivot}}
-SELECT code, name, sector,
-    price_20250807 AS "株価_20250807", per_20250807 AS "予想PER_20250807",
-    yield_rate_20250807 AS "予想配当利回り_20250807", pbr_20250807 AS "PBR（実績）_20250807",
-    roe_n_20250807 AS "ROE（予想）_20250807", earning_yield_20250807 AS "株式益回り（予想）_20250807",
-    price_20250808 AS "株価_20250808", per_20250808 AS "予想PER_20250808",
-    yield_rate_20250808 AS "予想配当利回り_20250808", pbr_20250808 AS "PBR（実績）_20250808",
-    roe_n_20250808 AS "ROE（予想）_20250808", earning_yield_20250808 AS "株式益回り（予想）_20250808"
-FROM pivoted
+WITH {{entity_prices}}
+PIVOT entity_prices ON strftime(target_date, '株価_%Y%m%d') USING max(known_price)
+GROUP BY code, name, sector

@@ -1,2 +1,3 @@
-WITH {{two_day_pivot}}
-SELECT * RENAME (code AS "コード", name AS "企業名", sector AS "セクター") FROM pivoted
+WITH {{entity_prices}}
+SELECT * RENAME (code AS "コード", name AS "企業名", sector AS "セクター")
+FROM ({{price_pivot}})

@@ -1,2 +1,2 @@
-WITH {{two_day_pivot}}
-SELECT * FROM pivoted
+WITH {{entity_prices}}
+{{price_pivot}}

@@ -1,2 +1,4 @@
-WITH {{two_day_pivot}}
-SELECT '20250808,20250807' AS "日付", * FROM pivoted
+WITH {{entity_prices}},
+days AS (SELECT DISTINCT strftime(target_date, '%Y%m%d') AS day FROM dated_listings)
+SELECT (SELECT string_agg(day, ',' ORDER BY day DESC) FROM days) AS "日付", *
+FROM ({{price_pivot}})

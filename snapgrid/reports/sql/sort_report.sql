@@ -1,4 +1,4 @@
-WITH {{two_day_pivot}}
+WITH {{entity_prices}}
 SELECT * RENAME (code AS "コード", name AS "企業名", sector AS "セクター")
-FROM pivoted
+FROM ({{price_pivot}})
 ORDER BY code NULLS LAST, name NULLS LAST, sector NULLS LAST

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from snapgrid.functions import dates as date_functions
 from snapgrid.functions import text
+from snapgrid.functions.numbers import known
 from snapgrid.operators import calendar, columns, joins, lookups, ordering, periods, pivot
 from snapgrid.operators.periods import DATE
 from snapgrid.plans import layout
@@ -31,12 +32,9 @@ from snapgrid.sources.tables import (
     VALUATIONS,
     read_snapshots,
 )
-from snapgrid.storage import new_folder
+from snapgrid.storage import materialize, new_folder
 from snapgrid.store.corrections import winning_updates
 
-_WEEK = "20250804-0808"
-_TWO_DAYS = "20250807-0808"
-
 
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the three snapshot tables with their schemas, as one table marked by source."""
@@ -55,7 +53,9 @@ def date_key(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def filter_date_range(spark: SparkSession, data_dir: str, period: str = _WEEK) -> DataFrame:
+def filter_date_range(
+    spark: SparkSession, data_dir: str, period: str = "20250801-0831"
+) -> DataFrame:
     """Keep the listings of an inclusive date range."""
     return periods.in_period(LISTINGS.read(spark, data_dir), period)
 
@@ -105,9 +105,9 @@ def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.require_columns(long, needed, "the long table").select(*needed)
 
 
-def drop_columns(spark: SparkSession, data_dir: str, day: str = "20250808") -> DataFrame:
-    """Reduce one date's joined rows to what goes into its block: the keys and the metrics."""
-    return snapshot_slice(spark, data_dir, day).drop(DATE, *REPORT_URLS)
+def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce the joined rows to what goes into a date's block: the keys and the metrics."""
+    return project_alias(spark, data_dir).drop(DATE, *REPORT_URLS)
 
 
 def drop_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,49 +136,48 @@ def attach_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.attach_latest(names, listings, ["code"], DATE, REPORT_URLS)
 
 
-def align_snapshots(spark: SparkSession, data_dir: str, period: str = _TWO_DAYS) -> DataFrame:
-    """Put a period's first prices beside its last ratings, matching entities with nulls equal."""
-    sources = read_snapshots(spark, data_dir)
-
-    def block(day: date, metric: str) -> DataFrame:
-        cell = F.col(metric).alias(pivot.dated_name(metric, day))
-        return long_table(*sources.on([day])).select(*ENTITY, cell)
-
-    first, last = periods.resolve_period(period)
-    return joins.align_snapshots([block(first, "price"), block(last, "rating")], ENTITY)
+def align_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each month's highest prices side by side, matching entities with nulls equal."""
+    prices, dates = _entity_prices(spark, data_dir)
+    highs = materialize(prices.groupBy(*ENTITY, F.trunc(DATE, "month").alias(DATE)).max("price"))
+    slices = [
+        periods.on_dates(highs, [month]).drop(DATE).toDF(*ENTITY, f"high_{month:%Y%m}")
+        for month in sorted({day.replace(day=1) for day in dates})
+    ]
+    return joins.align_snapshots(slices or [highs.select(*ENTITY)], ENTITY)
 
 
-def pivot_by_date(spark: SparkSession, data_dir: str, period: str = _TWO_DAYS) -> DataFrame:
-    """Spread the valuation metrics into a block of columns per day, without aggregating."""
-    return _pivoted(spark, data_dir, period)[0]
+def pivot_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread each entity's prices into a column per snapshot date, oldest first."""
+    return _pivoted(spark, data_dir)[0]
 
 
-def order_columns(spark: SparkSession, data_dir: str, period: str = _TWO_DAYS) -> DataFrame:
-    """Order the pivoted columns as a report does: keys first, then the newest block."""
-    wide, days = _pivoted(spark, data_dir, period)
-    return layout.order_columns(wide, STOCK_REPORT, days)
+def order_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order the pivoted columns as a report does: the keys, then the newest date first."""
+    wide, dates = _pivoted(spark, data_dir)
+    return layout.order_columns(wide, STOCK_REPORT, dates)
 
 
-def label_metrics(spark: SparkSession, data_dir: str, period: str = _TWO_DAYS) -> DataFrame:
-    """Head each pivoted metric with its Japanese label and its date."""
-    wide, days = _pivoted(spark, data_dir, period)
-    return layout.label_metrics(wide, STOCK_REPORT, days)
+def label_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head each pivoted column with its metric's Japanese label and its date."""
+    wide, dates = _pivoted(spark, data_dir)
+    return layout.label_metrics(wide, STOCK_REPORT, dates)
 
 
-def localize_headers(spark: SparkSession, data_dir: str, period: str = _TWO_DAYS) -> DataFrame:
+def localize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the pivoted rows' code, name and sector their Japanese headers."""
-    return layout.localize_headers(pivot_by_date(spark, data_dir, period), STOCK_REPORT)
+    return layout.localize_headers(pivot_by_date(spark, data_dir), STOCK_REPORT)
 
 
-def prepend_period(spark: SparkSession, data_dir: str, period: str = _TWO_DAYS) -> DataFrame:
+def prepend_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the list of the pivoted dates first on every row."""
-    wide, days = _pivoted(spark, data_dir, period)
-    return layout.prepend_period(wide, STOCK_REPORT, days)
+    wide, dates = _pivoted(spark, data_dir)
+    return layout.prepend_period(wide, STOCK_REPORT, dates)
 
 
-def sort_report(spark: SparkSession, data_dir: str, period: str = _TWO_DAYS) -> DataFrame:
+def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the pivoted rows by code, name and sector, with nulls last."""
-    return layout.sort_report(localize_headers(spark, data_dir, period), STOCK_REPORT)
+    return layout.sort_report(localize_headers(spark, data_dir), STOCK_REPORT)
 
 
 def render_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,14 +192,11 @@ def overwrite_sink(spark: SparkSession, data_dir: str, output: str | None = None
     return target.read(spark)
 
 
-def export_row_count(
-    spark: SparkSession, data_dir: str, period: str = _WEEK, output: str | None = None
-) -> DataFrame:
-    """Export a period and return its receipt: the dates and the rows counted during the write."""
-    sheet = CsvSheet(output or new_folder(spark, "report"))
-    done = export.export_report(read_snapshots(spark, data_dir), period, sheet)
-    receipt = (bool(done.dates), date_functions.period_text(done.dates), done.row_count)
-    return columns.local_table(spark, [receipt], "written boolean, period string, row_count long")
+def export_row_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export the whole history in long layout, and return the rows counted during the write."""
+    sheet = CsvSheet(output or new_folder(spark, "long-text"))
+    row_count = export.export_long_text(read_snapshots(spark, data_dir), sheet)
+    return columns.local_table(spark, [(row_count,)], "row_count long")
 
 
 def empty_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,11 +212,14 @@ def _named_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return LISTINGS.read(spark, data_dir).select(*KEY, "name")
 
 
-def _pivoted(spark: SparkSession, data_dir: str, period: str) -> tuple[DataFrame, list[date]]:
-    """Pivot the valuation metrics of a period, oldest date first; also return those dates."""
-    sources = read_snapshots(spark, data_dir)
-    dates = export.selected_dates(sources, period)
-    listings, valuations, _ = sources.on(dates)
-    long = long_table(listings, valuations)
-    metrics = [metric for metric in STOCK_REPORT.metrics if metric in long.columns]
-    return pivot.pivot_by_date(long, ENTITY, DATE, dates, metrics), dates
+def _entity_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[date]]:
+    """Return every listing with its sector and known price, and all snapshot dates."""
+    prices = join_valuations(spark, data_dir).select(DATE, *ENTITY, known("price").alias("price"))
+    return prices, calendar.snapshot_dates(LISTINGS.read(spark, data_dir))
+
+
+def _pivoted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[date]]:
+    """Pivot the whole history, one price per entity and date so that repeats do not multiply."""
+    prices, dates = _entity_prices(spark, data_dir)
+    daily = prices.groupBy(DATE, *ENTITY).agg(F.max("price").alias("price"))
+    return pivot.pivot_by_date(daily, ENTITY, DATE, dates, ["price"], repeats=False), dates

@@ -1,0 +1,2 @@
+PIVOT entity_prices ON strftime(target_date, 'price_%Y%m%d') USING max(known_price)
+    GROUP BY code, name, sector

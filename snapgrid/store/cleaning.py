@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from snapgrid.functions.dates import date_key
 from snapgrid.functions.numbers import known
-from snapgrid.operators.lookups import lookup
 from snapgrid.operators.periods import DATE
 from snapgrid.operators.repeats import subtract_rows
 from snapgrid.sources.tables import KEY, VALUATION_METRICS, unusable_rows, usable_rows
@@ -31,11 +30,10 @@ def deduplicate(valuations: DataFrame) -> DataFrame:
 
 
 def discarded_rows(valuations: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Return every valuation that is not in ``cleaned``, with its date as text and a ``reason``."""
-    survivors = cleaned.where("dropped_rows > 0").drop("dropped_rows")
-    contested = lookup(_normalized(valuations), survivors.select(*KEY), KEY, "semi")
-    dropped = subtract_rows(contested, survivors).withColumn("reason", F.lit("repeated_key"))
-    return dropped.withColumn(DATE, date_key(DATE)).unionByName(unusable_rows(valuations))
+    """Return every valuation that is not in ``cleaned``, with a ``reason`` and its date as text."""
+    dropped = subtract_rows(_normalized(valuations), cleaned.drop("dropped_rows"))
+    explained = dropped.withColumns({DATE: date_key(DATE), "reason": F.lit("repeated_key")})
+    return explained.unionByName(unusable_rows(valuations))
 
 
 def _normalized(valuations: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from snapgrid.operators.columns import with_schema
 from snapgrid.operators.lookups import latest_per_key, lookup
 from snapgrid.operators.ordering import link_successors
 from snapgrid.operators.periods import on_dates
+from snapgrid.plans.daily import listed_days
 from snapgrid.plans.long_table import long_table
 from snapgrid.sinks.partitioned import PartitionedTable
 from snapgrid.sources.tables import (
@@ -81,8 +82,8 @@ def refresh_long_table(
     ``sources.valuations`` must reflect any earlier corrections, and may or may not reflect these.
     """
     corrected_keys = usable_rows(updates).select(*KEY).distinct()
-    candidates = long.read(snapshot_dates(corrected_keys))
-    touched = snapshot_dates(lookup(candidates, corrected_keys, KEY, "semi"))
+    listed = listed_days(long.read(snapshot_dates(corrected_keys)))
+    touched = snapshot_dates(corrected_keys.join(listed, KEY))
     if touched:
         listings, valuations, ratings = sources.on(touched)
         corrected = apply_updates(valuations, on_dates(updates, touched))

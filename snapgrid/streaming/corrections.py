@@ -17,7 +17,7 @@ from snapgrid.operators.periods import DATE, on_dates, valid_date
 from snapgrid.plans.daily import daily_prices
 from snapgrid.sinks.batches import BatchLog, BatchTable
 from snapgrid.sources.tables import KEY, unusable_rows, usable_rows
-from snapgrid.storage import cached
+from snapgrid.storage import materialize
 from snapgrid.store.corrections import CorrectedValuations
 from snapgrid.streaming.runner import StreamJob
 
@@ -54,14 +54,14 @@ def price_alerts(valuations: DataFrame, updates: DataFrame, folder: str) -> Stre
     )
 
     def store(rows: DataFrame, batch: int) -> None:
-        published = daily_prices(on_dates(valuations, snapshot_dates(rows)))
+        prices = daily_prices(on_dates(valuations, snapshot_dates(rows)))
+        published = prices.withColumnRenamed("price", "published_price")
         moves = (
-            lookup(rows, published.withColumnRenamed("price", "published_price"), KEY, "inner")
+            lookup(rows.distinct(), published, KEY, "inner")
             .where("10 * abs(new_price - published_price) > published_price")
             .withColumn("change_rate", F.expr("new_price / published_price - 1"))
         )
-        with cached(moves) as large_moves:
-            alerts.write_unseen(large_moves, batch, ["update_id"])
+        alerts.write_unseen(materialize(moves), batch, ["update_id"])
 
     return StreamJob(repriced, folder, store, alerts.read)
 

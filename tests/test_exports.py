@@ -71,8 +71,9 @@ def test_only_a_run_that_selects_rows_touches_the_target(market, tmp_path):
     assert export_report(market, "20250805-0801", sheet).row_count == 0
     with pytest.raises(ValueError, match="Invalid date range"):
         export_report(market, "2025-08-01", sheet)
-    with pytest.raises(MissingColumnsError):
-        export_report(market._replace(listings=market.listings.drop("name")), "20250801", sheet)
+    incomplete = market._replace(listings=market.listings.drop("target_date", "sbiurl", "name"))
+    with pytest.raises(MissingColumnsError, match=r"\['name', 'sbiurl', 'target_date'\]"):
+        export_report(incomplete, "20250801", sheet)
     assert data_files(tmp_path) == before
 
     export_report(market, "20250805", sheet)

@@ -20,6 +20,7 @@ from snapgrid import (
 from snapgrid.operators.columns import local_table
 from snapgrid.operators.periods import resolve_period
 from snapgrid.plans.layout import column_dictionary, paginate, sort_report, unpivot_report
+from snapgrid.reports import steps
 from snapgrid.sources.tables import LISTINGS, VALUATIONS
 from tests.compare import assert_same_rows, physical_plan
 from tests.samples import frame, small_market
@@ -57,6 +58,13 @@ def test_columns_are_keys_then_newest_block_first_then_urls(market):
     assert [row.header for row in described.collect()] == columns
 
 
+def test_ordering_the_pivoted_history_only_reverses_its_dates(spark, awkward_dir):
+    pivoted = steps.pivot_by_date(spark, awkward_dir)
+    ordered = steps.order_columns(spark, awkward_dir)
+    assert ordered.columns == pivoted.columns[:3] + sorted(pivoted.columns[3:], reverse=True)
+    assert_same_rows(ordered.select(*pivoted.columns), pivoted)
+
+
 def test_repeats_multiply_across_dates(spark, market):
     again = [("20250801", "1001", "Tech", 1.0), ("20250804", "1001", "Tech", 2.0)]
     repeats = frame(spark, VALUATIONS, "target_date code sector price", again)
