@@ -32,9 +32,14 @@ def period_text(dates: Iterable[date]) -> str:
     return ",".join(day_key(day) for day in sorted(set(dates), reverse=True))
 
 
+def date_literal(day: date) -> str:
+    """Return one date as Spark SQL; unlike ``lit``, this also works before the year 1000."""
+    return f"DATE '{day.isoformat()}'"
+
+
 def date_array(dates: Iterable[date]) -> Column:
     """Return a constant array of dates, in the given order."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
+    listed = ", ".join(map(date_literal, dates))
     return F.expr(f"CAST(array({listed}) AS array<date>)")
 
 

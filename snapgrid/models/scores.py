@@ -29,20 +29,7 @@ def score_profiles(ratings: DataFrame) -> DataFrame:
 
 def style_clusters(ratings: DataFrame, count: int = 8, seed: int = 0) -> DataFrame:
     """Group the codes by k-means on their profiles, with each one's distance from its centre."""
-    profiles, code_count = materialize_counted(score_profiles(ratings))
-    if not code_count:
-        return local_table(ratings.sparkSession, [], "code string, cluster long, distance double")
-    features = array_to_vector(F.col("profile")).alias("features")
-    # The seeding draws per partition, so a layout fixed by the data alone makes reruns agree.
-    distinct = (
-        profiles.groupBy("profile")
-        .agg(F.count("*").alias("codes"))
-        .repartition(max(_MIN_TASKS, code_count // _PROFILES_PER_TASK), "profile")
-        .sortWithinPartitions("profile")
-    )
-    k_means = KMeans(k=count, seed=seed, maxIter=50, tol=0.02, weightCol="codes")
-    model = k_means.setPredictionCol("cluster").fit(distinct.select(features, "codes"))
-    assigned = model.transform(profiles.select("*", features))
+    assigned = _with_clusters(materialize(score_profiles(ratings)), count, seed)
     centre = F.array(*[F.avg(F.get("profile", i)) for i in range(len(SCORES))])
     centres = F.broadcast(assigned.groupBy("cluster").agg(centre.alias("centre")))
     squares = " + ".join(f"pow(profile[{i}] - centre[{i}], 2)" for i in range(len(SCORES)))
@@ -51,6 +38,21 @@ def style_clusters(ratings: DataFrame, count: int = 8, seed: int = 0) -> DataFra
     )
 
 
+def _with_clusters(profiles: DataFrame, count: int, seed: int) -> DataFrame:
+    distinct, size = materialize_counted(profiles.groupBy("profile").count())
+    if size <= count:
+        few = sorted(row.profile for row in distinct.collect())
+        own_cluster = F.array_position(F.lit(few).cast("array<array<double>>"), F.col("profile"))
+        return profiles.withColumn("cluster", own_cluster - 1)
+    features = array_to_vector(F.col("profile")).alias("features")
+    # The seeding draws per partition, so a layout fixed by the data alone makes reruns agree.
+    tasks = max(_MIN_TASKS, size // _PROFILES_PER_TASK)
+    laid_out = distinct.repartition(tasks, "profile").sortWithinPartitions("profile")
+    k_means = KMeans(k=count, seed=seed, maxIter=50, tol=0.02, weightCol="count")
+    model = k_means.setPredictionCol("cluster").fit(laid_out.select(features, "count"))
+    return model.transform(profiles.select("*", features))
+
+
 def principal_components(ratings: DataFrame, count: int = 3) -> DataFrame:
     """Return the scores' loadings on the ``count`` directions of greatest variance.
 

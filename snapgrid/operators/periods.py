@@ -18,6 +18,7 @@ from pyspark.sql.types import DateType, IntegralType, StringType
 
 from snapgrid.functions.dates import (
     RANGE_SPEC,
+    date_literal,
     day_key,
     is_date_key,
     key_to_date,
@@ -127,6 +128,6 @@ def _is_typed(rows: DataFrame, column: str) -> bool:
 
 def _stored_literals(rows: DataFrame, column: str, dates: Iterable[date]) -> list[str]:
     if _is_typed(rows, column):
-        return [f"DATE '{day.isoformat()}'" for day in dates]
+        return [date_literal(day) for day in dates]
     quote = "'" if isinstance(rows.schema[column].dataType, StringType) else ""
     return [f"{quote}{day_key(day)}{quote}" for day in dates]

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapgrid.functions.dates import date_array, day_key
+from snapgrid.functions.dates import date_array, date_literal, day_key
 from snapgrid.functions.names import named, quoted
 from snapgrid.operators.periods import on_dates
 from snapgrid.operators.repeats import generate_rows
@@ -79,7 +79,7 @@ def unpivot_by_date(
 
     def block(day: date) -> str:
         values = (f", {quoted(dated_name(metric, day))} AS {quoted(metric)}" for metric in metrics)
-        return f"struct(DATE '{day.isoformat()}' AS {quoted(date_column)}{''.join(values)})"
+        return f"struct({date_literal(day)} AS {quoted(date_column)}{''.join(values)})"
 
     return wide.selectExpr(*others, f"inline(array({', '.join(map(block, dates))}))")
 

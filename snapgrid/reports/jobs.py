@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapgrid.functions.dates import period_text
+from snapgrid.functions.dates import date_literal, period_text
 from snapgrid.operators.calendar import describe_dates, snapshot_dates
 from snapgrid.operators.columns import local_table, with_schema
 from snapgrid.operators.joins import union_all
@@ -37,6 +37,7 @@ from snapgrid.sources.tables import (
     LISTINGS,
     REPORT_REQUESTS,
     VALUATION_METRICS,
+    VALUATION_UPDATES,
     VALUATIONS,
     read_snapshots,
     read_tables,
@@ -124,7 +125,7 @@ def export_weekly_backfill(
 
     def outline(monday: date) -> DataFrame:
         rows = readback.outline(reports.sheet(monday).read(spark)).drop(*ENTITY)
-        return rows.withColumn("week_start", F.lit(monday))
+        return rows.withColumn("week_start", F.expr(date_literal(monday)))
 
     schema = "week_start date, period string, column_count long, filled_cells long"
     weeks = side_by_side(spark, [partial(outline, monday) for monday in reports.finished_weeks()])
@@ -322,5 +323,10 @@ def report_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_final_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the request log to find which report each sheet holds."""
-    log = REPORT_REQUESTS.read(spark, data_dir)
-    return requests.final_sheets(log, LISTINGS.read(spark, data_dir))
+    return requests.final_sheets(*read_tables(spark, data_dir, REPORT_REQUESTS, LISTINGS))
+
+
+def stale_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sheets that later corrections have outdated, and the dates to export again."""
+    tables = read_tables(spark, data_dir, REPORT_REQUESTS, LISTINGS, VALUATION_UPDATES)
+    return requests.stale_sheets(*tables)

@@ -5,16 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapgrid.functions.dates import date_array, date_key
 from snapgrid.operators.calendar import calendar_table, snapshot_dates
 from snapgrid.operators.lookups import lookup
 from snapgrid.operators.periods import DATE, with_date_ranges
-from snapgrid.plans.daily import code_history, key_counts
+from snapgrid.plans.daily import code_history, key_counts, listed_days, per_day
 from snapgrid.plans.spec import STOCK_REPORT
-from snapgrid.sources.tables import Snapshots
+from snapgrid.sources.tables import KEY, Snapshots
 
 # Where a report goes when its request names no workbook or no sheet.
 DEFAULT_TARGET = {"workbook": "MarketData", "sheet_name": "StockData_統合"}
@@ -47,9 +47,39 @@ def final_sheets(requests: DataFrame, listings: DataFrame) -> DataFrame:
     date wins.
     """
     dates = snapshot_dates(listings)
+    period = _period(_held_part(date_array(dates))).alias("period")
+    return _replayed(requests, dates).select("*", "held.request_id", period).drop("held")
+
+
+def stale_sheets(requests: DataFrame, listings: DataFrame, updates: DataFrame) -> DataFrame:
+    """List the sheets with dates on which a listed security was corrected after they were written.
+
+    Only the time of each date's last correction matters, so no sheet is joined to the corrections.
+    """
+    corrections = per_day(updates, fetched_at=F.max("fetched_at"))
+    listed = listed_days(listings).join(corrections, KEY)
+    last_corrected = dict(listed.groupBy(DATE).agg(F.unix_micros(F.max("fetched_at"))).collect())
+    dates = snapshot_dates(listings)
+    moments = F.lit([last_corrected.get(day) for day in dates]).cast("array<long>")
+    written_at = F.unix_micros("held.requested_at")
+    outdated = F.zip_with(
+        _held_part(date_array(dates)),
+        _held_part(moments),
+        lambda day, moment: F.when(moment > written_at, day),
+    )
+    stale_dates = _period(F.array_compact(outdated)).alias("stale_dates")
+    return (
+        _replayed(requests, dates)
+        .select(*DEFAULT_TARGET, "held.request_id", "held.requested_at", stale_dates)
+        .where("stale_dates != ''")
+    )
+
+
+def _replayed(requests: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Count each sheet's requests, and describe the last one that wrote it as ``held``."""
     writes = F.col("date_count") > 0
     written = F.when(writes, F.struct("requested_at", "request_id", "first", "date_count"))
-    sheets = (
+    return (
         _selections(requests.fillna(DEFAULT_TARGET), dates)
         .groupBy(*DEFAULT_TARGET)
         .agg(
@@ -58,9 +88,14 @@ def final_sheets(requests: DataFrame, listings: DataFrame) -> DataFrame:
             F.max(written).alias("held"),
         )
     )
-    held_dates = F.slice(date_array(dates), F.col("held.first"), F.col("held.date_count"))
-    period = F.array_join(F.transform(F.reverse(held_dates), date_key), ",")
-    return sheets.select("*", "held.request_id", period.alias("period")).drop("held")
+
+
+def _held_part(per_date: Column) -> Column:
+    return F.slice(per_date, F.col("held.first"), F.col("held.date_count"))
+
+
+def _period(oldest_first: Column) -> Column:
+    return F.array_join(F.transform(F.reverse(oldest_first), date_key), ",")
 
 
 def _selections(requests: DataFrame, dates: Sequence[date]) -> DataFrame:

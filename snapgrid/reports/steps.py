@@ -46,10 +46,13 @@ def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the date that each stored text stands for, null if none, and that date's key."""
-    stored = LISTINGS.read(spark, data_dir).groupBy(F.col(DATE).cast("string").alias("stored_text"))
-    day = date_functions.try_key_to_date(F.col("stored_text"))
-    return stored.agg(F.count("*").alias("listing_rows")).select(
-        "*", day.alias(DATE), date_functions.date_key(day).alias("date_key")
+    stored = LISTINGS.read(spark, data_dir).groupBy(DATE).agg(F.count("*").alias("listing_rows"))
+    day = periods.valid_date(stored)
+    return stored.select(
+        F.col(DATE).cast("string").alias("stored_text"),
+        "listing_rows",
+        day.alias(DATE),
+        date_functions.date_key(day).alias("date_key"),
     )
 
 
@@ -140,9 +143,10 @@ def align_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each month's highest prices side by side, matching entities with nulls equal."""
     prices, dates = _entity_prices(spark, data_dir)
     highs = materialize(prices.groupBy(*ENTITY, F.trunc(DATE, "month").alias(DATE)).max("price"))
+    months = {day.replace(day=1): f"high_{date_functions.day_key(day)[:6]}" for day in dates}
     slices = [
-        periods.on_dates(highs, [month]).drop(DATE).toDF(*ENTITY, f"high_{month:%Y%m}")
-        for month in sorted({day.replace(day=1) for day in dates})
+        periods.on_dates(highs, [month]).drop(DATE).toDF(*ENTITY, header)
+        for month, header in months.items()
     ]
     return joins.align_snapshots(slices or [highs.select(*ENTITY)], ENTITY)
 

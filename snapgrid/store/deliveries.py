@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
+from snapgrid.functions.numbers import known
+from snapgrid.operators.calendar import snapshot_dates
 from snapgrid.operators.joins import union_all
-from snapgrid.operators.periods import with_valid_dates
+from snapgrid.operators.periods import DATE, on_dates, with_valid_dates
 from snapgrid.sinks.partitioned import PartitionedTable
 from snapgrid.sinks.targets import ParquetFolder
 from snapgrid.sources.lines import OK
-from snapgrid.sources.tables import Table
-from snapgrid.storage import cached
+from snapgrid.sources.tables import KEY, Table
+from snapgrid.storage import cached, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -74,3 +76,34 @@ class DeliveredTable:
     def read(self) -> DataFrame:
         """Return all rows; ``origin`` tells the starting ones from the delivered ones."""
         return self._table.read()
+
+
+def delivery_impact(stored: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Count the codes that loading a delivery would add, remove, change or keep on each date.
+
+    A delivery replaces whole dates, so one that was cut short silently removes securities. A code
+    is unchanged if it has the same distinct rows before and after, with NaN as null.
+    """
+    delivered = materialize(parsed.where(F.col("status") == OK).select(*stored.columns))
+    doubles = [name for name, kind in stored.dtypes if kind == "double"]
+    replaced = on_dates(stored, snapshot_dates(delivered)).where("code IS NOT NULL")
+    sides = [replaced.withColumns({name: known(name) for name in doubles}), delivered]
+    before, after, same = F.col("before"), F.col("after"), F.col("same")
+    return (
+        union_all(rows.withColumn("is_new", F.lit(rows is delivered)) for rows in sides)
+        .groupBy(*stored.columns)
+        .agg(F.bool_or(~F.col("is_new")).alias("before"), F.bool_or("is_new").alias("after"))
+        .groupBy(*KEY)
+        .agg(
+            F.bool_or(before).alias("before"),
+            F.bool_or(after).alias("after"),
+            F.bool_and(before & after).alias("same"),
+        )
+        .groupBy(DATE)
+        .agg(
+            F.count_if(~before).alias("added"),
+            F.count_if(~after).alias("removed"),
+            F.count_if(before & after & ~same).alias("changed"),
+            F.count_if(same).alias("unchanged"),
+        )
+    )

@@ -29,7 +29,7 @@ from snapgrid.sources.tables import (
     unusable_rows,
 )
 from snapgrid.storage import new_folder
-from snapgrid.store import cleaning, corrections
+from snapgrid.store import cleaning, corrections, deliveries
 from snapgrid.store.deliveries import DeliveredTable, Intake
 from snapgrid.store.snapshots import SnapshotStore
 
@@ -67,6 +67,12 @@ def replace_delivered_dates(
     return table.read()
 
 
+def delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what loading the delivered valuations would add, remove and change, before doing it."""
+    valuations, lines = read_tables(spark, data_dir, VALUATIONS, VALUATION_LINES)
+    return deliveries.delivery_impact(valuations, parse_csv_lines(lines, VALUATIONS))
+
+
 def upsert_valuations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge late corrections and withdrawals into the stored valuations.
 

@@ -19,11 +19,12 @@ from snapgrid import (
     export_report,
     read_snapshots,
 )
+from snapgrid.reports import jobs
 from snapgrid.reports.backfill import WeeklyReports
 from snapgrid.reports.rolling import RollingReport
 from snapgrid.session import settings
 from tests.compare import assert_same_rows, data_files
-from tests.samples import small_market
+from tests.samples import small_market, write_tables
 
 FIRST_WEEK, SECOND_WEEK = date(2025, 7, 28), date(2025, 8, 4)
 
@@ -153,6 +154,13 @@ def test_a_backfill_redoes_only_half_written_and_grown_weeks(spark, market, tmp_
     assert data_files(first) == untouched
 
 
+def test_the_first_and_last_possible_dates_get_their_weeks(spark, tmp_path):
+    listed = [{"target_date": day, "code": "1"} for day in ("00010101", "99991231")]
+    weeks = jobs.export_weekly_backfill(spark, write_tables(tmp_path, {"listings": listed}))
+    expected = [(date.min, "00010101", 27, 1, 0), (date(9999, 12, 27), "99991231", 27, 1, 0)]
+    assert_same_rows(weeks, expected)
+
+
 def test_a_rolling_report_needs_only_the_new_date(spark, market, tmp_path):
     RollingReport(spark, str(tmp_path), 2).add(market.within("20250731-0801"))
     new_day = date(2025, 8, 4)

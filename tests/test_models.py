@@ -134,6 +134,14 @@ def test_clusters_are_tight_settled_and_repeatable(panel):
     assert_same_rows(scores.style_clusters(panel[1].repartition(5)), found)
 
 
+@pytest.mark.parametrize("levels", [[4, 4], [7, 2, 7, 5]])
+def test_a_few_profiles_are_each_their_own_cluster(spark, levels):
+    rows = [("20250801", str(i), *[level] * len(SCORES)) for i, level in enumerate(levels)]
+    ratings = frame(spark, RATINGS, f"target_date code {' '.join(SCORES)}", rows)
+    expected = [(str(i), sorted(set(levels)).index(level), 0.0) for i, level in enumerate(levels)]
+    assert_same_rows(scores.style_clusters(ratings), expected)
+
+
 def test_components_equal_those_of_the_covariance_matrix(spark, awkward_dir):
     covariance = complete_scores().cov().to_numpy()
     found = jobs.score_components(spark, awkward_dir).toPandas()
