@@ -22,7 +22,7 @@ from snapgrid.operators.skew import (
     product_of,
 )
 
-# An entity's rows of a date are gathered in memory, so more than this many are split.
+# An entity's rows are gathered in memory, so its lanes must be much smaller than a join's.
 _ROWS_PER_LIST = 2000
 
 
@@ -93,7 +93,7 @@ def _rows_per_date(
 ) -> DataFrame:
     """Gather each entity's rows into ``_blocks``, a list per date.
 
-    A hot entity is gathered in several lanes, so no list is much longer than a shard.
+    A hot entity is gathered in several lanes, so no list is much longer than ``_ROWS_PER_LIST``.
     """
 
     def gather(rows: DataFrame, *lane: str) -> DataFrame:

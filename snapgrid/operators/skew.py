@@ -1,13 +1,16 @@
 """Splitting hot keys for operators that combine a key's rows from several parts.
 
 A join combines a key's rows from several tables, and a pivot combines them from several dates;
-here both are *parts*. Where one part of a key has too many rows for one task, they are salted
-into shards. A *lane* is one choice of a shard for every part, and each row is sent to all lanes
-that chose its shard. Every combination of rows then meets in exactly one lane, so adding the
-lane to the shuffle key spreads the work without changing the result.
+here both are *parts*. Where a key has too many combinations for one task, the rows of its parts
+are salted into shards. A *lane* is one choice of a shard for every part, and each row is sent to
+all lanes that chose its shard. Every combination of rows then meets in exactly one lane, so
+adding the lane to the shuffle key spreads the work without changing the result.
 
-Two session settings tune this. ``snapgrid.skew.rowsPerShard`` is the size to aim for, and inputs
-below ``snapgrid.skew.minInputBytes`` are too small to be worth searching.
+For example, a key with 300,000 listings and one valuation gets three lanes. Each listing goes to
+one of them and the valuation to all three.
+
+Two session settings tune this. ``snapgrid.skew.rowsPerLane`` is the number of combinations to aim
+for, and inputs below ``snapgrid.skew.minInputBytes`` are too small to be worth searching.
 """
 
 from __future__ import annotations
@@ -24,14 +27,14 @@ from snapgrid.operators.lookups import broadcast_if_small, lookup
 from snapgrid.operators.repeats import generate_rows
 from snapgrid.storage import input_bytes, materialize_counted
 
-ROWS_PER_SHARD = "snapgrid.skew.rowsPerShard"
+ROWS_PER_LANE = "snapgrid.skew.rowsPerLane"
 MIN_INPUT_BYTES = "snapgrid.skew.minInputBytes"
 
 PART = "_part"
 LANE = "_lane"
 SHARDS = "_shards"
 
-_SAMPLED_ROWS_PER_SHARD = 50
+_SAMPLED_ROWS_PER_LANE = 50
 
 
 @dataclass(frozen=True)
@@ -61,31 +64,26 @@ class HotKeys:
 
 
 def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], part_count: int, shard_limit: float = math.inf
+    rows: DataFrame, keys: Sequence[str], part_count: int, lane_limit: float = math.inf
 ) -> HotKeys | None:
     """Estimate from a sample which keys need splitting; ``PART`` numbers the parts from 0.
 
-    The estimate only decides where rows are processed, never which. ``shard_limit`` is for
-    callers that need smaller shards than the session's setting allows.
+    The estimate only decides where rows are processed, never which. ``lane_limit`` is for callers
+    that need smaller lanes than the session's setting allows.
     """
     settings = rows.sparkSession.conf
     if input_bytes(rows) < int(settings.get(MIN_INPUT_BYTES, str(8 << 20))):
         return None
-    rows_per_shard = min(int(settings.get(ROWS_PER_SHARD, "100000")), shard_limit)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SHARD / rows_per_shard)
-    key_names = [quoted(key) for key in keys]
-    shards = f"transform(sequence(0, {part_count - 1}), i -> coalesce(_split[i], 1))"
+    lane_size = min(int(settings.get(ROWS_PER_LANE, "100000")), lane_limit)
+    # Each part is cut to fit the room that the parts before it have left in a lane.
+    room = f"greatest(1, aggregate(slice(_sizes, 1, i), {lane_size}D, (room, n) -> room / n))"
     places = f"transform(sequence(0, {part_count}), i -> {product_of(f'slice({SHARDS}, 1, i)')})"
     table, key_count = materialize_counted(
-        rows.select(*key_names, PART)
-        .sample(fraction, seed=0)
-        .groupBy(*key_names, PART)
-        .agg(F.ceil(F.count("*") / (fraction * rows_per_shard)).alias(SHARDS))
-        .where(F.col(SHARDS) > 1)
-        .groupBy(*key_names)
-        .agg(F.map_from_entries(F.collect_list(F.struct(PART, SHARDS))).alias("_split"))
-        .selectExpr(*key_names, f"{shards} AS {SHARDS}")
-        .selectExpr("*", f"{places} AS _places")
+        _estimated_sizes(rows, keys, part_count, min(1.0, _SAMPLED_ROWS_PER_LANE / lane_size))
+        .withColumn(SHARDS, F.expr(f"transform(_sizes, (size, i) -> ceil(size / {room}))"))
+        .where(F.array_max(SHARDS) > 1)
+        .withColumn("_places", F.expr(places))
+        .drop("_sizes")
     )
     return HotKeys(keys, broadcast_if_small(table, key_count)) if key_count else None
 
@@ -103,3 +101,21 @@ def product_of(counts: str) -> str:
     """Return SQL for the product of an array of counts, which fails rather than overflows."""
     failure = "raise_error('The repeated rows of one key have too many combinations to compute')"
     return f"aggregate({counts}, 1L, (total, n) -> coalesce(try_multiply(total, n), {failure}))"
+
+
+def _estimated_sizes(
+    rows: DataFrame, keys: Sequence[str], part_count: int, fraction: float
+) -> DataFrame:
+    """Return the keys that repeat in a sample, with the row counts of their parts as ``_sizes``."""
+    key_names = [quoted(key) for key in keys]
+    sizes = f"transform(sequence(0, {part_count - 1}), i -> coalesce(_found[i] / {fraction}D, 1))"
+    return (
+        rows.select(*key_names, PART)
+        .sample(fraction, seed=0)
+        .groupBy(*key_names, PART)
+        .agg(F.count("*").alias("_sampled"))
+        .where("_sampled > 1")
+        .groupBy(*key_names)
+        .agg(F.map_from_entries(F.collect_list(F.struct(PART, "_sampled"))).alias("_found"))
+        .selectExpr(*key_names, f"{sizes} AS _sizes")
+    )

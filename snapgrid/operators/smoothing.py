@@ -9,7 +9,7 @@ _BLOCKS_PER_PASS = 8
 
 
 def smooth(rows: DataFrame, series: WindowSpec, value: str, weight: float, name: str) -> DataFrame:
-    """Add ``name``: the first value, then ``weight`` of each value plus the rest of its forerunner.
+    """Add the column ``s = weight * value + (1 - weight) * previous s``, from the first value on.
 
     A window cannot refer to its own result, so the recurrence is unrolled. If every row holds the
     decayed sum of its last n terms, eight such sums, n rows apart, make that of the last 8n. The

@@ -52,14 +52,17 @@ def read_sqlite(
     bounds = [day_key(day) for day in period]
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for index in (index for batch in batches for index in batch["id"].to_pylist()):
-            uri, first, last = pieces[index]
+        for piece in (piece for batch in batches for piece in batch.to_pylist()):
+            uri, first, last = piece.values()
             with closing(sqlite3.connect(uri, uri=True)) as database:
                 cursor = database.execute(query, (first, last, *bounds))
                 while records := cursor.fetchmany(_ROWS_PER_FETCH):
                     yield pa.record_batch([list(c) for c in zip(*records)], schema=layout)
 
-    tasks = spark.range(len(pieces), numPartitions=max(len(pieces), 1))
+    # Spark has no size for an RDD. It would take that of a local list of pieces for the size of
+    # the rows, and then broadcast a table of any length.
+    one_per_task = spark.sparkContext.parallelize(pieces, max(len(pieces), 1))
+    tasks = spark.createDataFrame(one_per_task, "uri string, first long, last long")
     return in_period(tasks.mapInArrow(fetch, table.schema()), period)
 
 

@@ -9,7 +9,7 @@ unquoted AS (
         fields[1] AS target_date
     FROM split_lines
 ),
-judged AS (
+checked AS (
     SELECT *,
         CASE
             WHEN raw_line = '' THEN 'blank'
@@ -27,5 +27,5 @@ verdicts AS (
     SELECT line_id, status, strptime(ok[1], '%Y%m%d')::DATE AS target_date, ok[2] AS code,
         ok[3] AS sector, ok[4]::DOUBLE AS price, ok[5]::DOUBLE AS per, ok[6]::DOUBLE AS yield_rate,
         ok[7]::DOUBLE AS pbr, ok[8]::DOUBLE AS roe, ok[9]::DOUBLE AS earning_yield
-    FROM judged
+    FROM checked
 )

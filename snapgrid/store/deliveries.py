@@ -41,7 +41,7 @@ class Intake:
         return ParquetFolder(f"{self.path}/quarantine")
 
     def load(self, parsed: DataFrame) -> None:
-        """Store lines that a parser of ``snapgrid.sources.lines`` has judged."""
+        """Store the output of a parser from ``snapgrid.sources.lines``."""
         with cached(parsed) as lines:
             is_ok = F.col("status") == OK
             rows = lines.where(is_ok).select("line_id", *self.table.schema().names)

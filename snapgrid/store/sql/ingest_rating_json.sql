@@ -7,7 +7,7 @@ WITH documents AS (
         j ->> 'target_date' AS target_date
     FROM rating_lines
 ),
-judged AS (
+checked AS (
     SELECT line_id,
         CASE
             WHEN raw_line = '' THEN 'blank'
@@ -39,4 +39,4 @@ SELECT line_id, status, strptime(ok ->> 'target_date', '%Y%m%d')::DATE AS target
     (ok ->> 'return_rate')::BIGINT AS return_rate, (ok ->> 'liquidity')::BIGINT AS liquidity,
     (ok ->> 'trend')::BIGINT AS trend, (ok ->> 'forex')::BIGINT AS forex,
     (ok ->> 'technical')::BIGINT AS technical
-FROM judged
+FROM checked

@@ -9,19 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from snapgrid.operators.skew import MIN_INPUT_BYTES, ROWS_PER_SHARD
 from snapgrid.session import build_session, settings
+from tests.running import AT_SCALE
 from tests.samples import awkward_tables, write_tables
 
-# Settings under which a few rows take the paths that a large input would.
-AT_SCALE = {
-    MIN_INPUT_BYTES: "0",
-    ROWS_PER_SHARD: "2",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "7",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:

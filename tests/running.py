@@ -8,6 +8,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from snapgrid.operators.skew import MIN_INPUT_BYTES, ROWS_PER_LANE
+
+# Settings under which a few rows take the paths that a large input would.
+AT_SCALE = {
+    MIN_INPUT_BYTES: "0",
+    ROWS_PER_LANE: "2",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "7",
+}
+
 
 @contextmanager
 def in_background(

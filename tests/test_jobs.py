@@ -5,8 +5,7 @@ import pytest
 from snapgrid import crosscheck
 from snapgrid.catalog import JOBS
 from tests.compare import assert_matches_sql, physical_plan
-from tests.conftest import AT_SCALE
-from tests.running import in_background
+from tests.running import AT_SCALE, in_background
 
 STATEMENTS = crosscheck.statements(*crosscheck.PACKAGES)
 

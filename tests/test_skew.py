@@ -14,7 +14,7 @@ from snapgrid.operators.ordering import sort_rows
 from snapgrid.operators.periods import resolve_period
 from snapgrid.operators.pivot import pivot_by_date
 from snapgrid.operators.repeats import subtract_rows
-from snapgrid.operators.skew import ROWS_PER_SHARD
+from snapgrid.operators.skew import ROWS_PER_LANE
 from snapgrid.session import settings
 from tests.compare import assert_same_rows
 
@@ -68,13 +68,21 @@ def test_no_task_gets_most_copies_of_a_hot_row(spark, at_scale):
         "if(id % 3 = 0, id, -1) AS k", f"DATE '{DATES[0]}' AS day", "1 AS v"
     )
     facts = [rows.select("k", F.col("v").alias(name)).distinct() for name in "ab"]
-    with settings(spark, {ROWS_PER_SHARD: "200"}):
+    with settings(spark, {ROWS_PER_LANE: "200"}):
         joined = enrich(rows, facts, ["k"]).where("a = b")
         pivoted = pivot_by_date(rows, ["k"], "day", DATES, ["v"])
     assert largest_share(rows.repartition("k")) > 2 / 3
     assert max(map(largest_share, [joined, pivoted, sort_rows(rows, ["k"])])) < 0.4
 
 
+def test_moderate_repeats_with_a_large_product_are_split_too(spark, at_scale):
+    rows = local_table(spark, list(product([1], DATES, range(30))), "k int, day date, v int")
+    with settings(spark, {ROWS_PER_LANE: "50"}):
+        wide = pivot_by_date(rows, ["k"], "day", DATES, ["v"])
+    assert largest_share(wide) < 0.4
+    assert_same_rows(wide, product([1], range(30), range(30), range(30)))
+
+
 def test_combinations_beyond_one_run_are_all_distinct(spark):
     rows = local_table(spark, list(product([1], DATES, range(20))), "k int, day date, v int")
     wide = pivot_by_date(rows, ["k"], "day", DATES, ["v"])

@@ -60,6 +60,7 @@ def test_sqlite_is_read_in_ranges_of_row_ids(spark, tmp_path):
     rows = read_sqlite(spark, VALUATIONS, [file], PERIOD, name="quotes", rows_per_task=3)
     assert rows.rdd.getNumPartitions() == 4
     assert_same_rows(rows, in_period(valuations, PERIOD))
+    assert "Broadcast" not in physical_plan(valuations.join(rows, "code", "left"))
     with pytest.raises(MissingColumnsError):
         read_sqlite(spark, LISTINGS, [file], PERIOD, name="quotes")
 
