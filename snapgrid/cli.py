@@ -7,6 +7,8 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
+
 from snapgrid.catalog import JOBS
 from snapgrid.operators.periods import resolve_period
 from snapgrid.reports.export import export_report
@@ -16,14 +18,14 @@ from snapgrid.sources.tables import read_snapshots
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Bad arguments and missing columns end the process with status 2."""
+    """Run one command. Bad arguments and missing input end the process with status 2."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("snapgrid").setLevel(logging.INFO)
     parser = _parser()
     arguments = parser.parse_args(argv)
     try:
         arguments.command(arguments)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.error(str(error))
 
 
@@ -67,9 +69,12 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _list(_arguments: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
-        options = "".join(f" [{option}]" for option in _defaults(job))
-        print(f"{name}{options}\n    {inspect.getdoc(job).splitlines()[0]}")
+    print("".join(map(_described, JOBS.values())), end="")
+
+
+def _described(job: Callable) -> str:
+    options = "".join(f" [{option}]" for option in _defaults(job))
+    return f"{job.__name__}{options}\n    {inspect.getdoc(job).splitlines()[0]}\n"
 
 
 def _defaults(job: Callable) -> dict[str, object]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from snapgrid.plans.long_table import LONG_SCHEMA, long_table, with_report_names
 from snapgrid.plans.spec import REPORT_URLS
 from snapgrid.reports.readback import dated_rows
 from snapgrid.reports.rolling import RollingReport
-from snapgrid.session import settings
+from snapgrid.session import settings, side_by_side
 from snapgrid.sinks.batches import BatchLog, BatchTable
 from snapgrid.sinks.partitioned import PartitionedTable
 from snapgrid.sources.tables import KEY, Snapshots
@@ -31,10 +32,14 @@ def merged_long(sources: Snapshots, folder: str) -> StreamJob:
     table = BatchTable(sources.spark, f"{folder}/table", LONG_SCHEMA)
     quarantine = BatchLog(sources.spark, f"{folder}/quarantine", sources.listings.schema)
 
-    def store(listings: DataFrame, batch: int) -> None:
+    def append(listings: DataFrame, batch: int) -> None:
         arrived = sources._replace(listings=listings).on(snapshot_dates(listings))
         table.write(long_table(*arrived), batch)
-        quarantine.write(listings.where(~has_valid_date(listings)), batch)
+
+    def store(listings: DataFrame, batch: int) -> None:
+        undated = listings.where(~has_valid_date(listings))
+        writes = [partial(append, listings, batch), partial(quarantine.write, undated, batch)]
+        side_by_side(listings.sparkSession, writes)
 
     return StreamJob(sources.listings, folder, store, table.read)
 

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -47,10 +45,8 @@ def data_files(folder: str | Path) -> dict[str, int]:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    """Return what ``explain`` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """Return what ``explain`` prints, without redirecting the output of other threads."""
+    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

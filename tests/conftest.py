@@ -18,11 +18,13 @@ from tests.samples import awkward_tables, write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
     # Many tiny jobs finish sooner without the optimising compiler.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     config = {
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={scratch}",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",

@@ -29,8 +29,8 @@ def on_sample(spark, data_root):
 
 @pytest.fixture(scope="module")
 def on_awkward(spark, awkward_dir):
-    far_from_utc = {"spark.sql.session.timeZone": "Asia/Kathmandu"}
-    yield from outcomes(spark, awkward_dir, JOBS, AT_SCALE | far_from_utc)
+    strict = {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.crossJoin.enabled": False}
+    yield from outcomes(spark, awkward_dir, JOBS, AT_SCALE | strict)
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +53,7 @@ def test_job_matches_sql_on_awkward_tables_with_split_keys(on_awkward, awkward_d
 @pytest.mark.parametrize("name", JOBS)
 def test_job_has_no_cross_join_or_row_at_a_time_python(on_awkward, name):
     plan, _ = on_awkward[name].result()
+    assert "Physical Plan" in plan
     assert not [op for op in ("Cartesian", "NestedLoop", "BatchEvalPython") if op in plan]
 
 

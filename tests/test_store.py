@@ -1,5 +1,6 @@
 """Stored tables change only where they must, and survive stops and repeats."""
 
+import re
 from datetime import UTC, date, datetime
 
 import pytest
@@ -44,7 +45,9 @@ def test_the_snapshot_store_serves_as_a_data_folder(spark, awkward_dir, tmp_path
     store.load(raw)
 
     from_store = reports.merged_long(spark, store.path)
-    assert "PartitionFilters: [isnotnull(target_date" in physical_plan(from_store)
+    plan = physical_plan(from_store)
+    pruned_scans = re.findall(r"PartitionFilters.*>= 2025-08-01.*<= 2025-08-31", plan)
+    assert len(pruned_scans) == plan.count("ReadSchema") >= 3
     assert_same_rows(from_store, reports.merged_long(spark, awkward_dir))
     bad_dates = unusable_rows(raw.listings).where("reason = 'bad_date'").drop("reason")
     assert_same_rows(store.quarantine(LISTINGS).read(spark), bad_dates)
