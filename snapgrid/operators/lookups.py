@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapgrid.functions.names import quoted
+from snapgrid.functions.names import quoted, row_hash
 from snapgrid.operators.columns import rename_columns
 
+SALTED_KEY = "_salted_key"
+
+_SALTS_PER_PARTITION = 4
 _MAX_BROADCAST_ROWS = 100_000
 
 
@@ -41,8 +44,27 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*map(quoted, keys)).agg(greatest).select(*map(quoted, keys), "_latest.*")
 
 
+def with_salted_key(rows: DataFrame, keys: Sequence[str], salt_from: Sequence[str]) -> DataFrame:
+    """Add ``SALTED_KEY``: the ``keys`` and a hash of other columns, which spreads a hot key.
+
+    It is a struct, whose null fields equal each other in an ordinary join.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(row_hash(salt_from), _SALTS_PER_PARTITION * partitions).alias("_salt")
+    return rows.withColumn(SALTED_KEY, F.struct(F.struct(*map(quoted, keys)).alias("key"), salt))
+
+
 def attach_latest(
-    rows: DataFrame, history: DataFrame, keys: Sequence[str], date: str, columns: Sequence[str]
+    rows: DataFrame, history: DataFrame, date: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Give all ``rows`` of a key the ``columns`` of that key's newest row in ``history``."""
-    return lookup(rows, latest_per_key(history, keys, [date, *columns]).drop(date), keys)
+    """Give all ``rows`` of a key the ``columns`` of that key's newest row in ``history``.
+
+    Both come from :func:`with_salted_key`, and each salted key of ``rows`` must occur in
+    ``history``. The newest row is found per salt and then shared among the key's salts, so no
+    task gets a whole hot key, and rows that are partitioned by salted key are not shuffled again.
+    """
+    newest = F.max(F.struct(*map(quoted, [date, *columns]))).alias("_latest")
+    of_key = F.max("_latest").over(Window.partitionBy(f"{SALTED_KEY}.key"))
+    per_salt = history.groupBy(SALTED_KEY).agg(newest).withColumn("_latest", of_key)
+    values = per_salt.select(SALTED_KEY, "_latest.*").drop(date)
+    return rows.join(values, SALTED_KEY, "left").drop(SALTED_KEY)

@@ -38,6 +38,7 @@ def pivot_by_date(
     dates: Sequence[date],
     metrics: Sequence[str],
     repeats: bool = True,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Return ``keys``, then a column ``{metric}_{yyyyMMdd}`` per date and metric, in given order.
 
@@ -47,7 +48,8 @@ def pivot_by_date(
 
     The plan has one shuffle and one aggregate, whatever the number of dates and metrics. Entities
     too large for one task are found first and split, unless ``repeats`` is false to promise that
-    each has at most one row per date.
+    each has at most one row per date. ``partition_by`` names some of the keys to shuffle by, for
+    a later join on them to reuse.
     """
     if len(dates) > int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues")):
         raise ValueError(f"{len(dates)} dates exceed spark.sql.pivotMaxValues; use a long layout")
@@ -63,8 +65,12 @@ def pivot_by_date(
         for i, day in enumerate(dates)
         for metric in metrics
     ]
-    hot = find_hot_keys(observations, keys, len(dates), _ROWS_PER_LIST) if repeats else None
-    blocks = _rows_per_date(observations, keys, metrics, len(dates), hot)
+    if repeats and (hot := find_hot_keys(observations, keys, len(dates), _ROWS_PER_LIST)):
+        blocks = _gather_in_lanes(observations, hot, metrics, len(dates))
+    else:
+        # Lists are no smaller than their rows, so gathering any before the shuffle gains nothing.
+        shuffled = observations.repartition(*map(quoted, partition_by or keys))
+        blocks = _gather(shuffled, keys, metrics, len(dates))
     return _combinations(blocks).selectExpr(*key_names, *cells)
 
 
@@ -84,31 +90,25 @@ def unpivot_by_date(
     return wide.selectExpr(*others, f"inline(array({', '.join(map(block, dates))}))")
 
 
-def _rows_per_date(
-    observations: DataFrame,
-    keys: Sequence[str],
-    metrics: Sequence[str],
-    date_count: int,
-    hot: HotKeys | None,
+def _gather(
+    rows: DataFrame, keys: Sequence[str], metrics: Sequence[str], date_count: int
 ) -> DataFrame:
-    """Gather each entity's rows into ``_blocks``, a list per date.
+    """Gather each key's rows into ``_blocks``, a list per date."""
+    gathered = F.collect_list(F.struct(PART, *map(quoted, metrics))).alias("_rows")
+    blocks = f"transform(sequence(0, {date_count - 1}), i -> filter(_rows, r -> r.{PART} = i))"
+    return rows.groupBy(*map(quoted, keys)).agg(gathered).withColumn("_blocks", F.expr(blocks))
 
-    A hot entity is gathered in several lanes, so no list is much longer than ``_ROWS_PER_LIST``.
-    """
 
-    def gather(rows: DataFrame, *lane: str) -> DataFrame:
-        gathered = F.collect_list(F.struct(PART, *map(quoted, metrics))).alias("_rows")
-        blocks = f"transform(sequence(0, {date_count - 1}), i -> filter(_rows, r -> r.{PART} = i))"
-        entities = rows.groupBy(*map(quoted, keys), *lane).agg(gathered)
-        return entities.withColumn("_blocks", F.expr(blocks))
-
-    if hot is None:
-        return gather(observations)
+def _gather_in_lanes(
+    rows: DataFrame, hot: HotKeys, metrics: Sequence[str], date_count: int
+) -> DataFrame:
+    """Gather a hot entity once per lane, so that no list is much over ``_ROWS_PER_LIST`` long."""
     # Dealing rows out in turn separates even identical ones; the sort makes the turns repeatable.
-    in_order = observations.sortWithinPartitions(*map(named, observations.columns))
+    in_order = rows.sortWithinPartitions(*map(named, rows.columns))
     in_lanes = hot.spread(in_order, PART, F.monotonically_increasing_id())
     has_rows = [F.size(F.get("_blocks", i)) > 0 for i in range(date_count)]
-    return gather(in_lanes, LANE, SHARDS).where(is_complete_lane(has_rows))
+    lanes = _gather(in_lanes, [*hot.keys, LANE, SHARDS], metrics, date_count)
+    return lanes.where(is_complete_lane(has_rows))
 
 
 def _combinations(blocks: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from snapgrid.functions.names import quoted
 from snapgrid.functions.text import as_text
 from snapgrid.operators.calendar import snapshot_dates
 from snapgrid.operators.columns import MissingColumnsError, require_columns
-from snapgrid.operators.lookups import attach_latest
+from snapgrid.operators.lookups import SALTED_KEY, attach_latest, with_salted_key
 from snapgrid.operators.periods import on_dates
 from snapgrid.operators.pivot import pivot_by_date
 from snapgrid.plans.layout import lay_out
@@ -36,8 +37,8 @@ def reshape(
         long: A row per entity and date. Columns that the spec does not name are dropped.
         spec: The report's layout.
         dates: The dates that get a block; by default all dates of ``long``.
-        latest_from: The rows that supply the latest-value columns; by default ``long``. Naming
-            the table that they came from saves computing the joins behind ``long`` twice.
+        latest_from: The table from which ``long`` has its entities and latest-value columns.
+            Naming it saves computing the joins behind ``long`` twice.
         repeats: ``False`` promises one row per entity and date, and saves the search for hot ones.
 
     Raises:
@@ -50,11 +51,19 @@ def reshape(
         require_columns(long, set(spec.required_columns) - elsewhere, "the long table")
     dates = snapshot_dates(long, spec.date_column) if dates is None else sorted(set(dates))
     metrics = [metric for metric in spec.metrics if metric in long.columns]
-    wide = pivot_by_date(long, spec.entity_keys, spec.date_column, dates, metrics, repeats)
-    if spec.latest_columns:
-        history = on_dates(latest_from, dates, spec.date_column)
-        wide = attach_latest(wide, history, spec.latest_keys, spec.date_column, spec.latest_columns)
-    return lay_out(wide, spec, dates)
+    pivot = partial(
+        pivot_by_date, date_column=spec.date_column, dates=dates, metrics=metrics, repeats=repeats
+    )
+    if not spec.latest_columns:
+        return lay_out(pivot(long, spec.entity_keys), spec, dates)
+
+    # The pivot is partitioned like the lookup that follows, so the wide rows are not shuffled.
+    salt_from = [key for key in spec.entity_keys if key in latest_from.columns]
+    rows, history = (with_salted_key(t, spec.latest_keys, salt_from) for t in (long, latest_from))
+    wide = pivot(rows, [*spec.entity_keys, SALTED_KEY], partition_by=[SALTED_KEY])
+    selected = on_dates(history, dates, spec.date_column)
+    linked = attach_latest(wide, selected, spec.date_column, spec.latest_columns)
+    return lay_out(linked, spec, dates)
 
 
 def check_sources(sources: Snapshots, spec: ReportSpec = STOCK_REPORT) -> None:

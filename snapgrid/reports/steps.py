@@ -135,8 +135,9 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every name that a code has had the URLs of the code's newest listing."""
     listings = with_report_names(periods.with_valid_dates(LISTINGS.read(spark, data_dir)))
-    names = listings.select("code", "name").distinct()
-    return lookups.attach_latest(names, listings, ["code"], DATE, REPORT_URLS)
+    history = lookups.with_salted_key(listings, ["code"], salt_from=["name"])
+    names = history.select("code", "name", lookups.SALTED_KEY).distinct()
+    return lookups.attach_latest(names, history, DATE, REPORT_URLS)
 
 
 def align_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,6 +129,20 @@ def test_pages_follow_the_sorted_report(market, at_scale):
     assert_same_rows(pages, expected)
 
 
+def test_a_code_with_many_names_is_spread_and_its_wide_rows_are_not_shuffled(spark, at_scale):
+    long = spark.range(3000).selectExpr(
+        "DATE '2025-08-01' + int(id % 2) AS day", "'hot' AS code", "id AS name", "id AS url", "id"
+    )
+    spec = ReportSpec(["code", "name"], ["id"], {}, ["url"], ["code"], "day")
+    report = reshape(long, spec)
+    per_task = report.groupBy(F.spark_partition_id(), "url").count().collect()
+
+    assert {row.url for row in per_task} == {2999}
+    assert max(row["count"] for row in per_task) < 1200
+    above_the_pivot, _ = physical_plan(report).split("ObjectHashAggregate", 1)
+    assert "SortMergeJoin" in above_the_pivot and "Exchange" not in above_the_pivot
+
+
 def test_the_plan_does_not_grow_with_the_dates(spark, awkward_dir):
     def operators(period):
         report = build_report(read_snapshots(spark, awkward_dir), resolve_period(period).days())
