@@ -16,17 +16,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapgrid.functions.dates import date_literal, period_text
+from snapgrid.functions.dates import date_literal
 from snapgrid.operators.calendar import describe_dates, snapshot_dates
 from snapgrid.operators.columns import local_table, with_schema
 from snapgrid.operators.joins import union_all
 from snapgrid.operators.periods import DATE, in_period, on_dates, resolve_period, with_date_ranges
 from snapgrid.operators.pivot import dated_name
 from snapgrid.plans.layout import column_dictionary, paginate, plain_headers, unpivot_report
-from snapgrid.plans.long_table import long_table, with_report_names
+from snapgrid.plans.long_table import long_table
 from snapgrid.plans.spec import ENTITY, REPORT_URLS, STOCK_REPORT
-from snapgrid.plans.wide_report import build_report, reshape
-from snapgrid.reports import directory, export, readback, requests, variants
+from snapgrid.plans.wide_report import build_report
+from snapgrid.reports import directory, export, readback, request_log, variants
 from snapgrid.reports.backfill import WeeklyReports
 from snapgrid.reports.rolling import RollingReport
 from snapgrid.session import side_by_side
@@ -228,25 +228,20 @@ def price_matrix(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def custom_metric_report(
-    spark: SparkSession, data_dir: str, period: str = "20250908-0912"
+    spark: SparkSession,
+    data_dir: str,
+    period: str = "20250908-0912",
+    metrics: Sequence[str] = ("pbr", "rating", "price:share_price"),
 ) -> DataFrame:
-    """Build a report of a user's own metrics and labels from listings and valuations alone.
+    """Build a report of a user's own metrics, each ``name`` or ``name:label``, from the valuations.
 
-    The list names ``rating``, which those tables lack and the report therefore skips. A day of
-    the period without listings keeps its columns, empty, so readers always get the same ones.
+    A metric that the valuations lack, such as ``rating``, is skipped.
     """
-    spec = replace(
-        STOCK_REPORT,
-        metrics=("pbr", "rating", "price"),
-        labels={"price": "share_price"},
-        period_header="period",
-    )
-    bounds = resolve_period(period)
-    listings = in_period(LISTINGS.read(spark, data_dir), bounds)
-    valuations = in_period(VALUATIONS.read(spark, data_dir, optional=VALUATION_METRICS), bounds)
-    long, urls = long_table(listings, valuations), with_report_names(listings)
-    report = reshape(long, spec, bounds.days(), latest_from=urls)
-    return report.withColumn("period", F.lit(period_text(snapshot_dates(listings))))
+    labels = {name: label or name for name, _, label in (m.partition(":") for m in metrics)}
+    spec = replace(STOCK_REPORT, metrics=tuple(labels), labels=labels, period_header="period")
+    listings = LISTINGS.read(spark, data_dir)
+    valuations = VALUATIONS.read(spark, data_dir, optional=VALUATION_METRICS)
+    return variants.calendar_report(listings, valuations, resolve_period(period), spec)
 
 
 def event_snapshot_report(
@@ -318,15 +313,15 @@ def parse_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every logged request whether it fails, finds nothing or exports, and how much."""
     log = REPORT_REQUESTS.read(spark, data_dir)
-    return requests.request_outcomes(log, read_snapshots(spark, data_dir))
+    return request_log.request_outcomes(log, read_snapshots(spark, data_dir))
 
 
 def sheet_final_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the request log to find which report each sheet holds."""
-    return requests.final_sheets(*read_tables(spark, data_dir, REPORT_REQUESTS, LISTINGS))
+    return request_log.final_sheets(*read_tables(spark, data_dir, REPORT_REQUESTS, LISTINGS))
 
 
 def stale_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sheets that later corrections have outdated, and the dates to export again."""
     tables = read_tables(spark, data_dir, REPORT_REQUESTS, LISTINGS, VALUATION_UPDATES)
-    return requests.stale_sheets(*tables)
+    return request_log.stale_sheets(*tables)

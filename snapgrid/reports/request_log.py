@@ -128,8 +128,8 @@ def _range_sizes(sources: Snapshots, dates: Sequence[date]) -> DataFrame:
         .agg(F.count("code").alias("codes"), F.sum(F.col("listing_rows") * matches).alias("rows"))
     )
     # Every date gets a step from position 0, so that its steps cover all possible range starts.
-    from_start = calendar_table(sources.spark, dates).selectExpr(
-        "position AS last", "0L AS previous", "0L AS codes", "0L AS rows"
+    from_start = sources.spark.range(1, len(dates) + 1, numPartitions=1).selectExpr(
+        "id AS last", "0L AS previous", "0L AS codes", "0L AS rows"
     )
     on_date = Window.partitionBy("last")
     by_previous = on_date.orderBy("previous")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from snapgrid.functions.numbers import known
 from snapgrid.operators.calendar import snapshot_dates
 from snapgrid.operators.lookups import latest_per_key
-from snapgrid.operators.periods import Period
+from snapgrid.operators.periods import Period, in_period
 from snapgrid.plans.daily import code_history, daily_prices, listed_days, per_day
-from snapgrid.plans.long_table import with_report_names
+from snapgrid.plans.layout import prepend_period
+from snapgrid.plans.long_table import long_table, with_report_names
 from snapgrid.plans.spec import ReportSpec
 from snapgrid.plans.wide_report import reshape
 from snapgrid.sources.tables import (
@@ -63,6 +65,20 @@ def consolidated_report(sources: Snapshots, dates: Sequence[date]) -> DataFrame:
     return reshape(long, dates=dates, latest_from=with_report_names(listings), repeats=False)
 
 
+def calendar_report(
+    listings: DataFrame, valuations: DataFrame, period: Period, spec: ReportSpec
+) -> DataFrame:
+    """Report valuations with a block for every day of a period, so that the columns are fixed.
+
+    A day without listings has an empty block, and is left out of the period label.
+    """
+    selected = in_period(listings, period)
+    long = long_table(selected, in_period(valuations, period))
+    blocks_only = replace(spec, period_header=None)
+    report = reshape(long, blocks_only, period.days(), latest_from=with_report_names(selected))
+    return prepend_period(report, spec, snapshot_dates(selected))
+
+
 def price_matrix(listings: DataFrame, valuations: DataFrame) -> DataFrame:
     """Return a row per listed code and a ``price_yyyyMMdd`` column per listing date.
 

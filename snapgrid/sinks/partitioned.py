@@ -41,9 +41,9 @@ class PartitionedTable:
         values = [value for value in self.partitions() if wanted is None or value in wanted]
         if not values:
             return local_table(self.spark, [], self.schema)
-        folders = "" if wanted is None else f"/{self.partition_by[0]}={{{','.join(values)}}}"
+        folders = [f"{self.path}/{self.partition_by[0]}={value}" for value in values]
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(self.path + folders).select(*self.schema.names)
+        return reader.parquet(*folders).select(*self.schema.names)
 
     def create(self, rows: DataFrame) -> None:
         """Give the table its starting rows, unless an earlier call has finished doing so."""

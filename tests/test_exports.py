@@ -82,6 +82,16 @@ def test_only_a_run_that_selects_rows_touches_the_target(market, tmp_path):
     assert (len(header), len(rows)) == (27, 1)
 
 
+def test_a_failure_before_the_final_write_keeps_the_old_report(spark, awkward_dir, tmp_path):
+    sources, sheet = read_snapshots(spark, awkward_dir), CsvSheet(str(tmp_path))
+    export_report(sources, "20250805", sheet)
+    before = data_files(tmp_path)
+    unreadable = sources.valuations.withColumn("price", F.expr("double(raise_error(code))"))
+    with pytest.raises(PySparkException):
+        export_report(sources._replace(valuations=unreadable), "20250804", sheet)
+    assert data_files(tmp_path) == before
+
+
 def test_a_rerun_after_a_stop_leaves_one_complete_report(spark, market, tmp_path):
     sheet = CsvSheet(str(tmp_path))
     with pytest.raises(PySparkException):

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from snapgrid.operators.columns import local_table
 from snapgrid.operators.joins import align_snapshots, enrich
+from snapgrid.operators.lookups import lookup
 from snapgrid.operators.ordering import sort_rows
 from snapgrid.operators.periods import resolve_period
 from snapgrid.operators.pivot import pivot_by_date
 from snapgrid.operators.repeats import subtract_rows
 from snapgrid.operators.skew import ROWS_PER_LANE
 from snapgrid.session import settings
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 
 DATES = [date(2025, 8, day) for day in (1, 4, 5)]
 KEYS = ["hot", "hot", "hot", "warm", "a", "b", "c", None]
@@ -75,6 +76,19 @@ def test_no_task_gets_most_copies_of_a_hot_row(spark, at_scale):
     assert max(map(largest_share, [joined, pivoted, sort_rows(rows, ["k"])])) < 0.4
 
 
+def test_adaptive_execution_can_split_a_lookup_on_a_fresh_aggregate(spark, at_scale):
+    tiny_thresholds = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    rows = spark.range(0, 90000, numPartitions=12).selectExpr("if(id % 3 = 0, id, NULL) AS k", "id")
+    with settings(spark, tiny_thresholds):
+        joined = lookup(rows, rows.groupBy("k").count(), ["k"])
+        assert joined.toArrow().num_rows == 90000
+    assert "skew=true" in physical_plan(joined)
+
+
 def test_moderate_repeats_with_a_large_product_are_split_too(spark, at_scale):
     rows = local_table(spark, list(product([1], DATES, range(30))), "k int, day date, v int")
     with settings(spark, {ROWS_PER_LANE: "50"}):

@@ -25,6 +25,8 @@ def test_a_source_without_required_columns_is_refused(spark, tmp_path):
     small_market(spark).listings.drop("sbiurl", "code").write.parquet(LISTINGS.location(tmp_path))
     with pytest.raises(MissingColumnsError, match=r"listings: \['code', 'sbiurl'\]"):
         LISTINGS.read(spark, str(tmp_path))
+    with pytest.raises(MissingColumnsError):
+        read_files(spark, LISTINGS, LISTINGS.location(tmp_path), "parquet")
 
 
 def test_unused_columns_are_not_read(spark, awkward_dir):

@@ -20,7 +20,7 @@ from snapgrid import (
 from snapgrid.operators.columns import local_table
 from snapgrid.operators.periods import resolve_period
 from snapgrid.plans.layout import column_dictionary, paginate, sort_report, unpivot_report
-from snapgrid.reports import steps
+from snapgrid.reports import jobs, steps
 from snapgrid.sources.tables import LISTINGS, VALUATIONS
 from tests.compare import assert_same_rows, physical_plan
 from tests.samples import frame, small_market
@@ -103,6 +103,15 @@ def test_absent_metrics_are_skipped_and_unknown_columns_dropped(market):
     assert not [name for name in columns if name.startswith(("株価", "note"))]
 
 
+def test_a_custom_report_takes_the_metrics_that_the_source_has(spark, market, tmp_path):
+    market.listings.write.parquet(LISTINGS.location(tmp_path))
+    market.valuations.drop("pbr").write.parquet(VALUATIONS.location(tmp_path))
+    metrics = ["pbr", "price:Close", "per"]
+    report = jobs.custom_metric_report(spark, str(tmp_path), "20250803-0804", metrics)
+    blocks = ["Close_20250804", "per_20250804", "Close_20250803", "per_20250803"]
+    assert (report.columns[4:-3], report.first().period) == (blocks, "20250804")
+
+
 def test_an_empty_selection_keeps_the_fixed_columns(market):
     report = build_report(market, [])
     assert (len(report.columns), report.count()) == (7, 0)
