@@ -15,7 +15,7 @@ def known(name: str) -> Column:
 
 def finite(name: str) -> Column:
     """Return the column with NaN and infinities as null."""
-    return _only(name, "abs({0}) < double('inf')")
+    return _only(name, "abs(double({0})) < double('inf')")
 
 
 def positive(name: str) -> Column:

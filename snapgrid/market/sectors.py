@@ -21,6 +21,9 @@ from snapgrid.plans.daily import best_grade, daily_names, daily_pers, daily_pric
 from snapgrid.sources.tables import KEY, Snapshots, usable_rows
 from snapgrid.storage import cached, materialize, materialize_counted
 
+# Values closer than this count as equal, since the mean's rounding error could exclude them all.
+_LEAST_RELATIVE_SPREAD = 1e-10
+
 
 def daily_summary(valuations: DataFrame) -> DataFrame:
     """Return each date's code count, median ratios and mean yield, by sector and overall."""
@@ -100,7 +103,7 @@ def clipped_pers(valuations: DataFrame, deviations: float = 3.0) -> DataFrame:
     if deviations < 1:
         raise ValueError("Less than one deviation could remove every value")
     group = [DATE, "sector"]
-    has_outliers = "min_per < max_per AND (min_per < low OR max_per > high)"
+    has_outliers = "min_per < low OR max_per > high"
     settled: list[DataFrame] = []
     with cached(daily_pers(valuations).drop("code")) as values:
         kept = values.withColumn("code_count", F.lit(None).cast("long"))
@@ -122,7 +125,8 @@ def clipped_pers(valuations: DataFrame, deviations: float = 3.0) -> DataFrame:
 
 def _kept_statistics(deviations: float) -> list[Column]:
     """Describe a group's kept values, and the part of their range that the next pass keeps."""
-    reach = deviations * F.stddev_samp("per")
+    spread = F.stddev_samp("per")
+    reach = F.when(spread > _LEAST_RELATIVE_SPREAD * F.avg("per"), deviations * spread)
     return [
         F.count("*").alias("kept_count"),
         F.coalesce(F.max("code_count"), F.count("*")).alias("code_count"),

@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from snapgrid import Snapshots
-from snapgrid.market import sectors
+from snapgrid.market import ratings, sectors
 from snapgrid.operators.periods import resolve_period
 from snapgrid.quality import jobs, keys
 from snapgrid.reports.directory import preview_sample
@@ -76,6 +76,24 @@ def test_outliers_are_removed_layer_by_layer(spark):
     assert_same_rows(found, [(date(2025, 8, 1), *row) for row in expected])
 
 
+def test_values_that_differ_only_by_rounding_all_stay(spark):
+    pers = {"noise": [0.3] * 1000 + [0.1 + 0.2] * 300, "tiny": [1e-200, 2e-200]}
+    rows = [("20250801", f"{s}{i}", s, per) for s in pers for i, per in enumerate(pers[s])]
+    found = sectors.clipped_pers(frame(spark, VALUATIONS, "target_date code sector per", rows))
+    assert_same_rows(found.select("sector", "kept_count"), [("noise", 1300), ("tiny", 2)])
+
+
+def test_the_least_integer_is_a_finite_score(spark):
+    key = ("20250801", "1")
+    sources = Snapshots(
+        frame(spark, LISTINGS, "target_date code", [key]),
+        frame(spark, VALUATIONS, "target_date code price", [(*key, -INF)]),
+        frame(spark, RATINGS, "target_date code risk", [(*key, -(2**63))]),
+    )
+    found = ratings.latest_known_metrics(sources).select("metric", "value")
+    assert_same_rows(found, [("risk", -(2.0**63))])
+
+
 @pytest.fixture(scope="module")
 def two_sectors(spark):
     """Sixty entities in one sector, the first listed a thousand times, and two without a sector."""

@@ -1,6 +1,7 @@
 """What exports leave in their targets, also after empty, invalid and stopped runs."""
 
 import csv
+import random
 from datetime import date
 from pathlib import Path
 
@@ -19,6 +20,7 @@ from snapgrid import (
     export_report,
     read_snapshots,
 )
+from snapgrid.operators.columns import local_table
 from snapgrid.reports import jobs
 from snapgrid.reports.backfill import WeeklyReports
 from snapgrid.reports.rolling import RollingReport
@@ -103,12 +105,18 @@ def test_a_rerun_after_a_stop_leaves_one_complete_report(spark, market, tmp_path
     assert (len(header), len(rows)) == (47, 7)
 
 
-def test_a_sheet_keeps_any_text_and_tells_null_from_empty(spark, awkward_dir, tmp_path):
-    listings = read_snapshots(spark, awkward_dir).listings.select("name", "nikkeiurl", "sbiurl")
+def test_a_sheet_keeps_any_text_and_tells_null_from_empty(spark, tmp_path):
+    chance, troublesome = random.Random(0), "\"\",,\\\n\r \t#a'\0\ufeff\x1a\x85𠮷"
+
+    def cell():
+        text = "".join(chance.choices(troublesome, k=chance.randint(0, 5)))
+        return text if chance.random() < 0.85 else None
+
+    records = [("x" * 100_000, None, ""), *((cell(), cell(), cell()) for _ in range(5000))]
     sheet = CsvSheet(str(tmp_path))
-    sheet.replace(listings)
-    assert_same_rows(sheet.read(spark), listings)
-    assert_same_rows(grid(tmp_path)[1], listings.fillna(""))
+    sheet.replace(local_table(spark, records, "a string, b string, c string"))
+    assert_same_rows(sheet.read(spark), records)
+    assert_same_rows(grid(tmp_path)[1], [[text or "" for text in row] for row in records])
 
 
 def test_a_table_is_created_replaced_or_left_alone(spark, market):
