@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import io
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from snapgrid.storage import new_folder, write_bytes
+
 Result = TypeVar("Result")
 
 _DEFAULTS = {
@@ -36,6 +41,20 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, unless it came as an archive."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    name = f"{package.name}.zip"
+    if not package.is_dir() or any(file.endswith(f"/{name}") for file in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{new_folder(spark, 'library')}/{name}"
+    context.addPyFile(write_bytes(spark, path, content.getvalue()))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a ``with`` block and put the earlier ones back after it."""

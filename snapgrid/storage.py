@@ -75,14 +75,20 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short bookkeeping file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small file and return its full address, scheme included."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+    return file_system.makeQualified(location).toString()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short bookkeeping file."""
+    write_bytes(spark, path, text.encode())
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
