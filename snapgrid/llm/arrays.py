@@ -63,3 +63,15 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     """Return the values and bounds of an Arrow column of lists without nulls."""
     whole = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
     return whole.flatten().to_numpy(), bounds_of(whole.value_lengths().to_numpy())
+
+
+def least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Return for each of ``count`` nodes the least one that the links ``a[i], b[i]`` reach."""
+    parent = np.arange(count)
+    while len(a):
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+        a, b = parent[a], parent[b]
+        a, b = a[a != b], b[a != b]
+    return parent

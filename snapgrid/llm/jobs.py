@@ -7,15 +7,24 @@ The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from snapgrid.llm.decontamination import flag_contaminated
 from snapgrid.llm.exact_copies import exact_copies
+from snapgrid.llm.language import identify_languages, train_language_model
+from snapgrid.llm.licenses import scan_licenses, summarize_spans
+from snapgrid.llm.main_text import extract_main_text
 from snapgrid.llm.mixing import Mixture, cyclic_weights, plan_mix
+from snapgrid.llm.near_copies import Resemblance, near_copies
+from snapgrid.llm.text import is_held_out
 from snapgrid.llm.token_shards import write_token_shards
 from snapgrid.llm.tokenizing import Vocabulary
+from snapgrid.llm.toxicity import score_toxicity, train_toxicity_model
 from snapgrid.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
 from snapgrid.storage import new_folder
 
 MIXTURE = Mixture(cyclic_weights([5, 2, 1]), share=1.0, max_epochs=3)
+TOXIC_FROM = 0.3
 URL_RULES = (
     (BLOCK, "net/"),
     (ALLOW, "example.net/en/"),
@@ -41,11 +50,47 @@ def token_output(spark: SparkSession, data_dir: str, output: str | None = None)
     return write_token_shards(docs, folder, word_vocabulary()).checksums()
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from three quarters of them.
+
+    Labels only confirm toxic documents and tell their share; the others stay unlabelled.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    model = train_toxicity_model(docs.where(~is_held_out()), labels.where("toxic = 1"), prior)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", is_held_out(), "score", predicted)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licences that it names or quotes."""
+    return summarize_spans(scan_licenses(read_table(spark, data_dir, "documents")))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their five-word shingles; the smallest id stays."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_copies(docs, Resemblance(similarity=0.85)).drop("n_rows")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the documents that differ at most in the case of A-Z; the largest id stays."""
     return exact_copies(read_table(spark, data_dir, "documents"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, learning from three quarters of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_language_model(docs.where(~is_held_out()))
+    return identify_languages(docs, model).select("doc_id", is_held_out(), "lang_pred", "score")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL."""
     return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
@@ -54,3 +99,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mix as large as the corpus, with sources weighing 5, 2 and 1 in turn."""
     return plan_mix(read_table(spark, data_dir, "documents"), MIXTURE).drop("content")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the documents that hold a benchmark passage, even with a quarter of it reworded."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark)

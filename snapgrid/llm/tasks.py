@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from snapgrid.llm.arrays import bounds_of, run_starts
+from snapgrid.llm.arrays import bounds_of, from_lists, run_starts, to_lists
 from snapgrid.llm.text import utf8
 from snapgrid.session import ship_library
 
@@ -20,6 +21,7 @@ Batches = Iterator[pa.RecordBatch]
 # The arrays made from a piece of this size stay in the processor's cache.
 _PIECE_BYTES = 256 << 10
 _BYTES_PER_ROW = 128
+_STRIPE = 512
 
 
 def map_batches(
@@ -71,5 +73,47 @@ def map_texts(
     return map_batches(narrow, work, schema)
 
 
+def keep_texts(rows: DataFrame, accepts: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
+    """Keep the rows whose ``text`` is accepted; no other column passes through Python."""
+    ship_library(rows.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def accepted(texts: pa.Array) -> pa.Array:
+        pieces = text_pieces(iter([pa.record_batch({"text": texts})]))
+        return pa.array([flag for _, piece in pieces for flag in accepts(piece)], pa.bool_())
+
+    return rows.where(accepted(utf8()))
+
+
+def tally(rows: DataFrame, numbers: Callable[[list[bytes]], np.ndarray], size: int) -> np.ndarray:
+    """Count how often ``numbers`` finds each number below ``size`` in all the rows' texts.
+
+    Every task adds up its own counts and sends them in stripes, which are summed side by side.
+    """
+    stripes = -(-size // _STRIPE)
+
+    def count(batches: Batches) -> Iterator[Sequence]:
+        counts = np.zeros((stripes, _STRIPE), np.int64)
+        for _, texts in text_pieces(batches):
+            np.add.at(counts.reshape(-1), numbers(texts), 1)
+        filled = np.flatnonzero(counts.any(1))
+        yield filled, to_lists(counts[filled].reshape(-1), np.arange(len(filled) + 1) * _STRIPE)
+
+    def add(batches: Batches) -> Iterator[Sequence]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            counts = from_lists(batch["counts"])[0].reshape(-1, _STRIPE)
+            for stripe, more in zip(batch["stripe"].to_pylist(), counts):
+                totals[stripe] = totals.get(stripe, 0) + more
+        yield list(totals), list(totals.values())
+
+    schema = "stripe int, counts array<long>"
+    partial = map_batches(rows.select(utf8()), count, schema)
+    summed = map_batches(partial.repartition("stripe"), add, schema).toArrow()
+    counts = np.zeros((stripes, _STRIPE), np.int64)
+    counts[summed["stripe"].to_numpy()] = from_lists(summed["counts"])[0].reshape(-1, _STRIPE)
+    return counts.reshape(-1)[:size]
+
+
 def _as_type(values: Sequence, data_type: pa.DataType) -> pa.Array:
     return values.cast(data_type) if isinstance(values, pa.Array) else pa.array(values, data_type)
