@@ -81,7 +81,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the documents that differ at most in the case of A-Z; the largest id stays."""
-    return exact_copies(read_table(spark, data_dir, "documents"))
+    return exact_copies(read_table(spark, data_dir, "documents")).drop("n_chunks")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,18 +153,18 @@ def _decoded(texts: Sequence[bytes]) -> list[str]:
 
 
 def _buckets_present(texts: list[bytes]) -> np.ndarray:
-    return _gram_counts(_decoded(texts)).features
+    return gram_counts(_decoded(texts)).features
 
 
 def _tf_idf(texts: Sequence[str], idf: np.ndarray) -> SparseRows:
     """Weigh each n-gram by (1 + log count) times its ``idf``, and scale each text to length 1."""
-    counts = _gram_counts(texts)
+    counts = gram_counts(texts)
     values = (1 + np.log(counts.values)) * idf.take(counts.features)
     values /= np.repeat(np.sqrt(sums(values**2, counts.bounds)), np.diff(counts.bounds))
     return SparseRows(counts.features, values, counts.bounds)
 
 
-def _gram_counts(texts: Sequence[str]) -> SparseRows:
+def gram_counts(texts: Sequence[str]) -> SparseRows:
     """Count the hashed 1- to 3-grams of the lower-cased words, each with a space on both sides."""
     padded = "".join(f" {text} " for text in texts).encode("utf-32-le")
     letters = _letter_table().take(np.frombuffer(padded, "<u4"), mode="clip")

@@ -11,12 +11,17 @@ from itertools import chain
 from pathlib import Path
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from snapgrid.llm.arrays import GOLDEN, bounds_of, ranges, scramble
 from snapgrid.llm.words import WHITE_SPACE, Words
 
 _KEEPING_CASE = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
+_IS_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
+_IS_MARK = bytes(byte in b'!"#$%&*,.:;?' for byte in range(256))
+# No word holds a line break, so as a token of its own it can part the words of one long text.
+_SEPARATOR = "\n"
+_WORDS_PER_TEXT = 64
 _LONGEST_KEY = 23
 _SLOT_BITS = 23
 _CACHED_WORDS = 1 << 21
@@ -27,8 +32,9 @@ _CACHED_IDS = 5 * _CACHED_WORDS
 class Vocabulary:
     """A tokenizer's definition, which travels with the job, and the id that ends a document.
 
-    Set ``by_word`` if the tokenizer drops white space and never looks across it. Each distinct
-    word is then encoded once and remembered, which gives the same ids several times as fast.
+    Set ``by_word`` if the tokenizer drops white space, and starts afresh both there and at the
+    punctuation after a letter. Each distinct word is then encoded once and remembered, which gives
+    the same ids several times as fast.
     """
 
     definition: str
@@ -61,23 +67,32 @@ class Encoder:
         self._end_id = vocabulary.end_id
         greatest = max(vocabulary.end_id, *self._tokenizer.get_vocab().values())
         self._id_type = np.min_scalar_type(greatest)
-        self._cache = _WordCache(self._id_type) if vocabulary.by_word else None
         self.bit_count = max(greatest.bit_length(), 1)
+        self._cache = _WordCache(self._id_type) if vocabulary.by_word else None
+        if self._cache:
+            self._tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of the texts, each followed by the end id, and how many each one has."""
         ids, bounds = self._by_word(texts) if self._cache else self._whole(texts)
-        return np.insert(ids, bounds[1:], self._end_id), np.diff(bounds) + 1
+        return np.insert(ids.astype(self._id_type), bounds[1:], self._end_id), np.diff(bounds) + 1
 
     def _whole(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         decoded = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         lists = [encoding.ids for encoding in encodings]
-        ids = np.fromiter(chain.from_iterable(lists), self._id_type)
-        return ids, bounds_of(list(map(len, lists)))
+        return np.fromiter(chain.from_iterable(lists), np.uint32), bounds_of(list(map(len, lists)))
+
+    def _joined(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`_whole`, but sparing the library its high cost per text."""
+        separator = _SEPARATOR.encode()
+        groups = (words[i : i + _WORDS_PER_TEXT] for i in range(0, len(words), _WORDS_PER_TEXT))
+        ids, _ = self._whole([separator.join(group) + separator for group in groups])
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+        return np.delete(ids, ends).astype(self._id_type), np.append(0, ends - np.arange(len(ends)))
 
     def _by_word(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        cache, words = self._cache, Words.split(texts, _KEEPING_CASE)
+        cache, words = self._cache, _with_marks_apart(Words.split(texts, _KEEPING_CASE))
         cache.forget_if_full()
         keys = cache.keys_of(words)
         starts, counts, known = cache.find(keys)
@@ -85,7 +100,7 @@ class Encoder:
         distinct: dict[bytes, int] = {}
         numbers = [distinct.setdefault(word, len(distinct)) for word in words.spell(unknown)]
         first = unknown[np.unique(numbers, return_index=True)[1]]
-        stored = cache.add(keys[:, first], *self._whole(list(distinct)))
+        stored = cache.add(keys[:, first], *self._joined(list(distinct)))
         starts[unknown], counts[unknown] = stored[numbers], np.diff(stored)[numbers]
         return cache.ids.take(ranges(starts, counts)), bounds_of(counts)[words.bounds]
 
@@ -139,6 +154,17 @@ class _WordCache:
         return (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
+def _with_marks_apart(words: Words) -> Words:
+    """Cut words before the punctuation after a letter, which leaves a quarter fewer distinct ones."""
+    letters, marks = (np.frombuffer(words.folded.translate(t), bool) for t in (_IS_LETTER, _IS_MARK))
+    cuts = np.flatnonzero(letters[:-1] & marks[1:]) + 1
+    cut_words = np.searchsorted(words.starts, cuts) - 1
+    starts = np.insert(words.starts, cut_words + 1, cuts)
+    ends = np.insert(words.starts + words.lengths, cut_words, cuts)
+    bounds = words.bounds + np.searchsorted(cut_words, words.bounds)
+    return Words(words.folded, starts, ends - starts, bounds)
+
+
 def _put(store: np.ndarray, start: int, rows: np.ndarray) -> np.ndarray:
     """Write ``rows`` into ``store`` from ``start``, in a longer copy if they do not fit."""
     if start + len(rows) > len(store):
