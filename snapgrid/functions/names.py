@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,14 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def unused_name(wanted: str, taken: Iterable[str]) -> str:
+    """Return ``wanted``, with as many underscores in front as it needs to differ from all names."""
+    folded = {name.lower() for name in taken}
+    while wanted.lower() in folded:
+        wanted = f"_{wanted}"
+    return wanted
+
+
 def row_hash(names: Sequence[str], seed: int = 0) -> Column:
     """Hash the named columns to 64 bits; unlike in Spark's hashes, it matters which are null."""
     columns = [named(name) for name in names]

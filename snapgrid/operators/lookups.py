@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapgrid.functions.names import quoted, row_hash
+from snapgrid.functions.names import quoted, row_hash, unused_name
 from snapgrid.operators.columns import rename_columns
 
 SALTED_KEY = "_salted_key"
@@ -28,7 +28,8 @@ def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows`` on ``keys``; ``how`` is left, inner, semi or anti."""
-    aliases = {key: f"_key_{i}" for i, key in enumerate(keys)}
+    taken = [*rows.columns, *table.columns]
+    aliases = {key: unused_name(f"_key_{i}", taken) for i, key in enumerate(keys)}
     matches = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
     return rows.join(rename_columns(table, aliases), F.expr(matches), how).drop(*aliases.values())
 
