@@ -3,15 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapgrid.functions.names import quoted
+from snapgrid.functions.names import quoted, row_hash
 from snapgrid.operators.columns import drop_collisions
 from snapgrid.operators.lookups import lookup
-from snapgrid.operators.skew import LANE, PART, SHARDS, find_hot_keys, is_complete_lane
+from snapgrid.operators.skew import (
+    LANE,
+    PART,
+    SHARDS,
+    SIZES,
+    HotKeys,
+    is_complete_lane,
+    part_sizes,
+    rows_per_lane,
+)
+from snapgrid.storage import materialize_observed
+
+_SAMPLED_ROWS_PER_LANE = 50
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -19,19 +32,71 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def enrich(spine: DataFrame, facts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+@dataclass(frozen=True)
+class Census:
+    """What one count over the keys of a join's tables says about its result, without joining.
+
+    ``hot`` are the keys that the join must split. ``fan_out`` is at least the product, over the
+    dates, of any one entity's numbers of joined rows.
+    """
+
+    hot: HotKeys | None
+    fan_out: float
+
+    @classmethod
+    def take(
+        cls, tables: Sequence[DataFrame], keys: Sequence[str], entity: Sequence[str]
+    ) -> Census:
+        """Count the tables of :func:`enrich`, spine first, whose ``keys`` include the date."""
+        key_names, parts = [quoted(key) for key in keys], range(len(tables))
+        details = [name for name in entity if name not in keys]
+        key_rows = union_all(
+            table.select(
+                *key_names,
+                F.lit(part).alias(PART),
+                row_hash([name for name in details if name in table.columns]).alias("_entity"),
+            )
+            for part, table in enumerate(_joinable(tables, keys))
+        )
+
+        def per_part(aggregate: str) -> list[str]:
+            return [f"coalesce({aggregate}(_rows) FILTER (WHERE {PART} = {i}), 1D)" for i in parts]
+
+        lane_size = rows_per_lane(key_rows.sparkSession)
+        per_key = (
+            key_rows.groupBy(*key_names, PART, "_entity")
+            .agg(F.count("*").alias("_rows"))
+            .groupBy(*key_names)
+            .agg(
+                F.expr(f"array({', '.join(per_part('sum'))}) AS {SIZES}"),
+                F.expr(f"{' * '.join(per_part('sum'))} > {lane_size} AS _is_hot"),
+                F.expr(f"{' * '.join(per_part('max'))} AS _repeats"),
+            )
+        )
+        # Without its date, a key has at most one row here for each day of history.
+        across_dates = Window.partitionBy(*[quoted(key) for key in keys if key in entity])
+        unusual, seen = materialize_observed(
+            per_key.where("_is_hot OR _repeats > 1").withColumn(
+                "_fan_out", F.product("_repeats").over(across_dates)
+            ),
+            hot=F.count_if("_is_hot"),
+            fan_out=F.coalesce(F.max("_fan_out"), F.lit(1.0)),
+        )
+        return cls(HotKeys.of(unusual, keys, lane_size) if seen["hot"] else None, seen["fan_out"])
+
+
+def enrich(
+    spine: DataFrame, facts: Sequence[DataFrame], keys: Sequence[str], census: Census | None = None
+) -> DataFrame:
     """Left-join each fact table to ``spine`` on the spine's ``keys``.
 
     Null keys never match and repeats multiply. Where a column name occurs twice, the earlier
     table keeps it. Each table is shuffled at most once, since all joins share their keys.
-    Adaptive execution cannot split such a chain of joins, so hot keys are salted here.
+    Adaptive execution cannot split such a chain of joins, so hot keys are salted here: those of
+    the ``census``, or else those that a sample shows.
     """
-    tables = [spine, *(fact.dropna(subset=list(map(quoted, keys))) for fact in facts)]
-    key_rows = union_all(
-        table.select(*map(quoted, keys), F.lit(part).alias(PART))
-        for part, table in enumerate(tables)
-    )
-    hot = find_hot_keys(key_rows, keys, len(tables))
+    tables = _joinable([spine, *facts], keys)
+    hot = census.hot if census else _sampled_hot_keys(tables, keys)
     if hot is None:
         return _left_joins(tables, keys)
 
@@ -59,6 +124,22 @@ def align_snapshots(slices: Sequence[DataFrame], keys: Sequence[str]) -> DataFra
     )
 
 
+def _joinable(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:
+    spine, *facts = tables
+    return [spine, *(fact.dropna(subset=list(map(quoted, keys))) for fact in facts)]
+
+
+def _sampled_hot_keys(tables: Sequence[DataFrame], keys: Sequence[str]) -> HotKeys | None:
+    key_rows = union_all(
+        table.select(*map(quoted, keys), F.lit(part).alias(PART))
+        for part, table in enumerate(tables)
+    )
+    lane_size = rows_per_lane(key_rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_LANE / lane_size)
+    sizes = part_sizes(key_rows.sample(fraction, seed=0), keys, len(tables), fraction)
+    return HotKeys.of(sizes, keys, lane_size)
+
+
 def _salt(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Hash the partition number, which separates even copies and is the same on a retry.
 

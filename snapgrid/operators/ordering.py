@@ -7,16 +7,17 @@ the earlier slices of the group hold, which is one summary row per slice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapgrid.functions.names import named
+from snapgrid.functions.names import named, quoted
 from snapgrid.operators.columns import local_table
-from snapgrid.operators.lookups import lookup
-from snapgrid.storage import materialize
+from snapgrid.operators.lookups import broadcast_if_small, lookup
+from snapgrid.storage import materialize, materialize_observed
 
 SLICE = "_slice"
 
@@ -28,9 +29,10 @@ def nulls_last(names: Sequence[str]) -> list[Column]:
 
 def sort_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort like ``orderBy``, which however would send all rows that tie to a single task."""
-    # Ordering ties by the partition they came from lets them span several ranges.
-    marked = rows.withColumn("_source", F.spark_partition_id())
-    return marked.orderBy(*order, "_source").drop("_source")
+    # Ordering ties by their content and by the partition they came from lets them span ranges.
+    hashable = [quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    tie = F.expr(f"xxhash64({', '.join(['spark_partition_id()', *hashable])})")
+    return rows.withColumn("_tie", tie).orderBy(*order, "_tie").drop("_tie")
 
 
 def cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -86,6 +88,42 @@ def medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     )
 
 
+def with_ranks(
+    rows: DataFrame, groups: Mapping[str, Sequence[str]], value: str, spread_by: str
+) -> DataFrame:
+    """For each named grouping, add the rank by the non-null ``value``, and ``{name}_of`` its size.
+
+    Ties share their lowest rank, and ``spread_by`` lets them span slices. Every grouping must
+    begin with the columns of the first. The rows are ranked inside their slices and stored once;
+    what earlier slices hold then comes from a row per group and slice.
+    """
+    outer = next(iter(groups.values()))
+    ranked = rows.repartitionByRange(*outer, value, spread_by).withColumn(SLICE, F.spark_partition_id())
+    for name, group in groups.items():
+        in_slice = Window.partitionBy(SLICE, *group).orderBy(value)
+        ranked = ranked.withColumn(name, F.rank().over(in_slice).cast("long"))
+    leaders = {name: F.count_if(F.col(name) == 1) for name in groups}
+    stored, most_groups = materialize_observed(ranked, **leaders)
+    result = stored
+    for name, group in groups.items():
+        whole = Window.partitionBy(*group)
+        before = whole.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        # The greatest value so far, where it first occurs: a later slice may go on with its ties.
+        last_tie = F.struct("_value", (-F.col("_earlier") - F.col("_rank")).alias("negated_rank"))
+        offsets = (
+            stored.groupBy(SLICE, *group)
+            .agg(F.count("*").alias("_rows"), F.max(value).alias("_value"), F.max(name).alias("_rank"))
+            .withColumn("_earlier", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+            .withColumn("_tie", F.max(last_tie).over(before))
+            .select(SLICE, *group, "_earlier", "_tie", F.sum("_rows").over(whole).alias(f"{name}_of"))
+        )
+        goes_on = F.col("_tie._value") == F.col(value)
+        rank = F.when(goes_on, -F.col("_tie.negated_rank")).otherwise(F.col("_earlier") + F.col(name))
+        joined = lookup(result, broadcast_if_small(offsets, most_groups[name]), [SLICE, *group])
+        result = joined.withColumn(name, rank).drop("_earlier", "_tie")
+    return result.drop(SLICE)
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number all rows from 1 in the given order; rows that tie take consecutive numbers."""
     ids = {SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapgrid.functions.dates import date_array, date_literal, day_key
@@ -17,9 +18,10 @@ from snapgrid.operators.skew import (
     PART,
     SHARDS,
     HotKeys,
-    find_hot_keys,
     is_complete_lane,
+    part_sizes,
     product_of,
+    rows_per_lane,
 )
 
 # An entity's rows are gathered in memory, so its lanes must be much smaller than a join's.
@@ -31,47 +33,93 @@ def dated_name(name: str, day: date) -> str:
     return f"{name}_{day_key(day)}"
 
 
+def rows_per_entity(spark: SparkSession) -> int:
+    """Return how many pivoted rows one entity may have before it is split over tasks."""
+    return min(rows_per_lane(spark), _ROWS_PER_LIST)
+
+
 def pivot_by_date(
     rows: DataFrame,
     keys: Sequence[str],
     date_column: str,
     dates: Sequence[date],
     metrics: Sequence[str],
-    repeats: bool = True,
-    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Return ``keys``, then a column ``{metric}_{yyyyMMdd}`` per date and metric, in given order.
 
     Nothing is aggregated: values keep their types, and are null on a date without the entity.
     Null keys equal each other. An entity with several rows on a date gets every combination
     across its dates, so two rows on each of two dates make four.
+    """
+    pivot = Pivot(date_column, dates, metrics)
+    large = pivot.large_entities(rows, keys)
+    return pivot.in_lanes(rows, keys, large) if large else pivot.whole(rows, keys, keys)
+
 
-    The plan has one shuffle and one aggregate, whatever the number of dates and metrics. Entities
-    too large for one task are found first and split, unless ``repeats`` is false to promise that
-    each has at most one row per date. ``partition_by`` names some of the keys to shuffle by, for
-    a later join on them to reuse.
+@dataclass(frozen=True)
+class Pivot:
+    """The steps of :func:`pivot_by_date`.
+
+    Either way to pivot has one shuffle and one aggregate, whatever the number of dates and metrics.
     """
-    if len(dates) > int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues")):
-        raise ValueError(f"{len(dates)} dates exceed spark.sql.pivotMaxValues; use a long layout")
-    key_names = [quoted(key) for key in keys]
-    selected = on_dates(rows, dates, date_column)
-    if not dates:
-        return selected.select(*key_names)
-
-    block = F.array_position(date_array(dates), named(date_column)).cast("int") - 1
-    observations = selected.select(*key_names, block.alias(PART), *map(quoted, metrics))
-    cells = [
-        f"_chosen[{i}].{quoted(metric)} AS {quoted(dated_name(metric, day))}"
-        for i, day in enumerate(dates)
-        for metric in metrics
-    ]
-    if repeats and (hot := find_hot_keys(observations, keys, len(dates), _ROWS_PER_LIST)):
-        blocks = _gather_in_lanes(observations, hot, metrics, len(dates))
-    else:
+
+    date_column: str
+    dates: Sequence[date]
+    metrics: Sequence[str]
+
+    def large_entities(self, rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+        """Find the entities that have too many combinations for one task.
+
+        All rows are counted, since a sample would miss a few repeats on each of many dates.
+        """
+        if not self.dates:
+            return None
+        sizes = part_sizes(self._observations(rows, keys), keys, len(self.dates))
+        return HotKeys.of(sizes, keys, rows_per_entity(rows.sparkSession))
+
+    def whole(self, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
+        """Pivot each entity in one task, shuffling by some of the keys for a later join to reuse."""
+        observations = self._observations(rows, keys)
+        if not self.dates:
+            return observations.select(*map(quoted, keys))
         # Lists are no smaller than their rows, so gathering any before the shuffle gains nothing.
-        shuffled = observations.repartition(*map(quoted, partition_by or keys))
-        blocks = _gather(shuffled, keys, metrics, len(dates))
-    return _combinations(blocks).selectExpr(*key_names, *cells)
+        shuffled = observations.repartition(*map(quoted, partition_by))
+        return self._cells(self._gather(shuffled, keys), keys)
+
+    def in_lanes(self, rows: DataFrame, keys: Sequence[str], large: HotKeys) -> DataFrame:
+        """Pivot each of the ``large`` entities in many tasks, and any other in one."""
+        observations = self._observations(rows, keys)
+        # Dealing rows out in turn separates even identical ones; the sort makes turns repeatable.
+        in_order = observations.sortWithinPartitions(*map(named, observations.columns))
+        spread = large.spread(in_order, PART, F.monotonically_increasing_id())
+        # Lanes are small until they are expanded, so adaptive execution must not merge their tasks.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shuffled = spread.repartition(tasks, *map(quoted, keys), LANE)
+        has_rows = [F.size(F.get("_blocks", i)) > 0 for i in range(len(self.dates))]
+        lanes = self._gather(shuffled, [*keys, LANE, SHARDS]).where(is_complete_lane(has_rows))
+        return self._cells(lanes, keys)
+
+    def _observations(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        if len(self.dates) > int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues")):
+            raise ValueError("The dates exceed spark.sql.pivotMaxValues; use a long layout")
+        block = F.array_position(date_array(self.dates), named(self.date_column)).cast("int") - 1
+        selected = on_dates(rows, self.dates, self.date_column)
+        return selected.select(*map(quoted, keys), block.alias(PART), *map(quoted, self.metrics))
+
+    def _gather(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Gather each key's rows into ``_blocks``, a list per date."""
+        gathered = F.collect_list(F.struct(PART, *map(quoted, self.metrics))).alias("_rows")
+        of_date = f"i -> filter(_rows, r -> r.{PART} = i)"
+        blocks = F.expr(f"transform(sequence(0, {len(self.dates) - 1}), {of_date})")
+        return rows.groupBy(*map(quoted, keys)).agg(gathered).withColumn("_blocks", blocks)
+
+    def _cells(self, blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+        cells = [
+            f"_chosen[{i}].{quoted(metric)} AS {quoted(dated_name(metric, day))}"
+            for i, day in enumerate(self.dates)
+            for metric in self.metrics
+        ]
+        return _combinations(blocks).selectExpr(*map(quoted, keys), *cells)
 
 
 def unpivot_by_date(
@@ -90,27 +138,6 @@ def unpivot_by_date(
     return wide.selectExpr(*others, f"inline(array({', '.join(map(block, dates))}))")
 
 
-def _gather(
-    rows: DataFrame, keys: Sequence[str], metrics: Sequence[str], date_count: int
-) -> DataFrame:
-    """Gather each key's rows into ``_blocks``, a list per date."""
-    gathered = F.collect_list(F.struct(PART, *map(quoted, metrics))).alias("_rows")
-    blocks = f"transform(sequence(0, {date_count - 1}), i -> filter(_rows, r -> r.{PART} = i))"
-    return rows.groupBy(*map(quoted, keys)).agg(gathered).withColumn("_blocks", F.expr(blocks))
-
-
-def _gather_in_lanes(
-    rows: DataFrame, hot: HotKeys, metrics: Sequence[str], date_count: int
-) -> DataFrame:
-    """Gather a hot entity once per lane, so that no list is much over ``_ROWS_PER_LIST`` long."""
-    # Dealing rows out in turn separates even identical ones; the sort makes the turns repeatable.
-    in_order = rows.sortWithinPartitions(*map(named, rows.columns))
-    in_lanes = hot.spread(in_order, PART, F.monotonically_increasing_id())
-    has_rows = [F.size(F.get("_blocks", i)) > 0 for i in range(date_count)]
-    lanes = _gather(in_lanes, [*hot.keys, LANE, SHARDS], metrics, date_count)
-    return lanes.where(is_complete_lane(has_rows))
-
-
 def _combinations(blocks: DataFrame) -> DataFrame:
     """Generate every way to choose one row of each block, as the array ``_chosen``.
 

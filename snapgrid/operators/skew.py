@@ -9,32 +9,28 @@ adding the lane to the shuffle key spreads the work without changing the result.
 For example, a key with 300,000 listings and one valuation gets three lanes. Each listing goes to
 one of them and the valuation to all three.
 
-Two session settings tune this. ``snapgrid.skew.rowsPerLane`` is the number of combinations to aim
-for, and inputs below ``snapgrid.skew.minInputBytes`` are too small to be worth searching.
+The session setting ``snapgrid.skew.rowsPerLane`` is the number of combinations to aim for.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapgrid.functions.names import quoted
 from snapgrid.operators.lookups import broadcast_if_small, lookup
 from snapgrid.operators.repeats import generate_rows
-from snapgrid.storage import input_bytes, materialize_counted
+from snapgrid.storage import materialize_counted
 
 ROWS_PER_LANE = "snapgrid.skew.rowsPerLane"
-MIN_INPUT_BYTES = "snapgrid.skew.minInputBytes"
 
 PART = "_part"
 LANE = "_lane"
 SHARDS = "_shards"
-
-_SAMPLED_ROWS_PER_LANE = 50
+SIZES = "_sizes"
 
 
 @dataclass(frozen=True)
@@ -48,6 +44,23 @@ class HotKeys:
     keys: Sequence[str]
     table: DataFrame
 
+    @classmethod
+    def of(cls, sizes: DataFrame, keys: Sequence[str], lane_size: int) -> HotKeys | None:
+        """Pick the keys whose parts' row counts, ``SIZES``, multiply to more than one lane.
+
+        The counts may be estimates: they decide where rows are processed, never which.
+        """
+        # Each part is cut to fit the room that the parts before it have left in a lane.
+        room = f"greatest(1, aggregate(slice({SIZES}, 1, i), {lane_size}D, (room, n) -> room / n))"
+        place = product_of(f"slice({SHARDS}, 1, i)")
+        table, key_count = materialize_counted(
+            sizes.withColumn(SHARDS, F.expr(f"transform({SIZES}, (n, i) -> ceil(n / {room}))"))
+            .where(F.array_max(SHARDS) > 1)
+            .withColumn("_places", F.expr(f"transform(sequence(0, size({SHARDS})), i -> {place})"))
+            .select(*map(quoted, keys), SHARDS, "_places")
+        )
+        return cls(keys, broadcast_if_small(table, key_count)) if key_count else None
+
     def spread(self, rows: DataFrame, part: int | str, salt: Column) -> DataFrame:
         """Copy each row to its lanes, adding ``LANE`` and ``SHARDS``. Other keys have one lane.
 
@@ -63,29 +76,28 @@ class HotKeys:
         return generate_rows(marked, copies, lane, LANE).drop("_salt", "_places")
 
 
-def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], part_count: int, lane_limit: float = math.inf
-) -> HotKeys | None:
-    """Estimate from a sample which keys need splitting; ``PART`` numbers the parts from 0.
+def rows_per_lane(spark: SparkSession) -> int:
+    """Return how many combinations of one key the session leaves to one task."""
+    return int(spark.conf.get(ROWS_PER_LANE, "100000"))
+
 
-    The estimate only decides where rows are processed, never which. ``lane_limit`` is for callers
-    that need smaller lanes than the session's setting allows.
+def part_sizes(
+    rows: DataFrame, keys: Sequence[str], part_count: int, fraction: float = 1.0
+) -> DataFrame:
+    """Return the keys that repeat within a ``PART``, with each part's row count in ``SIZES``.
+
+    Parts are numbered from 0. ``rows`` may be a sample, with this ``fraction`` of all rows.
     """
-    settings = rows.sparkSession.conf
-    if input_bytes(rows) < int(settings.get(MIN_INPUT_BYTES, str(8 << 20))):
-        return None
-    lane_size = min(int(settings.get(ROWS_PER_LANE, "100000")), lane_limit)
-    # Each part is cut to fit the room that the parts before it have left in a lane.
-    room = f"greatest(1, aggregate(slice(_sizes, 1, i), {lane_size}D, (room, n) -> room / n))"
-    places = f"transform(sequence(0, {part_count}), i -> {product_of(f'slice({SHARDS}, 1, i)')})"
-    table, key_count = materialize_counted(
-        _estimated_sizes(rows, keys, part_count, min(1.0, _SAMPLED_ROWS_PER_LANE / lane_size))
-        .withColumn(SHARDS, F.expr(f"transform(_sizes, (size, i) -> ceil(size / {room}))"))
-        .where(F.array_max(SHARDS) > 1)
-        .withColumn("_places", F.expr(places))
-        .drop("_sizes")
+    key_names = [quoted(key) for key in keys]
+    sizes = f"transform(sequence(0, {part_count - 1}), i -> coalesce(_found[i] / {fraction}D, 1))"
+    return (
+        rows.groupBy(*key_names, PART)
+        .agg(F.count("*").alias("_rows"))
+        .where("_rows > 1")
+        .groupBy(*key_names)
+        .agg(F.map_from_entries(F.collect_list(F.struct(PART, "_rows"))).alias("_found"))
+        .selectExpr(*key_names, f"{sizes} AS {SIZES}")
     )
-    return HotKeys(keys, broadcast_if_small(table, key_count)) if key_count else None
 
 
 def is_complete_lane(has_rows: Sequence[Column]) -> Column:
@@ -101,21 +113,3 @@ def product_of(counts: str) -> str:
     """Return SQL for the product of an array of counts, which fails rather than overflows."""
     failure = "raise_error('The repeated rows of one key have too many combinations to compute')"
     return f"aggregate({counts}, 1L, (total, n) -> coalesce(try_multiply(total, n), {failure}))"
-
-
-def _estimated_sizes(
-    rows: DataFrame, keys: Sequence[str], part_count: int, fraction: float
-) -> DataFrame:
-    """Return the keys that repeat in a sample, with the row counts of their parts as ``_sizes``."""
-    key_names = [quoted(key) for key in keys]
-    sizes = f"transform(sequence(0, {part_count - 1}), i -> coalesce(_found[i] / {fraction}D, 1))"
-    return (
-        rows.select(*key_names, PART)
-        .sample(fraction, seed=0)
-        .groupBy(*key_names, PART)
-        .agg(F.count("*").alias("_sampled"))
-        .where("_sampled > 1")
-        .groupBy(*key_names)
-        .agg(F.map_from_entries(F.collect_list(F.struct(PART, "_sampled"))).alias("_found"))
-        .selectExpr(*key_names, f"{sizes} AS _sizes")
-    )

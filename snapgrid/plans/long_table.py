@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from snapgrid.operators.columns import rename_columns, select_columns
-from snapgrid.operators.joins import enrich
+from snapgrid.operators.joins import Census, enrich
 from snapgrid.operators.lookups import lookup
 from snapgrid.operators.periods import DATE, with_valid_dates
+from snapgrid.operators.pivot import rows_per_entity
 from snapgrid.plans.spec import ENTITY, REPORT_URLS, STOCK_REPORT
 from snapgrid.sources.tables import KEY, SNAPSHOT_TABLES, URLS, usable_rows
+from snapgrid.storage import materialize
 
 # Source columns that reports show under another name.
 REPORT_NAMES = {"roe": "roe_n", **dict(zip(URLS, REPORT_URLS))}
@@ -42,6 +46,21 @@ def long_table(listings: DataFrame, *facts: DataFrame) -> DataFrame:
     return with_report_names(enrich(with_valid_dates(listings), dated_facts, KEY))
 
 
+def long_table_to_pivot(
+    tables: Sequence[DataFrame], entity: Sequence[str]
+) -> tuple[DataFrame, bool]:
+    """Like :func:`long_table`, also telling whether an entity may pivot to too many rows for a task.
+
+    One count over the tables' keys answers that and finds the join's hot keys. If the answer is
+    yes, the rows are stored, so that looking for those entities does not run the join again.
+    """
+    listings, *facts = dated = [with_valid_dates(table) for table in tables]
+    census = Census.take(dated, KEY, entity)
+    long = with_report_names(enrich(listings, facts, KEY, census))
+    may_be_large = census.fan_out > rows_per_entity(listings.sparkSession)
+    return materialize(long) if may_be_large else long, may_be_large
+
+
 def dated_entities(listings: DataFrame, valuations: DataFrame) -> DataFrame:
     """Return a row per date, code, name and sector under which a report shows a listing.
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +12,19 @@ from snapgrid.functions.names import quoted
 from snapgrid.functions.text import as_text
 from snapgrid.operators.calendar import snapshot_dates
 from snapgrid.operators.columns import MissingColumnsError, require_columns
-from snapgrid.operators.lookups import SALTED_KEY, attach_latest, with_salted_key
+from snapgrid.operators.lookups import (
+    SALTED_KEY,
+    attach_latest,
+    latest_per_key,
+    lookup,
+    with_salted_key,
+)
 from snapgrid.operators.periods import on_dates
-from snapgrid.operators.pivot import pivot_by_date
+from snapgrid.operators.pivot import Pivot
 from snapgrid.plans.layout import lay_out
-from snapgrid.plans.long_table import REPORT_NAMES, long_table, with_report_names
+from snapgrid.plans.long_table import REPORT_NAMES, long_table_to_pivot, with_report_names
 from snapgrid.plans.spec import STOCK_REPORT, ReportSpec
-from snapgrid.sources.tables import KEY, Snapshots
+from snapgrid.sources.tables import KEY
 
 
 def reshape(
@@ -39,7 +44,8 @@ def reshape(
         dates: The dates that get a block; by default all dates of ``long``.
         latest_from: The table from which ``long`` has its entities and latest-value columns.
             Naming it saves computing the joins behind ``long`` twice.
-        repeats: ``False`` promises one row per entity and date, and saves the search for hot ones.
+        repeats: ``False`` promises that no entity has enough repeats to overload a task, and
+            saves counting them.
 
     Raises:
         MissingColumnsError: The date, a key or a latest-value column is absent.
@@ -50,23 +56,35 @@ def reshape(
         elsewhere = set(spec.latest_columns).intersection(latest_from.columns)
         require_columns(long, set(spec.required_columns) - elsewhere, "the long table")
     dates = snapshot_dates(long, spec.date_column) if dates is None else sorted(set(dates))
-    metrics = [metric for metric in spec.metrics if metric in long.columns]
-    pivot = partial(
-        pivot_by_date, date_column=spec.date_column, dates=dates, metrics=metrics, repeats=repeats
-    )
-    if not spec.latest_columns:
-        return lay_out(pivot(long, spec.entity_keys), spec, dates)
+    return lay_out(widen(long, spec, dates, latest_from, repeats), spec, dates)
+
+
+def widen(
+    long: DataFrame, spec: ReportSpec, dates: Sequence[date], latest_from: DataFrame, repeats: bool
+) -> DataFrame:
+    """Return the rows of :func:`reshape`, with their columns not yet ordered or labelled."""
+    keys, latest_columns = spec.entity_keys, spec.latest_columns
+    pivot = Pivot(spec.date_column, dates, [m for m in spec.metrics if m in long.columns])
+    history = on_dates(latest_from, dates, spec.date_column)
+    if repeats and (large := pivot.large_entities(long, keys)):
+        if latest_columns:
+            # After the pivot, this lookup would bring a large entity's rows together again.
+            latest = latest_per_key(history, spec.latest_keys, [spec.date_column, *latest_columns])
+            bare = long.drop(*latest_columns)
+            long = lookup(bare, latest.drop(spec.date_column), spec.latest_keys)
+        wide = pivot.in_lanes(long, [*keys, *latest_columns], large)
+        return wide.select(*map(quoted, sorted(wide.columns, key=latest_columns.__contains__)))
+    if not latest_columns:
+        return pivot.whole(long, keys, keys)
 
     # The pivot is partitioned like the lookup that follows, so the wide rows are not shuffled.
-    salt_from = [key for key in spec.entity_keys if key in latest_from.columns]
-    rows, history = (with_salted_key(t, spec.latest_keys, salt_from) for t in (long, latest_from))
-    wide = pivot(rows, [*spec.entity_keys, SALTED_KEY], partition_by=[SALTED_KEY])
-    selected = on_dates(history, dates, spec.date_column)
-    linked = attach_latest(wide, selected, spec.date_column, spec.latest_columns)
-    return lay_out(linked, spec, dates)
+    salt_from = [key for key in keys if key in history.columns]
+    rows, history = (with_salted_key(t, spec.latest_keys, salt_from) for t in (long, history))
+    wide = pivot.whole(rows, [*keys, SALTED_KEY], [SALTED_KEY])
+    return attach_latest(wide, history, spec.date_column, latest_columns)
 
 
-def check_sources(sources: Snapshots, spec: ReportSpec = STOCK_REPORT) -> None:
+def check_sources(sources: Sequence[DataFrame], spec: ReportSpec = STOCK_REPORT) -> None:
     """Raise ``MissingColumnsError`` if a join key or a column that ``spec`` needs is absent."""
     source_names = {shown: name for name, shown in REPORT_NAMES.items()}
     present = {REPORT_NAMES.get(name, name) for rows in sources for name in rows.columns}
@@ -76,27 +94,32 @@ def check_sources(sources: Snapshots, spec: ReportSpec = STOCK_REPORT) -> None:
         raise MissingColumnsError("the sources", missing)
 
 
-def build_report(
-    sources: Snapshots, dates: Sequence[date], spec: ReportSpec = STOCK_REPORT
+def pivot_sources(
+    tables: Sequence[DataFrame], dates: Sequence[date], spec: ReportSpec, text: bool = False
 ) -> DataFrame:
-    """Join the snapshots of ``dates`` and reshape them into the typed wide report.
+    """Join listings and fact tables on ``dates`` and :func:`widen` them, oldest date first.
 
-    Name and sector are part of a row's identity, so a rename or a day without a valuation spreads
-    a code over several rows, which share the URLs of its newest selected listing.
+    With ``text``, metrics are rendered before the pivot, where each is still a single column.
     """
-    long = long_table(*sources.on(dates))
-    return reshape(long, spec, dates, latest_from=with_report_names(sources.listings))
+    selected = [on_dates(table, dates) for table in tables]
+    long, repeats = long_table_to_pivot(selected, spec.entity_keys)
+    shown = as_text(long, spec.metrics) if text else long
+    return widen(shown, spec, sorted(set(dates)), with_report_names(tables[0]), repeats)
 
 
-def build_text_report(
-    sources: Snapshots, dates: Sequence[date], spec: ReportSpec = STOCK_REPORT
+def build_report(
+    sources: Sequence[DataFrame],
+    dates: Sequence[date],
+    spec: ReportSpec = STOCK_REPORT,
+    text: bool = False,
 ) -> DataFrame:
-    """Like :func:`build_report`, with the metrics as spreadsheet text.
+    """Join the snapshots of ``dates`` into the wide report, with typed metrics or as ``text``.
 
-    They are rendered before the pivot, where each is one column instead of one per date.
+    Name and sector are part of a row's identity, so a rename or a day without a valuation spreads
+    a code over several rows, which share the URLs of its newest selected listing.
     """
-    long = as_text(long_table(*sources.on(dates)), spec.metrics)
-    return reshape(long, spec, dates, latest_from=with_report_names(sources.listings))
+    check_sources(sources, spec)
+    return lay_out(pivot_sources(sources, dates, spec, text), spec, sorted(set(dates)))
 
 
 def repeated_entities(long: DataFrame, spec: ReportSpec = STOCK_REPORT) -> DataFrame:

@@ -1,4 +1,4 @@
-WITH {{snapshots}}
-SELECT lag(target_date) OVER (ORDER BY target_date) + 1 AS start_date, target_date - 1 AS end_date
-FROM (SELECT DISTINCT target_date FROM dated_listings)
-QUALIFY start_date <= end_date
+WITH RECURSIVE {{snapshots}},
+selected AS (FROM dated_listings WHERE target_date BETWEEN '2025-09-08' AND '2025-09-12'),
+{{text_report}}
+{{text_rows}}

@@ -1,2 +1,2 @@
-WITH {{entity_prices}}
-{{price_pivot}}
+WITH {{combinations}}
+{{pivoted}}

@@ -1,4 +1,6 @@
-WITH {{entity_prices}},
-days AS (SELECT DISTINCT strftime(target_date, '%Y%m%d') AS day FROM dated_listings)
-SELECT (SELECT string_agg(day, ',' ORDER BY day DESC) FROM days) AS "日付", *
-FROM ({{price_pivot}})
+WITH {{combinations}}
+SELECT (SELECT period FROM report_period) AS "日付", p.*, ref_url_1, ref_url_2, ref_url_3
+FROM (
+{{pivoted}}
+) p
+JOIN urls u ON p.code IS NOT DISTINCT FROM u.code

@@ -7,6 +7,7 @@ filter keeps, what a join adds, or how the columns are laid out.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,9 @@ from snapgrid.operators import calendar, columns, joins, lookups, ordering, peri
 from snapgrid.operators.periods import DATE
 from snapgrid.plans import layout
 from snapgrid.plans.long_table import long_table, with_report_names
-from snapgrid.plans.spec import ENTITY, REPORT_URLS, STOCK_REPORT
-from snapgrid.reports import export
+from snapgrid.plans.spec import ENTITY, REPORT_URLS, STOCK_REPORT, ReportSpec
+from snapgrid.plans.wide_report import pivot_sources
+from snapgrid.reports import export, readback
 from snapgrid.sinks.targets import CsvSheet, ParquetFolder
 from snapgrid.sources.tables import (
     KEY,
@@ -153,12 +155,12 @@ def align_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread each entity's prices into a column per snapshot date, oldest first."""
-    return _pivoted(spark, data_dir)[0]
+    """Spread each entity's twenty metrics into a block per snapshot date, oldest first."""
+    return _pivoted(spark, data_dir, replace(STOCK_REPORT, latest_columns=()))[0]
 
 
 def order_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order the pivoted columns as a report does: the keys, then the newest date first."""
+    """Order the pivoted columns as a report does: keys, blocks from the newest date, and URLs."""
     wide, dates = _pivoted(spark, data_dir)
     return layout.order_columns(wide, STOCK_REPORT, dates)
 
@@ -171,7 +173,7 @@ def label_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def localize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the pivoted rows' code, name and sector their Japanese headers."""
-    return layout.localize_headers(pivot_by_date(spark, data_dir), STOCK_REPORT)
+    return layout.localize_headers(_pivoted(spark, data_dir)[0], STOCK_REPORT)
 
 
 def prepend_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,8 +183,9 @@ def prepend_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order the pivoted rows by code, name and sector, with nulls last."""
-    return layout.sort_report(localize_headers(spark, data_dir), STOCK_REPORT)
+    """Give the pivoted rows their ``position`` by code, name and sector, with nulls last."""
+    order = ordering.nulls_last(STOCK_REPORT.key_headers)
+    return ordering.number_rows(localize_headers(spark, data_dir), order)
 
 
 def render_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,9 +194,11 @@ def render_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overwrite_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the valuations to a folder, replacing all rows and columns it had, and read it."""
-    target = ParquetFolder(output or new_folder(spark, "valuations"))
-    target.replace(VALUATIONS.read(spark, data_dir))
+    """Publish the long table, replace it by the narrower valuations, and read what is left."""
+    sources = read_snapshots(spark, data_dir)
+    target = ParquetFolder(output or new_folder(spark, "published"))
+    target.replace(long_table(*sources))
+    target.replace(sources.valuations)
     return target.read(spark)
 
 
@@ -204,13 +209,19 @@ def export_row_count(spark: SparkSession, data_dir: str, output: str | None = No
     return columns.local_table(spark, [(row_count,)], "row_count long")
 
 
-def empty_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stretches between snapshot dates, for which an export would stop without a write."""
-    days = calendar.date_list(LISTINGS.read(spark, data_dir))
-    neighbours = days.selectExpr(
-        "inline(transform(dates, (day, i) -> struct(get(dates, i + 1) + 1, day - 1)))"
-    )
-    return neighbours.toDF("start_date", "end_date").where("start_date <= end_date")
+def empty_range(
+    spark: SparkSession,
+    data_dir: str,
+    period: str = "20250908-0912",
+    empty: str = "20250912-0908",
+    output: str | None = None,
+) -> DataFrame:
+    """Export a period and then an empty range to one sheet, and return the report that stays."""
+    sources = read_snapshots(spark, data_dir)
+    sheet = CsvSheet(output or new_folder(spark, "report"))
+    for requested in (period, empty):
+        export.export_report(sources, requested, sheet)
+    return readback.text_rows(spark, sheet)
 
 
 def _named_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,8 +234,10 @@ def _entity_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[
     return prices, calendar.snapshot_dates(LISTINGS.read(spark, data_dir))
 
 
-def _pivoted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[date]]:
-    """Pivot the whole history, one price per entity and date so that repeats do not multiply."""
-    prices, dates = _entity_prices(spark, data_dir)
-    daily = prices.groupBy(DATE, *ENTITY).agg(F.max("price").alias("price"))
-    return pivot.pivot_by_date(daily, ENTITY, DATE, dates, ["price"], repeats=False), dates
+def _pivoted(
+    spark: SparkSession, data_dir: str, spec: ReportSpec = STOCK_REPORT
+) -> tuple[DataFrame, list[date]]:
+    """Pivot the whole history as an export would, and return it with all snapshot dates."""
+    sources = read_snapshots(spark, data_dir)
+    dates = calendar.snapshot_dates(sources.listings)
+    return pivot_sources(sources, dates, spec), dates

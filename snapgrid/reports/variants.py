@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -15,9 +15,9 @@ from snapgrid.operators.lookups import latest_per_key
 from snapgrid.operators.periods import Period, in_period
 from snapgrid.plans.daily import code_history, daily_prices, listed_days, per_day
 from snapgrid.plans.layout import prepend_period
-from snapgrid.plans.long_table import long_table, with_report_names
+from snapgrid.plans.long_table import with_report_names
 from snapgrid.plans.spec import ReportSpec
-from snapgrid.plans.wide_report import reshape
+from snapgrid.plans.wide_report import build_report, reshape
 from snapgrid.sources.tables import (
     FORECASTS,
     KEY,
@@ -65,18 +65,22 @@ def consolidated_report(sources: Snapshots, dates: Sequence[date]) -> DataFrame:
     return reshape(long, dates=dates, latest_from=with_report_names(listings), repeats=False)
 
 
-def calendar_report(
-    listings: DataFrame, valuations: DataFrame, period: Period, spec: ReportSpec
+def valuation_report(
+    listings: DataFrame,
+    valuations: DataFrame,
+    period: Period,
+    spec: ReportSpec,
+    fixed_days: Iterable[date] = (),
 ) -> DataFrame:
-    """Report valuations with a block for every day of a period, so that the columns are fixed.
+    """Report the valuations alone, with a block for each listing date of a period.
 
-    A day without listings has an empty block, and is left out of the period label.
+    Those of ``fixed_days`` that lie in the period get a block even without listings, for readers
+    that depend on their columns. Such a block is empty and is left out of the period label.
     """
-    selected = in_period(listings, period)
-    long = long_table(selected, in_period(valuations, period))
-    blocks_only = replace(spec, period_header=None)
-    report = reshape(long, blocks_only, period.days(), latest_from=with_report_names(selected))
-    return prepend_period(report, spec, snapshot_dates(selected))
+    dates = snapshot_dates(in_period(listings, period))
+    blocks = [*dates, *(day for day in fixed_days if period.start <= day <= period.end)]
+    report = build_report([listings, valuations], blocks, replace(spec, period_header=None))
+    return prepend_period(report, spec, dates)
 
 
 def price_matrix(listings: DataFrame, valuations: DataFrame) -> DataFrame:

@@ -6,17 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Spark cuts no finer than this when it scans files, though far less can keep a core busy.
-_LEAST_BYTES_PER_SCAN = 4 << 20
-_LEAST_BYTES_PER_TASK = 256 << 10
-
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, named in ``spark.checkpoint.dir``.
@@ -45,11 +42,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_observed(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, computing the named aggregates over all rows in the same pass."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, *[f.alias(name) for name, f in figures.items()]))
+    return stored, seen.get
+
+
 def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """Like :func:`materialize`, counting the rows that meet a SQL condition in the same pass."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, F.count_if(F.expr(condition)).alias("rows")))
-    return stored, seen.get["rows"]
+    stored, seen = materialize_observed(rows, count=F.count_if(F.expr(condition)))
+    return stored, seen["count"]
 
 
 @contextmanager
@@ -67,6 +70,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """Return an absolute path with its scheme, which by default is that of the cluster's storage."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """Return the sorted names of a folder's entries, none if it does not exist."""
     file_system, location = _locate(spark, path)
@@ -76,14 +85,22 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
-    """Write a small file and return its full address, scheme included."""
+    """Write a small file and return its full address."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location)
     try:
         stream.write(content)
     finally:
         stream.close()
-    return file_system.makeQualified(location).toString()
+    return full_address(spark, path)
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> str:
+    """Stream one file to another place, on any storage, and return the copy's full address."""
+    hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+    ends = *_locate(spark, source), *_locate(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, hadoop)
+    return full_address(spark, target)
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
@@ -103,23 +120,6 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """Return Spark's estimate of the stored bytes behind ``rows``, without running a job.
-
-    A source of unknown size counts as huge.
-    """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
-
-
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input that is too small for its scan to occupy the cores, ahead of costly work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = input_bytes(rows)
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks) if size // _LEAST_BYTES_PER_SCAN + 1 < tasks else rows
-
-
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

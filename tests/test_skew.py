@@ -8,16 +8,20 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from snapgrid import STOCK_REPORT, Snapshots, build_report
 from snapgrid.operators.columns import local_table
-from snapgrid.operators.joins import align_snapshots, enrich
+from snapgrid.operators.joins import Census, align_snapshots, enrich
 from snapgrid.operators.lookups import lookup
 from snapgrid.operators.ordering import sort_rows
 from snapgrid.operators.periods import resolve_period
-from snapgrid.operators.pivot import pivot_by_date
+from snapgrid.operators.pivot import Pivot, pivot_by_date
 from snapgrid.operators.repeats import subtract_rows
 from snapgrid.operators.skew import ROWS_PER_LANE
+from snapgrid.plans.layout import sort_report
 from snapgrid.session import settings
+from snapgrid.sources.tables import LISTINGS, RATINGS, VALUATIONS
 from tests.compare import assert_same_rows, physical_plan
+from tests.samples import frame
 
 DATES = [date(2025, 8, day) for day in (1, 4, 5)]
 KEYS = ["hot", "hot", "hot", "warm", "a", "b", "c", None]
@@ -97,9 +101,37 @@ def test_moderate_repeats_with_a_large_product_are_split_too(spark, at_scale):
     assert_same_rows(wide, product([1], range(30), range(30), range(30)))
 
 
+def test_two_repeats_on_many_dates_are_split_before_and_after_the_sort(spark):
+    days = resolve_period("20250801-0817").days()
+    listed = [(f"{day:%Y%m%d}", "1") for day in days]
+    prices = [(*key, price) for key in listed for price in (1.0, 2.0)]
+    sources = Snapshots(
+        frame(spark, LISTINGS, "target_date code", listed),
+        frame(spark, VALUATIONS, "target_date code price", prices),
+        frame(spark, RATINGS, "target_date code", []),
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report = build_report(sources, days)
+        for rows in (report, sort_report(report, STOCK_REPORT)):
+            placed = rows.select(F.spark_partition_id(), F.xxhash64(*rows.columns)).toPandas()
+            assert len(placed) == placed.iloc[:, 1].nunique() == 2**17
+            assert placed.iloc[:, 0].value_counts(normalize=True).max() < 0.4
+
+
+def test_a_census_tells_a_code_with_many_names_from_an_entity_with_many_repeats(spark):
+    names = [(day, "wide", str(n)) for day in DATES for n in range(50)]
+    repeats = [(day, "deep", "x") for day in DATES for _ in range(2)]
+    spine = local_table(spark, names + repeats, "day date, code string, name string")
+    facts = local_table(spark, [(DATES[0], "deep")] * 3, "day date, code string")
+    with settings(spark, {ROWS_PER_LANE: "10"}):
+        census = Census.take([spine, facts], ["day", "code"], ["code", "name"])
+    assert census.fan_out == 6 * 2 * 2
+    assert_same_rows(census.hot.table.select("day", "code"), product(DATES, ["wide"]))
+
+
 def test_combinations_beyond_one_run_are_all_distinct(spark):
     rows = local_table(spark, list(product([1], DATES, range(20))), "k int, day date, v int")
-    wide = pivot_by_date(rows, ["k"], "day", DATES, ["v"])
+    wide = Pivot("day", DATES, ["v"]).whole(rows, ["k"], ["k"])
     assert_same_rows(wide, product([1], range(20), range(20), range(20)))
 
 

@@ -17,11 +17,12 @@ from snapgrid import (
     read_snapshots,
     reshape,
 )
+from snapgrid.operators.calendar import snapshot_dates
 from snapgrid.operators.columns import local_table
 from snapgrid.operators.periods import resolve_period
 from snapgrid.plans.layout import column_dictionary, paginate, sort_report, unpivot_report
 from snapgrid.reports import jobs, steps
-from snapgrid.sources.tables import LISTINGS, VALUATIONS
+from snapgrid.sources.tables import LISTINGS, SNAPSHOT_TABLES, VALUATIONS
 from tests.compare import assert_same_rows, physical_plan
 from tests.samples import frame, small_market
 
@@ -58,11 +59,20 @@ def test_columns_are_keys_then_newest_block_first_then_urls(market):
     assert [row.header for row in described.collect()] == columns
 
 
-def test_ordering_the_pivoted_history_only_reverses_its_dates(spark, awkward_dir):
-    pivoted = steps.pivot_by_date(spark, awkward_dir)
-    ordered = steps.order_columns(spark, awkward_dir)
-    assert ordered.columns == pivoted.columns[:3] + sorted(pivoted.columns[3:], reverse=True)
-    assert_same_rows(ordered.select(*pivoted.columns), pivoted)
+def test_the_ordering_and_sorting_steps_keep_every_metric_and_repeat(spark, market, tmp_path):
+    conflicting = market.valuations.where("code = '1001'").withColumn("price", F.lit(1.0))
+    sources = market._replace(valuations=market.valuations.union(conflicting))
+    for table, rows in zip(SNAPSHOT_TABLES, sources):
+        rows.write.parquet(table.location(tmp_path))
+    report = build_report(sources, snapshot_dates(sources.listings)).drop("日付")
+
+    ordered = steps.order_columns(spark, str(tmp_path))
+    assert ordered.columns[3:5] == ["price_20250805", "per_20250805"]
+    assert_same_rows(ordered, report)
+    numbered = steps.sort_report(spark, str(tmp_path)).orderBy("position").collect()
+    keys = [row[:3] for row in sort_report(report, STOCK_REPORT).collect()]
+    assert [(row.position, row[:3]) for row in numbered] == list(enumerate(keys, 1))
+    assert keys.count(("1001", "Alpha", "Tech")) == 8
 
 
 def test_repeats_multiply_across_dates(spark, market):
@@ -108,8 +118,10 @@ def test_a_custom_report_takes_the_metrics_that_the_source_has(spark, market, tm
     market.valuations.drop("pbr").write.parquet(VALUATIONS.location(tmp_path))
     metrics = ["pbr", "price:Close", "per"]
     report = jobs.custom_metric_report(spark, str(tmp_path), "20250803-0804", metrics)
+    assert report.columns[4:-3] == ["Close_20250804", "per_20250804"]
+    fixed = jobs.custom_metric_report(spark, str(tmp_path), "20250803-0804", metrics, ["20250803"])
     blocks = ["Close_20250804", "per_20250804", "Close_20250803", "per_20250803"]
-    assert (report.columns[4:-3], report.first().period) == (blocks, "20250804")
+    assert (fixed.columns[4:-3], fixed.first().period) == (blocks, "20250804")
 
 
 def test_an_empty_selection_keeps_the_fixed_columns(market):
