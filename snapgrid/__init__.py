@@ -5,7 +5,7 @@ from snapgrid.operators.periods import Period
 from snapgrid.plans.long_table import long_table
 from snapgrid.plans.spec import STOCK_REPORT, ReportSpec
 from snapgrid.plans.wide_report import build_report, reshape
-from snapgrid.reports.export import export_guarded, export_report
+from snapgrid.reports.export import export_database, export_guarded, export_report
 from snapgrid.session import build_session
 from snapgrid.sinks.targets import CsvSheet, CsvWorkbook, ParquetFolder, TextTable
 from snapgrid.sources.tables import Snapshots, read_snapshots
@@ -22,6 +22,7 @@ __all__ = [
     "TextTable",
     "build_report",
     "build_session",
+    "export_database",
     "export_guarded",
     "export_report",
     "long_table",

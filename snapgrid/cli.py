@@ -11,10 +11,10 @@ from pyspark.errors import AnalysisException
 
 from snapgrid.catalog import JOBS
 from snapgrid.operators.periods import resolve_period
-from snapgrid.reports.export import export_report
+from snapgrid.reports.export import export_database, export_report
 from snapgrid.session import build_session
 from snapgrid.sinks.targets import CsvSheet, ParquetFolder, TextTable
-from snapgrid.sources.tables import read_snapshots
+from snapgrid.sources.tables import SNAPSHOT_TABLES, read_snapshots
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -32,17 +32,23 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="snapgrid", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    data = argparse.ArgumentParser(add_help=False)
-    data.add_argument("--data", required=True, help="folder with listings.parquet and the others")
-
-    export = commands.add_parser("export", parents=[data], help="export the report of a period")
+    data_help = "folder with listings.parquet and the others"
+
+    export = commands.add_parser("export", help="export the report of a period")
+    source = export.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help=data_help)
+    source.add_argument("--database", help="SQLite file with the three snapshot tables")
+    export.add_argument(
+        "--names", nargs=3, default=[], help="its names for listings, valuations and ratings"
+    )
     export.add_argument("--period", required=True, help="20250825, 20250801-0831 or the like")
     target = export.add_mutually_exclusive_group(required=True)
     target.add_argument("--folder", dest="target", type=CsvSheet, help="CSV folder to replace")
     target.add_argument("--table", dest="target", type=TextTable, help="catalog table to replace")
     export.set_defaults(command=_export)
 
-    run = commands.add_parser("run", parents=[data], help="run a job and show or save its result")
+    run = commands.add_parser("run", help="run a job and show or save its result")
+    run.add_argument("--data", required=True, help=data_help)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="job option")
     run.add_argument("--save", type=ParquetFolder, help="Parquet folder to replace by the result")
@@ -53,8 +59,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _export(arguments: argparse.Namespace) -> None:
-    period = resolve_period(arguments.period)
-    done = export_report(read_snapshots(build_session(), arguments.data), period, arguments.target)
+    period, spark = resolve_period(arguments.period), build_session()
+    if arguments.database:
+        names = {table.name: name for table, name in zip(SNAPSHOT_TABLES, arguments.names)}
+        done = export_database(spark, arguments.database, period, arguments.target, names)
+    else:
+        done = export_report(read_snapshots(spark, arguments.data), period, arguments.target)
     print(f"{done.row_count} rows exported" if done.dates else "No listings; nothing was written")
 
 

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Collection
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
@@ -15,8 +13,7 @@ from snapgrid.functions.names import quoted
 # Unicode's white space, as a character class that Java and Python read alike.
 WHITE_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
-# Spark's cast turns to exponents outside 1e-3 to 1e7, and on Java 17 prints surplus digits at
-# extreme magnitudes. Those rare values take their digits from the JSON library that Spark ships.
+# Spark's cast turns to exponents outside 1e-3 to 1e7; this keeps them only beyond 1e-4 to 1e16.
 _DOUBLE_TEXT = """
 CASE
     WHEN {0} IS NULL OR isnan({0}) THEN NULL
@@ -25,10 +22,19 @@ CASE
     WHEN abs({0}) >= 1e-4 AND abs({0}) < 1e16
         THEN regexp_replace(string(CAST({0} AS DECIMAL(38, 20))), '(?<=[0-9])0++$', '')
     WHEN abs({0}) = double('inf') THEN if({0} > 0, 'inf', '-inf')
-    WHEN double(format_string('%.0e', {0})) = {0} THEN format_string('%.0e', {0})
+    ELSE string({0})
+END"""
+
+# Java 17 prints surplus digits at extreme magnitudes, so those rare values take theirs from the
+# JSON library that Spark ships. That call has no generated code, hence a projection of its own.
+_EXPONENT_TEXT = """
+CASE
+    WHEN {0} IS NULL OR NOT contains({0}, 'E') THEN {0}
+    WHEN double(format_string('%.0e', double({0}))) = double({0})
+        THEN format_string('%.0e', double({0}))
     ELSE replace(regexp_replace(
         regexp_replace(
-            java_method('com.fasterxml.jackson.core.io.NumberOutput', 'toString', {0}, true),
+            java_method('com.fasterxml.jackson.core.io.NumberOutput', 'toString', double({0}), true),
             'E(?!-)', 'E+'),
         'E-(?=[0-9]$)', 'E-0'), 'E', 'e')
 END"""
@@ -39,19 +45,6 @@ def strip(text: Column) -> Column:
     return F.regexp_replace(text, rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
 
 
-def normal_code(code: Column) -> Column:
-    """Return a code's NFKC form, stripped and with its ASCII letters in upper case."""
-
-    @F.pandas_udf("string")
-    def compatibility_form(text: pd.Series) -> pd.Series:
-        return text.str.normalize("NFKC")
-
-    # Spark has no Unicode normalization. ASCII is its own form, so only other codes go to Python.
-    beyond_ascii = F.when(F.octet_length(code) > F.length(code), code)
-    plain = strip(F.coalesce(compatibility_form(beyond_ascii), code))
-    return F.translate(plain, string.ascii_lowercase, string.ascii_uppercase)
-
-
 def as_text(rows: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """Turn all columns, or ``only`` some, into text, with missing values (null and NaN) as null.
 
@@ -59,12 +52,15 @@ def as_text(rows: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     notation for zero and magnitudes from 0.0001 to below 1e16, otherwise like ``5e-05``,
     ``2.5e+16`` and ``inf``. A cell's text never depends on other rows.
     """
-    texts = {
-        field.name: F.expr(_text(field))
+    fields = [
+        field
         for field in rows.schema
         if not isinstance(field.dataType, StringType) and (only is None or field.name in only)
-    }
-    return rows.withColumns(texts) if texts else rows
+    ]
+    floating = [f.name for f in fields if isinstance(f.dataType, (DoubleType, FloatType))]
+    texts = {field.name: F.expr(_text(field)) for field in fields}
+    exponents = {name: F.expr(_EXPONENT_TEXT.format(quoted(name))) for name in floating}
+    return rows.withColumns(texts).withColumns(exponents)
 
 
 def render_text(rows: DataFrame) -> DataFrame:

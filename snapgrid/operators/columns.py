@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType
 
 from snapgrid.functions.names import quoted
 
@@ -34,12 +34,19 @@ def select_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def with_schema(rows: DataFrame, schema: StructType | str) -> DataFrame:
-    """Select exactly the columns of ``schema``, with its types; absent ones are null."""
-    present = set(rows.columns)
+    """Select exactly the columns of ``schema``, with its types; absent ones are null.
+
+    A value that its type cannot hold, such as 3.5 for an integer, fails the job.
+    """
+    present = {field.name: field.dataType for field in rows.schema}
 
     def column(field: StructField) -> str:
-        value = quoted(field.name) if field.name in present else "NULL"
-        return f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+        name, stored = quoted(field.name), present.get(field.name)
+        value = f"CAST({'NULL' if stored is None else name} AS {field.dataType.simpleString()})"
+        if isinstance(stored, FractionalType) and isinstance(field.dataType, IntegralType):
+            failure = f"raise_error(concat('An integer column cannot hold ', {name}))"
+            value = f"if({value} != {name}, {failure}, {value})"
+        return f"{value} AS {name}"
 
     return rows.selectExpr(*map(column, _parsed(schema)))
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapgrid.functions.text import normal_code
 from snapgrid.operators.calendar import distinct_dates
 from snapgrid.operators.columns import stack
 from snapgrid.operators.joins import union_all
 from snapgrid.operators.lookups import lookup
 from snapgrid.operators.periods import DATE
+from snapgrid.operators.spelling import Spellings
 from snapgrid.plans.daily import ROW_COUNTS, key_counts, per_day
 from snapgrid.plans.long_table import dated_entities
 from snapgrid.plans.spec import ENTITY
@@ -87,8 +87,8 @@ def orphan_keys(sources: Snapshots) -> DataFrame:
         key_counts(sources)
         .where("code IS NOT NULL")
         .withColumn("ever_listed", F.bool_or(is_listed).over(Window.partitionBy("code")))
-        .withColumn("normal_code", normal_code(F.col("code")))
     )
+    keys = Spellings.of(keys, ["code"]).with_normal_form(keys, "code", "normal_code")
     listed = keys.where(is_listed)
     spellings = listed.groupBy(DATE, "normal_code").agg(F.min("code").alias("suggested_code"))
     calendar = F.broadcast(distinct_dates(listed).withColumn("date_listed", F.lit(True)))

@@ -35,7 +35,9 @@ from snapgrid.sources.tables import (
     CUSTOMER,
     EVENTS,
     LISTINGS,
+    RATING_LINES,
     REPORT_REQUESTS,
+    VALUATION_LINES,
     VALUATION_METRICS,
     VALUATION_UPDATES,
     VALUATIONS,
@@ -57,21 +59,20 @@ def export_report(
     """
     sheet = CsvSheet(output or new_folder(spark, "report"))
     export.export_report(read_snapshots(spark, data_dir), period, sheet)
-    stored = readback.stored_report(spark, sheet)
-    cells = F.array_join(readback.cell_array(stored), "|", null_replacement="")
-    rows = plain_headers(stored.withColumn("cells", cells), STOCK_REPORT)
-    return rows.select("period", *ENTITY, "cells", *REPORT_URLS).fillna("")
+    return readback.text_rows(spark, sheet)
 
 
 def export_single_day(
     spark: SparkSession, data_dir: str, day: str = "20250825", table: str | None = None
 ) -> DataFrame:
     """Export one day's all-text report into a catalog table, by default a new one."""
+    period = resolve_period(day)
+    if period.start != period.end:
+        raise ValueError(f"Expected a single day, not the range {day!r}")
     if table:
         target = TextTable(table)
     else:
         target = TextTable(f"daily_report_{uuid.uuid4().hex}", new_folder(spark, "daily-report"))
-    period = resolve_period(day)
     export.export_report(read_snapshots(spark, data_dir), period, target)
     cells = [dated_name(metric, period.start) for metric in STOCK_REPORT.metrics]
     schema = ", ".join(f"{name} string" for name in ("period", *ENTITY, *cells, *REPORT_URLS))
@@ -100,6 +101,19 @@ def export_replace_previous(
     return readback.outline(readback.stored_report(spark, sheet)).fillna("")
 
 
+def export_values_as_delivered(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Export the report straight from delivered lines, so that ``--`` and 4.5 reach the sheet.
+
+    Returns the distinct filled cells of the stored report.
+    """
+    sheet = CsvSheet(output or new_folder(spark, "delivered-report"))
+    tables = read_tables(spark, data_dir, LISTINGS, VALUATION_LINES, RATING_LINES)
+    export.export_deliveries(*tables, sheet)
+    return readback.report_cells(readback.stored_report(spark, sheet))
+
+
 def export_month_guarded(
     spark: SparkSession, data_dir: str, period: str = "20250801-0831", output: str | None = None
 ) -> DataFrame:
@@ -232,16 +246,19 @@ def custom_metric_report(
     data_dir: str,
     period: str = "20250908-0912",
     metrics: Sequence[str] = ("pbr", "rating", "price:share_price"),
+    fixed_days: Sequence[str] = ("20250908", "20250909", "20250910", "20250911", "20250912"),
 ) -> DataFrame:
     """Build a report of a user's own metrics, each ``name`` or ``name:label``, from the valuations.
 
-    A metric that the valuations lack, such as ``rating``, is skipped.
+    A metric that the valuations lack, such as ``rating``, is skipped. Each listing date of the
+    period gets a block, and so does each of its ``fixed_days``.
     """
     labels = {name: label or name for name, _, label in (m.partition(":") for m in metrics)}
     spec = replace(STOCK_REPORT, metrics=tuple(labels), labels=labels, period_header="period")
     listings = LISTINGS.read(spark, data_dir)
     valuations = VALUATIONS.read(spark, data_dir, optional=VALUATION_METRICS)
-    return variants.calendar_report(listings, valuations, resolve_period(period), spec)
+    days = map(date.fromisoformat, filter(None, fixed_days))
+    return variants.valuation_report(listings, valuations, resolve_period(period), spec, days)
 
 
 def event_snapshot_report(

@@ -22,7 +22,8 @@ from snapgrid.sources.files import CSV_OPTIONS
 
 SHEET = "sheet"
 
-_SHEET_OPTIONS = {**CSV_OPTIONS, "lineSep": "\n"}
+# A file whose cells may hold line breaks is read by one task, so none is allowed to grow large.
+_SHEET_OPTIONS = {**CSV_OPTIONS, "lineSep": "\n", "maxRecordsPerFile": "250000"}
 
 
 class Target(Protocol):

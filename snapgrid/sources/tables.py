@@ -18,7 +18,9 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DoubleType,
+    IntegralType,
     LongType,
+    NullType,
     StringType,
     StructField,
     StructType,
@@ -26,7 +28,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from snapgrid.operators.columns import require_columns
+from snapgrid.operators.columns import require_columns, with_schema
 from snapgrid.operators.periods import (
     DATE,
     Period,
@@ -67,10 +69,14 @@ def fields(data_type: DataType, *names: str) -> list[StructField]:
 
 @dataclass(frozen=True)
 class Table:
-    """An input table, kept in a data folder as the Parquet file or folder ``{name}.parquet``."""
+    """An input table, kept in a data folder as the Parquet file or folder ``{name}.parquet``.
+
+    For its ``metrics`` the declared type is only the usual one: a source may hold any other.
+    """
 
     name: str
     fields: Sequence[StructField]
+    metrics: Sequence[str] = ()
 
     def schema(self, date_type: DataType = StringType()) -> StructType:
         """Return the schema for a given way of storing the snapshot date."""
@@ -78,13 +84,14 @@ class Table:
         return StructType([dated if field.name == DATE else field for field in self.fields])
 
     def conform(self, rows: DataFrame, optional: Collection[str] = ()) -> DataFrame:
-        """Select the table's columns with their declared types; the date stays as stored.
+        """Select the table's columns with their declared types; date and metrics stay as stored.
 
         Raises ``MissingColumnsError`` for absent columns, other than ``optional`` ones.
         """
         require_columns(rows, set(self.schema().names).difference(optional), self.name)
-        present = [field for field in self.fields if field.name in rows.columns]
-        return rows.selectExpr(*map(_declared_value, present))
+        stored = {field.name: field for field in rows.schema}
+        kept = [self._kept(field, stored[field.name]) for field in self.fields if field.name in stored]
+        return with_schema(rows, StructType(kept))
 
     def location(self, data_dir: str) -> str:
         """Return the table's path in a data folder."""
@@ -94,22 +101,24 @@ class Table:
         """Read the table from a data folder, checked against its schema."""
         return self.conform(spark.read.parquet(self.location(data_dir)), optional)
 
-
-def _declared_value(field: StructField) -> str:
-    if field.name == DATE:
-        return DATE
-    return f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
+    def _kept(self, declared: StructField, stored: StructField) -> StructField:
+        is_free = declared.name == DATE or declared.name in self.metrics
+        widens = all(isinstance(field.dataType, IntegralType) for field in (declared, stored))
+        return stored if is_free and not widens and stored.dataType != NullType() else declared
 
 
 LISTINGS = Table("listings", fields(StringType(), *KEY, "name", *URLS))
 VALUATIONS = Table(
-    "valuations", fields(StringType(), *KEY, "sector") + fields(DoubleType(), *VALUATION_METRICS)
+    "valuations",
+    fields(StringType(), *KEY, "sector") + fields(DoubleType(), *VALUATION_METRICS),
+    VALUATION_METRICS,
 )
 RATINGS = Table(
     "ratings",
     fields(StringType(), *KEY, "rating")
     + fields(DoubleType(), *FORECASTS)
     + fields(LongType(), *SCORES),
+    RATING_METRICS,
 )
 SNAPSHOT_TABLES = (LISTINGS, VALUATIONS, RATINGS)
 

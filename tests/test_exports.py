@@ -129,6 +129,38 @@ def test_a_table_is_created_replaced_or_left_alone(spark, market):
     assert (len(row), row["株価_20250805"], row["ref_url_1"]) == (27, "", "a3")
 
 
+def test_a_single_day_export_refuses_a_range(spark, awkward_dir):
+    with pytest.raises(ValueError, match="single day"):
+        jobs.export_single_day(spark, awkward_dir, "20250804-0805")
+
+
+def test_delivered_values_reach_the_sheet_as_they_were_written(spark, tmp_path):
+    # Made-up deliveries, with some lines damaged on purpose.
+    as_csv = ['20250916,7,Tech,"1,234.0円",--,NaN,100,,', "20250916,7,cut", "20250918,7,,1,,,,,"]
+    as_json = [
+        '{"target_date":20250917,"code":"7","scale":1,"scale":4.50,"risk":[0, 1],"trend":null}',
+        '{"code":"7","target_date":"20250916","rating":"\\u0041","sales":1e3,"x":{"risk":1}}',
+        '{"target_date":"20250916","code":7,"scale":9}',
+        '{"target_date":"20250916","code":"7","scale":9',
+    ]
+    records = {
+        "listings": [{"target_date": f"202509{day}", "code": "7"} for day in (15, 16, 17)],
+        "valuation_lines": [{"raw_line": line} for line in as_csv],
+        "rating_lines": [{"raw_line": line} for line in as_json],
+    }
+    data, output = write_tables(tmp_path / "data", records), str(tmp_path / "sheet")
+    cells = jobs.export_values_as_delivered(spark, data, output)
+    first = dict(price="1,234.0円", per="--", yield_rate="NaN", pbr="100", rating="A", sales="1e3")
+    expected = [(date(2025, 9, 16), "7", "", "Tech", *cell) for cell in first.items()]
+    expected += [(date(2025, 9, 17), "7", "", "", *c) for c in (("scale", "4.50"), ("risk", "[0, 1]"))]
+    assert_same_rows(cells, expected)
+    assert {row[0] for row in grid(output)[1]} == {"20250917,20250916"}
+
+    before = data_files(output)
+    jobs.export_values_as_delivered(spark, write_tables(tmp_path / "empty", {}), output)
+    assert data_files(output) == before
+
+
 def test_each_sector_gets_its_own_sorted_sheet(spark, market, awkward_dir, tmp_path):
     workbook = CsvWorkbook(str(tmp_path), "セクター")
     export_report(read_snapshots(spark, awkward_dir), "20250804-0806", workbook)

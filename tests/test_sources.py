@@ -1,18 +1,17 @@
 """Reading tables from data folders, other file formats, databases and delivered lines."""
 
-import sqlite3
-from contextlib import closing
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from snapgrid import MissingColumnsError
-from snapgrid.operators.columns import local_table
+from snapgrid import MissingColumnsError, long_table
+from snapgrid.operators.columns import local_table, with_schema
 from snapgrid.operators.periods import in_period, with_valid_dates
-from snapgrid.sources.databases import read_jdbc, read_sqlite
 from snapgrid.sources.files import CSV_OPTIONS, read_files
+from snapgrid.sources.jdbc import read_jdbc
 from snapgrid.sources.lines import parse_csv_lines, parse_json_lines
 from snapgrid.sources.tables import LISTINGS, RATINGS, VALUATIONS
 from tests.compare import assert_same_rows, physical_plan
@@ -50,21 +49,30 @@ def test_integer_dates_in_json_are_converted(spark, tmp_path):
     assert_same_rows(in_period(restored, PERIOD), in_period(ratings, PERIOD))
 
 
-def test_sqlite_is_read_in_ranges_of_row_ids(spark, tmp_path):
-    valuations = small_market(spark).valuations
-    file = str(tmp_path / "market #1.db")
-    others, marks = ", ".join(valuations.columns[1:]), ", ".join("?" * len(valuations.columns))
-    with closing(sqlite3.connect(file)) as database, database:
-        database.execute(f"CREATE TABLE quotes (target_date INT, {others})")
-        database.executemany(f"INSERT INTO quotes VALUES ({marks})", valuations.collect())
-        database.execute("UPDATE quotes SET rowid = rowid + 1e15 WHERE code = '130A'")
-
-    rows = read_sqlite(spark, VALUATIONS, [file], PERIOD, name="quotes", rows_per_task=3)
-    assert rows.rdd.getNumPartitions() == 4
-    assert_same_rows(rows, in_period(valuations, PERIOD))
-    assert "Broadcast" not in physical_plan(valuations.join(rows, "code", "left"))
-    with pytest.raises(MissingColumnsError):
-        read_sqlite(spark, LISTINGS, [file], PERIOD, name="quotes")
+def test_the_long_table_is_the_same_from_files_of_mixed_formats(spark, tmp_path):
+    listings, valuations, ratings = market = small_market(spark)
+    listings.write.options(**CSV_OPTIONS).csv(f"{tmp_path}/listings")
+    with_valid_dates(valuations).write.orc(f"{tmp_path}/valuations")
+    ratings.withColumn("target_date", F.expr("int(target_date)")).write.json(f"{tmp_path}/ratings")
+    restored = long_table(
+        read_files(spark, LISTINGS, f"{tmp_path}/listings", "csv"),
+        read_files(spark, VALUATIONS, f"{tmp_path}/valuations", "orc"),
+        read_files(spark, RATINGS, f"{tmp_path}/ratings", "json", IntegerType()),
+    )
+    assert_same_rows(restored, long_table(*market))
+
+
+def test_metrics_keep_the_type_of_their_source_and_are_never_narrowed(spark, tmp_path):
+    odd = small_market(spark).ratings.withColumns({"risk": F.lit(3.5), "sales": F.lit("--")})
+    odd.write.parquet(RATINGS.location(tmp_path))
+    odd.write.options(**CSV_OPTIONS).csv(f"{tmp_path}/files")
+    stored = RATINGS.read(spark, str(tmp_path))
+    delivered = read_files(spark, RATINGS, f"{tmp_path}/files", "csv", metrics_as_text=True)
+
+    assert_same_rows(stored.select("risk", "sales").distinct(), [(3.5, "--")])
+    assert_same_rows(delivered.select("risk", "sales").distinct(), [("3.5", "--")])
+    with pytest.raises(PySparkException, match="cannot hold 3.5"):
+        with_schema(stored, "risk long").collect()
 
 
 def test_jdbc_is_read_by_date_and_range_of_codes(spark):
@@ -117,3 +125,20 @@ def test_very_long_lines_are_parsed_whole(spark):
     lines = local_table(spark, [(as_csv,), (as_json,)], "raw_line string")
     for parsed in (parse_csv_lines(lines, VALUATIONS), parse_json_lines(lines, RATINGS)):
         assert_same_rows(parsed.select("code"), [('a"' * count,), (None,)])
+
+
+def test_json_lines_beyond_the_limits_of_the_parser_get_their_true_verdict(spark):
+    # Made-up lines with absurdly large members.
+    digits, nested = "1" * 1100, "[" * 5000 + "]" * 5000
+    verdicts = [
+        (f'"other":{digits},"sales":2', "ok", 2.0),
+        (f'"other":{nested},"sales":2', "ok", 2.0),
+        (f'"{"n" * 60_000}":1,"sales":2', "ok", 2.0),
+        (f'"sales":0.{digits}', "ok", 1 / 9),
+        (f'"scale":{digits}', "bad_type", None),
+        (f'"rating":{nested}', "bad_type", None),
+        (f'"other":{nested[:-1]}', "bad_json", None),
+    ]
+    lines = [(f'{{"target_date":20250916,"code":"7",{members}}}', *v) for members, *v in verdicts]
+    parsed = parse_json_lines(local_table(spark, lines, "raw_line string"), RATINGS)
+    assert_same_rows(parsed.select("raw_line", "status", "sales"), lines)

@@ -2,14 +2,15 @@
 
 import math
 import random
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from snapgrid.functions.text import as_text, normal_code, render_text
+from snapgrid.functions.text import as_text, render_text
 from snapgrid.operators.columns import local_table
-from tests.compare import assert_same_rows
+from snapgrid.operators.spelling import Spellings
+from tests.compare import assert_same_rows, physical_plan
 
 
 def assert_rendered_like_python(spark, numbers):
@@ -31,6 +32,11 @@ def test_doubles_near_the_changes_of_notation(spark):
     assert_rendered_like_python(spark, [*edges, *powers, *usual, *(-n for n in usual)])
 
 
+def test_common_doubles_are_rendered_in_whole_stage_code(spark):
+    plan = physical_plan(render_text(spark.range(9).selectExpr("id / 7 AS n")))
+    assert re.search(r"Project \[codegen id : \d+\]\n.*decimal\(38,20\)", plan)
+
+
 def test_other_types_and_missing_values(spark):
     schema = "`a.b` long, text string, small float"
     rows = local_table(spark, [(4, " x\n", 0.1), (None, None, float("nan"))], schema)
@@ -41,4 +47,6 @@ def test_other_types_and_missing_values(spark):
 def test_normal_code_folds_width_padding_and_ascii_case_only(spark):
     cases = [("\u3000００１ａ\t", "001A"), ("ｶﾞé b", "ガé B"), ("ß", "ß"), ("", ""), (None, None)]
     codes = local_table(spark, cases, "code string")
-    assert_same_rows(codes.select("code", normal_code(F.col("code"))), cases)
+    spellings = Spellings.of(codes.union(codes), ["code"])
+    assert spellings.forms.count() == 3
+    assert_same_rows(spellings.with_normal_form(codes, "code", "normal"), cases)
