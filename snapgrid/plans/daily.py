@@ -65,13 +65,18 @@ def best_grade() -> Column:
 
 
 def key_counts(sources: Snapshots) -> DataFrame:
-    """Count each valid date's and code's rows in the three tables, as ``ROW_COUNTS``.
+    """Count each valid date's and code's rows in the three tables; null is one code."""
+    return sum_counts(counted_keys(sources))
 
-    Null is one code. The tables may be streams.
-    """
-    keys = union_all(
-        with_valid_dates(table.select(*KEY)).withColumn("source", F.lit(index))
-        for index, table in enumerate(sources)
+
+def counted_keys(sources: Snapshots) -> DataFrame:
+    """Return each validly dated row's key, with a 1 for its table among the ``ROW_COUNTS``."""
+    return union_all(
+        with_valid_dates(table).selectExpr(*KEY, *[f"{n == own:d}L AS {n}" for n in ROW_COUNTS])
+        for own, table in zip(ROW_COUNTS, sources)
     )
-    counts = [F.count_if(F.col("source") == i).alias(name) for i, name in enumerate(ROW_COUNTS)]
-    return keys.groupBy(*KEY).agg(*counts)
+
+
+def sum_counts(keys: DataFrame) -> DataFrame:
+    """Add up the ``ROW_COUNTS`` of each key."""
+    return keys.groupBy(*KEY).agg(*[F.sum(name).alias(name) for name in ROW_COUNTS])

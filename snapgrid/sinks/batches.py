@@ -5,7 +5,7 @@ A batch that is written a second time replaces its own folders, so no row is eve
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from snapgrid import storage
 from snapgrid.operators.calendar import snapshot_dates
 from snapgrid.operators.lookups import lookup
 from snapgrid.operators.periods import DATE
@@ -20,6 +21,8 @@ from snapgrid.sinks.partitioned import PartitionedTable
 
 BATCH = "batch"
 
+_FOLDED_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -38,6 +41,46 @@ class BatchLog:
         return PartitionedTable(self.spark, self.path, self.schema, [BATCH]).read()
 
 
+@dataclass(frozen=True)
+class RunningAggregate:
+    """A table that is the ``combine`` of all batches so far, such as each key's sum or newest row.
+
+    ``combine`` must accept its own output. A batch stores only its own combined rows, so it costs
+    in proportion to its size, and reading combines what is stored. To keep that short, every 8th
+    batch folds in the 7 before it, every 64th the 7 such folds before it, and so on. Batches are
+    numbered from 0 without gaps, as a stream does.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    combine: Callable[[DataFrame], DataFrame]
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Store one batch."""
+        folded = self._folders.read(_covering(batch - _span(batch) + 1, batch - 1))
+        combined = self.combine(folded.unionByName(rows.select(*self.schema.names)))
+        BatchLog(self.spark, self.path, self.schema).write(combined, batch)
+        storage.write_note(self.spark, self._note(batch), "")
+
+    def is_empty(self) -> bool:
+        """Tell whether no batch has been written, without reading rows."""
+        return not self._folders.partitions()
+
+    def read(self) -> DataFrame:
+        """Return the table as of the newest completely written batch."""
+        written = sorted(map(int, self._folders.partitions()), reverse=True)
+        newest = next((n for n in written if storage.exists(self.spark, self._note(n))), -1)
+        return self.combine(self._folders.read(_covering(0, newest)))
+
+    @property
+    def _folders(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.path, self.schema, [BATCH])
+
+    def _note(self, batch: int) -> str:
+        return f"{self.path}/{BATCH}={batch}/_complete"
+
+
 class BatchTable:
     """A Parquet folder per date and batch, so that a few dates can be read without the rest."""
 
@@ -71,3 +114,18 @@ class BatchTable:
         earlier = self._table.read(dates).where(F.col(BATCH) < batch)
         self.write(lookup(rows.distinct(), earlier.select(*keys), keys, "anti"), batch)
         return self._table.read(dates).where(F.col(BATCH) == batch).drop(BATCH)
+
+
+def _span(batch: int) -> int:
+    """Return how many batches, up to and including this one, its folder stands for."""
+    span = 1
+    while (batch + 1) % (span * _FOLDED_AT_ONCE) == 0:
+        span *= _FOLDED_AT_ONCE
+    return span
+
+
+def _covering(first: int, last: int) -> Iterator[int]:
+    """Yield the folders that together hold each batch from ``first`` to ``last`` once."""
+    while last >= first:
+        yield last
+        last -= _span(last)

@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from snapgrid import storage
-from snapgrid.operators.columns import local_table
-from snapgrid.operators.lookups import lookup
+from snapgrid.operators.columns import local_table, with_schema
 from snapgrid.operators.periods import DATE
 
-_PENDING = "pending"
-
 
 @dataclass(frozen=True)
 class PartitionedTable:
     """An ordinary partitioned Parquet folder with one writer at a time.
 
-    The first of ``partition_by`` is the unit of :meth:`read` and :meth:`merge`. It must be a
-    non-null date or a small integer such as a hash bucket, so that its values can be listed.
+    The first of ``partition_by`` is the unit of :meth:`read`. It must be a non-null date or a
+    small integer such as a batch number, so that its values can be listed.
     """
 
     spark: SparkSession
@@ -54,56 +51,21 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(rows, "static")
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, leaving the files of all others alone.
 
         Safe to repeat after a stop, provided that ``rows`` do not derive from those partitions.
         """
-        self._finish_pending_merge()
-        self._write(rows, "dynamic")
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
-    def merge(self, changes: DataFrame, apply: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``changes`` touch by ``apply`` of their stored rows.
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as new files."""
+        self._write(rows, "append")
 
-        ``apply`` must be idempotent and must not empty a partition. Spark swaps partitions one
-        by one, so a stop could lose rows that exist nowhere else. The new rows are therefore
-        staged first, and the next write completes an interrupted merge from there.
-        """
-        self._finish_pending_merge()
-        touched = {str(row[0]) for row in changes.select(self.partition_by[0]).distinct().collect()}
-        if not touched:
-            return
-        merged = apply(self.read(touched)).select(*self.schema.names)
-        if touched.isdisjoint(self.partitions()):
-            self._write(merged, "dynamic")
-            return
-        merged.write.mode("overwrite").parquet(self._staged_rows)
-        storage.write_note(self.spark, self._staged_state, _PENDING)
-        self._finish_pending_merge()
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store ``rows``, one per key, in place of any stored rows with the same ``keys``."""
-        self.merge(
-            rows, lambda stored: lookup(stored, rows.select(*keys), keys, "anti").unionByName(rows)
-        )
-
-    @property
-    def _staged_rows(self) -> str:
-        return f"{self.path}/_staged/rows"
-
-    @property
-    def _staged_state(self) -> str:
-        return f"{self.path}/_staged/state"
-
-    def _finish_pending_merge(self) -> None:
-        if storage.read_note(self.spark, self._staged_state) == _PENDING:
-            self._write(self.spark.read.schema(self.schema).parquet(self._staged_rows), "dynamic")
-            storage.write_note(self.spark, self._staged_state, "applied")
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = rows.select(*self.schema.names).hint("rebalance", self.partition_by[0])
-        writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        balanced = with_schema(rows, self.schema).hint("rebalance", self.partition_by[0])
+        writer = balanced.write.mode(mode).options(**options)
         writer.partitionBy(*self.partition_by).parquet(self.path)

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from snapgrid.operators.calendar import snapshot_dates
-from snapgrid.operators.columns import with_schema
 from snapgrid.operators.lookups import latest_per_key, lookup
 from snapgrid.operators.ordering import link_successors
-from snapgrid.operators.periods import on_dates
 from snapgrid.plans.daily import listed_days
 from snapgrid.plans.long_table import long_table
+from snapgrid.sinks.batches import RunningAggregate
 from snapgrid.sinks.partitioned import PartitionedTable
+from snapgrid.sinks.versioned import VersionedTable
 from snapgrid.sources.tables import (
     KEY,
     VALUATION_METRICS,
@@ -27,9 +27,11 @@ from snapgrid.sources.tables import (
     Snapshots,
     usable_rows,
 )
+from snapgrid.storage import materialize
 
 _PRECEDENCE = ("fetched_at", "update_id")
 _VALUES = ("sector", *VALUATION_METRICS)
+_STORED_UPDATE = VALUATION_UPDATES.schema(DateType())
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
@@ -44,34 +46,36 @@ def apply_updates(valuations: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 class CorrectedValuations:
-    """The valuations as a stored table into which corrections are merged, a date at a time.
+    """The valuations as a stored table into which corrections are merged.
 
     A corrected key remembers its winning correction, even a withdrawal. An older correction that
     comes later therefore neither overwrites nor revives it, and merging twice changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = PartitionedTable(spark, path, VALUATION_UPDATES.schema(DateType()))
+        self._table = VersionedTable(spark, path, _STORED_UPDATE)
+        self._streamed = RunningAggregate(spark, f"{path}/streamed", _STORED_UPDATE, winning_updates)
 
     def create(self, valuations: DataFrame) -> None:
         """Start the table from the usable valuations, unless an earlier run has done so."""
-        self._table.create(with_schema(usable_rows(valuations), self._table.schema))
+        self._table.create(usable_rows(valuations))
 
     def merge(self, updates: DataFrame) -> None:
-        """Rewrite the dates that the usable corrections touch. Safe to repeat after a stop."""
+        """Write each date that the usable corrections touch once more. Safe to repeat or to stop."""
         arriving = usable_rows(updates)
+        if touched := snapshot_dates(arriving):
+            self._table.rewrite(touched, lambda stored: _corrected(stored, arriving))
 
-        def corrected(stored: DataFrame) -> DataFrame:
-            earlier = stored.where("update_id IS NOT NULL")
-            winners = winning_updates(arriving.unionByName(earlier))
-            return _overlay(stored.where("update_id IS NULL"), winners)
-
-        self._table.merge(arriving, corrected)
+    def merge_batch(self, updates: DataFrame, batch: int) -> None:
+        """Store the winners of a stream's batch beside the dates, which it would be slow to rewrite."""
+        self._streamed.add(usable_rows(updates), batch)
 
     def read(self) -> DataFrame:
         """Return the current rows with their correction's id and time, null if untouched."""
-        current = self._table.read().where("withdrawn IS NOT TRUE")
-        return current.select(*KEY, *_VALUES, "update_id", "fetched_at")
+        rows = self._table.read()
+        if not self._streamed.is_empty():
+            rows = _corrected(rows, self._streamed.read())
+        return rows.where("withdrawn IS NOT TRUE").select(*KEY, *_VALUES, "update_id", "fetched_at")
 
 
 def refresh_long_table(
@@ -79,14 +83,17 @@ def refresh_long_table(
 ) -> list[date]:
     """Rebuild those dates of a stored long table on which a listed key is corrected; return them.
 
-    ``sources.valuations`` must reflect any earlier corrections, and may or may not reflect these.
+    The table keeps the corrections it was given in ``_corrections``, so a rebuilt date still has
+    those of earlier runs, in whatever order the runs came.
     """
-    corrected_keys = usable_rows(updates).select(*KEY).distinct()
-    listed = listed_days(long.read(snapshot_dates(corrected_keys)))
-    touched = snapshot_dates(corrected_keys.join(listed, KEY))
+    winners = materialize(winning_updates(updates))
+    dates = snapshot_dates(winners)
+    ledger = PartitionedTable(long.spark, f"{long.path}/_corrections", _STORED_UPDATE)
+    ledger.append(winners.join(ledger.read(dates), "update_id", "anti"))
+    touched = snapshot_dates(winners.join(listed_days(long.read(dates)), KEY))
     if touched:
         listings, valuations, ratings = sources.on(touched)
-        corrected = apply_updates(valuations, on_dates(updates, touched))
+        corrected = apply_updates(valuations, ledger.read(touched))
         long.replace_partitions(long_table(listings, corrected, ratings))
     return touched
 
@@ -111,6 +118,11 @@ def as_known_at(valuations: DataFrame, updates: DataFrame, moment: datetime) ->
     return apply_updates(valuations, updates.where(F.col("fetched_at") <= moment))
 
 
+def _corrected(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    winners = winning_updates(arriving.unionByName(stored.where("update_id IS NOT NULL")))
+    return _overlay(stored.where("update_id IS NULL"), winners)
+
+
 def _overlay(rows: DataFrame, winners: DataFrame) -> DataFrame:
     untouched = lookup(rows, winners.select(*KEY), KEY, "anti")
     return untouched.unionByName(winners, allowMissingColumns=True)

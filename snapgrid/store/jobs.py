@@ -31,6 +31,7 @@ from snapgrid.sources.tables import (
 from snapgrid.storage import new_folder
 from snapgrid.store import cleaning, corrections, deliveries
 from snapgrid.store.deliveries import DeliveredTable, Intake
+from snapgrid.store.repair import RepairedSnapshots
 from snapgrid.store.snapshots import SnapshotStore
 
 
@@ -116,10 +117,14 @@ def refresh_long_table(
     fetched_on: str = "20250808",
     output: str | None = None,
 ) -> DataFrame:
-    """Store a period's long table, then apply one day's corrections to just the dates they hit."""
+    """Apply one day's corrections to a stored long table, rewriting just the dates they hit.
+
+    The first run on an ``output`` stores the long table of ``period``; later ones add to its
+    corrections.
+    """
     sources = read_snapshots(spark, data_dir)
     long = PartitionedTable(spark, output or new_folder(spark, "long-table"), LONG_SCHEMA)
-    long.overwrite(long_table(*sources.within(period)))
+    long.create(long_table(*sources.within(period)))
     that_day = is_on_utc_day(F.col("fetched_at"), date.fromisoformat(fetched_on))
     updates = VALUATION_UPDATES.read(spark, data_dir).where(that_day)
     corrections.refresh_long_table(long, sources, updates)
@@ -137,3 +142,12 @@ def deduplicate_valuations(
     cleaned = table.read(spark)
     ParquetFolder(f"{folder}/quarantine").replace(cleaning.discarded_rows(valuations, cleaned))
     return cleaned
+
+
+def repair_snapshot_keys(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the snapshot tables with misspelt dates and codes repaired, and return the log."""
+    repaired = RepairedSnapshots(spark, output or new_folder(spark, "repaired"))
+    repaired.load(read_snapshots(spark, data_dir))
+    return repaired.log.read(spark)

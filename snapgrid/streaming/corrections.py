@@ -38,7 +38,7 @@ def corrected_valuations(valuations: DataFrame, updates: DataFrame, folder: str)
     quarantine = BatchLog(spark, f"{folder}/quarantine", unusable_rows(updates).schema)
 
     def store(rows: DataFrame, batch: int) -> None:
-        table.merge(rows)
+        table.merge_batch(rows, batch)
         quarantine.write(unusable_rows(rows), batch)
 
     return StreamJob(updates, folder, store, table.read)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,16 +9,14 @@ from pyspark.sql import functions as F
 
 from snapgrid.operators.calendar import snapshot_dates
 from snapgrid.operators.periods import DATE, has_valid_date, with_valid_dates
-from snapgrid.plans.daily import key_counts
+from snapgrid.plans.daily import counted_keys, sum_counts
 from snapgrid.plans.long_table import LONG_SCHEMA, long_table, with_report_names
 from snapgrid.plans.spec import REPORT_URLS
 from snapgrid.reports.readback import dated_rows
 from snapgrid.reports.rolling import RollingReport
-from snapgrid.session import settings, side_by_side
-from snapgrid.sinks.batches import BatchLog, BatchTable
-from snapgrid.sinks.partitioned import PartitionedTable
-from snapgrid.sources.tables import KEY, Snapshots
-from snapgrid.storage import materialize
+from snapgrid.session import side_by_side
+from snapgrid.sinks.batches import BatchLog, BatchTable, RunningAggregate
+from snapgrid.sources.tables import Snapshots
 from snapgrid.streaming.runner import StreamJob
 
 
@@ -68,42 +65,31 @@ def distinct_listings(listings: DataFrame, folder: str) -> StreamJob:
     return StreamJob(dated, folder, store, table.read)
 
 
-def latest_urls(listings: DataFrame, folder: str, buckets: int = 16) -> StreamJob:
-    """Keep a table of each code's newest URLs and row count; older listings never replace them.
+def latest_urls(listings: DataFrame, folder: str) -> StreamJob:
+    """Keep a table of each code's newest URLs and row count; older listings never replace them."""
 
-    A batch rewrites only the hash ``buckets`` of its codes. Keep that number once a table exists.
-    """
-    newest = F.max(F.struct(DATE, *REPORT_URLS)).alias("newest")
-    state = (
-        with_report_names(with_valid_dates(listings))
-        .groupBy("code")
-        .agg(newest, F.count("*").alias("listing_rows"))
-        .select("code", "newest.*", "listing_rows", F.pmod(F.hash("code"), buckets).alias("bucket"))
-    )
-    table = PartitionedTable(listings.sparkSession, f"{folder}/table", state.schema, ["bucket"])
-    return StreamJob(state, folder, _upsert(table, ["code"]), lambda: table.read().drop("bucket"))
+    def combine(parts: DataFrame) -> DataFrame:
+        newest = F.max(F.struct(DATE, *REPORT_URLS)).alias("newest")
+        per_code = parts.groupBy("code").agg(newest, F.sum("listing_rows").alias("listing_rows"))
+        return per_code.select("code", "newest.*", "listing_rows")
+
+    dated = with_report_names(with_valid_dates(listings))
+    rows = dated.selectExpr("code", DATE, *REPORT_URLS, "1L AS listing_rows")
+    table = RunningAggregate(listings.sparkSession, f"{folder}/table", rows.schema, combine)
+    return StreamJob(rows, folder, table.add, table.read)
 
 
 def snapshot_readiness(sources: Snapshots, folder: str) -> StreamJob:
     """Track which listed keys have a valuation and a rating while all three tables stream in.
 
     One running count over their union matches rows in any order of arrival. It keeps three
-    numbers per key, where joining the streams would keep every row.
+    numbers per key in the stored table, where joining the streams would keep every row as state.
     """
-    state = key_counts(sources).where("code IS NOT NULL AND listing_rows > 0")
-    readiness = state.selectExpr(
-        *KEY, "valuation_rows", "rating_rows", "valuation_rows > 0 AND rating_rows > 0 AS ready"
-    )
-    table = PartitionedTable(sources.spark, f"{folder}/table", readiness.schema)
-    return StreamJob(readiness, folder, _upsert(table, KEY), table.read)
-
-
-def _upsert(table: PartitionedTable, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    def store(changed: DataFrame, _batch: int) -> None:
-        # Every action on the batch would update the stream's state again.
-        rows = materialize(changed)
-        # A stateful stream turns adaptive execution off, which the write needs to size its files.
-        with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            table.upsert(rows, keys)
-
-    return store
+    rows = counted_keys(sources)
+    table = RunningAggregate(sources.spark, f"{folder}/table", rows.schema, sum_counts)
+
+    def result() -> DataFrame:
+        listed = table.read().where("code IS NOT NULL AND listing_rows > 0").drop("listing_rows")
+        return listed.withColumn("ready", F.expr("valuation_rows > 0 AND rating_rows > 0"))
+
+    return StreamJob(rows, folder, table.add, result)

@@ -1,7 +1,7 @@
 """Reading arriving files and running a job over them.
 
-No job here sets a watermark, because a row counts however late it comes. Spark delivers a batch
-again after a stop, so every job writes in a way that can be repeated.
+No job here sets a watermark, because a row counts however late it comes, and none keeps state on
+the executors. Spark delivers a batch again after a stop, so every job's writes can be repeated.
 """
 
 from __future__ import annotations
@@ -13,17 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from snapgrid.session import settings
 from snapgrid.sources.tables import Table
 
-# State that never expires has to live on disk instead of the executors' heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def arrivals(
     spark: SparkSession, table: Table, data_dir: str, batch_bytes: int = 64 << 30
@@ -52,10 +43,9 @@ class StreamJob:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Poll for files at an interval such as ``1 minute``, or else stop after those present."""
-        writer = self.rows.writeStream.outputMode("update").foreachBatch(self.store)
+        writer = self.rows.writeStream.foreachBatch(self.store)
         timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with settings(self.rows.sparkSession, _STATE_ON_DISK):
-            return timed.start(checkpointLocation=f"{self.folder}/checkpoint")
+        return timed.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> DataFrame:
         """Process the files that have arrived since the last run, and return the stored result."""

@@ -4,10 +4,14 @@ import re
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from snapgrid import long_table, read_snapshots
+from snapgrid import long_table, read_snapshots, storage
+from snapgrid.operators.columns import local_table
 from snapgrid.plans.long_table import LONG_SCHEMA
 from snapgrid.reports import jobs as reports
+from snapgrid.sinks import batches
 from snapgrid.sinks.partitioned import PartitionedTable
 from snapgrid.sources.lines import parse_csv_lines
 from snapgrid.sources.tables import (
@@ -16,6 +20,7 @@ from snapgrid.sources.tables import (
     VALUATION_UPDATES,
     VALUATIONS,
     unusable_rows,
+    usable_rows,
 )
 from snapgrid.store import corrections, jobs
 from snapgrid.store.deliveries import DeliveredTable
@@ -35,8 +40,8 @@ def updates(spark, *rows):
 
 
 def changed_dates(before, after):
-    folders = {path.split("/")[0] for path, _ in before.items() ^ after.items()}
-    return {name.removeprefix("target_date=") for name in folders if not name.startswith("_")}
+    changed = [path for path, _ in before.items() ^ after.items() if not path.startswith("_")]
+    return {re.search("target_date=([^/]*)", path)[1] for path in changed}
 
 
 def test_the_snapshot_store_serves_as_a_data_folder(spark, awkward_dir, tmp_path):
@@ -86,26 +91,65 @@ def test_an_older_correction_neither_overwrites_nor_revives(spark, tmp_path):
     assert_same_rows(prices, [(100.0, None), (6.0, 6), (101.5, None)])
 
 
-def test_a_merge_that_stops_while_swapping_dates_loses_nothing(spark, tmp_path, monkeypatch):
+def test_a_merge_writes_each_touched_date_once(spark, tmp_path):
+    table = corrections.CorrectedValuations(spark, str(tmp_path))
+    table.create(small_market(spark).valuations)
+    before = data_files(tmp_path)
+    table.merge(updates(spark, (1, "20250801", "1001", 1.0)))
+    after = data_files(tmp_path)
+    assert before.items() < after.items() and len(after) == len(before) + 1
+
+
+def test_a_merge_that_stops_while_committing_loses_nothing(spark, tmp_path, monkeypatch):
     valuations = small_market(spark).valuations
     change = updates(spark, (1, "20250801", "1001", 1.0))
     table = corrections.CorrectedValuations(spark, str(tmp_path))
     table.create(valuations)
 
-    def stop_after_removing_the_old_files(*_):
-        for file in (tmp_path / "target_date=2025-08-01").iterdir():
-            file.unlink()
+    def stop_halfway(session, path, text):
+        storage.write_bytes(session, path, text[: len(text) // 2].encode())
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "_write", stop_after_removing_the_old_files)
+        patch.setattr(storage, "write_note", stop_halfway)
         table.merge(change)
+    assert_same_rows(table.read().drop("update_id", "fetched_at"), usable_rows(valuations))
     table.merge(change)
 
     merged = table.read().drop("update_id", "fetched_at")
     assert_same_rows(merged, corrections.apply_updates(valuations, change))
 
 
+def test_a_running_aggregate_writes_only_its_batch_and_folds_older_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "_FOLDED_AT_ONCE", 2)
+    schema = StructType.fromDDL("key long, n long")
+    table = batches.RunningAggregate(
+        spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").sum("n").toDF("key", "n")
+    )
+    for batch in (0, 1, 2, 3, 3, 4):
+        table.add(local_table(spark, [(batch, 1), (None, 1)], schema), batch)
+    local_table(spark, [(9, 9)], schema).write.parquet(f"{tmp_path}/batch=5")
+
+    assert_same_rows(table.read(), [(None, 5), *((batch, 1) for batch in range(5))])
+    stored = spark.read.parquet(str(tmp_path)).where("batch < 5").groupBy("batch").count()
+    assert_same_rows(stored, enumerate([2, 3, 2, 5, 2]))
+
+
+def test_refreshes_on_one_output_add_up_in_any_order(spark, awkward_dir, tmp_path):
+    days = ("20250812", "20250808")
+    for day in days:
+        refreshed = jobs.refresh_long_table(spark, awkward_dir, fetched_on=day, output=str(tmp_path))
+    before = data_files(tmp_path)
+    jobs.refresh_long_table(spark, awkward_dir, fetched_on="20240101", output=str(tmp_path))
+    assert data_files(tmp_path) == before
+
+    listings, valuations, ratings = read_snapshots(spark, awkward_dir).within("20250801-0831")
+    fetched = F.date_format("fetched_at", "yyyyMMdd").isin(*days)
+    both = VALUATION_UPDATES.read(spark, awkward_dir).where(fetched)
+    rebuilt = long_table(listings, corrections.apply_updates(valuations, both), ratings)
+    assert_same_rows(refreshed, rebuilt)
+
+
 def test_a_refresh_rewrites_only_dates_with_a_corrected_listing(spark, tmp_path):
     market = small_market(spark)
     change = updates(spark, (1, "20250804", "1001", None), (2, "20250801", "unlisted", 2.0))
