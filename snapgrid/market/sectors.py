@@ -15,14 +15,14 @@ from snapgrid.operators.calendar import snapshot_dates
 from snapgrid.operators.columns import stack
 from snapgrid.operators.joins import union_all
 from snapgrid.operators.lookups import broadcast_if_small, lookup
-from snapgrid.operators.ordering import SLICE, cut_into_slices, medians, running_totals
+from snapgrid.operators.ordering import medians, with_ranks
 from snapgrid.operators.periods import DATE
 from snapgrid.plans.daily import best_grade, daily_names, daily_pers, daily_prices, per_day
 from snapgrid.sources.tables import KEY, Snapshots, usable_rows
 from snapgrid.storage import cached, materialize, materialize_counted
 
-# Values closer than this count as equal, since the mean's rounding error could exclude them all.
-_LEAST_RELATIVE_SPREAD = 1e-10
+# Values that lie this much closer to each other than to their origin would lose digits to it.
+_CROWDED = 1e-3
 
 
 def daily_summary(valuations: DataFrame) -> DataFrame:
@@ -47,24 +47,10 @@ def daily_summary(valuations: DataFrame) -> DataFrame:
 
 def valuation_ranks(valuations: DataFrame) -> DataFrame:
     """Rank each date's codes by price/earnings, overall and by sector; ties share a rank."""
-    daily = materialize(daily_pers(valuations))
-    counted = daily.groupBy(DATE, "sector", "per").agg(F.count("*").alias("n"))
-    # Slices that rise with the value across a date also do so within each of its sectors.
-    sliced = cut_into_slices(counted, [DATE, "per"])
-    all_sectors = sliced.groupBy(DATE, SLICE, "per").agg(F.sum("n").alias("n"))
-    in_market = running_totals(all_sectors, [DATE], "per", ["n"]).selectExpr(
-        DATE, "per", "n_below + 1 AS market_rank"
-    )
-    in_sector = running_totals(sliced, [DATE, "sector"], "per", ["n"])
-    ranks = in_sector.join(in_market, [DATE, "per"])
-    return lookup(daily, ranks, [DATE, "sector", "per"]).selectExpr(
-        *KEY,
-        "sector",
-        "per",
-        "market_rank",
-        "n_below + 1 AS sector_rank",
-        "n_below / greatest(n_total - 1, 1) AS sector_percentile",
-    )
+    groups = {"market_rank": [DATE], "sector_rank": [DATE, "sector"]}
+    ranked = with_ranks(daily_pers(valuations), groups, "per", spread_by="code")
+    percentile = "(sector_rank - 1) / greatest(sector_rank_of - 1, 1) AS sector_percentile"
+    return ranked.selectExpr(*KEY, "sector", "per", *groups, percentile)
 
 
 def value_screen(sources: Snapshots) -> DataFrame:
@@ -103,20 +89,23 @@ def clipped_pers(valuations: DataFrame, deviations: float = 3.0) -> DataFrame:
     if deviations < 1:
         raise ValueError("Less than one deviation could remove every value")
     group = [DATE, "sector"]
-    has_outliers = "min_per < low OR max_per > high"
     settled: list[DataFrame] = []
     with cached(daily_pers(valuations).drop("code")) as values:
-        kept = values.withColumn("code_count", F.lit(None).cast("long"))
+        kept = values.selectExpr("*", "bigint(NULL) AS code_count", "0L AS rounds", "0D AS origin")
         while True:
-            described = kept.groupBy(*group).agg(*_kept_statistics(deviations))
-            groups, unsettled = materialize_counted(described, has_outliers)
-            removals = F.lit(len(settled)).cast("long")
-            settled.append(groups.where(f"NOT ({has_outliers})").withColumn("rounds", removals))
+            described = _with_next_step(kept.groupBy(*group).agg(*_kept_statistics(deviations)))
+            groups, unsettled = materialize_counted(described, "is_crowded OR has_outliers")
+            settled.append(groups.where("NOT (is_crowded OR has_outliers)"))
             if not unsettled:
                 break
-            bounds = groups.where(has_outliers).select(*group, "code_count", "low", "high")
-            bounded = lookup(values, broadcast_if_small(bounds, unsettled), group, "inner")
-            kept = bounded.where("per BETWEEN low AND high")
+            bounds = broadcast_if_small(groups.where("is_crowded OR has_outliers"), unsettled)
+            kept = (
+                lookup(values, bounds, group, "inner")
+                .where("per BETWEEN min_per AND max_per")
+                .where("is_crowded OR abs(per - origin - centre) <= reach")
+                .withColumn("rounds", F.expr("rounds + int(has_outliers)"))
+                .withColumn("origin", F.expr("if(is_crowded, min_per, origin)"))
+            )
     removed = (F.col("code_count") - F.col("kept_count")).alias("removed_count")
     return union_all(settled).select(
         *group, "kept_count", removed, "rounds", "mean_per", "min_per", "max_per"
@@ -124,15 +113,25 @@ def clipped_pers(valuations: DataFrame, deviations: float = 3.0) -> DataFrame:
 
 
 def _kept_statistics(deviations: float) -> list[Column]:
-    """Describe a group's kept values, and the part of their range that the next pass keeps."""
-    spread = F.stddev_samp("per")
-    reach = F.when(spread > _LEAST_RELATIVE_SPREAD * F.avg("per"), deviations * spread)
+    """Describe a group's kept values; ``centre`` and ``reach`` are measured from its ``origin``."""
+    offset = F.col("per") - F.col("origin")
     return [
         F.count("*").alias("kept_count"),
         F.coalesce(F.max("code_count"), F.count("*")).alias("code_count"),
+        F.max("rounds").alias("rounds"),
+        F.max("origin").alias("origin"),
         F.avg("per").alias("mean_per"),
         F.min("per").alias("min_per"),
         F.max("per").alias("max_per"),
-        F.greatest(F.min("per"), F.nanvl(F.avg("per") - reach, F.min("per"))).alias("low"),
-        F.least(F.max("per"), F.avg("per") + reach).alias("high"),
+        F.avg(offset).alias("centre"),
+        (deviations * F.stddev_samp(offset)).alias("reach"),
     ]
+
+
+def _with_next_step(groups: DataFrame) -> DataFrame:
+    """Mark the groups that lose values, and those to measure again from their own minimum."""
+    farthest = "greatest(abs(min_per - origin - centre), abs(max_per - origin - centre))"
+    is_crowded = f"min_per < max_per AND max_per - min_per < {_CROWDED} * abs(min_per - origin)"
+    has_outliers = f"min_per < max_per AND NOT is_crowded AND {farthest} > reach"
+    marked = groups.withColumn("is_crowded", F.expr(is_crowded))
+    return marked.withColumn("has_outliers", F.expr(has_outliers))

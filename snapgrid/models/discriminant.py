@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -11,8 +12,6 @@ from pyspark.sql import functions as F
 
 from snapgrid.models.linear import Moments, predicted, product_sums
 
-# Bounds the model's size. Of more labels than this, the rarest are never predicted.
-_MAX_LABELS = 500
 _SHARPNESS_CHOICES = [2 ** (step / 2) for step in range(-6, 4)]
 
 
@@ -26,9 +25,12 @@ class Discriminant:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], label: str) -> Discriminant | None:
-        """Fit the labelled rows in one pass, or return ``None`` if there are none."""
+        """Fit the labelled rows in one pass, or return ``None`` if there are none.
+
+        Every label takes part, however rare. Only one row of sums per label leaves the executors.
+        """
         summed = product_sums(rows.where(F.isnotnull(label)), [label], features)
-        commonest = summed.orderBy(F.desc("n"), label).take(_MAX_LABELS)
+        commonest = sorted(summed.collect(), key=lambda row: (-row.n, row[0]))
         if not commonest:
             return None
         classes = [Moments.from_sums(row) for row in commonest]
@@ -45,8 +47,8 @@ class Discriminant:
         A discriminant is too sure of itself where a label's rows do not form a single cloud.
         This corrects its confidence in one more pass, and leaves its predictions as they are.
         """
-        actual = F.array_position(F.lit(self.labels), F.col(label)).cast("int")
-        scored = self._with_odds(rows.where(F.col(label).isin(self.labels)))
+        actual = F.array_position(self._labels, F.col(label)).cast("int")
+        scored = self._with_odds(rows.where(actual > 0))
         losses = [
             F.sum(F.log(self._total_odds(factor)) - factor * F.element_at("_odds", actual))
             for factor in _SHARPNESS_CHOICES
@@ -56,13 +58,18 @@ class Discriminant:
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the likeliest label as the column ``name``, and its probability as ``confidence``."""
-        likeliest = F.element_at(F.lit(self.labels), F.array_position("_odds", 0.0).cast("int"))
+        likeliest = F.element_at(self._labels, F.array_position("_odds", 0.0).cast("int"))
         outcome = {name: likeliest, "confidence": 1 / self._total_odds(1.0)}
         return self._with_odds(rows).withColumns(outcome).drop("_odds")
 
+    @property
+    def _labels(self) -> Column:
+        return _constant(self.labels, "array<string>")
+
     def _with_odds(self, rows: DataFrame) -> DataFrame:
         """Add ``_odds``, the log-odds of every label against the likeliest one."""
-        scores = F.array(*[predicted(self.features, weights) for weights in self.weights])
+        weights = _constant(self.weights.tolist(), "array<array<double>>")
+        scores = F.transform(weights, lambda of_label: predicted(self.features, of_label))
         return (
             rows.withColumn("_scores", scores)
             .withColumn("_best", F.array_max("_scores"))
@@ -72,3 +79,8 @@ class Discriminant:
 
     def _total_odds(self, factor: float) -> Column:
         return F.aggregate("_odds", F.lit(0.0), lambda total, odds: total + F.exp(factor * odds))
+
+
+def _constant(values: list, data_type: str) -> Column:
+    """Return one literal however long the list, where ``lit`` would make a node of each value."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from snapgrid.functions.names import quoted
+from snapgrid.functions.names import named, quoted
 from snapgrid.operators.columns import local_table
 
 
@@ -77,11 +77,10 @@ def ridge_per_group(
     return F.broadcast(local_table(rows.sparkSession, fitted, schema))
 
 
-def predicted(features: Sequence[str], weights: Sequence[float] | str = "weights") -> Column:
-    """Apply an intercept and weights, given as numbers or as the name of an array column."""
-    terms = ["1", *map(quoted, features)]
-    if isinstance(weights, str):
-        factors = [f"{quoted(weights)}[{i}]" for i in range(len(terms))]
-    else:
-        factors = [f"double('{weight}')" for weight in weights]
-    return F.expr(" + ".join(f"{factor} * {term}" for factor, term in zip(factors, terms)))
+def predicted(
+    features: Sequence[str], weights: Sequence[float] | Column | str = "weights"
+) -> Column:
+    """Apply an intercept and weights, given as numbers or as an array column."""
+    factors = named(weights) if isinstance(weights, str) else weights
+    terms = (F.lit(factors[i]) * named(feature) for i, feature in enumerate(features, 1))
+    return sum(terms, F.lit(factors[0]))

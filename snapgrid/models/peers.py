@@ -1,87 +1,82 @@
 """Each security's nearest peers by score profile, without comparing all pairs.
 
 The profiles are divided into cells around pivots drawn from them, and each is compared only with
-the members of its few nearest cells (an inverted-file index). Because the pivots are a uniform
-sample of the distinct profiles, cells are of similar size however the profiles crowd.
+the members of its few nearest cells (an inverted-file index). Those cells are found in the same way
+among fewer pivots, and so on up to a single root, so the work per profile grows only with the
+logarithm of their number. Because the pivots are uniform samples of the distinct profiles, cells
+are of similar size however the profiles crowd. Nothing is collected or broadcast.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapgrid.operators.lookups import lookup
 from snapgrid.operators.ordering import top_per_group
-from snapgrid.storage import materialize, materialize_counted
+from snapgrid.storage import materialize, materialize_observed
 
-# Bounds the broadcast of the pivots to a few megabytes.
-_MAX_CELLS = 65_536
-# Bounds the distance matrices that a task holds at a time.
+# These bound what a task holds at a time, and never change the result.
+_VISITORS_AT_ONCE = 50_000
 _DISTANCES_AT_ONCE = 2_000_000
 
 
-def nearest_peers(profiles: DataFrame, count: int = 5, probes: int = 12) -> DataFrame:
+def nearest_peers(
+    profiles: DataFrame, count: int = 5, probes: int = 16, fan_out: int = 1024
+) -> DataFrame:
     """Return ``count`` other codes per row of ``profiles`` (``code``, ``profile``), nearest first.
 
     Distances are exact, but a nearer peer outside the ``probes`` searched cells is missed. More
-    probes miss fewer at a proportional cost.
+    probes miss fewer at a proportional cost. The index gets as many levels as it needs for a cell
+    to have at most ``fan_out`` members on average.
     """
     codes = materialize(profiles)
     # A search includes the code itself. Of codes with equal profiles the least ones win every
-    # tie, so only they are candidates, and the first searches on behalf of all.
+    # tie, so only they are candidates, and the first one's result serves all.
     wanted = count + 1
-    candidates, profile_count = materialize_counted(
-        top_per_group(codes, ["profile"], ["code"], wanted, "copy"), "copy = 1"
+    draw = F.shiftrightunsigned(F.xxhash64("profile"), 11) / 2.0**53
+    is_first = F.col("copy") == 1
+    candidates, seen = materialize_observed(
+        top_per_group(codes, ["profile"], ["code"], wanted, "copy"),
+        profiles=F.greatest(F.count_if(is_first), F.lit(1)),
+        least_draw=F.coalesce(F.min(draw), F.lit(0.0)),
     )
-    cell_count = min(math.isqrt(profile_count) + 1, _MAX_CELLS)
-    searchers = candidates.where("copy = 1")
-    pivots = searchers.orderBy(F.xxhash64("profile")).select("profile").take(cell_count)
+    levels = max(math.ceil(math.log(seen["profiles"], fan_out)), 2)
     # Every cell holds its own pivot, so probing this many always finds enough candidates.
-    in_cells = _with_nearest_cells(candidates, [row[0] for row in pivots], max(probes, wanted))
-    visits = in_cells.select("*", F.posexplode("cells").alias("probe", "cell")).drop("cells")
-    found = _search_cells(visits.where("probe = 0 OR copy = 1"), wanted)
-
-    nearest = F.slice(F.sort_array(F.collect_list(F.struct("distance", "peer_code"))), 1, wanted)
-    per_profile = found.groupBy("code").agg(nearest.alias("nearest")).join(searchers, "code")
+    probes = max(probes, wanted)
+    placed, visitors = candidates.withColumn("cells", F.array(F.lit(""))), seen["profiles"]
+    for level in reversed(range(1, levels)):
+        profiles_per_pivot = seen["profiles"] ** (level / levels)
+        is_pivot = is_first & (draw <= max(1 / profiles_per_pivot, seen["least_draw"]))
+        pivots = _search_cells(placed, is_pivot, probes, visitors)
+        cells = pivots.selectExpr("code", "nearest.peer_code AS cells")
+        placed, visitors = materialize(candidates.join(cells, "code")), probes * profiles_per_pivot
+
+    found = _search_cells(placed, F.lit(True), wanted, visitors)
+    per_profile = found.join(candidates.where(is_first), "code").select("profile", "nearest")
     others = F.slice(F.filter("nearest", lambda peer: peer.peer_code != F.col("code")), 1, count)
     return (
-        lookup(codes, per_profile.select("profile", "nearest"), ["profile"])
+        lookup(codes, per_profile, ["profile"])
         .select("code", F.posexplode(others))
         .selectExpr("code", "pos + 1L AS position", "col.peer_code", "col.distance")
     )
 
 
-def _with_nearest_cells(rows: DataFrame, pivots: list[list[float]], probes: int) -> DataFrame:
-    """Add ``cells``, the numbers of the pivots nearest to the profile; the first is its home."""
-    shared = rows.sparkSession.sparkContext.broadcast(np.array(pivots))
-
-    @F.pandas_udf("array<int>")
-    def nearest_cells(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            centres = shared.value
-            half_norms = (centres**2).sum(axis=1) / 2
-            kept = min(probes, len(centres))
-            pieces = math.ceil(len(batch) * len(centres) / _DISTANCES_AT_ONCE)
-            cells = [
-                np.argpartition(half_norms - points @ centres.T, (0, kept - 1))[:, :kept].copy()
-                for points in np.array_split(np.stack(batch), pieces)
-            ]
-            yield pd.Series(list(np.concatenate(cells).astype("int32")))
-
-    return rows.withColumn("cells", nearest_cells("profile"))
-
+def _search_cells(placed: DataFrame, is_target: Column, wanted: int, visitors: float) -> DataFrame:
+    """Give each code the ``nearest`` targets that are at home in one of its ``cells``.
 
-def _search_cells(visits: DataFrame, wanted: int) -> DataFrame:
-    """Give each searcher that visits a cell the ``wanted`` nearest codes that are at home in it."""
+    A code's home is its first cell. A cell has so many ``visitors`` on average; they are dealt into
+    shards, each of which gets a copy of the cell's targets.
+    """
 
     def search(cell: pd.DataFrame) -> pd.DataFrame:
-        members = cell[cell["probe"] == 0].sort_values("code")
-        searchers = cell[cell["copy"] == 1]
+        members, searchers = cell[cell["is_member"]].sort_values("code"), cell[~cell["is_member"]]
+        if searchers.empty or members.empty:
+            return pd.DataFrame()
         homes, points = np.stack(members["profile"]), np.stack(searchers["profile"])
         half_norms = (homes**2).sum(axis=1) / 2
         pieces = math.ceil(len(points) * len(homes) / _DISTANCES_AT_ONCE)
@@ -107,5 +102,12 @@ def _search_cells(visits: DataFrame, wanted: int) -> DataFrame:
             matrix[np.arange(len(matrix)), columns[:, i]] = np.inf
         return columns
 
-    schema = "code string, peer_code string, distance double"
-    return visits.groupBy("cell").applyInPandas(search, schema)
+    shards = math.ceil(visitors / _VISITORS_AT_ONCE)
+    members = placed.where(is_target).selectExpr(
+        "cells[0] AS cell", f"explode(sequence(0, {shards - 1})) AS shard", "true AS is_member", "*"
+    )
+    visits = placed.selectExpr("explode(cells)", f"pmod(hash(code), {shards})", "false", "*")
+    meetings = members.union(visits).drop("cells", "copy").groupBy("cell", "shard")
+    found = meetings.applyInPandas(search, "code string, peer_code string, distance double")
+    nearest = F.slice(F.sort_array(F.collect_list(F.struct("distance", "peer_code"))), 1, wanted)
+    return found.groupBy("code").agg(nearest.alias("nearest"))

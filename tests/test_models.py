@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapgrid.models import jobs, labels, peers, prices, scores, sketches
+from snapgrid.models.discriminant import Discriminant
 from snapgrid.operators.columns import local_table
 from snapgrid.sources.tables import (
     GRADES,
@@ -166,13 +167,16 @@ def test_fair_values_equal_a_least_squares_fit_per_date(spark, awkward_dir):
     assert_same_rows(jobs.fair_value_model(spark, awkward_dir), expected)
 
 
-def test_peers_are_nearly_always_the_true_nearest(spark):
+@pytest.mark.parametrize("fan_out", [1024, 20], ids=["two levels", "three levels"])
+def test_peers_are_nearly_always_the_true_nearest(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(peers, "_VISITORS_AT_ONCE", 1000)
     # Uniform profiles are the hardest case for an index. A third of the codes share one profile.
     points = np.random.default_rng(0).integers(1, 11, (4500, len(SCORES))).astype(float)
     points[3000:] = points[3000]
     records = [(f"{i:04}", point.tolist()) for i, point in enumerate(points)]
     profiles = local_table(spark, records, "code string, profile array<double>")
-    found = peers.nearest_peers(profiles).toPandas().sort_values(["code", "position"])
+    nearest = peers.nearest_peers(profiles, fan_out=fan_out)
+    found = nearest.toPandas().sort_values(["code", "position"])
 
     assert found.position.tolist() == [1, 2, 3, 4, 5] * len(points)
     assert found.equals(found.sort_values(["code", "distance", "peer_code"]))
@@ -186,6 +190,13 @@ def test_peers_are_nearly_always_the_true_nearest(spark):
     assert np.mean(hits[3000:]) == 1
 
 
+def test_a_discriminant_can_predict_each_of_very_many_labels(spark):
+    records = [(f"label {n}", 9.0 * (n % 25), 9.0 * (n // 25)) for n in range(600)]
+    rows = local_table(spark, records, "label string, x double, y double")
+    predicted = Discriminant.fit(rows, ["x", "y"], "label").predict(rows, "guess")
+    assert predicted.where("guess = label").count() == 600
+
+
 def test_with_few_codes_all_others_are_peers(spark):
     records = [("a", [0.0, 0.0]), ("b", [3.0, 4.0]), ("c", [0.0, 0.0])]
     found = peers.nearest_peers(local_table(spark, records, "code string, profile array<double>"))
