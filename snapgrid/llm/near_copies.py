@@ -2,41 +2,29 @@
 
 1. Documents with equal sets become one *node*, so no group of copies is ever expanded.
 2. The forest connects nodes that may be similar into *families*, moving only signatures.
-3. Each member's text is fetched once, and a family's sets are compared exactly.
-
-A family that is too large for one task is cut into blocks, which all get a copy of its most central
-member, the *hub*. Whatever reaches the hub inside its block is thereby connected. Only the
-remaining *strays* are compared with the other blocks, so no link within a family is lost.
+3. Only the members' texts are fetched, and their links are confirmed in blocks of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from hashlib import blake2b
-from itertools import groupby
-from operator import itemgetter
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapgrid.functions.names import quoted
-from snapgrid.llm.arrays import least_connected
+from snapgrid.llm.families import ExactCheck
 from snapgrid.llm.lsh_forest import Forest
-from snapgrid.llm.minhash import ShingleSets, similar_pairs
-from snapgrid.llm.tasks import Batches, map_batches, map_texts, text_pieces
+from snapgrid.llm.minhash import ShingleSets
+from snapgrid.llm.tasks import map_texts
 from snapgrid.llm.text import utf8
 from snapgrid.operators.components import component_roots
 from snapgrid.operators.lookups import broadcast_if_small, lookup
 from snapgrid.storage import materialize, materialize_counted
 
-_TILE = ["family", "block", "stray_block"]
-# A block's comparisons grow with its documents too, so each counts as at least this many shingles.
-_SHINGLES_PER_NODE = 1024
-_ROWS_PER_BATCH = 10_000
-
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -50,6 +38,10 @@ class Resemblance:
     forest: Forest = Forest()
     block_shingles: int = 1 << 20
 
+    def __post_init__(self) -> None:
+        if not (0 < self.similarity <= 1 and self.shingle_words > 0):
+            raise ValueError("A similarity lies above 0 and up to 1, and a shingle has some words")
+
 
 def near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """Group the documents that a chain of links connects.
@@ -70,7 +62,13 @@ def near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> Da
     first = F.min(F.struct(F.col("doc_id").alias("node"), "version", "n_shingles", "keys", "sketch"))
     distinct = signed.where("n_shingles > 0").groupBy("fingerprint").agg(first.alias("first"))
     nodes = materialize(distinct.select("fingerprint", "first.*"))
-    components = _components(_families(nodes, resemblance), texts, resemblance)
+    check = ExactCheck(
+        texts.withColumnRenamed("doc_id", "node"),
+        Fraction(resemblance.similarity).limit_denominator(10_000),
+        resemblance.shingle_words,
+        resemblance.block_shingles,
+    )
+    components = check.components(_families(nodes, resemblance))
     of_set = nodes.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component_id", "node").alias("least")
     )
@@ -115,107 +113,13 @@ def _sign(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 
 def _families(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Return the nodes that have candidates, with their ``family``, its ``hub`` and ``blocks``."""
+    """Return the nodes that have candidates, with their ``family`` and their ``closeness`` to it."""
     links = resemblance.forest.candidates(nodes, resemblance.similarity)
     links = materialize(links.groupBy("node", "least").agg(F.sum("closeness").alias("closeness")))
-    members = materialize(
+    return materialize(
         links.groupBy("node")
         .agg(F.sum("closeness").alias("closeness"))
         .join(component_roots(links.select("node", "least")), "node", "left")
         .join(nodes, "node")
-        .selectExpr(
-            "node",
-            "version",
-            "closeness",
-            "coalesce(root, node) AS family",
-            f"greatest(n_shingles, {_SHINGLES_PER_NODE}) AS weight",
-        )
-    )
-    families = members.groupBy("family").agg(
-        F.max(F.struct("closeness", "node"))["node"].alias("hub"),
-        _block_count(resemblance).alias("blocks"),
+        .selectExpr("node", "version", "n_shingles", "closeness", "coalesce(root, node) AS family")
     )
-    return lookup(members, families, ["family"]).drop("closeness")
-
-
-def _components(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Return the exact ``component_id`` of each ``node`` that belongs to a family."""
-    members, count = materialize_counted(members.withColumn("home", _block_of("blocks")))
-    everywhere = F.expr("if(node = hub, sequence(0, blocks - 1), array(home))")
-    in_blocks = _with_texts(members, count, texts).withColumns(
-        {"label": F.col("node"), "probes": F.lit(True), "stray_block": F.lit(0)}
-    )
-    found = _confirm(in_blocks.withColumn("block", F.explode(everywhere)), resemblance)
-    found = materialize(found.toDF("node", "label", "reaches_hub"))
-    labels = found.groupBy("node").agg(
-        F.min("label").alias("label"), F.bool_or("reaches_hub").alias("reaches_hub")
-    )
-    split, count = materialize_counted(members.where("blocks > 1").join(labels, "node"))
-    bridges = split.where("reaches_hub").select("label", "hub")
-    if not split.where("NOT reaches_hub").isEmpty():
-        tiles = _stray_tiles(split, count, texts, resemblance)
-        bridges = bridges.union(_confirm(tiles, resemblance).select("label", "least"))
-    roots = component_roots(bridges).toDF("label", "root")
-    return lookup(labels, roots, ["label"]).selectExpr(
-        "node", "coalesce(root, label) AS component_id"
-    )
-
-
-def _stray_tiles(
-    members: DataFrame, count: int, texts: DataFrame, resemblance: Resemblance
-) -> DataFrame:
-    """Bring each block of a family's strays together with each block of its members."""
-    strays = members.where("NOT reaches_hub").groupBy("family")
-    stray_blocks = strays.agg(_block_count(resemblance).alias("stray_blocks"))
-    rows = _with_texts(lookup(members, stray_blocks, ["family"], "inner"), count, texts)
-    tile = "named_struct('block', {}, 'stray_block', {}, 'probes', {})"
-    as_member = f"transform(sequence(0, stray_blocks - 1), i -> {tile.format('home', 'i', False)})"
-    as_stray = f"transform(sequence(0, blocks - 1), i -> {tile.format('i', 'stray_home', True)})"
-    tiles = F.expr(f"if(reaches_hub, {as_member}, concat({as_member}, {as_stray}))")
-    return rows.withColumn("stray_home", _block_of("stray_blocks")).select("*", F.inline(tiles))
-
-
-def _block_count(resemblance: Resemblance) -> Column:
-    return F.least(F.ceil(F.sum("weight") / resemblance.block_shingles), F.count("*"))
-
-
-def _block_of(block_count: str) -> Column:
-    return F.pmod(F.xxhash64("node"), block_count)
-
-
-def _with_texts(members: DataFrame, count: int, texts: DataFrame) -> DataFrame:
-    by_node = texts.withColumnRenamed("doc_id", "node")
-    return by_node.join(broadcast_if_small(members, count), ["node", "version"])
-
-
-def _confirm(tiles: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """In each tile, compare the rows that probe with all rows, on their full sets.
-
-    Rows with one ``label`` are known to be connected. Returns each label with the ``least`` one
-    that it reaches in the tile, and whether it ``reaches_hub``.
-    """
-    similarity = Fraction(resemblance.similarity).limit_denominator(10_000)
-    columns = [*_TILE, "hub", "label", "probes"]
-
-    def shingled(batches: Batches) -> Iterator[tuple]:
-        for rows, texts in text_pieces(batches):
-            sets = ShingleSets.of(texts, resemblance.shingle_words).split()
-            yield from zip(*(rows[name].to_pylist() for name in columns), sets)
-
-    def connect(batches: Batches) -> Iterator[Sequence]:
-        results: list[tuple[int, int, bool]] = []
-        for (*_, hub), rows in groupby(shingled(batches), itemgetter(0, 1, 2, 3)):
-            *_, row_labels, probes, sets = zip(*rows)
-            labels, numbers = np.unique(row_labels, return_inverse=True)
-            a, b = similar_pairs(sets, np.flatnonzero(probes), similarity)
-            least = labels[least_connected(len(labels), numbers[a], numbers[b])]
-            reaches_hub = np.isin(least, least[labels == hub])
-            results += zip(labels.tolist(), least.tolist(), reaches_hub.tolist())
-            if len(results) >= _ROWS_PER_BATCH:
-                yield tuple(zip(*results))
-                results.clear()
-        if results:
-            yield tuple(zip(*results))
-
-    together = tiles.select(*columns, "text").repartition(*_TILE).sortWithinPartitions(*_TILE)
-    return map_batches(together, connect, "label long, least long, reaches_hub boolean")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from snapgrid.llm import minhash
+from snapgrid.llm.families import ExactCheck
 from snapgrid.llm.lsh_forest import Forest
 from snapgrid.llm.minhash import ShingleSets, similar_pairs
 from snapgrid.llm.near_copies import Resemblance, drop_near_copies, near_copies
@@ -53,6 +54,23 @@ def test_components_equal_those_of_all_pairs(spark, at_scale, percent, block_shi
     assert_same_rows(found, brute_force(rows, percent))
 
 
+def test_a_crowd_that_only_shares_a_template_is_not_compared_across_blocks(spark, monkeypatch):
+    template = prose(0, 100)
+    rows = [(seed, edited(template + prose(seed, 12 + seed % 3))) for seed in range(1, 1500)]
+    rows += [(-seed, edited(template + prose(seed, 15))) for seed in range(1, 6)]
+    compared, stray_tiles = set(), ExactCheck.stray_tiles
+
+    def recorded(check, members):
+        tiles = stray_tiles(check, members)
+        compared.update(row.node for row in tiles.where("probes").collect())
+        return tiles
+
+    monkeypatch.setattr(ExactCheck, "stray_tiles", recorded)
+    dropped = near_copies(table(spark, rows), Resemblance(0.85)).where("NOT kept")
+    assert_same_rows(dropped.select("doc_id", "component_id"), [(i, -i) for i in range(1, 6)])
+    assert set() < compared <= set(range(-5, 6))
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     words, other = prose(0, 200), edited(prose(1, 30))
     rows = [(2, edited(words)), (3, edited(words, 9)), (5, other), (5, other), (6, other)]
