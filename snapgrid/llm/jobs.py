@@ -47,7 +47,7 @@ def token_output(spark: SparkSession, data_dir: str, output: str | None = None)
     """Store the documents' token ids as searchable shards, and checksum what the files hold."""
     docs = read_table(spark, data_dir, "documents")
     folder = output or new_folder(spark, "tokens")
-    return write_token_shards(docs, folder, word_vocabulary()).checksums()
+    return write_token_shards(docs, folder, word_vocabulary(), from_files=True).checksums()
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,11 @@ A shard's file is a Zstandard Parquet file of one row, so Spark's commit protoco
 any storage, and a lost task leaves nothing behind. Its columns:
 
 =================  ========================================================================
-``part``           The range of ``doc_id`` that the shard belongs to; ranges rise with it.
+``part``           Names the range of ``doc_id`` that the shard belongs to.
 ``start_in_part``  The tokens in the earlier shards of that range.
 ``n_tokens``       The tokens in this shard, which holds whole documents.
+``first_doc_id``   The least of them; it orders the ranges.
+``last_doc_id``    The greatest of them.
 ``doc_ids``        Its documents, ascending.
 ``doc_ends``       The position after each document's end id.
 ``planes``         The bit planes, top bit first, each followed by its rank directory.
@@ -21,7 +23,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapgrid.llm.arrays import bounds_of, to_lists
+from snapgrid.llm.arrays import bounds_of, run_starts, to_lists
 from snapgrid.llm.tasks import Batches, map_batches, text_pieces
 from snapgrid.llm.text import utf8
 from snapgrid.llm.tokenizing import Vocabulary, encoder_for
@@ -39,7 +41,7 @@ from snapgrid.operators.columns import local_table
 from snapgrid.operators.ordering import sort_rows
 
 _SHARD = (
-    "part int, start_in_part long, n_tokens long, "
+    "part long, start_in_part long, n_tokens long, first_doc_id long, last_doc_id long, "
     "doc_ids array<long>, doc_ends array<long>, planes array<binary>"
 )
 _WRITER_OPTIONS = {
@@ -51,7 +53,11 @@ _ROWS_PER_BATCH = 1 << 16
 
 
 def write_token_shards(
-    docs: DataFrame, folder: str, vocabulary: Vocabulary, shard_tokens: int = 1 << 24
+    docs: DataFrame,
+    folder: str,
+    vocabulary: Vocabulary,
+    shard_tokens: int = 1 << 24,
+    from_files: bool = False,
 ) -> TokenStore:
     """Encode every whole ``text`` and store the ids in ascending ``doc_id`` order in a new folder.
 
@@ -59,21 +65,24 @@ def write_token_shards(
     text is just the end id. Every row is stored, repeated ones too: a null ``doc_id`` comes first,
     and ties are ordered by a hash of the text. Other columns are ignored, and an empty table gives
     an empty store.
+
+    ``from_files`` says that ``docs`` come straight from a scan. Their ids are then looked at first,
+    and if the files already hold separate ranges of them, no text is shuffled.
     """
 
     def build(batches: Batches) -> Iterator[Sequence]:
-        encoder, start = encoder_for(vocabulary), 0
-        pieces = text_pieces(batches, piece_bytes=min(shard_tokens, 1 << 18))
-        encoded = ((*encoder.encode(texts), rows["doc_id"]) for rows, texts in pieces)
-        for ids, lengths, doc_ids in _gathered(encoded, shard_tokens):
-            matrix = WaveletMatrix.build(ids, encoder.bit_count)
-            planes = pa.array([plane.to_bytes() for plane in matrix.planes], pa.binary())
-            lists = [_one_list(values) for values in (doc_ids, lengths.cumsum(), planes)]
-            yield [TaskContext.get().partitionId()], [start], [len(ids)], *lists
-            start += len(ids)
-
-    texts = docs.select(F.col("doc_id").cast("long"), utf8()).withColumn("tie", F.xxhash64("text"))
-    shards = map_batches(sort_rows(texts, ["doc_id", "tie"]), build, _SHARD)
+        encoder, first_part = encoder_for(vocabulary), TaskContext.get().partitionId() << 32
+        for part, of_origin in enumerate(_by_origin(batches), first_part):
+            pieces, start = text_pieces(of_origin, piece_bytes=min(shard_tokens, 1 << 18)), 0
+            encoded = ((*encoder.encode(texts), rows["doc_id"]) for rows, texts in pieces)
+            for ids, lengths, doc_ids in _gathered(encoded, shard_tokens):
+                matrix = WaveletMatrix.build(ids, encoder.bit_count)
+                planes = pa.array([plane.to_bytes() for plane in matrix.planes], pa.binary())
+                lists = [_one_list(values) for values in (doc_ids, lengths.cumsum(), planes)]
+                yield [part], [start], [len(ids)], doc_ids[:1], doc_ids[-1:], *lists
+                start += len(ids)
+
+    shards = map_batches(_in_order(docs, from_files), build, _SHARD)
     shards.write.options(**_WRITER_OPTIONS).parquet(folder)
     return TokenStore(docs.sparkSession, folder)
 
@@ -105,11 +114,17 @@ class TokenStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         shards = spark.read.schema(_SHARD).parquet(folder)
-        # There is one part per task of the write, which bounds what is collected and broadcast.
-        sizes = sorted(shards.groupBy("part").agg(F.sum("n_tokens")).collect())
-        starts = accumulate((size for _, size in sizes), initial=0)
-        records = [(part, start) for (part, _), start in zip(sizes, starts)]
-        parts = F.broadcast(local_table(spark, records, "part int, part_start long"))
+        # There is one part per task or split of the write, which bounds this table.
+        ranges = shards.groupBy("part").agg(
+            F.min_by("first_doc_id", "start_in_part"), F.max("last_doc_id"), F.sum("n_tokens")
+        )
+        ordered = sorted(
+            (first is not None, first, last is not None, last, part, size)
+            for part, first, last, size in ranges.collect()
+        )
+        starts = accumulate((size for *_, size in ordered), initial=0)
+        records = [(part, start) for (*_, part, _), start in zip(ordered, starts)]
+        parts = F.broadcast(local_table(spark, records, "part long, part_start long"))
         start = F.col("part_start") + F.col("start_in_part")
         self.folder = folder
         self._shards = shards.join(parts, "part").withColumn("start", start)
@@ -181,6 +196,29 @@ class TokenStore:
         return map_batches(self._shards.where(condition), run, schema)
 
 
+def _in_order(docs: DataFrame, from_files: bool) -> DataFrame:
+    """Sort each task's rows, such that those of one ``origin`` are a range of ids of their own."""
+    texts = docs.select(F.col("doc_id").cast("long"), utf8()).withColumn("tie", F.xxhash64("text"))
+    if from_files:
+        split = F.xxhash64(F.input_file_name(), F.input_file_block_start())
+        ids = texts.select("doc_id").withColumn("origin", split).groupBy("origin")
+        ranges = ids.agg(F.min("doc_id"), F.max("doc_id"), F.every(F.isnotnull("doc_id"))).collect()
+        known = sorted((first, last) for _, first, last, has_ids in ranges if has_ids)
+        if len(known) == len(ranges) and all(a[1] < b[0] for a, b in pairwise(known)):
+            return texts.withColumn("origin", split).sortWithinPartitions("doc_id", "tie")
+    return sort_rows(texts, ["doc_id", "tie"]).withColumn("origin", F.lit(0))
+
+
+def _by_origin(batches: Batches) -> Iterator[Batches]:
+    """Group the rows by ``origin``, cutting a batch wherever that changes."""
+    pieces = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([*run_starts(batch["origin"].to_numpy()).tolist(), len(batch)])
+    )
+    return (group for _, group in groupby(pieces, lambda piece: piece["origin"][0].as_py()))
+
+
 def _gathered(
     pieces: Iterable[tuple[np.ndarray, np.ndarray, pa.Array]], least_tokens: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -11,7 +12,7 @@ from itertools import chain
 from pathlib import Path
 
 import numpy as np
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from snapgrid.llm.arrays import GOLDEN, bounds_of, ranges, scramble
 from snapgrid.llm.words import WHITE_SPACE, Words
@@ -19,9 +20,7 @@ from snapgrid.llm.words import WHITE_SPACE, Words
 _KEEPING_CASE = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE))
 _IS_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
 _IS_MARK = bytes(byte in b'!"#$%&*,.:;?' for byte in range(256))
-# No word holds a line break, so as a token of its own it can part the words of one long text.
-_SEPARATOR = "\n"
-_WORDS_PER_TEXT = 64
+_LATIN_LETTERS = [chr(point) for point in range(0x250) if chr(point).isalpha()]
 _LONGEST_KEY = 23
 _SLOT_BITS = 23
 _CACHED_WORDS = 1 << 21
@@ -32,9 +31,9 @@ _CACHED_IDS = 5 * _CACHED_WORDS
 class Vocabulary:
     """A tokenizer's definition, which travels with the job, and the id that ends a document.
 
-    Set ``by_word`` if the tokenizer drops white space, and starts afresh both there and at the
-    punctuation after a letter. Each distinct word is then encoded once and remembered, which gives
-    the same ids several times as fast.
+    Set ``by_word`` if the tokenizer drops white space, starts afresh both there and at the
+    punctuation after a letter, and never parts Latin letters before its model does. Each distinct
+    word is then encoded once and remembered, which gives the same ids several times as fast.
     """
 
     definition: str
@@ -70,26 +69,32 @@ class Encoder:
         self.bit_count = max(greatest.bit_length(), 1)
         self._cache = _WordCache(self._id_type) if vocabulary.by_word else None
         if self._cache:
-            self._tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
+            self._spelling = _model_spelling(self._tokenizer)
+            self._plain_word = re.compile(f"[{''.join(map(chr, self._spelling))}]+")
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of the texts, each followed by the end id, and how many each one has."""
         ids, bounds = self._by_word(texts) if self._cache else self._whole(texts)
-        return np.insert(ids.astype(self._id_type), bounds[1:], self._end_id), np.diff(bounds) + 1
+        return np.insert(ids, bounds[1:], self._end_id), np.diff(bounds) + 1
 
     def _whole(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         decoded = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        lists = [encoding.ids for encoding in encodings]
-        return np.fromiter(chain.from_iterable(lists), np.uint32), bounds_of(list(map(len, lists)))
-
-    def _joined(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Like :meth:`_whole`, but sparing the library its high cost per text."""
-        separator = _SEPARATOR.encode()
-        groups = (words[i : i + _WORDS_PER_TEXT] for i in range(0, len(words), _WORDS_PER_TEXT))
-        ids, _ = self._whole([separator.join(group) + separator for group in groups])
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
-        return np.delete(ids, ends).astype(self._id_type), np.append(0, ends - np.arange(len(ends)))
+        return self._flattened([encoding.ids for encoding in encodings])
+
+    def _words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`_whole`, but plain words go straight to the model, which halves their cost."""
+        tokenize, encode, lists = self._tokenizer.model.tokenize, self._tokenizer.encode, []
+        for word in (word.decode(errors="replace") for word in words):
+            if self._plain_word.fullmatch(word):
+                lists.append([token.id for token in tokenize(word.translate(self._spelling))])
+            else:
+                lists.append(encode(word, add_special_tokens=False).ids)
+        return self._flattened(lists)
+
+    def _flattened(self, lists: Sequence[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.fromiter(chain.from_iterable(lists), self._id_type)
+        return ids, bounds_of(list(map(len, lists)))
 
     def _by_word(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         cache, words = self._cache, _with_marks_apart(Words.split(texts, _KEEPING_CASE))
@@ -100,7 +105,7 @@ class Encoder:
         distinct: dict[bytes, int] = {}
         numbers = [distinct.setdefault(word, len(distinct)) for word in words.spell(unknown)]
         first = unknown[np.unique(numbers, return_index=True)[1]]
-        stored = cache.add(keys[:, first], *self._joined(list(distinct)))
+        stored = cache.add(keys[:, first], *self._words(list(distinct)))
         starts[unknown], counts[unknown] = stored[numbers], np.diff(stored)[numbers]
         return cache.ids.take(ranges(starts, counts)), bounds_of(counts)[words.bounds]
 
@@ -154,6 +159,16 @@ class _WordCache:
         return (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
+def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """Ask the tokenizer what its model sees of each Latin letter that stays in one piece."""
+    spelling = {}
+    for letter in _LATIN_LETTERS:
+        normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+        if len(pieces := tokenizer.pre_tokenizer.pre_tokenize_str(normal)) == 1:
+            spelling[ord(letter)] = pieces[0][0]
+    return spelling
+
+
 def _with_marks_apart(words: Words) -> Words:
     """Cut words before the punctuation after a letter, which leaves a quarter fewer distinct ones."""
     letters, marks = (np.frombuffer(words.folded.translate(t), bool) for t in (_IS_LETTER, _IS_MARK))

@@ -19,7 +19,8 @@ _WORD_BITS = 64
 _BLOCK_WORDS = 8
 _BLOCK_BITS = _WORD_BITS * _BLOCK_WORDS
 _LOW_BITS = np.array([(1 << n) - 1 for n in range(_WORD_BITS + 1)], np.uint64)
-_STRIDE = 1 << 16
+# Working through a plane in strides keeps all temporary arrays in the processor's cache.
+_STRIDE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -31,12 +32,14 @@ class BitPlane:
     ones_before: np.ndarray
 
     @classmethod
-    def pack(cls, bits: np.ndarray) -> BitPlane:
-        """Build a plane from booleans."""
-        blocks = np.zeros((len(bits) // _BLOCK_BITS + 1, _BLOCK_WORDS), "<u8")
-        packed = np.packbits(bits, bitorder="little")
-        blocks.reshape(-1).view(np.uint8)[: len(packed)] = packed
-        return cls(len(bits), blocks, bounds_of(np.bitwise_count(blocks).sum(1)).astype("<u4"))
+    def of(cls, values: np.ndarray, shift: int) -> BitPlane:
+        """Build the plane of one bit of the values."""
+        blocks = np.zeros((len(values) // _BLOCK_BITS + 1, _BLOCK_WORDS), "<u8")
+        octets = blocks.reshape(-1).view(np.uint8)
+        for start in range(0, len(values), _STRIDE):
+            packed = np.packbits(values[start : start + _STRIDE] & 1 << shift != 0, bitorder="little")
+            octets[start // 8 : start // 8 + len(packed)] = packed
+        return cls(len(values), blocks, bounds_of(np.bitwise_count(blocks).sum(1)).astype("<u4"))
 
     @classmethod
     def from_buffer(cls, length: int, stored: bytes | memoryview) -> BitPlane:
@@ -54,10 +57,16 @@ class BitPlane:
         """The number of clear bits."""
         return self.length - int(self.ones_before[-1])
 
-    def unpack(self) -> np.ndarray:
-        """Return all bits as booleans."""
-        octets = self.blocks.reshape(-1).view(np.uint8)
-        return np.unpackbits(octets, count=self.length, bitorder="little").view(bool)
+    def moves(self) -> Iterator[tuple[slice, np.ndarray, slice]]:
+        """Yield the moves that sort stably by this bit: a stride, places in it, and where they go."""
+        octets, targets = self.blocks.reshape(-1).view(np.uint8), [0, self.zeros]
+        for start in range(0, self.length, _STRIDE):
+            count = min(_STRIDE, self.length - start)
+            bits = np.unpackbits(octets[start // 8 :], count=count, bitorder="little").view(bool)
+            for bit, matches in enumerate((~bits, bits)):
+                (chosen,) = matches.nonzero()
+                first, targets[bit] = targets[bit], targets[bit] + len(chosen)
+                yield slice(start, start + count), chosen, slice(first, targets[bit])
 
     def get(self, positions: np.ndarray) -> np.ndarray:
         """Return the bits at the given positions."""
@@ -103,14 +112,12 @@ class WaveletMatrix:
     @classmethod
     def build(cls, values: np.ndarray, bit_count: int) -> WaveletMatrix:
         """Index values below ``2 ** bit_count``."""
-        planes = []
+        planes, upper, lower = [], values.copy(), np.empty_like(values)
         for shift in reversed(range(bit_count)):
-            bits = values & (1 << shift) != 0
-            planes.append(BitPlane.pack(bits))
-            lower = np.empty_like(values)
-            for stride, chosen, target in _stable_split(bits, planes[-1].zeros):
-                lower[target] = values[stride].take(chosen)
-            values = lower
+            planes.append(BitPlane.of(upper, shift))
+            for stride, chosen, target in planes[-1].moves() if shift else ():
+                upper[stride].take(chosen, out=lower[target], mode="wrap")
+            upper, lower = lower, upper
         return cls(planes)
 
     def __len__(self) -> int:
@@ -118,14 +125,13 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """Return all values, far faster than :meth:`access` would."""
-        values = np.zeros(len(self), np.min_scalar_type((1 << len(self.planes)) - 1))
+        lower, upper = np.zeros((2, len(self)), np.min_scalar_type((1 << len(self.planes)) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
-            values[plane.zeros :] |= 1 << shift
-            upper = np.empty_like(values)
-            for stride, chosen, target in _stable_split(plane.unpack(), plane.zeros):
-                upper[stride][chosen] = values[target]
-            values = upper
-        return values
+            lower[plane.zeros :] |= 1 << shift
+            for stride, chosen, target in plane.moves():
+                upper[stride][chosen] = lower[target]
+            upper, lower = lower, upper
+        return lower
 
     def access(self, positions: ArrayLike) -> np.ndarray:
         """Return the values at the given positions."""
@@ -160,14 +166,3 @@ class WaveletMatrix:
         for shift, plane in zip(reversed(range(len(self.planes))), self.planes):
             positions = plane.descend(positions, value >> shift & 1)
         return positions
-
-
-def _stable_split(bits: np.ndarray, zeros: int) -> Iterator[tuple[slice, np.ndarray, slice]]:
-    """Yield the moves that sort by ``bits``: a stride, positions in it, and where those go."""
-    targets = [0, zeros]
-    for start in range(0, len(bits), _STRIDE):
-        stride = slice(start, start + _STRIDE)
-        for bit, matches in enumerate((~bits[stride], bits[stride])):
-            chosen = np.flatnonzero(matches)
-            yield stride, chosen, slice(targets[bit], targets[bit] + len(chosen))
-            targets[bit] += len(chosen)

@@ -5,17 +5,20 @@ from dataclasses import replace
 from itertools import accumulate, chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from snapgrid.llm import tokenizing
+from snapgrid import session
+from snapgrid.llm import token_shards, tokenizing
 from snapgrid.llm.jobs import word_vocabulary
 from snapgrid.llm.token_shards import Shard, write_token_shards
 from snapgrid.llm.tokenizing import Encoder, Vocabulary, encoder_for
 from snapgrid.llm.wavelet import BitPlane, WaveletMatrix
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.llm.corpus import ODD_TEXTS, edited, prose, table
 
 PIECES = [*"aZ09 \n\t.,!'|é\u0301\u030c\u00a0\x00\x1fJΣ日😀", "'s", "the", "x" * 23, "<|endoftext|>"]
@@ -66,6 +69,29 @@ def test_remembered_words_give_the_ids_of_whole_texts(vocabulary, ids_of, texts)
     assert lengths.tolist() == [len(ids_of(text)) for text in texts]
 
 
+def test_latin_letters_reach_the_model_as_they_would_inside_a_text(vocabulary, ids_of):
+    letters = [chr(point) for point in range(0x41, 0x260)]
+    text = " ".join("".join(word) for word in np.random.default_rng(0).choice(letters, (20_000, 3)))
+    assert encoder_for(vocabulary).encode([text.encode()])[0].tolist() == ids_of(text)
+
+
+@pytest.mark.parametrize(
+    "files, is_shuffled",
+    [([[21, 20, 20], [3, 1], [9, 7]], False), ([[1, 9], [5, 12]], True), ([[1], [None, 5]], True)],
+)
+def test_only_files_with_mingled_ids_are_shuffled(spark, vocabulary, tmp_path, files, is_shuffled):
+    for number, ids in enumerate(files):
+        texts = {"doc_id": ids, "text": ["two words"] * len(ids)}
+        pq.write_table(pa.table(texts), tmp_path / f"{number}.parquet")
+    with session.settings(spark, {"spark.sql.files.maxPartitionNum": "2"}):
+        docs = spark.read.parquet(str(tmp_path))
+        assert ("Exchange" in physical_plan(token_shards._in_order(docs, True))) == is_shuffled
+        store = write_token_shards(docs, f"{tmp_path}/_shards", vocabulary, from_files=True)
+    ascending = sorted(chain(*files), key=lambda doc_id: doc_id or 0)
+    expected = [(doc_id, 3 * i) for i, doc_id in enumerate(ascending)]
+    assert_same_rows(store.checksums().select("doc_id", "start"), expected)
+
+
 def test_a_cache_that_collides_and_overflows_changes_no_id(vocabulary, ids_of, monkeypatch):
     for name, value in {"_SLOT_BITS": 4, "_CACHED_WORDS": 200, "_CACHED_IDS": 300}.items():
         monkeypatch.setattr(tokenizing, name, value)
