@@ -28,19 +28,21 @@ _PREFIX_BYTES = (6, 7)
 _MIN_SUPPORT = 2
 # A chi-squared value that chance exceeds about once in a thousand times.
 _MIN_EVIDENCE = 10.0
+# In a large corpus even everyday words pass that test, so a feature must also raise the odds so much.
+_MIN_ODDS_RATIO = 3.0
 
 
 @dataclass(frozen=True)
 class Training:
     """Bounds on what a fit gathers in one place; counts and scores cover all documents.
 
-    ``max_candidates`` features are counted, ``max_features`` of them are weighed, and the weights
-    are fitted to the ``max_examples`` documents of least hash.
+    ``max_candidates`` features are counted and ``max_features`` of them are weighed. The fit sees
+    up to ``max_examples`` confirmed documents and as many unlabelled ones, chosen by hash.
     """
 
     max_candidates: int = 300_000
     max_features: int = 5_000
-    max_examples: int = 500_000
+    max_examples: int = 100_000
     learner: NonNegativePu = NonNegativePu()
 
 
@@ -84,9 +86,10 @@ def train_toxicity_model(
     """
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     ids = confirmed.select("doc_id", F.lit(True).alias("confirmed")).distinct()
-    ids = broadcast_if_small(*materialize_counted(ids))
+    drawn = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples)
+    ids = broadcast_if_small(*materialize_counted(drawn))
     texts = docs.select("doc_id", utf8())
-    lexicon = _telling_features(texts, texts.join(ids, "doc_id", "semi"), training)
+    lexicon = _telling_features(texts, texts.join(ids, "doc_id", "semi"), prior, training)
     if not len(lexicon.hashes):
         return ToxicityModel(lexicon, np.zeros(0), np.log(prior / (1 - prior)))
     examples = _examples(texts, ids, lexicon, training.max_examples)
@@ -103,7 +106,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(docs, ["doc_id"], lambda texts: [model.score(texts)], "score double")
 
 
-def _telling_features(texts: DataFrame, positives: DataFrame, training: Training) -> Lexicon:
+def _telling_features(
+    texts: DataFrame, positives: DataFrame, prior: float, training: Training
+) -> Lexicon:
     """Pick the features whose documents are confirmed far more often than others, by a G-test."""
     supported = (
         map_batches(positives, _count_features, "feature long, n long")
@@ -120,25 +125,26 @@ def _telling_features(texts: DataFrame, positives: DataFrame, training: Training
     expected = totals * positives.count() / (texts.count() + 1)
     misses = totals - hits
     surprise = hits * np.log(hits / expected) + misses * np.log(misses.clip(1) / (totals - expected))
-    evidence = 2 * surprise * (hits > expected)
+    least_lift = _MIN_ODDS_RATIO / (1 + (_MIN_ODDS_RATIO - 1) * prior)
+    evidence = 2 * surprise * (hits >= least_lift * expected)
     best = np.argsort(-evidence, kind="stable")[: training.max_features]
     return Lexicon(lexicon.hashes[best[evidence[best] >= _MIN_EVIDENCE]])
 
 
 def _examples(texts: DataFrame, confirmed: DataFrame, lexicon: Lexicon, limit: int) -> Examples:
-    """Reduce up to ``limit`` documents, and as many confirmed ones, to counted sets of features."""
+    """Reduce the confirmed documents, and about ``limit`` of all, to counted sets of features."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+    marked = texts.join(confirmed, "doc_id", "left").withColumn("drawn", draw * texts.count() < limit)
     found = map_texts(
-        texts, ["doc_id"], lambda batch: [to_lists(*lexicon.find(batch))], "features array<int>"
+        marked.where("confirmed OR drawn"),
+        ["confirmed", "drawn"],
+        lambda batch: [to_lists(*lexicon.find(batch))],
+        "features array<int>",
     )
-    marked, count = materialize_counted(found.join(confirmed, "doc_id", "left"))
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
-    is_positive = F.col("confirmed") & (draw * confirmed.count() < limit)
-    counted = marked.groupBy("features").agg(
-        F.count_if(is_positive).alias("positive"),
-        F.count_if(draw * count < limit).alias("unlabelled"),
+    counted = found.groupBy("features").agg(
+        F.count_if("confirmed").alias("positive"), F.count_if("drawn").alias("unlabelled")
     )
-    drawn = counted.where("positive + unlabelled > 0")
-    sets = drawn.orderBy(F.xxhash64("features")).limit(2 * limit).toArrow()
+    sets = counted.orderBy(F.xxhash64("features")).limit(2 * limit).toArrow()
     counts = (sets[name].to_numpy() for name in ("positive", "unlabelled"))
     return Examples(*from_lists(sets["features"]), *counts)
 
