@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,13 +22,14 @@ Batches = Iterator[pa.RecordBatch]
 _PIECE_BYTES = 256 << 10
 _BYTES_PER_ROW = 128
 _STRIPE = 512
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str | StructType
 ) -> DataFrame:
     """Like ``mapInArrow``, but ``work`` yields plain sequences of columns, in schema order."""
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow = to_arrow_schema(struct)
 
@@ -75,7 +76,7 @@ def map_texts(
 
 def keep_texts(rows: DataFrame, accepts: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
     """Keep the rows whose ``text`` is accepted; no other column passes through Python."""
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
 
     @F.arrow_udf("boolean")
     def accepted(texts: pa.Array) -> pa.Array:
@@ -115,5 +116,15 @@ def tally(rows: DataFrame, numbers: Callable[[list[bytes]], np.ndarray], size: i
     return counts.reshape(-1)[:size]
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and have texts sent a megabyte at a time unless the session says otherwise.
+
+    Buffers of that size are reused, while Spark's 64 MB take fresh memory on both sides each time.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "1m")
+
+
 def _as_type(values: Sequence, data_type: pa.DataType) -> pa.Array:
     return values.cast(data_type) if isinstance(values, pa.Array) else pa.array(values, data_type)
