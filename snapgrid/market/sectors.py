@@ -21,8 +21,12 @@ from snapgrid.plans.daily import best_grade, daily_names, daily_pers, daily_pric
 from snapgrid.sources.tables import KEY, Snapshots, usable_rows
 from snapgrid.storage import cached, materialize, materialize_counted
 
-# Values that lie this much closer to each other than to their origin would lose digits to it.
-_CROWDED = 1e-3
+# Clipping takes moments of a value's offset from its group's origin, in its group's unit. Both are
+# set anew if the values lie so close that digits would be lost, or their squares would not fit.
+_OFFSET = "({} - origin) / unit"
+_IS_OFF_SCALE = """min_per < max_per AND (
+    max_per - min_per < 1e-3 * abs(min_per - origin)
+    OR (max_per - min_per) / unit NOT BETWEEN 1e-100 AND 1e100)"""
 
 
 def daily_summary(valuations: DataFrame) -> DataFrame:
@@ -91,20 +95,22 @@ def clipped_pers(valuations: DataFrame, deviations: float = 3.0) -> DataFrame:
     group = [DATE, "sector"]
     settled: list[DataFrame] = []
     with cached(daily_pers(valuations).drop("code")) as values:
-        kept = values.selectExpr("*", "bigint(NULL) AS code_count", "0L AS rounds", "0D AS origin")
+        start = "bigint(NULL) AS code_count", "0L AS rounds", "0D AS origin", "1D AS unit"
+        kept = values.selectExpr("*", *start)
         while True:
             described = _with_next_step(kept.groupBy(*group).agg(*_kept_statistics(deviations)))
-            groups, unsettled = materialize_counted(described, "is_crowded OR has_outliers")
-            settled.append(groups.where("NOT (is_crowded OR has_outliers)"))
+            groups, unsettled = materialize_counted(described, "is_off_scale OR has_outliers")
+            settled.append(groups.where("NOT (is_off_scale OR has_outliers)"))
             if not unsettled:
                 break
-            bounds = broadcast_if_small(groups.where("is_crowded OR has_outliers"), unsettled)
+            bounds = broadcast_if_small(groups.where("is_off_scale OR has_outliers"), unsettled)
             kept = (
                 lookup(values, bounds, group, "inner")
                 .where("per BETWEEN min_per AND max_per")
-                .where("is_crowded OR abs(per - origin - centre) <= reach")
+                .where(f"is_off_scale OR abs({_OFFSET.format('per')} - centre) <= reach")
                 .withColumn("rounds", F.expr("rounds + int(has_outliers)"))
-                .withColumn("origin", F.expr("if(is_crowded, min_per, origin)"))
+                .withColumn("origin", F.expr("if(is_off_scale, min_per, origin)"))
+                .withColumn("unit", F.expr("if(is_off_scale, max_per - min_per, unit)"))
             )
     removed = (F.col("code_count") - F.col("kept_count")).alias("removed_count")
     return union_all(settled).select(
@@ -113,8 +119,8 @@ def clipped_pers(valuations: DataFrame, deviations: float = 3.0) -> DataFrame:
 
 
 def _kept_statistics(deviations: float) -> list[Column]:
-    """Describe a group's kept values; ``centre`` and ``reach`` are measured from its ``origin``."""
-    offset = F.col("per") - F.col("origin")
+    """Describe a group's kept values; ``centre`` and ``reach`` are those of their offsets."""
+    offset = F.expr(_OFFSET.format("per"))
     return [
         F.count("*").alias("kept_count"),
         F.coalesce(F.max("code_count"), F.count("*")).alias("code_count"),
@@ -129,9 +135,8 @@ def _kept_statistics(deviations: float) -> list[Column]:
 
 
 def _with_next_step(groups: DataFrame) -> DataFrame:
-    """Mark the groups that lose values, and those to measure again from their own minimum."""
-    farthest = "greatest(abs(min_per - origin - centre), abs(max_per - origin - centre))"
-    is_crowded = f"min_per < max_per AND max_per - min_per < {_CROWDED} * abs(min_per - origin)"
-    has_outliers = f"min_per < max_per AND NOT is_crowded AND {farthest} > reach"
-    marked = groups.withColumn("is_crowded", F.expr(is_crowded))
+    """Mark the groups that lose values, and those to measure again on a scale of their own."""
+    low, high = (f"abs({_OFFSET.format(end)} - centre)" for end in ("min_per", "max_per"))
+    has_outliers = f"min_per < max_per AND NOT is_off_scale AND greatest({low}, {high}) > reach"
+    marked = groups.withColumn("is_off_scale", F.expr(_IS_OFF_SCALE))
     return marked.withColumn("has_outliers", F.expr(has_outliers))
