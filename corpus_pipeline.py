@@ -27,7 +27,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those in which no language is more likely than not."""
+    """Drop documents without letters, and those in which no language is more likely than not."""
     return keep_identified(docs, train_language_model(docs))
 
 

@@ -1,7 +1,7 @@
 """Finding benchmark passages in training text, even with some of their words replaced.
 
 A *spaced seed* is a mask that hashes some words of a window and ignores the others, so a replaced
-word spoils only the seeds that look at it. Test and training text are joined on their seeds' hashes.
+word spoils only the seeds that look at it. Test and training text are joined on seed hashes.
 Each hit says how an item lies against a document, and that alignment is then compared word by word.
 
 The corpus is read once and never shuffled: a Bloom filter of bounded size lets through only the

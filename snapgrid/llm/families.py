@@ -99,13 +99,15 @@ class ExactCheck:
         )
 
     def _label_blocks(self, members: DataFrame, count: int) -> DataFrame:
-        """Return each node's ``label``, the least that it reaches in its block, and ``reaches_hub``."""
+        """Label each node by the least that it reaches in its block, and add ``reaches_hub``."""
         rows = self._with_texts(members, count).selectExpr(
             "*", "node AS label", "true AS probes", "0 AS size_class", "0 AS stray_block"
         )
         in_blocks = rows.withColumn("block", _deal("blocks", to_all=F.expr("node = hub")))
         found = self._confirm(in_blocks).groupBy(F.col("label").alias("node"))
-        return found.agg(F.min("least").alias("label"), F.bool_or("reaches_hub").alias("reaches_hub"))
+        return found.agg(
+            F.min("least").alias("label"), F.bool_or("reaches_hub").alias("reaches_hub")
+        )
 
     def _with_partner_sizes(self, members: DataFrame) -> DataFrame:
         """Keep the members that could have a link, with the range of their partner's size."""

@@ -124,8 +124,8 @@ def _sample(labelled: DataFrame, counts: Sequence[tuple[str, int]], quota: int)
     records = [(name, label, 3 * quota / count) for label, (name, count) in enumerate(counts)]
     shares = local_table(labelled.sparkSession, records, "lang string, label int, share double")
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
-    drawn = labelled.join(F.broadcast(shares), "lang").withColumn("draw", draw).where("draw < share")
-    distinct = drawn.select("label", "draw", "text").distinct()
+    drawn = labelled.join(F.broadcast(shares), "lang").withColumn("draw", draw)
+    distinct = drawn.where("draw < share").select("label", "draw", "text").distinct()
     return top_per_group(distinct, ["label"], ["draw"], quota, "place")
 
 

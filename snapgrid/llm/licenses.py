@@ -69,7 +69,7 @@ def scan_licenses(
 
 
 def summarize_spans(scanned: DataFrame) -> DataFrame:
-    """Condense :func:`scan_licenses` to the places of the names, all labels and the best coverage."""
+    """Condense :func:`scan_licenses` to the names' places, all labels and the best coverage."""
     names = F.filter("spans", lambda span: span["is_name"])
 
     def labels(spans: Column) -> Column:
@@ -160,7 +160,8 @@ class LicenseScanner:
         """Yield the best chains that cover enough of a notice and do not overlap each other."""
         size = self._sizes[template]
         least = max(self._chaining.min_words, self._chaining.min_coverage * size)
-        good = [found for found in _chains(matches, self._chaining.max_gap) if found.covered >= least]
+        chains = _chains(matches, self._chaining.max_gap)
+        good = [found for found in chains if found.covered >= least]
         taken: set[int] = set()
         for covered, first_word, last in sorted(good, reverse=True):
             if taken.isdisjoint(inside := range(first_word, last.end)):

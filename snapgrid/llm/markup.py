@@ -60,7 +60,7 @@ class Line:
 def page_lines(html: str, wide_gap: int) -> list[Line]:
     """Return the page's lines without scripts, styles and what declares itself to be furniture.
 
-    ``wide_gap`` blank lines surround an ``article`` or ``main``, and none are left inside the former.
+    ``wide_gap`` blank lines surround an ``article`` or ``main``; none are left inside the former.
     """
     page, position = _Page(wide_gap), 0
     while found := _MARKUP.search(html, position):
@@ -123,7 +123,8 @@ class _Page:
             return
         counts = self._blanks, self._chars, self._linked, self._links, self._headlines
         is_furniture = _is_furniture(name, attributes, self._in_article())
-        self._stack.append(_Element(name, is_furniture, len(self._lines), len(self._parts), *counts))
+        place = len(self._lines), len(self._parts)
+        self._stack.append(_Element(name, is_furniture, *place, *counts))
         self._open[name] += 1
         self._links += name == "a"
         self._headlines += name in ("h1", "main")

@@ -59,7 +59,8 @@ def near_copies(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> Da
         F.col("doc_id").cast("long"), _version().alias("version"), utf8()
     )
     signed = materialize(_sign(texts, resemblance))
-    first = F.min(F.struct(F.col("doc_id").alias("node"), "version", "n_shingles", "keys", "sketch"))
+    node = F.col("doc_id").alias("node")
+    first = F.min(F.struct(node, "version", "n_shingles", "keys", "sketch"))
     distinct = signed.where("n_shingles > 0").groupBy("fingerprint").agg(first.alias("first"))
     nodes = materialize(distinct.select("fingerprint", "first.*"))
     check = ExactCheck(
@@ -113,7 +114,7 @@ def _sign(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 
 def _families(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Return the nodes that have candidates, with their ``family`` and their ``closeness`` to it."""
+    """Return the nodes that have candidates, with their ``family`` and ``closeness`` to it."""
     links = resemblance.forest.candidates(nodes, resemblance.similarity)
     links = materialize(links.groupBy("node", "least").agg(F.sum("closeness").alias("closeness")))
     return materialize(

@@ -1,8 +1,8 @@
 """Learning from positive and unlabelled examples with a non-negative risk estimator.
 
 Unlabelled data mixes both classes, positives with a known share, the *prior*. The risk on negatives
-is therefore the risk on unlabelled data less the prior times that on positives. A flexible model can
-push this estimate below zero by memorising the positives, so training climbs back whenever it does.
+is therefore the risk on unlabelled data less the prior times that on positives. A flexible model
+can push this estimate below zero by memorising the positives, so training climbs back when it does.
 See Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017).
 """
 

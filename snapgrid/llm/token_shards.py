@@ -200,6 +200,7 @@ def _in_order(docs: DataFrame, from_files: bool) -> DataFrame:
     """Sort each task's rows, such that those of one ``origin`` are a range of ids of their own."""
     texts = docs.select(F.col("doc_id").cast("long"), utf8()).withColumn("tie", F.xxhash64("text"))
     if from_files:
+        # One row per file split is collected, of which Spark holds a list anyway.
         split = F.xxhash64(F.input_file_name(), F.input_file_block_start())
         ids = texts.select("doc_id").withColumn("origin", split).groupBy("origin")
         ranges = ids.agg(F.min("doc_id"), F.max("doc_id"), F.every(F.isnotnull("doc_id"))).collect()

@@ -83,7 +83,7 @@ class Encoder:
         return self._flattened([encoding.ids for encoding in encodings])
 
     def _words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Like :meth:`_whole`, but plain words go straight to the model, which halves their cost."""
+        """Like :meth:`_whole`, but plain words go straight to the model, which is faster."""
         tokenize, encode, lists = self._tokenizer.model.tokenize, self._tokenizer.encode, []
         for word in (word.decode(errors="replace") for word in words):
             if self._plain_word.fullmatch(word):
@@ -170,8 +170,9 @@ def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
 
 
 def _with_marks_apart(words: Words) -> Words:
-    """Cut words before the punctuation after a letter, which leaves a quarter fewer distinct ones."""
-    letters, marks = (np.frombuffer(words.folded.translate(t), bool) for t in (_IS_LETTER, _IS_MARK))
+    """Cut words before the punctuation after a letter, which leaves fewer distinct ones."""
+    letters = np.frombuffer(words.folded.translate(_IS_LETTER), bool)
+    marks = np.frombuffer(words.folded.translate(_IS_MARK), bool)
     cuts = np.flatnonzero(letters[:-1] & marks[1:]) + 1
     cut_words = np.searchsorted(words.starts, cuts) - 1
     starts = np.insert(words.starts, cut_words + 1, cuts)

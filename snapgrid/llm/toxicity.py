@@ -28,7 +28,7 @@ _PREFIX_BYTES = (6, 7)
 _MIN_SUPPORT = 2
 # A chi-squared value that chance exceeds about once in a thousand times.
 _MIN_EVIDENCE = 10.0
-# In a large corpus even everyday words pass that test, so a feature must also raise the odds so much.
+# In a large corpus even everyday words pass that test, so a feature must also raise the odds.
 _MIN_ODDS_RATIO = 3.0
 
 
@@ -123,8 +123,8 @@ def _telling_features(
     hits = candidates["n"].to_numpy()
     totals = tally(texts, lambda batch: lexicon.find(batch)[0], len(candidates))
     expected = totals * positives.count() / (texts.count() + 1)
-    misses = totals - hits
-    surprise = hits * np.log(hits / expected) + misses * np.log(misses.clip(1) / (totals - expected))
+    misses, expected_misses = totals - hits, totals - expected
+    surprise = hits * np.log(hits / expected) + misses * np.log(misses.clip(1) / expected_misses)
     least_lift = _MIN_ODDS_RATIO / (1 + (_MIN_ODDS_RATIO - 1) * prior)
     evidence = 2 * surprise * (hits >= least_lift * expected)
     best = np.argsort(-evidence, kind="stable")[: training.max_features]
@@ -134,7 +134,8 @@ def _telling_features(
 def _examples(texts: DataFrame, confirmed: DataFrame, lexicon: Lexicon, limit: int) -> Examples:
     """Reduce the confirmed documents, and about ``limit`` of all, to counted sets of features."""
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
-    marked = texts.join(confirmed, "doc_id", "left").withColumn("drawn", draw * texts.count() < limit)
+    is_drawn = draw * texts.count() < limit
+    marked = texts.join(confirmed, "doc_id", "left").withColumn("drawn", is_drawn)
     found = map_texts(
         marked.where("confirmed OR drawn"),
         ["confirmed", "drawn"],

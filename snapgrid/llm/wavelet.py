@@ -37,7 +37,8 @@ class BitPlane:
         blocks = np.zeros((len(values) // _BLOCK_BITS + 1, _BLOCK_WORDS), "<u8")
         octets = blocks.reshape(-1).view(np.uint8)
         for start in range(0, len(values), _STRIDE):
-            packed = np.packbits(values[start : start + _STRIDE] & 1 << shift != 0, bitorder="little")
+            bits = (values[start : start + _STRIDE] & 1 << shift) != 0
+            packed = np.packbits(bits, bitorder="little")
             octets[start // 8 : start // 8 + len(packed)] = packed
         return cls(len(values), blocks, bounds_of(np.bitwise_count(blocks).sum(1)).astype("<u4"))
 
@@ -58,7 +59,7 @@ class BitPlane:
         return self.length - int(self.ones_before[-1])
 
     def moves(self) -> Iterator[tuple[slice, np.ndarray, slice]]:
-        """Yield the moves that sort stably by this bit: a stride, places in it, and where they go."""
+        """Yield the moves that sort stably by this bit: a stride, places in it, their target."""
         octets, targets = self.blocks.reshape(-1).view(np.uint8), [0, self.zeros]
         for start in range(0, self.length, _STRIDE):
             count = min(_STRIDE, self.length - start)

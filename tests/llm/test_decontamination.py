@@ -4,7 +4,12 @@ import random
 from itertools import combinations
 
 from snapgrid.llm import decontamination
-from snapgrid.llm.decontamination import Overlap, drop_contaminated, find_overlaps, flag_contaminated
+from snapgrid.llm.decontamination import (
+    Overlap,
+    drop_contaminated,
+    find_overlaps,
+    flag_contaminated,
+)
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, edited, plain_words, prose, table
 
@@ -33,7 +38,8 @@ def planted_rows():
     chance = random.Random(0)
     for doc_id in range(150):
         item = chance.choice(ITEMS)[chance.choice([0, 0, 3]) :]
-        passage = edited(item, *chance.sample(range(len(item)), len(item) * chance.randrange(5) // 10))
+        edits = len(item) * chance.randrange(5) // 10
+        passage = edited(item, *chance.sample(range(len(item)), edits))
         before, after = (edited(prose(chance.random(), chance.choice([0, 3, 40]))) for _ in "12")
         yield doc_id, f"{before} {passage}. {after} {passage * (doc_id % 10 == 0)}"
 

@@ -71,7 +71,8 @@ def test_articles_equal_what_the_sample_pages_mark_as_such(results, data_root):
 def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, tmp_path):
     passage = prose(-1, 30)
     texts = [edited(prose(seed, 150)) for seed in range(10, 40)]
-    texts += [None, "", "404", texts[0], edited(prose(11, 150), 70), f"{texts[2][:300]} {edited(passage, 9)}"]
+    texts += [None, "", "404", texts[0], edited(prose(11, 150), 70)]
+    texts += [f"{texts[2][:300]} {edited(passage, 9)}"]
     rows = [(i, text, "xx" if i % 7 else None, [None, "a"][i % 2]) for i, text in enumerate(texts)]
     folder = data_folder(spark, tmp_path, [*rows, rows[3]], [(1, edited(passage))])
     docs, ids = jobs.read_table(spark, folder, "documents"), []

@@ -69,7 +69,9 @@ def test_a_stretch_runs_from_its_surge_to_its_dive():
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from("<p>|</p>|<div>|</div>|<a>|</a>|<nav>|<b id=ad>|x|<|>| ".split("|"))))
+@given(
+    st.lists(st.sampled_from("<p>|</p>|<div>|</div>|<a>|</a>|<nav>|<b id=ad>|x|<|>| ".split("|")))
+)
 def test_any_tag_soup_gives_trimmed_text(pieces):
     text = extract("".join(pieces))
     assert text == " ".join(text.split())

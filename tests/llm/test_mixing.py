@@ -69,7 +69,7 @@ def test_the_mix_repeats_whole_rows_as_planned(spark, plan):
 
 
 def test_named_weights_with_repeated_rows_and_null_ids(spark):
-    rows = [(1, "a b", "wanted"), (1, "a b", "wanted"), (None, "c", "wanted"), (2, "d " * 50, "not")]
+    rows = [*[(1, "a b", "wanted")] * 2, (None, "c", "wanted"), (2, "d " * 50, "not")]
     mixed = mix_sources(table(spark, rows, SCHEMA), Mixture(fixed_weights({"wanted": 1})))
     assert_same_rows(mixed.select("doc_id"), [(1,)] * 6 + [(None,)] * 3)
 

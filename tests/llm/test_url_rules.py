@@ -28,7 +28,8 @@ def test_the_longest_fitting_rule_decides(spark, at_scale):
     chance = random.Random(0)
 
     def host(most):
-        return ".".join(chance.choices(["a", "B", "ab", "a-b", "é", "😀"], k=chance.randint(1, most)))
+        labels = ["a", "B", "ab", "a-b", "é", "😀"]
+        return ".".join(chance.choices(labels, k=chance.randint(1, most)))
 
     def path(most):
         return "".join(chance.choices(["/", "/x", "/X", "/xy"], k=chance.randint(0, most)))
