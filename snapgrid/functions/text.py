@@ -34,7 +34,8 @@ CASE
         THEN format_string('%.0e', double({0}))
     ELSE replace(regexp_replace(
         regexp_replace(
-            java_method('com.fasterxml.jackson.core.io.NumberOutput', 'toString', double({0}), true),
+            java_method(
+                'com.fasterxml.jackson.core.io.NumberOutput', 'toString', double({0}), true),
             'E(?!-)', 'E+'),
         'E-(?=[0-9]$)', 'E-0'), 'E', 'e')
 END"""

@@ -98,32 +98,40 @@ def with_ranks(
     what earlier slices hold then comes from a row per group and slice.
     """
     outer = next(iter(groups.values()))
-    ranked = rows.repartitionByRange(*outer, value, spread_by).withColumn(SLICE, F.spark_partition_id())
+    in_ranges = rows.repartitionByRange(*outer, value, spread_by)
+    ranked = in_ranges.withColumn(SLICE, F.spark_partition_id())
     for name, group in groups.items():
         in_slice = Window.partitionBy(SLICE, *group).orderBy(value)
         ranked = ranked.withColumn(name, F.rank().over(in_slice).cast("long"))
     leaders = {name: F.count_if(F.col(name) == 1) for name in groups}
-    stored, most_groups = materialize_observed(ranked, **leaders)
+    stored, most_offsets = materialize_observed(ranked, **leaders)
     result = stored
     for name, group in groups.items():
-        whole = Window.partitionBy(*group)
-        before = whole.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        # The greatest value so far, where it first occurs: a later slice may go on with its ties.
-        last_tie = F.struct("_value", (-F.col("_earlier") - F.col("_rank")).alias("negated_rank"))
-        offsets = (
-            stored.groupBy(SLICE, *group)
-            .agg(F.count("*").alias("_rows"), F.max(value).alias("_value"), F.max(name).alias("_rank"))
-            .withColumn("_earlier", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-            .withColumn("_tie", F.max(last_tie).over(before))
-            .select(SLICE, *group, "_earlier", "_tie", F.sum("_rows").over(whole).alias(f"{name}_of"))
-        )
-        goes_on = F.col("_tie._value") == F.col(value)
-        rank = F.when(goes_on, -F.col("_tie.negated_rank")).otherwise(F.col("_earlier") + F.col(name))
-        joined = lookup(result, broadcast_if_small(offsets, most_groups[name]), [SLICE, *group])
-        result = joined.withColumn(name, rank).drop("_earlier", "_tie")
+        offsets = broadcast_if_small(_rank_offsets(stored, group, value, name), most_offsets[name])
+        tied = F.when(F.col("_tie._value") == F.col(value), -F.col("_tie.negated_rank"))
+        rank = tied.otherwise(F.col("_earlier") + F.col(name))
+        result = lookup(result, offsets, [SLICE, *group]).withColumn(name, rank)
+        result = result.drop("_earlier", "_tie")
     return result.drop(SLICE)
 
 
+def _rank_offsets(ranked: DataFrame, group: Sequence[str], value: str, rank: str) -> DataFrame:
+    """Per slice of a group, count the ``_earlier`` rows and find their last ``_tie``.
+
+    That is their greatest value with its rank in the whole group, which the slice may continue.
+    """
+    whole = Window.partitionBy(*group)
+    before = whole.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    last_tie = F.struct("_value", (-F.col("_earlier") - F.col("_rank")).alias("negated_rank"))
+    return (
+        ranked.groupBy(SLICE, *group)
+        .agg(F.count("*").alias("_rows"), F.max(value).alias("_value"), F.max(rank).alias("_rank"))
+        .withColumn("_earlier", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+        .withColumn("_tie", F.max(last_tie).over(before))
+        .select(SLICE, *group, "_earlier", "_tie", F.sum("_rows").over(whole).alias(f"{rank}_of"))
+    )
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number all rows from 1 in the given order; rows that tie take consecutive numbers."""
     ids = {SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}

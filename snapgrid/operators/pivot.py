@@ -78,7 +78,7 @@ class Pivot:
         return HotKeys.of(sizes, keys, rows_per_entity(rows.sparkSession))
 
     def whole(self, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
-        """Pivot each entity in one task, shuffling by some of the keys for a later join to reuse."""
+        """Pivot each entity in one task, shuffling by keys that a later join can reuse."""
         observations = self._observations(rows, keys)
         if not self.dates:
             return observations.select(*map(quoted, keys))

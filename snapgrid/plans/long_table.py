@@ -49,7 +49,7 @@ def long_table(listings: DataFrame, *facts: DataFrame) -> DataFrame:
 def long_table_to_pivot(
     tables: Sequence[DataFrame], entity: Sequence[str]
 ) -> tuple[DataFrame, bool]:
-    """Like :func:`long_table`, also telling whether an entity may pivot to too many rows for a task.
+    """Like :func:`long_table`, also telling whether an entity may be too large for one task.
 
     One count over the tables' keys answers that and finds the join's hot keys. If the answer is
     yes, the rows are stored, so that looking for those entities does not run the join again.

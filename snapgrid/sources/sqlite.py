@@ -50,9 +50,8 @@ class SqliteFile:
             self._local = _LocalFile(address.removeprefix("file:"), is_shipped=False)
         else:
             # Spark ships a name only once per application, so each version needs a new one.
-            name = f"{uuid.uuid4().hex}.db"
-            copy = storage.copy_file(spark, address, f"{storage.new_folder(spark, 'sqlite')}/{name}")
-            spark.sparkContext.addFile(copy)
+            folder, name = storage.new_folder(spark, "sqlite"), f"{uuid.uuid4().hex}.db"
+            spark.sparkContext.addFile(storage.copy_file(spark, address, f"{folder}/{name}"))
             self._local = _LocalFile(name, is_shipped=True)
         ship_library(spark)
 
@@ -136,14 +135,15 @@ def _pieces(
     database: sqlite3.Connection, source: str, period: Period, rows_per_task: int
 ) -> Iterator[str]:
     """Cut a period into conditions on ranges of row ids, reading nothing but indexes."""
-    first_day, last_day = map(day_key, period)
+    start, end = map(day_key, period)
     # A date may be stored as text or as an integer. Only a bare comparison can use an index.
-    dated = f"{DATE} BETWEEN '{first_day}' AND '{last_day}' OR {DATE} BETWEEN {first_day} AND {last_day}"
+    dated = f"{DATE} BETWEEN '{start}' AND '{end}' OR {DATE} BETWEEN {start} AND {end}"
     by_date = (
         f"SELECT quote({DATE}), min(rowid), max(rowid) FROM {source} WHERE {dated} "
         f"GROUP BY 1, rowid / {rows_per_task}"
     )
-    if any(step[3].startswith("SEARCH") for step in database.execute(f"EXPLAIN QUERY PLAN {by_date}")):
+    plan = database.execute(f"EXPLAIN QUERY PLAN {by_date}")
+    if any(detail.startswith("SEARCH") for *_, detail in plan):
         for day, first, last in database.execute(by_date).fetchall():
             yield f"{DATE} = {day} AND rowid BETWEEN {first} AND {last}"
         return

@@ -90,7 +90,7 @@ class Table:
         """
         require_columns(rows, set(self.schema().names).difference(optional), self.name)
         stored = {field.name: field for field in rows.schema}
-        kept = [self._kept(field, stored[field.name]) for field in self.fields if field.name in stored]
+        kept = [self._kept(f, stored[f.name]) for f in self.fields if f.name in stored]
         return with_schema(rows, StructType(kept))
 
     def location(self, data_dir: str) -> str:

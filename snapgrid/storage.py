@@ -71,7 +71,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def full_address(spark: SparkSession, path: str) -> str:
-    """Return an absolute path with its scheme, which by default is that of the cluster's storage."""
+    """Return an absolute path with its scheme, by default that of the cluster's storage."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
 

@@ -54,20 +54,22 @@ class CorrectedValuations:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = VersionedTable(spark, path, _STORED_UPDATE)
-        self._streamed = RunningAggregate(spark, f"{path}/streamed", _STORED_UPDATE, winning_updates)
+        self._streamed = RunningAggregate(
+            spark, f"{path}/streamed", _STORED_UPDATE, winning_updates
+        )
 
     def create(self, valuations: DataFrame) -> None:
         """Start the table from the usable valuations, unless an earlier run has done so."""
         self._table.create(usable_rows(valuations))
 
     def merge(self, updates: DataFrame) -> None:
-        """Write each date that the usable corrections touch once more. Safe to repeat or to stop."""
+        """Rewrite, once, each date that the corrections touch. Safe to repeat or to stop."""
         arriving = usable_rows(updates)
         if touched := snapshot_dates(arriving):
             self._table.rewrite(touched, lambda stored: _corrected(stored, arriving))
 
     def merge_batch(self, updates: DataFrame, batch: int) -> None:
-        """Store the winners of a stream's batch beside the dates, which it would be slow to rewrite."""
+        """Store the winners of a stream's batch beside the dates, without rewriting those."""
         self._streamed.add(usable_rows(updates), batch)
 
     def read(self) -> DataFrame:

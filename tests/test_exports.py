@@ -152,7 +152,8 @@ def test_delivered_values_reach_the_sheet_as_they_were_written(spark, tmp_path):
     cells = jobs.export_values_as_delivered(spark, data, output)
     first = dict(price="1,234.0円", per="--", yield_rate="NaN", pbr="100", rating="A", sales="1e3")
     expected = [(date(2025, 9, 16), "7", "", "Tech", *cell) for cell in first.items()]
-    expected += [(date(2025, 9, 17), "7", "", "", *c) for c in (("scale", "4.50"), ("risk", "[0, 1]"))]
+    second = dict(scale="4.50", risk="[0, 1]")
+    expected += [(date(2025, 9, 17), "7", "", "", *cell) for cell in second.items()]
     assert_same_rows(cells, expected)
     assert {row[0] for row in grid(output)[1]} == {"20250917,20250916"}
 

@@ -33,4 +33,5 @@ def test_a_tie_that_spans_many_slices_shares_one_rank_without_a_large_join(spark
     expected = [("a", 1.0, 1, 1), ("a", 2.0, 4, 4), ("a", 3.0, 206, 204)]
     expected += [(None, 2.0, 4, 1), (None, 4.0, 207, 3)]
     assert "SortMergeJoin" not in physical_plan(ranks)
-    assert_same_rows(ranks.select("sector", "per", "market_rank", "sector_rank").distinct(), expected)
+    distinct = ranks.select("sector", "per", "market_rank", "sector_rank").distinct()
+    assert_same_rows(distinct, expected)

@@ -60,7 +60,8 @@ def test_the_long_table_is_the_same_from_storage_that_is_not_mounted(spark, mark
     write_database(tmp_path / "market.db", market)
     with settings(spark, {"fs.viewfs.mounttable.remote.link./data": tmp_path.as_uri()}):
         database = SqliteFile(spark, "viewfs://remote/data/market.db")
-    joined, expected = long_table(*database.snapshots(PERIOD, NAMES)), long_table(*market.within(PERIOD))
+    joined = long_table(*database.snapshots(PERIOD, NAMES))
+    expected = long_table(*market.within(PERIOD))
     assert joined.dtypes == expected.dtypes
     assert_same_rows(joined, expected)
 

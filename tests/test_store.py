@@ -120,7 +120,7 @@ def test_a_merge_that_stops_while_committing_loses_nothing(spark, tmp_path, monk
     assert_same_rows(merged, corrections.apply_updates(valuations, change))
 
 
-def test_a_running_aggregate_writes_only_its_batch_and_folds_older_ones(spark, tmp_path, monkeypatch):
+def test_a_running_aggregate_writes_its_batch_and_folds_older_ones(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "_FOLDED_AT_ONCE", 2)
     schema = StructType.fromDDL("key long, n long")
     table = batches.RunningAggregate(
@@ -138,7 +138,9 @@ def test_a_running_aggregate_writes_only_its_batch_and_folds_older_ones(spark, t
 def test_refreshes_on_one_output_add_up_in_any_order(spark, awkward_dir, tmp_path):
     days = ("20250812", "20250808")
     for day in days:
-        refreshed = jobs.refresh_long_table(spark, awkward_dir, fetched_on=day, output=str(tmp_path))
+        refreshed = jobs.refresh_long_table(
+            spark, awkward_dir, fetched_on=day, output=str(tmp_path)
+        )
     before = data_files(tmp_path)
     jobs.refresh_long_table(spark, awkward_dir, fetched_on="20240101", output=str(tmp_path))
     assert data_files(tmp_path) == before
