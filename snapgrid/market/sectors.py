@@ -124,8 +124,7 @@ def _kept_statistics(deviations: float) -> list[Column]:
     return [
         F.count("*").alias("kept_count"),
         F.coalesce(F.max("code_count"), F.count("*")).alias("code_count"),
-        F.max("rounds").alias("rounds"),
-        F.max("origin").alias("origin"),
+        *[F.max(name).alias(name) for name in ("rounds", "origin", "unit")],
         F.avg("per").alias("mean_per"),
         F.min("per").alias("min_per"),
         F.max("per").alias("max_per"),
