@@ -124,7 +124,7 @@ class _SeedFilter:
 
     @classmethod
     def of(cls, seeds: DataFrame) -> _SeedFilter:
-        """Build the filter on the executors; the driver gets at most one row per word."""
+        """Build the filter on the executors; at most one row per word is collected."""
         index_bits = (min(max(8 * seeds.count(), 2), _MAX_FILTER_WORDS) - 1).bit_length()
         shift = 64 - index_bits
         bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {n}) & 63))" for n in (22, 28, 34))
