@@ -18,10 +18,11 @@ from snapgrid.functions.names import quoted, row_hash
 from snapgrid.operators.columns import local_table
 from snapgrid.operators.lookups import broadcast_if_small, lookup
 from snapgrid.operators.ordering import cut_into_slices, nulls_last, number_rows, running_totals
-from snapgrid.storage import materialize, materialize_counted
+from snapgrid.storage import materialize, materialize_counted, materialize_observed
 
 Weigher = Callable[[DataFrame], DataFrame]
 
+_DOCUMENT = ["doc_id", "content"]
 _WORD = r"[^\x20\x09-\x0D]+"
 # Copies are summed as integers of this many units each, so no rerun can round differently.
 _UNIT = 1 << 24
@@ -67,16 +68,17 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Decide how many ``copies`` of each document the mix takes, without moving any text.
 
     Returns ``doc_id``, its ``size`` in words, its source's ``source_size`` and ``target``, the
-    words ``taken``, ``copies``, ``source``, and a hash of source and text, ``content``.
+    words ``taken``, ``copies``, ``source``, ``n_rows``, and a hash of source and text, ``content``.
 
     A null or empty text has size 0, and a null source is a source like any other. Nothing is taken
     from a source without words. Rows that agree in ``doc_id``, source and text are one document,
-    and a null ``doc_id`` is an id like any other. Other columns are ignored, and an empty table
-    gives no rows. The result does not depend on the order or the partitioning of the input.
+    counted in ``n_rows``, and a null ``doc_id`` is an id like any other. Other columns are ignored,
+    and an empty table gives no rows. The result does not depend on the order or the partitioning
+    of the input.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     measured = docs.select("doc_id", "source", size.alias("size"), _content().alias("content"))
-    sizes = materialize(measured.distinct())
+    sizes = materialize(measured.groupBy(*measured.columns).agg(F.count("*").alias("n_rows")))
     sources = _targets(sizes, mixture)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0))
     expected = lookup(sizes, sources, ["source"]).withColumns(
@@ -98,6 +100,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
         (copies * F.col("size")).alias("taken"),
         copies.alias("copies"),
         "source",
+        "n_rows",
         "content",
     )
 
@@ -105,12 +108,24 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Return the rows of ``docs``, all columns unchanged, as often as :func:`plan_mix` decides.
 
-    Each row of a repeated document gets that many copies.
+    Of a repeated document's rows one stands for all, the greatest as text, so repeats can push
+    neither a source past its target nor a document past ``max_epochs``.
     """
-    chosen = plan_mix(docs, mixture).where("copies > 0").select("doc_id", "content", "copies")
+    planned = plan_mix(docs, mixture).where("copies > 0").select(*_DOCUMENT, "copies", "n_rows")
+    chosen, counts = materialize_observed(
+        planned, single=F.count_if(F.col("n_rows") == 1), repeated=F.count_if(F.col("n_rows") > 1)
+    )
     whole = F.struct(*map(quoted, docs.columns)).alias("whole")
     keyed = docs.select("doc_id", _content().alias("content"), whole)
-    taken = lookup(keyed, broadcast_if_small(*materialize_counted(chosen)), ["doc_id", "content"])
+
+    def rows_of(documents: DataFrame, count: int) -> DataFrame:
+        return lookup(keyed, broadcast_if_small(documents, count), _DOCUMENT, "inner")
+
+    taken = rows_of(chosen.where("n_rows = 1"), counts["single"]).select("whole", "copies")
+    if counts["repeated"]:
+        repeats = rows_of(chosen.where("n_rows > 1"), counts["repeated"])
+        one = F.max_by("whole", F.col("whole").cast("string")).alias("whole")
+        taken = taken.union(repeats.groupBy(*_DOCUMENT, "copies").agg(one).select(*taken.columns))
     once_per_copy = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
     return taken.select("whole", once_per_copy).select("whole.*")
 

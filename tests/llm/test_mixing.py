@@ -71,7 +71,16 @@ def test_the_mix_repeats_whole_rows_as_planned(spark, plan):
 def test_named_weights_with_repeated_rows_and_null_ids(spark):
     rows = [*[(1, "a b", "wanted")] * 2, (None, "c", "wanted"), (2, "d " * 50, "not")]
     mixed = mix_sources(table(spark, rows, SCHEMA), Mixture(fixed_weights({"wanted": 1})))
-    assert_same_rows(mixed.select("doc_id"), [(1,)] * 6 + [(None,)] * 3)
+    assert_same_rows(mixed.select("doc_id"), [(1,)] * 3 + [(None,)] * 3)
+
+
+def test_repeated_rows_do_not_push_a_source_past_its_target(spark, plan):
+    rows = [(*row, None) for row in corpus()]
+    repeats = [(*row, crawl) for row in corpus()[:700:7] for crawl in range(7)]
+    docs = table(spark, rows + repeats, f"{SCHEMA}, crawl int")
+    mixed = mix_sources(docs.selectExpr("*", "map('crawl', crawl) AS n_rows"), MIXTURE)
+    planned = Counter({row.doc_id: row.copies for row in plan})
+    assert Counter(row.doc_id for row in mixed.collect()) == +planned
 
 
 def test_an_empty_table_gives_no_rows(spark):
