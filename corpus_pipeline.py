@@ -3,6 +3,9 @@
 Each stage takes all that the one before it kept. Its result is written to the cluster's shared
 folder and read again, so losing an executor never repeats more than part of one stage.
 
+Every stage gives no rows for an empty table, and processes texts whole, however long. All but the
+last pass further columns through unchanged, whatever their names.
+
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER
 """
 
@@ -27,27 +30,44 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those in which no language is more likely than not."""
+    """Drop documents without letters, and those in which no language is more likely than not.
+
+    Null and empty texts have no letters. A row with a null ``lang`` is judged but not learnt from;
+    if no row has one, no language is known and nothing stays. Repeated rows are judged alike.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    The first is the smallest ``doc_id``, and of rows that share it one stays. Null and blank texts
+    are copies of nothing, and rows without an id all stay.
+    """
     return drop_near_copies(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the data folder's benchmark."""
+    """Drop the documents that hold a passage of the data folder's benchmark.
+
+    Null and empty texts hold none. Rows that share a ``doc_id``, even a null one, go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words."""
+    """Leave out or repeat documents until each source has its share of the words.
+
+    A null source is a source, a null text has no words, and repeated rows are one document.
+    """
     return mix_sources(docs, MIXTURE)
 
 
 def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token shards, and list each row as the files hold it, with their ``folder``."""
+    """Write the token shards, and list each row as the files hold it, with their ``folder``.
+
+    Repeated rows are all stored, null ids first. A null or empty text is just the end id.
+    """
     store = write_token_shards(docs, new_folder(spark, "tokens"), word_vocabulary())
     return store.checksums().withColumn("folder", F.lit(store.folder))
 
