@@ -11,7 +11,7 @@ import corpus_pipeline
 from snapgrid import crosscheck
 from snapgrid.llm import jobs
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.llm.corpus import edited, prose, table
+from tests.llm.corpus import ODD_TEXTS, edited, prose, table
 from tests.running import in_background
 
 STATEMENTS = crosscheck.statements("snapgrid.llm")
@@ -89,5 +89,24 @@ def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, tmp_path):
     assert [row.doc_id for row in docs.orderBy("start").collect()] == ids[3]
 
 
+def test_every_stage_takes_odd_rows_and_columns_named_like_its_own(spark, tmp_path):
+    texts = [*(edited(prose(seed, 60)) for seed in range(12)), *ODD_TEXTS, "long " * 100_000]
+    rows = [(i, text, "xx" if i % 5 else None, None) for i, text in enumerate(texts)]
+    rows += [rows[1], (None, "no id", None, None), (None, None, None, None)]
+    folder = data_folder(spark, tmp_path, [], [(1, edited(prose(99, 30))), (None, None)])
+    stages = dict(corpus_pipeline.STAGES)
+
+    def run(session, name):
+        return stages[name](session, table(session, rows, DOCUMENTS), folder).collect()
+
+    with in_background(spark, stages, run) as running:
+        kept = {name: outcome.result() for name, outcome in running.items()}
+    assert len(kept.pop("token_output")) == len(rows)
+    given = set(table(spark, rows, DOCUMENTS).collect())
+    clean = {row for row in given if row.doc_id in range(12)}
+    for name, found in kept.items():
+        assert clean <= set(found) <= given, name
+
+
 def test_the_pipeline_accepts_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [])).isEmpty()
