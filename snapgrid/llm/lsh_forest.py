@@ -4,6 +4,9 @@ Each tree reads its own few bytes of the MinHash signatures as a key. Sorting by
 leaves side by side, so the documents with the longest common prefix are neighbours. Where documents
 are sparse a short prefix makes them candidates, and where they crowd it takes a longer one. The
 work per document is therefore the same everywhere, and a crowd simply spans more sorted ranges.
+
+The leaves under one shortest prefix are a *branch*. In a crowded branch two near copies may lie any
+distance apart, so all its leaves are candidates of each other, whatever their sketches say.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from pyspark.sql import functions as F
 from snapgrid.llm.arrays import least_connected, to_lists
 from snapgrid.llm.minhash import ShingleSets
 from snapgrid.llm.tasks import Batches, map_batches
+from snapgrid.operators.lookups import broadcast_if_small, lookup
+from snapgrid.storage import materialize_counted
 
 # A key is 64 bits: the tree's number, then so many bytes of the signature.
 _MAX_DEPTH = 7
@@ -60,13 +65,25 @@ class Forest:
 
         Returns no pairs, but for each stretch of a tree a link from every ``node`` with candidates
         to the ``least`` node they lead to. ``closeness`` adds up how well its candidates agree.
+        A branch of more than ``neighbours`` leaves is linked whole, by one link per leaf.
         """
         leaves = signed.select(F.explode_outer("keys").alias("key"), "node", "sketch")
-        return map_batches(
-            leaves.orderBy("key", "node"),
+        leaves = leaves.withColumn("branch", F.shiftright("key", 8 * (_MAX_DEPTH - self.min_depth)))
+        branches = leaves.groupBy("branch").agg(
+            F.min("node").alias("least"), F.count("*").alias("size")
+        )
+        crowds, count = materialize_counted(branches.where(F.col("size") > self.neighbours))
+        leaves = lookup(leaves, broadcast_if_small(crowds.drop("size"), count), ["branch"])
+        crowded = F.col("least").isNotNull()
+        # Only a crowded branch may span tasks: the pairs of any other must meet in one sweep.
+        spread = [F.when(crowded, F.col(name)) for name in ("key", "node")]
+        in_order = leaves.repartitionByRange("branch", *spread).sortWithinPartitions("key", "node")
+        swept = map_batches(
+            in_order.select("key", "node", "sketch"),
             lambda batches: self._sweep(batches, similarity),
             "node long, least long, closeness long",
         )
+        return swept.union(leaves.where(crowded).selectExpr("node", "least", "0L AS closeness"))
 
     def neighbour_pairs(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield the positions of sorted keys that share the prefix which their region calls for.

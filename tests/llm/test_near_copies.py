@@ -71,6 +71,24 @@ def test_a_crowd_that_only_shares_a_template_is_not_compared_across_blocks(spark
     assert set() < compared <= set(range(-5, 6))
 
 
+def test_near_copies_meet_across_a_crowd_that_shares_their_passage(spark, at_scale):
+    passage, last = prose(0, 104), 4001
+    rows = [(seed, edited(passage + prose(seed, 80))) for seed in range(2, last)]
+    pair = [(seed, edited(passage + prose(seed, 8))) for seed in (1, last)]
+    assert brute_force(pair, 85)[1] == (last, 108, 1, False)
+    dropped = near_copies(table(spark, rows + pair), Resemblance(0.85)).where("NOT kept")
+    assert_same_rows(dropped.select("doc_id", "component_id"), [(last, 1)])
+
+
+@pytest.mark.parametrize("size", [2, 16, 17, 18, 200])
+@pytest.mark.parametrize("step", [0, 1 << 16], ids=["equal keys", "equal prefixes"])
+def test_the_two_ends_of_a_branch_of_any_size_are_linked(spark, at_scale, size, step):
+    sketches = [random.Random(node % (size - 1)).randbytes(63) for node in range(size)]
+    rows = [(n, [0x00_55555555_000000 + n * step], sketch) for n, sketch in enumerate(sketches)]
+    signed = spark.createDataFrame(rows, "node long, keys array<long>, sketch binary")
+    assert (size - 1, 0) in Forest().candidates(signed, 0.85).select("node", "least").collect()
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     words, other = prose(0, 200), edited(prose(1, 30))
     rows = [(2, edited(words)), (3, edited(words, 9)), (5, other), (5, other), (6, other)]
