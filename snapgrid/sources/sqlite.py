@@ -58,10 +58,16 @@ class SqliteFile:
     def snapshots(
         self, period: Period | str, names: Mapping[str, str] | None = None, as_text: bool = False
     ) -> Snapshots:
-        """Read listings, valuations and ratings; ``names`` says what the database calls them."""
-        stored = [(table, (names or {}).get(table.name)) for table in SNAPSHOT_TABLES]
-        reads = [partial(self.read, table, period, name, as_text) for table, name in stored]
-        return Snapshots(*side_by_side(self._spark, reads))
+        """Read listings, valuations and ratings; ``names`` says what the database calls them.
+
+        Fetching is the slow part, so the rows land once in the shared folder for all later passes.
+        """
+
+        def land(table: Table) -> DataFrame:
+            return storage.materialize(self.read(table, period, stored.get(table.name), as_text))
+
+        stored = names or {}
+        return Snapshots(*side_by_side(self._spark, [partial(land, t) for t in SNAPSHOT_TABLES]))
 
     def read(
         self, table: Table, period: Period | str, name: str | None = None, as_text: bool = False
@@ -80,13 +86,32 @@ class SqliteFile:
                 raise ValueError(f"There is no table {source} in {self._path}")
             if missing := set(columns) - present:
                 raise MissingColumnsError(f"{source} of {self._path}", missing)
-            conditions = _pieces(database, source, resolve_period(period), self._rows_per_task)
-            pieces = [f"{source} WHERE {condition}" for condition in conditions]
+            pieces = self._pieces(database, source, resolve_period(period))
         rows = self._select({column: column for column in columns}, pieces)
         if table.metrics and not as_text:
             rows = with_schema(rows, self._schema(table, pieces))
         return in_period(rows, period)
 
+    def _pieces(self, database: sqlite3.Connection, source: str, period: Period) -> list[str]:
+        """Cut a period into ranges of row ids; a date index is walked by one task per date."""
+        start, end = map(day_key, period)
+        # A date may be stored as text or as an integer. Only a bare comparison can use an index.
+        spans = [(f"'{start}'", f"'{end}'"), (start, end)]
+        dated = " OR ".join(f"{DATE} BETWEEN {low} AND {high}" for low, high in spans)
+        plan = database.execute(f"EXPLAIN QUERY PLAN SELECT rowid FROM {source} WHERE {dated}")
+        if any(detail.startswith("SEARCH") for *_, detail in plan):
+            by_day = [
+                f"{source} WHERE {DATE} = {day} GROUP BY rowid / {self._rows_per_task}"
+                for day in _stored_days(database, source, spans)
+            ]
+            bounds = {"day": f"quote({DATE})", "low": "min(rowid)", "high": "max(rowid)"}
+            found = self._select(bounds, by_day).collect()
+            ranges = [(f"{DATE} = {day}", low, high) for day, low, high in found]
+        else:
+            found = _row_id_ranges(database, source, self._rows_per_task)
+            ranges = [(dated, low, high) for low, high in found]
+        return [f"{source} WHERE ({on}) AND rowid BETWEEN {a} AND {b}" for on, a, b in ranges]
+
     def _schema(self, table: Table, pieces: Sequence[str]) -> str:
         types = {field.name: field.dataType.simpleString() for field in table.fields}
         per_piece = self._select({m: _KINDS.format(m) for m in table.metrics}, pieces).collect()
@@ -131,25 +156,28 @@ class _LocalFile:
         return closing(sqlite3.connect(f"{path.resolve().as_uri()}?mode=ro", uri=True))
 
 
-def _pieces(
-    database: sqlite3.Connection, source: str, period: Period, rows_per_task: int
-) -> Iterator[str]:
-    """Cut a period into conditions on ranges of row ids, reading nothing but indexes."""
-    start, end = map(day_key, period)
-    # A date may be stored as text or as an integer. Only a bare comparison can use an index.
-    dated = f"{DATE} BETWEEN '{start}' AND '{end}' OR {DATE} BETWEEN {start} AND {end}"
-    by_date = (
-        f"SELECT quote({DATE}), min(rowid), max(rowid) FROM {source} WHERE {dated} "
-        f"GROUP BY 1, rowid / {rows_per_task}"
-    )
-    plan = database.execute(f"EXPLAIN QUERY PLAN {by_date}")
-    if any(detail.startswith("SEARCH") for *_, detail in plan):
-        for day, first, last in database.execute(by_date).fetchall():
-            yield f"{DATE} = {day} AND rowid BETWEEN {first} AND {last}"
-        return
+def _stored_days(
+    database: sqlite3.Connection, source: str, spans: Sequence[tuple[str, str]]
+) -> list[str]:
+    """Return the dates stored in these spans as SQL literals, by one index lookup for each."""
+    days = set()
+    for start, end in spans:
+        until_end = f"SELECT {DATE}, quote({DATE}) FROM {source} WHERE {DATE} <= {end} AND {DATE}"
+        found = database.execute(f"{until_end} >= {start} ORDER BY 1 LIMIT 1").fetchone()
+        while found:
+            day, literal = found
+            days.add(literal)
+            found = database.execute(f"{until_end} > ? ORDER BY 1 LIMIT 1", [day]).fetchone()
+    return sorted(days)
+
+
+def _row_id_ranges(
+    database: sqlite3.Connection, source: str, length: int
+) -> Iterator[tuple[int, int]]:
+    """Cover a table with ranges of row ids, by one lookup for each."""
     (first,) = database.execute(f"SELECT min(rowid) FROM {source}").fetchone()
     while first is not None:
-        last = min(first + rows_per_task, 2**63) - 1
-        yield f"({dated}) AND rowid BETWEEN {first} AND {last}"
+        last = min(first + length, 2**63) - 1
+        yield first, last
         following = f"SELECT min(rowid) FROM {source} WHERE rowid > {last}"
         (first,) = database.execute(following).fetchone()

@@ -56,6 +56,31 @@ def test_a_date_index_confines_the_tasks_to_the_selected_rows(spark, market, tmp
     assert_same_rows(rows, in_period(market.listings, "20250804"))
 
 
+def test_planning_leaves_the_walk_through_the_index_to_tasks(spark, market, tmp_path, monkeypatch):
+    index = "CREATE INDEX by_date ON pages (target_date)"
+    doubled = ["INSERT INTO pages SELECT * FROM pages"] * 10
+    mixed = "UPDATE pages SET target_date = 20250804 WHERE target_date = '20250804' AND rowid % 3"
+    file = write_database(tmp_path / "market.db", market, *doubled, mixed, index)
+    steps, connect = [], sqlite3.connect
+
+    def watched(*arguments, **options):
+        database = connect(*arguments, **options)
+        database.set_progress_handler(lambda: steps.append(1), 1)
+        return database
+
+    monkeypatch.setattr(sqlite3, "connect", watched)
+    rows = SqliteFile(spark, file, rows_per_task=5000).read(LISTINGS, PERIOD, "pages")
+    assert 0 < len(steps) < 1000
+    assert_same_rows(rows, in_period(market.listings, PERIOD).collect() * 1024)
+
+
+def test_snapshots_are_fetched_only_once(spark, market, tmp_path):
+    file = write_database(tmp_path / "market.db", market)
+    snapshots = SqliteFile(spark, file).snapshots(PERIOD, NAMES)
+    (tmp_path / "market.db").write_bytes(b"")
+    assert_same_rows(long_table(*snapshots), long_table(*market.within(PERIOD)))
+
+
 def test_the_long_table_is_the_same_from_storage_that_is_not_mounted(spark, market, tmp_path):
     write_database(tmp_path / "market.db", market)
     with settings(spark, {"fs.viewfs.mounttable.remote.link./data": tmp_path.as_uri()}):
