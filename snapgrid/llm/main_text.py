@@ -2,7 +2,8 @@
 
 With the markup gone, the text length summed over a sliding window of lines is high and unbroken
 across the article, and low or broken around it. The article lies between the *surge*, where that
-sum rises above a threshold, and the *dive*, where it next falls to zero.
+sum rises above a threshold, and the *dive*, where it next falls to zero. An article in sections has
+several such stretches, which the containers around them hold together.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from itertools import accumulate, groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapgrid.llm.markup import page_lines
+from snapgrid.llm.markup import Line, page_lines
 from snapgrid.llm.tasks import map_texts
 
 
@@ -22,7 +23,8 @@ from snapgrid.llm.tasks import map_texts
 class LineBlocks:
     """A block is ``window`` lines, and surges at ``surge`` characters or at the page's peak.
 
-    Besides the stretch with most text, those with ``rival_share`` of its text are kept.
+    The stretch with most text is kept with all others in ``main`` or in the container around it.
+    A stretch elsewhere counts as a second article if it has ``rival_share`` of that text.
     """
 
     window: int = 3
@@ -33,17 +35,27 @@ class LineBlocks:
         """Return the article's blocks of text, joined by single spaces."""
         lines = page_lines(html, self.window)
         has_article = any(line.in_article for line in lines)
-        texts, lengths = [], []
-        for line in lines:
+        numbers, lengths = [], []
+        for number, line in enumerate(lines):
             # Link text hardly counts, and nothing does outside what a page marks as its article.
             length = max(len(line.text) - line.linked, 1) * (line.in_article == has_article)
             blanks = min(line.blanks, self.window)
-            texts += [*[""] * blanks, line.text]
+            numbers += [*[None] * blanks, number]
             lengths += [*[0] * blanks, length]
-        stretches = [(sum(lengths[stretch]), stretch) for stretch in self.stretches(lengths)]
-        least = self.rival_share * max((size for size, _ in stretches), default=0)
-        kept = (texts[stretch] for size, stretch in stretches if size >= least)
-        return " ".join(text for stretch in kept for text in stretch if text)
+        found = list(self.stretches(lengths))
+        if not found:
+            return ""
+        sizes = [sum(lengths[stretch]) for stretch in found]
+        stretches = [[n for n in numbers[stretch] if n is not None] for stretch in found]
+        most = max(sizes)
+        article = _article_lines(lines, stretches, stretches[sizes.index(most)])
+        return " ".join(
+            lines[n].text
+            for size, stretch in zip(sizes, stretches)
+            if size >= self.rival_share * most
+            or any(n in article or lines[n].in_main for n in stretch)
+            for n in stretch
+        )
 
     def stretches(self, lengths: Sequence[int]) -> Iterator[slice]:
         """Yield the lines from each surge to its dive, given the text length of every line.
@@ -64,6 +76,21 @@ class LineBlocks:
                 yield slice(start, end)
 
 
+def _article_lines(lines: list[Line], stretches: list[list[int]], longest: list[int]) -> range:
+    """Return the lines of the longest stretch's parent container, widened to take in the headline.
+
+    The body is no such container, as it also holds everything that is not the article.
+    """
+    containers = {range(first, end) for end, line in enumerate(lines, 1) for first in line.closes}
+    around = sorted((c for c in containers if longest[0] in c and longest[-1] in c), key=len)
+    parent = max([range(longest[0], longest[-1] + 1), *around[:2]], key=len)
+    headlines = (n for stretch in stretches for n in stretch if lines[n].is_headline)
+    headline = max((n for n in headlines if n < parent.stop), default=parent.start)
+    if headline in parent:
+        return parent
+    return next((c for c in around if headline in c), range(headline, parent.stop))
+
+
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
     """Return for each row its ``page_id``, ``url``, the article's ``text`` and its ``n_chars``.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html import unescape
 
 # HTML elements by the way they affect the flow of text.
@@ -19,6 +19,7 @@ _BLOCKS = _CONTAINERS.union(
     """address blockquote br caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4
     h5 h6 hgroup hr html legend li menu ol p pre section summary table th tr ul""".split()
 )
+_GROUPS = _CONTAINERS - {"body"} | {"section"}
 _NO_PROSE = frozenset("audio button canvas datalist map object select svg video".split())
 _FURNITURE = _NO_PROSE.union("aside dialog footer header menu nav".split())
 _LINK_LISTS = frozenset("div dl ol section ul".split())
@@ -49,12 +50,18 @@ _LONG_NUMBER = re.compile(r"&#0*+(\d{0,8})(?<=\d)\d*+")
 
 @dataclass
 class Line:
-    """A block's text after ``blanks`` empty lines; ``linked`` of its characters are link text."""
+    """A block's text after ``blanks`` empty lines; ``linked`` of its characters are link text.
+
+    ``closes`` has the first line's number for each container within the body that ends here.
+    """
 
     text: str
     linked: int
     blanks: int
     in_article: bool
+    in_main: bool
+    is_headline: bool
+    closes: list[int] = field(default_factory=list)
 
 
 def page_lines(html: str, wide_gap: int) -> list[Line]:
@@ -150,7 +157,8 @@ class _Page:
             return
         if text := " ".join("".join(part for part, _ in self._parts).split()):
             linked = sum(len(part.strip()) for part, in_link in self._parts if in_link)
-            self._lines.append(Line(text, min(linked, len(text)), self._blanks, self._in_article()))
+            within = self._in_article(), self._open["main"] > 0, self._open["h1"] > 0
+            self._lines.append(Line(text, min(linked, len(text)), self._blanks, *within))
             self._blanks = 0
         self._parts.clear()
 
@@ -165,10 +173,13 @@ class _Page:
             del self._parts[0 if line_count else element.first_part :]
             self._blanks, self._chars, self._linked = element.blanks, element.chars, element.linked
             self._links, self._headlines = element.links, element.headlines
-        elif line_count and element.name in _CONTAINERS and not self._open["article"]:
-            gap = self._wide_gap if element.name in ("article", "main") else min(line_count, 2)
-            self._lines[element.first_line].blanks += gap
-            self._blanks += gap
+        elif line_count:
+            if element.name in _GROUPS:
+                self._lines[-1].closes.append(element.first_line)
+            if element.name in _CONTAINERS and not self._open["article"]:
+                gap = self._wide_gap if element.name in ("article", "main") else min(line_count, 2)
+                self._lines[element.first_line].blanks += gap
+                self._blanks += gap
         return element.name
 
     def _is_menu(self, element: _Element) -> bool:

@@ -44,6 +44,30 @@ def test_only_the_article_is_left(layout, between_tags):
     assert extract(html.replace("><", f">{between_tags}<")) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<main>{first}{second}{third}</main>{other}",
+        "{other}<div>{first}{second}{third}</div>{other}",
+        "<section>{first}{second}{third}</section>{other}",
+        "<div><div>{first}</div><div><div>{second}</div></div>{third}</div>{other}",
+        "<div>{first}<div>{second}{third}</div></div>{other}",
+        "{other}{first}<div>{second}{third}</div>{other}",
+        "{other}{first}{second}{other}",
+    ],
+)
+def test_shorter_sections_stay_without_an_article_element(page):
+    long = edited(prose(5, 200))
+    html = page.format(
+        first=f"<div><h1>Title</h1><p>{ONE}</p></div>",
+        second=f"<div><h2>More</h2><p>{long}</p></div>",
+        third=f"<div><h2>Last</h2><p>{TWO}</p></div>",
+        other=f"<div><h3>Elsewhere</h3><p>{ASIDE}</p></div>",
+    )
+    ending = f" Last {TWO}" if "{third}" in page else ""
+    assert extract(f"<body>{html}</body>") == f"Title {ONE} More {long}{ending}"
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
