@@ -126,7 +126,9 @@ class _WordCache:
     @staticmethod
     def keys_of(words: Words) -> np.ndarray:
         """Return three 64-bit lanes, each with one value per word."""
-        last = words.first_bytes(7, skip=16) | words.lengths.view(np.uint64) << np.uint64(56)
+        # The length has one byte, in which a long word's must not wrap around to a short word's.
+        lengths = np.minimum(words.lengths, 255).view(np.uint64)
+        last = words.first_bytes(7, skip=16) | lengths << np.uint64(56)
         return np.stack([words.first_bytes(8), words.first_bytes(8, skip=8), last])
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

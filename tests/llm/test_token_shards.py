@@ -69,6 +69,13 @@ def test_remembered_words_give_the_ids_of_whole_texts(vocabulary, ids_of, texts)
     assert lengths.tolist() == [len(ids_of(text)) for text in texts]
 
 
+@pytest.mark.parametrize("length", [24, 255, 256, 279, 535])
+def test_a_long_word_is_not_remembered_as_its_beginning(vocabulary, ids_of, length):
+    encoder = Encoder(vocabulary)
+    for text in ("-" * length, "-" * 23, "-" * (length + 1)):
+        assert encoder.encode([text.encode()])[0].tolist() == ids_of(text)
+
+
 def test_latin_letters_reach_the_model_as_they_would_inside_a_text(vocabulary, ids_of):
     letters = [chr(point) for point in range(0x41, 0x260)]
     text = " ".join("".join(word) for word in np.random.default_rng(0).choice(letters, (20_000, 3)))
