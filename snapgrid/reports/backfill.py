@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapgrid import storage
 from snapgrid.functions.dates import period_text, week_start
-from snapgrid.functions.text import as_text
 from snapgrid.operators.calendar import snapshot_dates
+from snapgrid.operators.joins import JOIN_ON_FEWER_KEYS
 from snapgrid.operators.periods import DATE
 from snapgrid.plans.long_table import long_table
 from snapgrid.plans.spec import STOCK_REPORT, ReportSpec
 from snapgrid.plans.wide_report import check_sources, reshape
-from snapgrid.session import side_by_side
+from snapgrid.session import settings, side_by_side
 from snapgrid.sinks.partitioned import PartitionedTable
 from snapgrid.sinks.targets import CsvSheet
 from snapgrid.sources.tables import Snapshots
@@ -71,11 +71,16 @@ class WeeklyReports:
         return dict(zip(pending, side_by_side(self.spark, exports)))
 
     def _join_once(self, sources: Snapshots) -> PartitionedTable:
-        """Store the long table by week, so that the sources are not scanned once per report."""
-        long = as_text(long_table(*sources), self.spec.metrics).withColumn("week", week_start(DATE))
+        """Store the long table by week, so that the sources are not scanned once per report.
+
+        A code's days lie side by side, which compresses well here and in the pivot's shuffle.
+        Metrics keep their types, which are smaller than text, until the sheet renders them.
+        """
+        long = long_table(*sources, week=week_start(DATE))
         folder = storage.new_folder(self.spark, "weeks")
-        joined = PartitionedTable(self.spark, folder, long.schema, ["week"])
-        joined.overwrite(long)
+        joined = PartitionedTable(self.spark, folder, long.schema, ["week"], rebalance=False)
+        with settings(self.spark, JOIN_ON_FEWER_KEYS):
+            joined.overwrite(long)
         return joined
 
     def _export(self, long: DataFrame, monday: date, dates: Sequence[date]) -> int:

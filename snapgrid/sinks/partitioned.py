@@ -19,12 +19,16 @@ class PartitionedTable:
 
     The first of ``partition_by`` is the unit of :meth:`read`. It must be a non-null date or a
     small integer such as a batch number, so that its values can be listed.
+
+    Rebalancing gives a small partition one file and spreads a large one over many tasks. Without
+    ``rebalance``, rows are not shuffled, and each task writes a file to each of its partitions.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str] = (DATE,)
+    rebalance: bool = True
 
     def partitions(self) -> list[str]:
         """List the stored values of the first partition column as text, without reading rows."""
@@ -65,7 +69,8 @@ class PartitionedTable:
         self._write(rows, "append")
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = with_schema(rows, self.schema).hint("rebalance", self.partition_by[0])
-        writer = balanced.write.mode(mode).options(**options)
+        rows = with_schema(rows, self.schema)
+        if self.rebalance:
+            rows = rows.hint("rebalance", self.partition_by[0])
+        writer = rows.write.mode(mode).options(**options)
         writer.partitionBy(*self.partition_by).parquet(self.path)

@@ -5,6 +5,7 @@ import random
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -19,8 +20,10 @@ from snapgrid import (
     export_guarded,
     export_report,
     read_snapshots,
+    storage,
 )
 from snapgrid.operators.columns import local_table
+from snapgrid.operators.sizing import ROWS_PER_TASK
 from snapgrid.reports import jobs
 from snapgrid.reports.backfill import WeeklyReports
 from snapgrid.reports.rolling import RollingReport
@@ -205,6 +208,24 @@ def test_a_backfill_redoes_only_half_written_and_grown_weeks(spark, market, tmp_
     assert data_files(first) == untouched
 
 
+def test_a_backfill_stages_typed_rows_with_the_days_of_a_code_together(
+    spark, market, tmp_path, monkeypatch, at_scale
+):
+    monkeypatch.setattr(storage, "new_folder", lambda _, purpose: f"{tmp_path}/{purpose}")
+    hot = market.listings.where("code = '1002'")
+    sources = market._replace(listings=market.listings.union(hot).union(hot).union(hot))
+    reports, expected = WeeklyReports(spark, f"{tmp_path}/reports"), CsvSheet(f"{tmp_path}/sheet")
+    with settings(spark, {ROWS_PER_TASK: "5"}):
+        reports.backfill(sources.within("20250804-0810"))
+
+    staged = [pq.read_table(file) for file in tmp_path.glob("weeks/week=*/*.parquet")]
+    assert {str(rows["price"].type) for rows in staged} == {"double"}
+    assert len(staged) > 1
+    assert sum("1001" in rows["code"].to_pylist() for rows in staged) == 1
+    export_report(sources, "20250804-0810", expected)
+    assert grid(Path(reports.sheet(SECOND_WEEK).path)) == grid(Path(expected.path))
+
+
 def test_the_first_and_last_possible_dates_get_their_weeks(spark, tmp_path):
     listed = [{"target_date": day, "code": "1"} for day in ("00010101", "99991231")]
     weeks = jobs.export_weekly_backfill(spark, write_tables(tmp_path, {"listings": listed}))
