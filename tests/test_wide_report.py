@@ -20,8 +20,10 @@ from snapgrid import (
 from snapgrid.operators.calendar import snapshot_dates
 from snapgrid.operators.columns import local_table
 from snapgrid.operators.periods import resolve_period
+from snapgrid.operators.sizing import ROWS_PER_TASK
 from snapgrid.plans.layout import column_dictionary, paginate, sort_report, unpivot_report
 from snapgrid.reports import jobs, steps
+from snapgrid.session import settings
 from snapgrid.sources.tables import LISTINGS, SNAPSHOT_TABLES, VALUATIONS
 from tests.compare import assert_same_rows, physical_plan
 from tests.samples import frame, small_market
@@ -164,6 +166,21 @@ def test_a_code_with_many_names_is_spread_and_its_wide_rows_are_not_shuffled(spa
     assert "SortMergeJoin" in above_the_pivot and "Exchange" not in above_the_pivot
 
 
+def test_more_rows_get_more_tasks_instead_of_larger_ones(spark, market):
+    listings = spark.range(4000).selectExpr(
+        "if(id % 2 = 0, '20250801', '20250804') AS target_date",
+        *[f"string(id) AS {name}" for name in market.listings.columns[1:]],
+    )
+    with settings(spark, {ROWS_PER_TASK: "200", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report = build_report(market._replace(listings=listings), DATES)
+        shuffles = re.findall(r"hashpartitioning\(target_date.*, (\d+)\)", physical_plan(report))
+        per_task = report.groupBy(F.spark_partition_id()).count().collect()
+
+    assert len(shuffles) == 3 and min(map(int, shuffles)) >= 20
+    assert sum(row["count"] for row in per_task) == 4000
+    assert max(row["count"] for row in per_task) < 300
+
+
 def test_the_plan_does_not_grow_with_the_dates(spark, awkward_dir):
     def operators(period):
         report = build_report(read_snapshots(spark, awkward_dir), resolve_period(period).days())
