@@ -22,6 +22,7 @@ from snapgrid.operators.columns import local_table
 from snapgrid.operators.periods import resolve_period
 from snapgrid.operators.sizing import ROWS_PER_TASK
 from snapgrid.plans.layout import column_dictionary, paginate, sort_report, unpivot_report
+from snapgrid.plans.long_table import long_table_to_pivot
 from snapgrid.reports import jobs, steps
 from snapgrid.session import settings
 from snapgrid.sources.tables import LISTINGS, SNAPSHOT_TABLES, VALUATIONS
@@ -181,6 +182,19 @@ def test_more_rows_get_more_tasks_instead_of_larger_ones(spark, market):
     assert max(row["count"] for row in per_task) < 300
 
 
+def test_cells_become_columns_only_in_the_last_operator(market):
+    operators = re.split(r"\n\(\d+\) ", physical_plan(build_report(market, DATES)))
+    wide = [text.split()[0] for text in operators if "_20250801#" in text]
+    assert wide == ["Project", "AdaptiveSparkPlan"]
+
+
+@pytest.mark.parametrize("name_count, is_large", [(12, False), (1, True)])
+def test_only_repeats_of_one_entity_make_it_large(spark, market, name_count, is_large):
+    listed = [(f"202508{day:02}", None, str(day % name_count)) for day in range(1, 13)] * 2
+    sources = market._replace(listings=frame(spark, LISTINGS, "target_date code name", listed))
+    assert long_table_to_pivot(sources, STOCK_REPORT.entity_keys)[1] == is_large
+
+
 def test_the_plan_does_not_grow_with_the_dates(spark, awkward_dir):
     def operators(period):
         report = build_report(read_snapshots(spark, awkward_dir), resolve_period(period).days())
