@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,8 +185,8 @@ def prepend_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the pivoted rows their ``position`` by code, name and sector, with nulls last."""
-    order = ordering.nulls_last(STOCK_REPORT.key_headers)
-    return ordering.number_rows(localize_headers(spark, data_dir), order)
+    number = partial(ordering.number_rows, order=ordering.nulls_last(ENTITY))
+    return layout.localize_headers(_pivoted(spark, data_dir, then=[number])[0], STOCK_REPORT)
 
 
 def render_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,9 +236,12 @@ def _entity_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[
 
 
 def _pivoted(
-    spark: SparkSession, data_dir: str, spec: ReportSpec = STOCK_REPORT
+    spark: SparkSession,
+    data_dir: str,
+    spec: ReportSpec = STOCK_REPORT,
+    then: Sequence[pivot.PackedStep] = (),
 ) -> tuple[DataFrame, list[date]]:
     """Pivot the whole history as an export would, and return it with all snapshot dates."""
     sources = read_snapshots(spark, data_dir)
     dates = calendar.snapshot_dates(sources.listings)
-    return pivot_sources(sources, dates, spec), dates
+    return pivot_sources(sources, dates, spec, then=then), dates

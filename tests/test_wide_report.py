@@ -17,6 +17,7 @@ from snapgrid import (
     read_snapshots,
     reshape,
 )
+from snapgrid.operators import ordering
 from snapgrid.operators.calendar import snapshot_dates
 from snapgrid.operators.columns import local_table
 from snapgrid.operators.periods import resolve_period
@@ -78,6 +79,21 @@ def test_the_ordering_and_sorting_steps_keep_every_metric_and_repeat(spark, mark
     assert keys.count(("1001", "Alpha", "Tech")) == 8
 
 
+def test_rows_are_numbered_before_their_cells_become_columns(spark, market, tmp_path, monkeypatch):
+    for table, rows in zip(SNAPSHOT_TABLES, market):
+        rows.write.parquet(table.location(tmp_path))
+    widths, materialize = [], ordering.materialize
+
+    def watched(rows):
+        widths.append(len(rows.columns))
+        return materialize(rows)
+
+    monkeypatch.setattr(ordering, "materialize", watched)
+    numbered = steps.sort_report(spark, str(tmp_path))
+    assert numbered.columns == [*steps.localize_headers(spark, str(tmp_path)).columns, "position"]
+    assert max(widths) < len(STOCK_REPORT.metrics)
+
+
 def test_repeats_multiply_across_dates(spark, market):
     again = [("20250801", "1001", "Tech", 1.0), ("20250804", "1001", "Tech", 2.0)]
     repeats = frame(spark, VALUATIONS, "target_date code sector price", again)
