@@ -134,8 +134,7 @@ class SqliteFile:
                 with local.connect() as database:
                     cursor = database.execute(f"SELECT {', '.join(values.values())} FROM {piece}")
                     while records := cursor.fetchmany(_ROWS_PER_FETCH):
-                        texts = [[v if v is None else str(v) for v in c] for c in zip(*records)]
-                        yield pa.record_batch(texts, schema=layout)
+                        yield pa.record_batch(list(map(_texts, zip(*records))), schema=layout)
 
         # Spark has no size for an RDD. It would take that of a local list of pieces for the size of
         # the rows, and then broadcast a table of any length.
@@ -156,6 +155,16 @@ class _LocalFile:
         return closing(sqlite3.connect(f"{path.resolve().as_uri()}?mode=ro", uri=True))
 
 
+def _texts(values: Sequence[object]) -> pa.Array:
+    """Turn a fetched column into text; Arrow does so at once for text alone or integers alone."""
+    kinds = set(map(type, values)) - {type(None)}
+    if kinds == {int}:
+        return pa.array(values, pa.int64()).cast(pa.string())
+    if kinds - {str}:
+        values = [value if value is None else str(value) for value in values]
+    return pa.array(values, pa.string())
+
+
 def _stored_days(
     database: sqlite3.Connection, source: str, spans: Sequence[tuple[str, str]]
 ) -> list[str]:

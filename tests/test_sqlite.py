@@ -9,7 +9,7 @@ from snapgrid import CsvSheet, MissingColumnsError, export_database, export_repo
 from snapgrid.cli import main
 from snapgrid.operators.periods import in_period
 from snapgrid.session import settings
-from snapgrid.sources.sqlite import SqliteFile
+from snapgrid.sources.sqlite import SqliteFile, _texts
 from snapgrid.sources.tables import LISTINGS, RATINGS, VALUATIONS
 from tests.compare import assert_same_rows, data_files, physical_plan
 from tests.samples import small_market
@@ -74,6 +74,13 @@ def test_planning_leaves_the_walk_through_the_index_to_tasks(spark, market, tmp_
     assert_same_rows(rows, in_period(market.listings, PERIOD).collect() * 1024)
 
 
+@pytest.mark.parametrize(
+    "values", [(None,), ("", "é", None), (-(2**63), None, 2**63 - 1), (4, 3.5, "--", b"a", 1e16)]
+)
+def test_a_fetched_column_is_spelled_like_its_single_values(values):
+    assert _texts(values).to_pylist() == [v if v is None else str(v) for v in values]
+
+
 def test_snapshots_are_fetched_only_once(spark, market, tmp_path):
     file = write_database(tmp_path / "market.db", market)
     snapshots = SqliteFile(spark, file).snapshots(PERIOD, NAMES)
