@@ -198,6 +198,16 @@ def test_more_rows_get_more_tasks_instead_of_larger_ones(spark, market):
     assert max(row["count"] for row in per_task) < 300
 
 
+@pytest.mark.parametrize("step", ["localize_headers", "order_columns", "pivot_by_date"])
+def test_the_layout_steps_size_their_shuffles_by_the_rows(spark, market, tmp_path, step):
+    for table, rows in zip(SNAPSHOT_TABLES, market):
+        rows.write.parquet(table.location(tmp_path))
+    with settings(spark, {ROWS_PER_TASK: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(getattr(steps, step)(spark, str(tmp_path)))
+    tasks = [int(count) for count in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)]
+    assert len(tasks) > len(market) and min(tasks) >= market.listings.count()
+
+
 def test_cells_become_columns_only_in_the_last_operator(market):
     operators = re.split(r"\n\(\d+\) ", physical_plan(build_report(market, DATES)))
     wide = [text.split()[0] for text in operators if "_20250801#" in text]
