@@ -4,6 +4,8 @@ import random
 from datetime import date
 from itertools import product
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -16,7 +18,8 @@ from snapgrid.operators.ordering import sort_rows
 from snapgrid.operators.periods import resolve_period
 from snapgrid.operators.pivot import Pivot, pivot_by_date
 from snapgrid.operators.repeats import subtract_rows
-from snapgrid.operators.skew import ROWS_PER_LANE
+from snapgrid.operators.sizing import ROWS_PER_TASK, bounded_partitions
+from snapgrid.operators.skew import PART, ROWS_PER_LANE
 from snapgrid.plans.layout import sort_report
 from snapgrid.session import settings
 from snapgrid.sources.tables import LISTINGS, RATINGS, VALUATIONS
@@ -129,6 +132,36 @@ def test_a_census_tells_a_code_with_many_names_from_an_entity_with_many_repeats(
     assert_same_rows(census.hot.table.select("day", "code"), product(DATES, ["wide"]))
 
 
+@pytest.mark.parametrize("row_group, is_shuffled", [(100, False), (4000, True)])
+def test_a_census_counts_no_whole_file_in_one_task(
+    spark, tmp_path, monkeypatch, row_group, is_shuffled
+):
+    keys = pa.table({"day": [n % 2 for n in range(4000)], "code": [n // 4 for n in range(4000)]})
+    pq.write_table(keys, tmp_path / "keys.parquet", row_group_size=row_group)
+    spine = spark.read.parquet(str(tmp_path))
+    group_by, counted = type(spine).groupBy, []
+
+    def watched(rows, *names):
+        if PART in map(str, names):
+            counted.append((largest_share(rows) < 0.15, "Exchange" in physical_plan(rows)))
+        return group_by(rows, *names)
+
+    monkeypatch.setattr(type(spine), "groupBy", watched)
+    one_split = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "1"}
+    with settings(spark, {ROWS_PER_TASK: "200", **one_split}):
+        census = Census.take([spine], ["day", "code"], ["code"])
+    assert counted == [(True, is_shuffled)]
+    assert (census.hot, census.fan_out, census.repeated.count()) == (None, 2 * 2, 2000)
+
+
+def test_bounding_partitions_does_not_gather_the_copies_of_a_key(spark):
+    rows = spark.range(0, 2400, numPartitions=12).selectExpr("'hot' AS k", "id")
+    with settings(spark, {ROWS_PER_TASK: "50"}), bounded_partitions(rows, ["k"], 48) as bounded:
+        assert bounded.rdd.getNumPartitions() == 48
+        assert largest_share(bounded) < 0.4
+        assert_same_rows(bounded, rows)
+
+
 def test_combinations_beyond_one_run_are_all_distinct(spark):
     rows = local_table(spark, list(product([1], DATES, range(20))), "k int, day date, v int")
     wide = Pivot("day", DATES, ["v"]).whole(rows, ["k"], ["k"])
