@@ -198,6 +198,21 @@ def test_more_rows_get_more_tasks_instead_of_larger_ones(spark, market):
     assert max(row["count"] for row in per_task) < 300
 
 
+def test_a_code_with_many_names_reaches_more_tasks_as_the_tables_grow(spark, market):
+    listings = spark.range(4000).selectExpr(
+        "'20250801' AS target_date",
+        "'hot' AS code",
+        *[f"string(id) AS {name}" for name in market.listings.columns[2:]],
+    )
+    with settings(spark, {ROWS_PER_TASK: "100", "spark.sql.shuffle.partitions": "1"}):
+        report = build_report(market._replace(listings=listings), DATES)
+        per_task = report.groupBy(F.spark_partition_id(), "ref_url_1").count().collect()
+
+    assert {row.ref_url_1 for row in per_task} == {"999"}
+    assert sum(row["count"] for row in per_task) == 4000
+    assert max(row["count"] for row in per_task) < 400
+
+
 @pytest.mark.parametrize("step", ["localize_headers", "order_columns", "pivot_by_date"])
 def test_the_layout_steps_size_their_shuffles_by_the_rows(spark, market, tmp_path, step):
     for table, rows in zip(SNAPSHOT_TABLES, market):
