@@ -1,5 +1,6 @@
 """Scratch data goes where every executor can reach it."""
 
+import threading
 from unittest.mock import Mock
 
 import pytest
@@ -40,3 +41,28 @@ def test_a_failing_action_is_raised_after_the_others_end(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, [lambda: 1 / 0, lambda: done.append(spark.range(3).count())])
     assert done == [3]
+
+
+def test_a_long_folder_is_listed_in_few_calls_to_the_jvm(spark, tmp_path, monkeypatch):
+    names = [f"part-{n}" for n in range(500)]
+    for name in names:
+        (tmp_path / name).touch()
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counted(*arguments, **options):
+        calls.append(threading.get_ident())
+        return send(*arguments, **options)
+
+    monkeypatch.setattr(client, "send_command", counted)
+    assert storage.list_folder(spark, str(tmp_path)) == sorted(names)
+    assert 0 < calls.count(threading.get_ident()) < 100
+
+
+def test_a_listing_keeps_any_name_and_is_empty_without_entries(spark, tmp_path):
+    assert storage.list_folder(spark, str(tmp_path)) == []
+    assert storage.list_folder(spark, f"{tmp_path}/absent") == []
+    names = ["a, b", " padded ", "#1?", "50%20", "two\nlines", "back\\n", "sheet=銀行"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert storage.list_folder(spark, str(tmp_path)) == sorted(names)
