@@ -8,7 +8,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
@@ -44,6 +46,16 @@ def data_files(folder: str | Path) -> dict[str, int]:
     return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in files}
 
 
+def counting_reads(rows: DataFrame, column: str, reads: Accumulator) -> DataFrame:
+    """Return ``rows`` with a filter on ``column`` that keeps all and adds each to ``reads``."""
+
+    def keep(_):
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(keep, "boolean")(column))
+
+
 def physical_plan(rows: DataFrame) -> str:
     """Return what ``explain`` prints, without redirecting the output of other threads."""
     return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

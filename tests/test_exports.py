@@ -24,11 +24,13 @@ from snapgrid import (
 )
 from snapgrid.operators.columns import local_table
 from snapgrid.operators.sizing import ROWS_PER_TASK
+from snapgrid.operators.skew import ROWS_PER_LANE
 from snapgrid.reports import jobs
 from snapgrid.reports.backfill import WeeklyReports
 from snapgrid.reports.rolling import RollingReport
 from snapgrid.session import settings
-from tests.compare import assert_same_rows, data_files
+from snapgrid.sinks.partitioned import PartitionedTable
+from tests.compare import assert_same_rows, counting_reads, data_files
 from tests.samples import small_market, write_tables
 
 FIRST_WEEK, SECOND_WEEK = date(2025, 7, 28), date(2025, 8, 4)
@@ -226,6 +228,33 @@ def test_a_backfill_stages_typed_rows_with_the_days_of_a_code_together(
     assert grid(Path(reports.sheet(SECOND_WEEK).path)) == grid(Path(expected.path))
 
 
+def test_a_backfill_scans_a_fact_table_and_a_staged_week_only_twice(
+    spark, market, tmp_path, monkeypatch
+):
+    fact_reads, staged_reads = (spark.sparkContext.accumulator(0) for _ in range(2))
+    read = PartitionedTable.read
+    monkeypatch.setattr(
+        PartitionedTable, "read", lambda *given: counting_reads(read(*given), "name", staged_reads)
+    )
+    sources = market._replace(ratings=counting_reads(market.ratings, "scale", fact_reads))
+    WeeklyReports(spark, str(tmp_path)).backfill(sources)
+
+    passes = fact_reads.value / market.ratings.count(), staged_reads.value / market.listings.count()
+    assert passes == (2, 2)
+
+
+@pytest.mark.parametrize("rows_per_lane", ["2", "100000"])
+def test_a_backfilled_week_of_awkward_rows_equals_its_own_export(
+    spark, awkward_dir, tmp_path, rows_per_lane
+):
+    sources = read_snapshots(spark, awkward_dir).within("20250804-0806")
+    reports, expected = WeeklyReports(spark, f"{tmp_path}/reports"), CsvSheet(f"{tmp_path}/sheet")
+    with settings(spark, {ROWS_PER_LANE: rows_per_lane}):
+        reports.backfill(sources)
+    export_report(sources, "20250804-0810", expected)
+    assert_same_rows(reports.sheet(SECOND_WEEK).read(spark), expected.read(spark))
+
+
 def test_the_first_and_last_possible_dates_get_their_weeks(spark, tmp_path):
     listed = [{"target_date": day, "code": "1"} for day in ("00010101", "99991231")]
     weeks = jobs.export_weekly_backfill(spark, write_tables(tmp_path, {"listings": listed}))

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from snapgrid import STOCK_REPORT, Snapshots, build_report
 from snapgrid.operators.columns import local_table
-from snapgrid.operators.joins import Census, align_snapshots, enrich
+from snapgrid.operators.joins import Census, KeySample, align_snapshots, enrich
 from snapgrid.operators.lookups import lookup
 from snapgrid.operators.ordering import sort_rows
 from snapgrid.operators.periods import resolve_period
 from snapgrid.operators.pivot import Pivot, pivot_by_date
 from snapgrid.operators.repeats import subtract_rows
-from snapgrid.operators.sizing import ROWS_PER_TASK, bounded_partitions
+from snapgrid.operators.sizing import ROWS_PER_TASK, bounded_partitions, task_count
 from snapgrid.operators.skew import PART, ROWS_PER_LANE
 from snapgrid.plans.layout import sort_report
 from snapgrid.session import settings
@@ -154,6 +154,29 @@ def test_a_census_counts_no_whole_file_in_one_task(
     assert (census.hot, census.fan_out, census.repeated.count()) == (None, 2 * 2, 2000)
 
 
+@pytest.mark.parametrize("length, copies", [(0, 1), (400, 1), (400, 40)])
+def test_a_key_sample_counts_all_rows_whatever_it_finds(spark, length, copies):
+    rows = spark.range(length).selectExpr(f"if(id < {copies}, NULL, id) AS k")
+    with settings(spark, {ROWS_PER_LANE: "10", ROWS_PER_TASK: "2"}):
+        sample = KeySample.take([rows], ["k"])
+        assert sample.tasks == task_count([rows])
+    assert_same_rows(sample.hot.table.select("k") if sample.hot else [], [(None,)] * (copies > 1))
+
+
+@pytest.mark.parametrize("rows_per_lane, large", [("5", [None]), ("6", [])])
+def test_a_summary_shows_the_same_large_entities_as_a_count(spark, rows_per_lane, large):
+    records = [(None, DATES[0], "old")] * 3 + [(None, DATES[1], None)] * 2 + [("a", DATES[2], "")]
+    rows = local_table(spark, records, "k string, day date, v string")
+    pivot = Pivot("day", DATES, [])
+    with settings(spark, {ROWS_PER_LANE: rows_per_lane}):
+        summary = pivot.summarize(rows, ["k"], ["v"])
+        found = [pivot.large_entities(rows, ["k"], given) for given in (summary, None)]
+    summarized, counted = (hot.table.collect() if hot else [] for hot in found)
+    assert summarized == counted
+    assert [row["k"] for row in counted] == large
+    assert_same_rows(summary.rows.select("k", "day", "v"), records[-2:])
+
+
 def test_bounding_partitions_does_not_gather_the_copies_of_a_key(spark):
     rows = spark.range(0, 2400, numPartitions=12).selectExpr("'hot' AS k", "id")
     with settings(spark, {ROWS_PER_TASK: "50"}), bounded_partitions(rows, ["k"], 48) as bounded:
