@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -23,9 +24,10 @@ from snapgrid import (
     storage,
 )
 from snapgrid.operators.columns import local_table
+from snapgrid.operators.periods import with_valid_dates
 from snapgrid.operators.sizing import ROWS_PER_TASK
 from snapgrid.operators.skew import ROWS_PER_LANE
-from snapgrid.reports import jobs
+from snapgrid.reports import export, jobs
 from snapgrid.reports.backfill import WeeklyReports
 from snapgrid.reports.rolling import RollingReport
 from snapgrid.session import settings
@@ -124,6 +126,31 @@ def test_a_sheet_keeps_any_text_and_tells_null_from_empty(spark, tmp_path):
     assert_same_rows(grid(tmp_path)[1], [[text or "" for text in row] for row in records])
 
 
+@pytest.mark.parametrize("records", [[], [(None, None), ("", "a.b"), ("", "a.b"), ("x\ny", "`")]])
+def test_a_sheet_with_a_known_header_is_read_without_looking_it_up(spark, tmp_path, records):
+    sheet, header = CsvSheet(str(tmp_path)), ["コード", "a.b"]
+    sheet.replace(local_table(spark, records, "`コード` string, `a.b` string"))
+    tracker = spark.sparkContext.statusTracker()
+    earlier_jobs = set(tracker.getJobIdsForGroup())
+    rows = sheet.read(spark, header)
+
+    assert set(tracker.getJobIdsForGroup()) <= earlier_jobs
+    assert rows.schema == sheet.read(spark).schema
+    assert_same_rows(rows, records)
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        sheet.read(spark, header[::-1]).collect()
+
+
+def test_a_long_text_export_checks_each_date_once(spark, market, tmp_path, monkeypatch):
+    checks = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(
+        "snapgrid.plans.long_table.with_valid_dates",
+        lambda rows: with_valid_dates(counting_reads(rows, rows.columns[2], checks)),
+    )
+    export.export_long_text(market, CsvSheet(str(tmp_path)))
+    assert round(checks.value / sum(table.count() for table in market)) == 1
+
+
 def test_a_table_is_created_replaced_or_left_alone(spark, market):
     table = TextTable("daily_report")
     export_report(market, "20250802", table)

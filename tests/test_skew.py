@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from snapgrid import STOCK_REPORT, Snapshots, build_report
+from snapgrid import STOCK_REPORT, Snapshots, build_report, long_table
 from snapgrid.operators.columns import local_table
 from snapgrid.operators.joins import Census, KeySample, align_snapshots, enrich
 from snapgrid.operators.lookups import lookup
@@ -83,6 +83,21 @@ def test_no_task_gets_most_copies_of_a_hot_row(spark, at_scale):
     assert max(map(largest_share, [joined, pivoted, sort_rows(rows, ["k"])])) < 0.4
 
 
+def test_a_sample_of_stored_keys_splits_a_hot_listing_and_keeps_odd_rows(spark, at_scale):
+    listings = spark.range(0, 9000, numPartitions=12).selectExpr(
+        "CASE id WHEN 0 THEN NULL WHEN 1 THEN '20250832' ELSE '20250801' END AS target_date",
+        "if(id % 10 = 9, NULL, 'hot') AS code",
+        "string(id) AS name",
+    )
+    day = 20250801
+    prices = [(day, "hot", 1.0), (day, "hot", 2.0), (day, None, 3.0), (0, "hot", 4.0)]
+    valuations = local_table(spark, prices, "target_date int, code string, price double")
+    with settings(spark, {ROWS_PER_LANE: "200"}):
+        long = long_table(listings, valuations)
+    assert largest_share(long) < 0.4
+    assert_same_rows(long.groupBy("price").count(), [(1.0, 8098), (2.0, 8098), (None, 900)])
+
+
 def test_adaptive_execution_can_split_a_lookup_on_a_fresh_aggregate(spark, at_scale):
     tiny_thresholds = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
